@@ -145,3 +145,90 @@ def sweep(owed: DataFrame, stored: DataFrame, riders: DataFrame, t: Column, mode
         "fraud_score", claim_status(F.col("fraud_score")).alias("status"),
         "duplicate_score", "velocity_score", "zone_mismatch_score", "weather_data_id", "created_at",
     )
+
+
+def settle_payouts(claims: DataFrame, payouts: DataFrame, riders: DataFrame, t: Column) -> DataFrame:
+    """One completed UPI payout for each approved claim that has none yet (any status)."""
+    due = claims.filter((F.col("status") == "approved") & (F.col("created_at") <= t)).select(
+        F.col("id").alias("claim_id"), "user_id", F.col("claim_amount").alias("amount")
+    )
+    paid = payouts.filter(F.col("created_at") <= t).select("claim_id")
+    due = due.join(paid, "claim_id", "left_anti")
+    upi = riders.select(F.col("id").alias("user_id"), "upi_id")
+    out = due.join(upi, "user_id", "left")
+    return out.select(
+        "claim_id", doc_number("PAY", t, F.col("claim_id")).alias("payout_number"), "user_id", "amount", "upi_id",
+        F.lit("upi").alias("payment_method"), F.lit("completed").alias("status"), t.alias("initiated_at"),
+    )
+
+
+def payout_rows(settled: DataFrame, t: Column) -> DataFrame:
+    """Ledger rows for settled payouts; the id is a hash of the payout number."""
+    return settled.select(
+        F.abs(F.xxhash64("payout_number")).alias("id"), "payout_number", "claim_id", "user_id", "amount",
+        "payment_method", "upi_id", F.lit(None).cast("string").alias("gateway_ref"), "status", "initiated_at",
+        t.alias("completed_at"), F.lit(None).cast("string").alias("failure_reason"), F.lit(True).alias("is_simulated"),
+        t.alias("created_at"),
+    )
+
+
+def apply_claim_reviews(claims: DataFrame, reviews: DataFrame, t: Column) -> tuple[DataFrame, DataFrame]:
+    """(winning decision per claim, refused decisions). The latest accepted decision wins."""
+    from parasol.functions.rules import REVIEW_STATUSES
+
+    dec_ = reviews.filter(F.col("reviewed_at") <= t).dropDuplicates()
+    known = claims.select(F.col("id").alias("claim_id"), F.lit(True).alias("_known"))
+    tagged = dec_.join(known, "claim_id", "left").withColumn(
+        "reason",
+        F.when(F.col("_known").isNull(), "unknown_claim").when(~F.col("status").isin(*REVIEW_STATUSES), "bad_status"),
+    )
+    ok = tagged.filter(F.col("reason").isNull())
+    best = ok.groupBy("claim_id").agg(
+        F.max(F.struct("reviewed_at", "review_id", "status", "rejected_reason")).alias("_w")
+    )
+    won = best.select("claim_id", F.col("_w.status").alias("status"), F.col("_w.rejected_reason").alias("rejected_reason"),
+                      F.col("_w.review_id").alias("review_id"), F.col("_w.reviewed_at").alias("reviewed_at"))
+    refused = tagged.filter(F.col("reason").isNotNull()).select("review_id", "claim_id", "status", "reason")
+    return won, refused
+
+
+def claims_snapshot(claims: DataFrame, decisions: DataFrame, t: Column) -> DataFrame:
+    """Claims with reviewer decisions applied (status and rejected_reason overwritten, even with NULL)."""
+    d = decisions.select(F.col("claim_id").alias("id"), F.col("status").alias("_s"),
+                         F.col("rejected_reason").alias("_r"), F.lit(True).alias("_hit"))
+    j = claims.join(d, "id", "left")
+    cols = [
+        F.when(F.col("_hit"), F.col("_s")).otherwise(F.col("status")).alias("status") if c == "status" else
+        F.when(F.col("_hit"), F.col("_r")).otherwise(F.col("rejected_reason")).alias("rejected_reason")
+        if c == "rejected_reason" else
+        F.when(F.col("_hit"), t).otherwise(F.col("updated_at")).alias("updated_at") if c == "updated_at" else F.col(c)
+        for c in claims.columns
+    ]
+    return j.select(*cols)
+
+
+def fraud_flag_structs(dup: Column, vel: Column, zone: Column) -> Column:
+    """Stored flag list: {type, score, detail} in the fixed rule order."""
+    def flag(name: str, score: Column, detail: str) -> Column:
+        return F.when(score > 0, F.struct(F.lit(name).alias("type"), score.cast("double").alias("score"),
+                                          F.lit(detail).alias("detail")))
+
+    return F.array_compact(F.array(
+        flag("duplicate_claim", dup, "same trigger type claimed within 6 hours"),
+        flag("high_velocity", vel, "several claims within 7 days"),
+        flag("zone_mismatch", zone, "claim zone differs from home zone"),
+    ))
+
+
+def fraud_log_rows(new: DataFrame, t: Column) -> DataFrame:
+    """One fraud check log row per new claim: first flag type or clean, score, flags, action and inputs."""
+    flags = fraud_flag_structs(F.col("duplicate_score"), F.col("velocity_score"), F.col("zone_mismatch_score"))
+    inputs = F.to_json(F.struct("duplicate_score", "velocity_score", "zone_mismatch_score", "claim_amount", "trigger_type"))
+    return new.select(
+        F.abs(F.xxhash64(F.concat(F.col("claim_number"), F.lit("|check")))).alias("id"),
+        F.abs(F.xxhash64("claim_number")).alias("claim_id"), "claim_number", "user_id",
+        F.coalesce(F.try_element_at(flags, F.lit(1))["type"], F.lit("clean")).alias("check_type"),
+        F.col("fraud_score").alias("risk_score"), flags.alias("flags"), inputs.alias("raw_features"),
+        F.lit(None).cast("string").alias("model_output"), fraud_action(F.col("fraud_score")).alias("action_taken"),
+        t.alias("created_at"),
+    )
