@@ -40,15 +40,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that keep models, ledgers or stream state write below it. When the
-    setting is missing (a local run), a fresh folder is made and recorded.
+    setting is missing (a local run), a fresh folder is made and set as the
+    checkpoint folder of the context.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
         path = tempfile.mkdtemp(prefix="parasol-")
-        spark.conf.set("spark.checkpoint.dir", path)
-        spark.sparkContext.setCheckpointDir(path)
+        sc.setCheckpointDir(path)
     return path.removeprefix("file:")
 
 

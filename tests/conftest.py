@@ -8,10 +8,8 @@ from parasol.session import build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     s = build_session("local[4]", shuffle_partitions=8)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        path = str(tmp_path_factory.mktemp("shared"))
-        s.conf.set("spark.checkpoint.dir", path)
-        s.sparkContext.setCheckpointDir(path)
+    if not s.sparkContext.getConf().get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield s
     s.stop()
 
