@@ -63,13 +63,26 @@ def _emit_fold(events: Column, gap_us: int) -> Column:
     return F.aggregate(events, init, step)["out"]
 
 
+def firing_ticks(zones: DataFrame, weather: DataFrame, volumes: DataFrame, start: datetime, end: datetime,
+                 step_minutes: int = rules.SWEEP_MINUTES) -> DataFrame:
+    """(zone_id, tick, trigger_type, payout_ratio) of active zones whose trigger fires at a tick of [start, end]."""
+    return zone_triggers_at_ticks(tick_grid(zones, start, end, step_minutes), weather, volumes).filter(
+        F.col("trigger_type") != "none"
+    ).select("zone_id", "tick", "trigger_type", "payout_ratio")
+
+
 def replay_claims(zones: DataFrame, weather: DataFrame, volumes: DataFrame, policies: DataFrame,
                   riders: DataFrame, stored: DataFrame, start: datetime, end: datetime,
                   step_minutes: int = rules.SWEEP_MINUTES) -> DataFrame:
     """Every claim the sweep would create at each tick of [start, end], in order, with no fraud model."""
-    firing = zone_triggers_at_ticks(tick_grid(zones, start, end, step_minutes), weather, volumes).filter(
-        F.col("trigger_type") != "none"
-    ).withColumn("day", F.to_date("tick"))
+    firing = firing_ticks(zones, weather, volumes, start, end, step_minutes)
+    return claims_from_firing(firing, policies, riders, stored, start, end)
+
+
+def claims_from_firing(firing: DataFrame, policies: DataFrame, riders: DataFrame, stored: DataFrame,
+                       start: datetime, end: datetime) -> DataFrame:
+    """Claims emitted by the sweep at the firing ticks in [start, end], suppression and scores included."""
+    firing = firing.withColumn("day", F.to_date("tick"))
     s, e = to_instant(start), to_instant(end)
     pol = policies.filter(
         (F.col("status") == "active") & (F.col("created_at") <= F.lit(e)) & (F.col("end_date") >= F.lit(s.date()))
