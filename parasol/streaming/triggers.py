@@ -8,8 +8,8 @@ State lives below the query's state folder, next to Spark's own checkpoint:
   last emitted tick (the checkpointed per-zone state);
 * ``ticks``     the emitted (zone, tick) rows, the output.
 
-A tick T is emitted once the watermark (latest recorded_at seen minus the
-delay allowance) has passed it; its values are those of the readings recorded
+A tick T is emitted once the watermark (the least of the two inputs' latest
+recorded_at, minus the delay allowance) has passed it; its values are those of the readings recorded
 at or before T, whatever their storage time. Emission reads only the previous
 snapshot, the readings recorded since the last emitted tick and the batch's
 late rows, so work per batch does not grow with the history. All writes are
@@ -52,12 +52,19 @@ class TriggerState:
     def _read(self, name: str) -> DataFrame | None:
         return ledger.read_ledger(self.spark, f"{self.dir}/{name}")
 
-    def bounds(self) -> tuple[int | None, int | None]:
+    def bounds(self) -> tuple[int | None, int | None, int | None]:
+        """(earliest time seen, watermark base, latest time seen).
+
+        The watermark base is the least of the inputs' latest times, so a
+        lagging input holds the ticks back (the usual minimum policy for
+        several watermarked inputs).
+        """
         p = self._read("progress")
         if p is None:
-            return None, None
-        row = p.agg(F.min("lo"), F.max("hi")).first()
-        return row[0], row[1]
+            return None, None, None
+        per_kind = p.groupBy("kind").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+        row = per_kind.agg(F.min("lo"), F.min("hi"), F.max("hi")).first()
+        return row[0], row[1], row[2]
 
     def last_tick(self) -> int | None:
         t = self._read("ticks")
@@ -69,12 +76,13 @@ class TriggerState:
     def absorb(self, batch: DataFrame, epoch: int) -> None:
         rows = batch.withColumn("recorded_date", F.to_date("recorded_at")).withColumn("epoch", F.lit(epoch))
         ledger.append_ledger(rows, f"{self.dir}/readings", ["kind", "id"], partition_by=["recorded_date"])
-        span = batch.agg(F.min(micros(F.col("recorded_at"))).alias("lo"), F.max(micros(F.col("recorded_at"))).alias("hi"))
+        span = batch.groupBy("kind").agg(F.min(micros(F.col("recorded_at"))).alias("lo"),
+                                         F.max(micros(F.col("recorded_at"))).alias("hi"))
         span.write.mode("overwrite").parquet(f"{self.dir}/progress/epoch={epoch}")
 
     def emit_until(self, limit_us: int, epoch: int) -> None:
         """Emit every tick after the last emitted one up to ``limit_us``, then move the snapshot forward."""
-        lo, _ = self.bounds()
+        lo, _, _ = self.bounds()
         if lo is None:
             return
         first = -(-lo // TICK_US) * TICK_US
@@ -125,14 +133,14 @@ class TriggerState:
     def on_batch(self, batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         self.absorb(batch, epoch)
-        _, hi = self.bounds()
-        if hi is not None:
-            self.emit_until(hi - self.delay_us, epoch)
+        _, base, _ = self.bounds()
+        if base is not None:
+            self.emit_until(base - self.delay_us, epoch)
         batch.unpersist()
 
     def finish(self) -> None:
         """End of input: emit the remaining ticks up to the latest reading."""
-        _, hi = self.bounds()
+        _, _, hi = self.bounds()
         if hi is not None:
             self.emit_until(hi, FINAL_EPOCH)
 
