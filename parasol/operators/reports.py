@@ -377,3 +377,56 @@ def daily_metrics(riders: DataFrame, policies: DataFrame, charges: DataFrame, cl
         F.coalesce("zones_affected", zero_i).cast("int").alias("zones_affected"),
         ratio.cast("decimal(6,4)").alias("loss_ratio"),
     )
+
+
+def payout_reconciliation(claims: DataFrame, payouts: DataFrame) -> DataFrame:
+    """Claims whose payment ledger disagrees with their status or amount.
+
+    Issues: paid_without_payout (status paid, no completed payout),
+    payout_on_unpaid_claim (a completed payout, status not paid), paid_twice
+    (more than one completed payout) and amount_mismatch (completed payouts
+    do not sum to the claim amount). Payouts are reduced to one row per claim
+    before the join.
+    """
+    done = payouts.filter(F.col("status") == "completed").groupBy("claim_id").agg(
+        F.count("*").alias("completed_payouts"), F.sum("amount").alias("paid_amount")
+    )
+    c = claims.select(F.col("id").alias("claim_id"), "user_id", "zone_id", F.col("status").alias("claim_status"),
+                      "claim_amount").join(done, "claim_id", "left")
+    n = F.coalesce(F.col("completed_payouts"), F.lit(0).cast("long"))
+    paid = F.col("claim_status") == "paid"
+    issues = F.array_compact(F.array(
+        F.when(paid & (n == 0), F.lit("paid_without_payout")),
+        F.when(~F.coalesce(paid, F.lit(False)) & (n > 0), F.lit("payout_on_unpaid_claim")),
+        F.when(n > 1, F.lit("paid_twice")),
+        F.when((n > 0) & (F.col("paid_amount") != F.col("claim_amount")), F.lit("amount_mismatch")),
+    ))
+    return c.select("*", F.explode(issues).alias("issue")).select(
+        "claim_id", "user_id", "zone_id", "issue", "claim_status", "claim_amount", n.alias("completed_payouts"),
+        F.coalesce(F.col("paid_amount"), dec("0", 20, 2)).alias("paid_amount"),
+    )
+
+
+def zone_loss_ratio_weekly(policies: DataFrame, charges: DataFrame, claims: DataFrame, payouts: DataFrame) -> DataFrame:
+    """Premiums collected and payouts completed per zone and ISO week (Monday start), with the loss ratio.
+
+    Premiums are placed in the policy's zone by the week they were paid;
+    payouts in the claim's zone by the week they completed. Both sides are
+    grouped by (zone, week) before they meet.
+    """
+    pol = policies.select(F.col("id").alias("policy_id"), "zone_id")
+    prem = charges.filter((F.col("payment_status") == "paid") & F.col("paid_at").isNotNull()).join(pol, "policy_id").groupBy(
+        "zone_id", F.to_date(F.date_trunc("week", "paid_at")).alias("week_start")
+    ).agg(F.sum("final_premium").alias("premiums"))
+    cz = claims.select(F.col("id").alias("claim_id"), "zone_id")
+    pay = payouts.filter((F.col("status") == "completed") & F.col("completed_at").isNotNull()).join(cz, "claim_id").groupBy(
+        "zone_id", F.to_date(F.date_trunc("week", "completed_at")).alias("week_start")
+    ).agg(F.sum("amount").alias("payouts"), F.count("*").alias("payout_count"))
+    out = prem.join(pay, ["zone_id", "week_start"], "full")
+    p = F.coalesce(F.col("premiums"), dec("0", 18, 2))
+    q = F.coalesce(F.col("payouts"), dec("0", 20, 2))
+    return out.select(
+        "zone_id", "week_start", p.cast("decimal(20,2)").alias("premiums"), q.cast("decimal(20,2)").alias("payouts"),
+        F.coalesce(F.col("payout_count"), F.lit(0).cast("long")).alias("payout_count"),
+        F.when(p > 0, F.round(q / p, 4)).cast("decimal(12,4)").alias("loss_ratio"),
+    )

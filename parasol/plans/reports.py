@@ -119,3 +119,16 @@ def daily_metrics_build(spark: SparkSession, root: str, start: date = date(2024,
     tb = _tables(spark, root)
     return reports.daily_metrics(tb.riders, tb.policies, tb.premium_charges, tb.claims, tb.payouts,
                                  tb.weather_readings, start, end)
+
+
+def payout_reconciliation(spark: SparkSession, root: str, t: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Claims whose payouts disagree with their status or amount, one row per issue."""
+    tb = _tables(spark, root)
+    c = ts(t)
+    return reports.payout_reconciliation(created_by(tb.claims, c), created_by(tb.payouts, c))
+
+
+def zone_loss_ratio_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Premiums, payouts and loss ratio per zone and week."""
+    tb = _tables(spark, root)
+    return reports.zone_loss_ratio_weekly(tb.policies, tb.premium_charges, tb.claims, tb.payouts)

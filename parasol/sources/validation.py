@@ -45,12 +45,27 @@ def _out(df: DataFrame, table: str, rule: str, column: str) -> DataFrame:
                      F.lit(rule).alias("rule"), F.lit(column).alias("column_name"))
 
 
+def _row_checks(df: DataFrame, table: str) -> DataFrame | None:
+    """All per-row rules of a table in one scan: an array of the failed (rule, column) pairs, exploded."""
+    checks = [(F.col(c).isNull(), "not_null", c) for c in NOT_NULL.get(table, [])]
+    checks += [(F.length(c) > n, "length", c) for t, c, n in LENGTH if t == table]
+    checks += [(F.col(c).isNotNull() & ~F.col(c).isin(*allowed), "status", c) for t, c, allowed in STATUS if t == table]
+    if not checks:
+        return None
+    failed = F.array_compact(F.array(*[
+        F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"))) for cond, rule, col in checks
+    ]))
+    return df.select("id", F.explode(failed).alias("_v")).select(
+        F.lit(table).alias("table_name"), F.col("id").cast("string").alias("row_id"), "_v.rule", "_v.column_name")
+
+
 def validate_tables(tb: Tables) -> DataFrame:
+    tables = sorted(set(NOT_NULL) | set(UNIQUE) | {c for c, _, _ in FOREIGN} | {t for t, _, _ in LENGTH + STATUS})
     parts: list[DataFrame] = []
-    for table, cols in NOT_NULL.items():
-        df = tb.table(table)
-        for c in cols:
-            parts.append(_out(df.filter(F.col(c).isNull()), table, "not_null", c))
+    for table in tables:
+        rows = _row_checks(tb.table(table), table)
+        if rows is not None:
+            parts.append(rows)
     for table, cols in UNIQUE.items():
         df = tb.table(table)
         for c in cols:
@@ -60,11 +75,6 @@ def validate_tables(tb: Tables) -> DataFrame:
         keys = tb.table(parent).select(F.col("id").alias(col))
         bad = tb.table(child).filter(F.col(col).isNotNull()).join(keys, col, "left_anti")
         parts.append(_out(bad, child, "foreign_key", col))
-    for table, col, limit in LENGTH:
-        parts.append(_out(tb.table(table).filter(F.length(col) > limit), table, "length", col))
-    for table, col, allowed in STATUS:
-        df = tb.table(table)
-        parts.append(_out(df.filter(F.col(col).isNotNull() & ~F.col(col).isin(*allowed)), table, "status", col))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
