@@ -123,3 +123,23 @@ def run_payout_settlement(spark: SparkSession, root: str, ledger_dir: str, t: da
         F.col(n) for n in tb.claims.columns
     ])
     return {"payouts": added, "claims": snap}
+
+
+def run_claim_review_apply(spark: SparkSession, root: str, out_dir: str, t: datetime = DEFAULT_AS_OF
+                           ) -> dict[str, DataFrame]:
+    """Apply reviewer decisions: a new claims snapshot, refused decisions, and payouts for the approvals."""
+
+    tb = _tables(spark, root)
+    c = ts(t)
+    base = out_dir.rstrip("/")
+    won, refused = ops.apply_claim_reviews(tb.claims, tb.claim_reviews, c)
+    snap = ops.claims_snapshot(tb.claims, won, c)
+    version = to_instant(t).strftime("%Y%m%dT%H%M%S")
+    path = ledger.write_snapshot(snap, f"{base}/claims", version)
+    reviewed = spark.read.schema(snap.schema).parquet(path)
+    written = _ledger_table(spark, f"{base}/payouts", "payouts")
+    approved = reviewed.join(won.filter(F.col("status") == "approved").select(F.col("claim_id").alias("id")), "id",
+                             "left_semi")
+    settled = ops.settle_payouts(approved, tb.payouts.unionByName(written), tb.riders, c)
+    payouts = ledger.append_ledger(ops.payout_rows(settled, c), f"{base}/payouts", "payout_number")
+    return {"claims": reviewed, "refused": refused, "payouts": payouts}

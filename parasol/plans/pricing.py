@@ -7,11 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parasol.functions.expressions import ts
+from parasol.functions.expressions import to_instant, ts
 from parasol.functions.rules import DEFAULT_AS_OF
 from parasol.operators import pricing
 from parasol.plans.zones import _tables, latest_weather
 from parasol.sources.tables import Tables
+from parasol.sources import ledger
 
 
 def book_inputs(tb: Tables, t) -> DataFrame:
@@ -70,3 +71,67 @@ def enrolment_inputs(tb: Tables, requests: DataFrame, t) -> DataFrame:
     """Pricing inputs for policy requests (user_id, zone_id or NULL for home, cover or NULL)."""
     req = requests.select("user_id", F.col("zone_id").alias("target_zone"), F.col("coverage_amount").alias("cover"))
     return pricing.premium_inputs(req, tb.riders, tb.zones, latest_weather(tb, t), tb.claims, ts(t))
+
+
+def run_policy_enrolment(spark: SparkSession, root: str, requests: DataFrame, out_dir: str,
+                         t: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Admit policy requests (user_id, seq, zone_id or NULL, coverage_amount or NULL); append policies and charges.
+
+    Policy numbers hash the rider and start date, so a rerun at the same t adds
+    nothing. Returns the decisions, refused rows with their reason.
+    """
+
+    tb = _tables(spark, root)
+    decisions = pricing.admit_policies(requests.select("user_id", "seq"), enrolment_inputs(tb, requests, t),
+                                       tb.policies, ts(t))
+    pol, charges = pricing.new_policy_rows(decisions, ts(t))
+    base = out_dir.rstrip("/")
+    ledger.append_ledger(pol, f"{base}/policies", "policy_number")
+    ledger.append_ledger(charges, f"{base}/premium_charges", "policy_id")
+    return decisions
+
+
+def run_hourly_cover_activation(spark: SparkSession, root: str, requests: DataFrame, out_dir: str,
+                                t: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Admit on-demand requests (user_id, hours, seq) and append the new covers; a rerun at t adds nothing."""
+
+    tb = _tables(spark, root)
+    quotes = pricing.hourly_quotes(tb.riders, tb.zones, latest_weather(tb, t))
+    decisions = pricing.activate_hourly_cover(requests, tb.hourly_covers, quotes, tb.zones, tb.riders, ts(t))
+    rows = decisions.filter(F.col("decision") == "admitted").select(
+        F.abs(F.xxhash64(F.col("user_id"), F.col("activated_at"))).alias("id"), "user_id", "zone_id", "duration_hours",
+        "premium_paid", "coverage_amount", "activated_at", "expires_at", F.lit("active").alias("status"),
+        F.lit(False).alias("triggered"), F.lit(None).cast("decimal(10,2)").alias("payout_amount"),
+        F.col("activated_at").alias("created_at"),
+    )
+    ledger.append_ledger(rows, f"{out_dir.rstrip('/')}/hourly_covers", "id")
+    return decisions
+
+
+def run_hourly_cover_advance(spark: SparkSession, root: str, cancels: DataFrame, out_dir: str,
+                             t: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Apply owner cancels and expiry at t; write the new cover snapshot as a version; return refused cancels."""
+
+    tb = _tables(spark, root)
+    status, refused = pricing.advance_hourly_cover(tb.hourly_covers, cancels, ts(t))
+    covers = tb.hourly_covers.filter(F.col("created_at") <= ts(t)).join(
+        status.select(F.col("cover_id").alias("id"), F.col("status").alias("_new")), "id")
+    snap = covers.withColumn("status", F.col("_new")).drop("_new")
+    ledger.write_snapshot(snap, f"{out_dir.rstrip('/')}/hourly_covers", to_instant(t).strftime("%Y%m%dT%H%M%S"))
+    return refused
+
+
+def run_hourly_cover_settlement(spark: SparkSession, root: str, out_dir: str, t: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Pay qualifying covers once: append to the settlement ledger (keyed by cover) and write a cover snapshot."""
+
+    tb = _tables(spark, root)
+    base = out_dir.rstrip("/")
+    due = pricing.settle_hourly_cover(tb.hourly_covers, tb.weather_readings, ts(t))
+    added = ledger.append_ledger(due, f"{base}/cover_settlements", "cover_id")
+    paid = ledger.read_ledger(spark, f"{base}/cover_settlements").select(
+        F.col("cover_id").alias("id"), F.col("payout_amount").alias("_paid"))
+    snap = tb.hourly_covers.join(paid, "id", "left").withColumn(
+        "triggered", F.col("_paid").isNotNull() | F.coalesce(F.col("triggered"), F.lit(False))
+    ).withColumn("payout_amount", F.coalesce(F.col("_paid"), F.col("payout_amount"))).drop("_paid")
+    ledger.write_snapshot(snap, f"{base}/hourly_covers", to_instant(t).strftime("%Y%m%dT%H%M%S"))
+    return added

@@ -15,6 +15,7 @@ from parasol.functions.rules import DEFAULT_AS_OF
 from parasol.operators import reports
 from parasol.operators.reports import created_by
 from parasol.plans.zones import _tables, latest_weather
+from parasol.sources import ledger
 
 
 def rider_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -132,3 +133,12 @@ def zone_loss_ratio_weekly(spark: SparkSession, root: str) -> DataFrame:
     """Premiums, payouts and loss ratio per zone and week."""
     tb = _tables(spark, root)
     return reports.zone_loss_ratio_weekly(tb.policies, tb.premium_charges, tb.claims, tb.payouts)
+
+
+def run_daily_metrics_build(spark: SparkSession, root: str, out_path: str, start: date = date(2024, 1, 1),
+                            end: date = date(2024, 3, 31)) -> DataFrame:
+    """Write the daily metrics table, replacing only the dates rebuilt."""
+
+    df = daily_metrics_build(spark, root, start, end)
+    ledger.replace_partitions(df, out_path, ["date"])
+    return df

@@ -6,11 +6,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parasol.functions.expressions import ts
+from parasol.functions.expressions import to_instant, ts
 from parasol.functions.rules import DEFAULT_AS_OF
 from parasol.operators import trust
 from parasol.operators.reports import created_by
 from parasol.plans.zones import _tables
+from parasol.sources import ledger
+from pyspark.sql import functions as F
 
 
 def trust_tiers(spark: SparkSession, root: str) -> DataFrame:
@@ -66,3 +68,56 @@ def trust_distribution(spark: SparkSession, root: str) -> DataFrame:
 def trust_risk_summary(spark: SparkSession, root: str) -> DataFrame:
     """Riders at high, medium and low trust risk and the platform mean."""
     return trust.trust_risk_summary(_tables(spark, root).riders)
+
+
+def _rider_snapshot(riders: DataFrame, summary: DataFrame, t, weekly: bool) -> DataFrame:
+    upd = summary.select("user_id", F.col("new_score").alias("_s"), F.col("trust_level").alias("_l"),
+                         *(["claim_free_weeks"] if weekly else []))
+    if weekly:
+        upd = upd.withColumnRenamed("claim_free_weeks", "_w")
+    j = riders.join(upd.withColumnRenamed("user_id", "id"), "id", "left")
+    hit = F.col("_s").isNotNull()
+    cols = []
+    for c in riders.columns:
+        if c == "trust_score":
+            cols.append(F.when(hit, F.col("_s")).otherwise(F.col(c)).alias(c))
+        elif c == "trust_level":
+            cols.append(F.when(hit, F.col("_l")).otherwise(F.col(c)).alias(c))
+        elif c == "trust_updated_at":
+            cols.append(F.when(hit, ts(t)).otherwise(F.col(c)).alias(c))
+        elif c == "claim_free_weeks" and weekly:
+            cols.append(F.when(hit, F.col("_w")).otherwise(F.col(c)).alias(c))
+        else:
+            cols.append(F.col(c))
+    return j.select(*cols)
+
+
+def run_weekly_trust_update(spark: SparkSession, root: str, out_dir: str, t: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Append the Monday events to the trust history (keyed rider, date, reason) and write a rider snapshot.
+
+    A rerun for the same date finds its events already recorded, adds nothing
+    and leaves the snapshot as it is. Returns the history rows added.
+    """
+
+    tb = _tables(spark, root)
+    summary, hist = trust.weekly_trust_update(tb.riders, tb.policies, tb.claims, ts(t))
+    base = out_dir.rstrip("/")
+    added = ledger.append_ledger(hist, f"{base}/trust_history", "event_key")
+    if added.count():
+        fresh = summary.join(added.select("user_id").distinct(), "user_id", "left_semi")
+        ledger.write_snapshot(_rider_snapshot(tb.riders, fresh, t, True), f"{base}/riders",
+                              to_instant(t).strftime("%Y%m%dT%H%M%S"))
+    return added
+
+
+def run_claim_trust_update(spark: SparkSession, root: str, out_dir: str, t: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Append one history row per claim event (keyed by claim) and write the rider snapshot; returns rows added."""
+
+    tb = _tables(spark, root)
+    summary, hist = trust.claim_trust_update(tb.riders, tb.claims, ts(t))
+    base = out_dir.rstrip("/")
+    added = ledger.append_ledger(hist, f"{base}/trust_history", "claim_id")
+    if added.count():
+        ledger.write_snapshot(_rider_snapshot(tb.riders, summary, t, False), f"{base}/riders",
+                              to_instant(t).strftime("%Y%m%dT%H%M%S"))
+    return added
