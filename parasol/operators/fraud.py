@@ -199,11 +199,12 @@ def train_isolation_forest(features: DataFrame, legit: Column, n_trees: int = 20
                            contamination: float = 0.08, seed: int = 42) -> IsolationForestModel:
     """Fit the forest on legitimate rows; calibrate the decision range over all rows.
 
-    Each tree's sample is the ``psi`` legitimate rows with the smallest seeded
-    hash for that tree, so sampling is uniform, without replacement and
-    repeatable. Rows are pre-filtered per tree by a hash threshold set to
-    about three times the sample size, so the table is never copied once per
-    tree; if a tree falls short the exact threshold of 1 is used. Trees are
+    Each tree's sample is the ``psi`` rows with the smallest seeded hash for
+    that tree within a uniform pool of about 3 x trees x psi legitimate rows,
+    so sampling is uniform, without replacement and repeatable, and the table
+    is never copied once per tree. Pool rows are pre-filtered per tree by a
+    hash threshold of about three times the sample size; if a tree falls
+    short the exact threshold of 1 is used. Trees are
     grown in parallel, one pandas group each. The forest itself is bounded
     (trees x 2 psi nodes) and is broadcast for scoring.
     """
@@ -220,16 +221,24 @@ def train_isolation_forest(features: DataFrame, legit: Column, n_trees: int = 20
     std = [float(stats[f"s_{c}"] or 0.0) or 1.0 for c in MODEL_FEATURES]
     limit = int(math.ceil(math.log2(max(psi, 2))))
 
+    # A uniform pool of about three times the rows all trees need; every tree then draws psi rows from it
+    # without replacement. Each pool row is hashed once per tree; the full table is hashed once.
+    pool_size = 3 * n_trees * psi
+    pool = rows
+    if n > pool_size:
+        u0 = (F.abs(F.xxhash64(F.lit(seed), F.lit(-1), F.col("claim_id"))) % 1_000_000_007) / 1_000_000_007.0
+        pool = rows.filter(u0 < F.lit(pool_size / n))
+    m = n if n <= pool_size else pool.count()
+
     def sample(p: float) -> DataFrame:
         u = (F.abs(F.xxhash64(F.lit(seed), F.col("_tree"), F.col("claim_id"))) % 1_000_000_007) / 1_000_000_007.0
-        cand = rows.withColumn("_tree", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))))
-        cand = cand.withColumn("_u", u)
+        cand = pool.withColumn("_tree", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1)))).withColumn("_u", u)
         if p < 1.0:
             cand = cand.filter(F.col("_u") < p)
         w = Window.partitionBy("_tree").orderBy("_u", "claim_id")
         return cand.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= psi).drop("_r")
 
-    p = min(1.0, 3.0 * psi / max(n, 1) + 1e-9)
+    p = min(1.0, 3.0 * psi / max(m, 1) + 1e-9)
     picked = sample(p)
     if p < 1.0:
         short = picked.groupBy("_tree").count().filter(F.col("count") < psi).limit(1).count()

@@ -34,6 +34,8 @@ def confirmed_fraud(tb: Tables) -> DataFrame:
 
 def fit_forest(tb: Tables, features: DataFrame | None = None) -> tuple[fraud.IsolationForestModel, DataFrame]:
     feats = features if features is not None else fraud.claim_fraud_features(tb.claims, tb.policies, tb.weather_readings)
+    # Training reads the features several times (scaling, samples, calibration); compute the look-back once.
+    feats = feats.persist()
     labelled = feats.join(confirmed_fraud(tb).withColumn("_fraud", F.lit(True)), "claim_id", "left")
     model = fraud.train_isolation_forest(labelled, F.col("_fraud").isNull())
     return model, feats

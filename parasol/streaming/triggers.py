@@ -2,7 +2,11 @@
 
 State lives below the query's state folder, next to Spark's own checkpoint:
 
-* ``readings``  every reading received, partitioned by recorded date;
+* ``readings``  pending readings (recorded after the last emitted tick when
+  they arrived), partitioned by recorded date;
+* ``late``      readings recorded at or before an emitted tick when they
+  arrived, partitioned by arrival epoch;
+* ``marks``     the last emitted tick after each emission;
 * ``progress``  one row per micro-batch with the earliest and latest time seen;
 * ``snapshot/epoch=N``  per zone and kind, the newest reading at or before the
   last emitted tick (the checkpointed per-zone state);
@@ -67,17 +71,19 @@ class TriggerState:
         return row[0], row[1], row[2]
 
     def last_tick(self) -> int | None:
-        t = self._read("ticks")
-        if t is None:
-            return None
-        v = t.agg(F.max(micros(F.col("tick")))).first()[0]
-        return v
+        m = self._read("marks")
+        return None if m is None else m.agg(F.max("tick_us")).first()[0]
 
     def absorb(self, batch: DataFrame, epoch: int) -> None:
+        """Store the batch: rows recorded after the last emitted tick are pending, earlier ones are late."""
+        last = self.last_tick()
+        rec = micros(F.col("recorded_at"))
         rows = batch.withColumn("recorded_date", F.to_date("recorded_at")).withColumn("epoch", F.lit(epoch))
-        ledger.append_ledger(rows, f"{self.dir}/readings", ["kind", "id"], partition_by=["recorded_date"])
-        span = batch.groupBy("kind").agg(F.min(micros(F.col("recorded_at"))).alias("lo"),
-                                         F.max(micros(F.col("recorded_at"))).alias("hi"))
+        pending = rows if last is None else rows.filter(rec > last)
+        ledger.append_ledger(pending, f"{self.dir}/readings", ["kind", "id"], partition_by=["recorded_date"])
+        if last is not None:
+            ledger.append_ledger(rows.filter(rec <= last), f"{self.dir}/late", ["kind", "id"], partition_by=["epoch"])
+        span = batch.groupBy("kind").agg(F.min(rec).alias("lo"), F.max(rec).alias("hi"))
         span.write.mode("overwrite").parquet(f"{self.dir}/progress/epoch={epoch}")
 
     def emit_until(self, limit_us: int, epoch: int) -> None:
@@ -93,28 +99,45 @@ class TriggerState:
             return
         prev = start - TICK_US
         cols = ["kind", "id", "zone_id", "recorded_at", "value"]
-        snap = self._read("snapshot")
-        seen = -1
-        readings = self._read("readings")
         rec = micros(F.col("recorded_at"))
-        pool = None
+        parts = []
+        seen = -1
+        snap = self._read("snapshot")
         if snap is not None:
             seen = snap.agg(F.max("epoch")).first()[0]
-            pool = snap.filter(F.col("epoch") == seen).select(*cols)
-        # Newly recorded rows up to the last tick, plus late rows (recorded before the emitted ticks) not yet absorbed.
-        fresh = readings.filter(((rec > prev) & (rec <= end)) | ((rec <= prev) & (F.col("epoch") > seen))).select(*cols)
-        pool = fresh if pool is None else pool.unionByName(fresh)
+            parts.append(snap.filter(F.col("epoch") == seen).select(*cols))
+        # Pending rows recorded up to the last new tick (pruned by recorded date) ...
+        day_lo, day_hi = (prev // 86_400_000_000), (end // 86_400_000_000)
+        readings = self._read("readings")
+        if readings is not None:
+            days = F.datediff(F.col("recorded_date"), F.lit("1970-01-01"))
+            readings = readings.filter((days >= day_lo) & (days <= day_hi))
+            parts.append(readings.filter((rec > prev) & (rec <= end)).select(*cols))
+        # ... and late rows that arrived since the snapshot was taken (pruned by arrival epoch).
+        late = self._read("late")
+        if late is not None:
+            parts.append(late.filter(F.col("epoch") > seen).select(*cols))
+        if not parts:
+            parts.append(self.spark.createDataFrame([], "kind string, id bigint, zone_id bigint, recorded_at timestamp, "
+                                                         "value decimal(6,2)"))
+        pool = parts[0]
+        for p in parts[1:]:
+            pool = pool.unionByName(p)
         pool = pool.persist()
         active = self.zones.filter(F.col("is_active")).select(F.col("id").alias("zone_id"))
         out = self._values_at_ticks(pool, active, start, end).select(*OUTPUT)
+        ticks_path = f"{self.dir}/ticks"
         done = self._read("ticks")
         if done is not None:
-            out = out.join(done.select("zone_id", "tick"), ["zone_id", "tick"], "left_anti")
-        out.write.mode("append").parquet(f"{self.dir}/ticks")
+            out = out.join(done.filter(micros(F.col("tick")) >= start).select("zone_id", "tick"), ["zone_id", "tick"],
+                           "left_anti")
+        out.write.mode("append").parquet(ticks_path)
         best = pool.groupBy("zone_id", "kind").agg(F.max(F.struct("recorded_at", "id", "value")).alias("_b")).select(
             "kind", F.col("_b.id").alias("id"), "zone_id", F.col("_b.recorded_at").alias("recorded_at"),
             F.col("_b.value").alias("value"))
         best.write.mode("overwrite").parquet(f"{self.dir}/snapshot/epoch={epoch}")
+        self.spark.createDataFrame([(end,)], "tick_us long").write.mode("overwrite").parquet(
+            f"{self.dir}/marks/epoch={epoch}")
         pool.unpersist()
 
     def _values_at_ticks(self, pool: DataFrame, active: DataFrame, start: int, end: int) -> DataFrame:
