@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from parasol.functions import rules
 from parasol.functions.expressions import DAY_US, HOUR_US, dec, doc_number, money
+from parasol.functions.joins import small
 from parasol.operators.lookback import Spec, lookback
 
 
@@ -33,7 +34,7 @@ def owed_now(triggers: DataFrame, policies: DataFrame, riders: DataFrame, t: Col
     pol = live_policies(policies, t).select(
         F.col("id").alias("policy_id"), "user_id", "zone_id", "coverage_amount"
     )
-    cand = pol.join(F.broadcast(hot), "zone_id")
+    cand = pol.join(small(hot), "zone_id")
     who = riders.select(F.col("id").alias("user_id"), "full_name", "phone", "upi_id")
     out = cand.join(who, "user_id", "left")
     return out.withColumn("amount", money(F.col("coverage_amount") * F.col("payout_ratio")))

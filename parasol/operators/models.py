@@ -13,6 +13,7 @@ from parasol.functions import rules
 from parasol.functions.expressions import dec
 from parasol.operators.asof import asof_count, asof_join
 from parasol.operators.pricing import FEATURES
+from parasol.functions.joins import small
 
 LABEL = "label"
 
@@ -31,7 +32,7 @@ def premium_training_rows(charges: DataFrame, policies: DataFrame, riders: DataF
     ch = charges.filter(F.col("payment_status") == "paid").select(
         F.col("id").alias("charge_id"), "policy_id", "user_id", "created_at", "final_premium"
     ).join(pol, "policy_id")
-    z = F.broadcast(zones.select(F.col("id").alias("p_zone"), "flood_risk_score", "zone_multiplier"))
+    z = small(zones.select(F.col("id").alias("p_zone"), "flood_risk_score", "zone_multiplier"))
     ch = ch.join(z, "p_zone")
     risk = riders.select(F.col("id").alias("user_id"), "risk_score")
     ch = ch.join(risk, "user_id", "left")

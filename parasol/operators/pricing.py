@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from parasol.functions import rules
 from parasol.functions.expressions import MINUTE_US, dec, doc_number, micros, money
+from parasol.functions.joins import small
 from parasol.operators.claims import live_policies
 
 
@@ -28,12 +29,12 @@ def premium_inputs(requests: DataFrame, riders: DataFrame, zones: DataFrame, lat
     """
     who = riders.select(F.col("id").alias("user_id"), F.col("zone_id").alias("_home"), "risk_score")
     req = requests.join(who, "user_id", "left").withColumn("zone_id", F.coalesce("target_zone", "_home"))
-    z = F.broadcast(zones.select(F.col("id").alias("zone_id"), "flood_risk_score", "zone_multiplier"))
+    z = small(zones.select(F.col("id").alias("zone_id"), "flood_risk_score", "zone_multiplier"))
     w = latest_weather.select("zone_id", "rainfall_mm", "rainfall_24h")
     past = claims.filter(
         (F.col("created_at") <= t) & F.col("status").isNotNull() & (F.col("status") != "fraud_hold")
     ).groupBy("user_id").agg(F.count("*").alias("past_claims"))
-    out = req.join(z, "zone_id").join(F.broadcast(w), "zone_id", "left").join(past, "user_id", "left")
+    out = req.join(z, "zone_id").join(small(w), "zone_id", "left").join(past, "user_id", "left")
     return out.select(
         "user_id", "zone_id", "flood_risk_score", "zone_multiplier",
         F.coalesce("cover", dec(rules.DEFAULT_COVER, 10, 2)).alias("coverage_amount"),
@@ -133,11 +134,25 @@ def hourly_quotes(riders: DataFrame, zones: DataFrame, latest_weather: DataFrame
         (hours * rules.HOURLY_COVER_PER_HOUR).cast("decimal(10,2)").alias("coverage"), "storm_risk", "surcharge",
     )
     r = riders.select(F.col("id").alias("user_id"), "zone_id").filter(F.col("zone_id").isNotNull())
-    return r.join(F.broadcast(priced), "zone_id").select(
+    return r.join(small(priced), "zone_id").select(
         "user_id", "zone_id", "hours", "premium", "coverage", "storm_risk", "surcharge"
     )
 
 
+def _first_request(req: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(first valid request per rider, later valid requests marked duplicate_request).
+
+    The first request is found with a partial aggregate, so a rider with a
+    very large batch is never gathered into one task.
+    """
+    valid = req.filter(F.col("reason").isNull())
+    first = valid.groupBy("user_id").agg(F.min("seq").alias("_first"))
+    tagged = valid.join(first, "user_id")
+    ok = tagged.filter(F.col("seq") == F.col("_first")).drop("_first")
+    dup = tagged.filter(F.col("seq") != F.col("_first")).drop("_first").withColumn("reason", F.lit("duplicate_request"))
+    return ok, dup
+
+
 def live_covers(covers: DataFrame, t: Column) -> DataFrame:
     return covers.filter(
         (F.col("status") == "active") & (F.col("created_at") <= t) & (F.col("activated_at") <= t) & (F.col("expires_at") > t)
@@ -184,7 +199,7 @@ def advance_hourly_cover(covers: DataFrame, cancels: DataFrame, t: Column) -> tu
 def hourly_cover_history(covers: DataFrame, zones: DataFrame, t: Column, k: int = 20) -> DataFrame:
     cur = expire_covers(covers.filter(F.col("created_at") <= t), t)
     w = Window.partitionBy("user_id").orderBy(F.col("activated_at").desc(), F.col("id").desc())
-    z = F.broadcast(zones.select(F.col("id").alias("zone_id"), F.col("name").alias("zone_name")))
+    z = small(zones.select(F.col("id").alias("zone_id"), F.col("name").alias("zone_name")))
     top = cur.withColumn("position", F.row_number().over(w)).filter(F.col("position") <= k)
     return top.join(z, "zone_id", "left").select(
         F.col("id").alias("cover_id"), "user_id", "position", "zone_name", "duration_hours", "activated_at",
@@ -201,7 +216,7 @@ def activate_hourly_cover(requests: DataFrame, covers: DataFrame, quotes: DataFr
     a rider wins; later ones are refused as duplicate_request.
     """
     home = riders.select(F.col("id").alias("user_id"), F.col("zone_id").alias("_home")).join(
-        F.broadcast(zones.select(F.col("id").alias("_home"), F.lit(True).alias("_known"))), "_home", "left"
+        small(zones.select(F.col("id").alias("_home"), F.lit(True).alias("_known"))), "_home", "left"
     )
     live = live_covers(covers, t).select("user_id").distinct().withColumn("_live", F.lit(True))
     req = requests.join(home, "user_id", "left").join(live, "user_id", "left")
@@ -212,10 +227,7 @@ def activate_hourly_cover(requests: DataFrame, covers: DataFrame, quotes: DataFr
         .when(F.col("_live"), "live_cover")
     )
     req = req.withColumn("reason", reason)
-    first = Window.partitionBy("user_id").orderBy("seq")
-    ok = req.filter(F.col("reason").isNull()).withColumn("_n", F.row_number().over(first))
-    dup = ok.filter(F.col("_n") > 1).withColumn("reason", F.lit("duplicate_request"))
-    ok = ok.filter(F.col("_n") == 1).drop("_n")
+    ok, dup = _first_request(req)
     q = quotes.select("user_id", "hours", "premium", "coverage")
     admitted = ok.join(q, ["user_id", "hours"], "left").select(
         "user_id", F.lit("admitted").alias("decision"), F.lit(None).cast("string").alias("reason"),
@@ -223,7 +235,7 @@ def activate_hourly_cover(requests: DataFrame, covers: DataFrame, quotes: DataFr
         F.col("premium").alias("premium_paid"), F.col("coverage").alias("coverage_amount"),
         t.alias("activated_at"), (t + F.make_dt_interval(hours=F.col("hours"))).alias("expires_at"),
     )
-    refused = req.filter(F.col("reason").isNotNull()).unionByName(dup.drop("_n")).select(
+    refused = req.filter(F.col("reason").isNotNull()).unionByName(dup).select(
         "user_id", F.lit("refused").alias("decision"), "reason",
         F.lit(None).cast("bigint").alias("zone_id"), F.lit(None).cast("int").alias("duration_hours"),
         F.lit(None).cast("decimal(8,2)").alias("premium_paid"), F.lit(None).cast("decimal(10,2)").alias("coverage_amount"),
@@ -273,10 +285,7 @@ def admit_policies(requests: DataFrame, inputs: DataFrame, policies: DataFrame,
     req = requests.join(price, "user_id", "left").join(live, "user_id", "left")
     reason = F.when(F.col("_zone").isNull(), "no_zone").when(F.col("_live"), "live_policy")
     req = req.withColumn("reason", reason)
-    first = Window.partitionBy("user_id").orderBy("seq")
-    ok = req.filter(F.col("reason").isNull()).withColumn("_n", F.row_number().over(first))
-    dup = ok.filter(F.col("_n") > 1).withColumn("reason", F.lit("duplicate_request")).drop("_n")
-    ok = ok.filter(F.col("_n") == 1)
+    ok, dup = _first_request(req)
     start = F.to_date(t)
     admitted = ok.select(
         "user_id", F.lit("admitted").alias("decision"), F.lit(None).cast("string").alias("reason"),

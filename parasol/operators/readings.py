@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from parasol.functions import rules
 from parasol.functions.expressions import dec
 from parasol.operators.asof import latest_per_key, visible_by
+from parasol.functions.joins import small
 
 
 def zone_latest_weather(weather: DataFrame, zones: DataFrame, t: Column) -> DataFrame:
     """Newest visible reading per known zone; zones without one have no row."""
-    rd = visible_by(weather, t).join(F.broadcast(zones.select(F.col("id").alias("zone_id"))), "zone_id", "left_semi")
+    rd = visible_by(weather, t).join(small(zones.select(F.col("id").alias("zone_id"))), "zone_id", "left_semi")
     best = latest_per_key(rd, ["zone_id"], ["recorded_at", "id"], ["rainfall_mm", "rainfall_24h", "flood_alert"])
     return best.select(
         "zone_id", F.col("id").alias("reading_id"), "recorded_at", "rainfall_mm", "rainfall_24h", "flood_alert"
@@ -54,7 +55,7 @@ def zone_latest_volume(volumes: DataFrame, zones: DataFrame, t: Column) -> DataF
     Resent copies are identical, so the newest-row aggregate needs no
     de-duplication shuffle.
     """
-    rd = visible_by(volumes, t).join(F.broadcast(zones.select(F.col("id").alias("zone_id"))), "zone_id", "left_semi")
+    rd = visible_by(volumes, t).join(small(zones.select(F.col("id").alias("zone_id"))), "zone_id", "left_semi")
     ok, _ = normalize_volume(rd)
     best = latest_per_key(
         ok, ["zone_id"], ["recorded_at", "id"], ["order_volume", "baseline_volume", "drop_percentage", "is_anomaly"]

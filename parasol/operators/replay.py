@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from parasol.functions import rules
 from parasol.functions.expressions import HOUR_US, micros, money, to_instant
+from parasol.functions.joins import small
 from parasol.operators.asof import asof_join
 from parasol.operators.claims import claim_status, rule_scores, score_new_claims, sweep
 from parasol.operators.readings import classify_trigger, normalize_volume
@@ -142,7 +143,7 @@ def flood_stress_test(scenarios: DataFrame, zones: DataFrame, latest_weather: Da
     """
     from parasol.operators.claims import owed_now
 
-    sc = F.broadcast(scenarios.select("scenario", "zone_id", F.col("rainfall_mm").alias("_r"), F.col("drop_percentage").alias("_d")))
+    sc = small(scenarios.select("scenario", "zone_id", F.col("rainfall_mm").alias("_r"), F.col("drop_percentage").alias("_d")))
     base = zones.select(F.col("id").alias("zone_id"), "is_active").join(
         latest_weather.select("zone_id", "rainfall_mm", F.col("reading_id").alias("weather_reading_id")), "zone_id", "left"
     ).join(latest_volume.select("zone_id", "drop_percentage"), "zone_id", "left")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from parasol.functions import rules
 from parasol.functions.expressions import DAY_US, dec, micros, money
+from parasol.functions.joins import small
 
 
 RECENT_TYPE = "array<struct<claim_number:string,status:string,claim_amount:decimal(10,2),payout_status:string>>"
@@ -22,7 +23,7 @@ def created_by(df: DataFrame, t: Column) -> DataFrame:
 
 
 def zone_names(zones: DataFrame) -> DataFrame:
-    return F.broadcast(zones.select(F.col("id").alias("zone_id"), F.col("name").alias("zone_name")))
+    return small(zones.select(F.col("id").alias("zone_id"), F.col("name").alias("zone_name")))
 
 
 def role_of(phone: Column, admin_phone: str = rules.ADMIN_PHONE) -> Column:
@@ -30,7 +31,7 @@ def role_of(phone: Column, admin_phone: str = rules.ADMIN_PHONE) -> Column:
 
 
 def rider_profiles(riders: DataFrame, zones: DataFrame) -> DataFrame:
-    z = F.broadcast(zones.select(
+    z = small(zones.select(
         F.col("id").alias("zone_id"), F.col("name").alias("zone_name"), "flood_risk_score", "zone_multiplier"
     ))
     return riders.join(z, "zone_id", "left").select(
@@ -292,7 +293,7 @@ def rider_dashboard(riders: DataFrame, zones: DataFrame, policies: DataFrame, cl
     )
     prem = charges.groupBy("user_id").agg(F.sum("final_premium").alias("total_premiums"))
     out = (
-        prof.join(F.broadcast(weather), "zone_id", "left")
+        prof.join(small(weather), "zone_id", "left")
         .join(cur, "user_id", "left").join(counts, "user_id", "left").join(recent, "user_id", "left")
         .join(prem, "user_id", "left")
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from parasol.functions.joins import small
 
 
 def _blank(c: str):
@@ -21,7 +22,7 @@ def admit_riders(requests: DataFrame, zones: DataFrame, register: DataFrame | No
     many requests never gathers them in one task. Returns (decisions, new
     rider rows).
     """
-    known = F.broadcast(zones.select(F.col("id").alias("zone_id"), F.lit(True).alias("_known")))
+    known = small(zones.select(F.col("id").alias("zone_id"), F.lit(True).alias("_known")))
     r = requests.join(known, "zone_id", "left")
     missing = _blank("full_name") | _blank("phone") | _blank("platform") | F.col("zone_id").isNull()
     r = r.withColumn("_bad", F.when(missing, "missing_field").when(F.col("_known").isNull(), "unknown_zone"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from parasol.functions import rules
 from parasol.functions.expressions import DAY_US, micros, dec
+from parasol.functions.joins import small
 
 INF = 1_000_000_000
 
@@ -206,7 +207,7 @@ def trust_profile(riders: DataFrame, zones: DataFrame, policies: DataFrame, clai
         F.count_distinct(F.when(F.col("status") == "fraud_hold", F.col("id"))).alias("held_claims"),
     )
     pay = payouts.filter(F.col("status") == "completed").groupBy("user_id").agg(F.sum("amount").alias("_rec"))
-    z = F.broadcast(zones.select(F.col("id").alias("zone_id"), F.col("name").alias("zone_name")))
+    z = small(zones.select(F.col("id").alias("zone_id"), F.col("name").alias("zone_name")))
     base = riders.select(
         F.col("id").alias("user_id"), F.col("created_at").alias("member_since"), "claim_free_weeks", "zone_id",
         "total_income_lost",
@@ -231,7 +232,7 @@ def trust_leaderboard(riders: DataFrame, zones: DataFrame, k: int = 10, admin_ph
     cand = riders.filter((F.col("phone") != admin_phone) & F.col("is_active"))
     keys = [F.col("trust_score").desc_nulls_first(), F.col("id").asc()]
     top = cand.orderBy(*keys).limit(k)
-    z = F.broadcast(zones.select(F.col("id").alias("zone_id"), F.col("name").alias("zone_name")))
+    z = small(zones.select(F.col("id").alias("zone_id"), F.col("name").alias("zone_name")))
     ranked = top.withColumn("rank", F.rank().over(Window.orderBy(F.col("trust_score").desc_nulls_first())).cast("int"))
     return ranked.join(z, "zone_id", "left").select(
         F.col("id").alias("user_id"), "full_name", "platform", "trust_score", "zone_name", "rank"

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from parasol.functions import rules
 from parasol.operators.readings import normalize_volume
 from parasol.sources import ledger
+from parasol.functions.joins import small
 
 # The provider payload fields the readings use; everything else (station, alerts, ...) is kept as raw text.
 PAYLOAD_SCHEMA = (
@@ -35,7 +36,7 @@ def _num(col, scale: int, precision: int):
 
 def normalize_weather(messages: DataFrame, zones: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse and validate one message per row; returns (readings, quarantine)."""
-    z = F.broadcast(zones.select(F.col("id").alias("zone_id"), F.col("is_active").alias("_active"), F.lit(True).alias("_known")))
+    z = small(zones.select(F.col("id").alias("zone_id"), F.col("is_active").alias("_active"), F.lit(True).alias("_known")))
     m = messages.join(z, "zone_id", "left")
     reason = (
         F.when(F.json_object_keys("payload").isNull(), "bad_json")
