@@ -125,9 +125,18 @@ def search_claims(claims: DataFrame, riders: DataFrame, zones: DataFrame, polici
     )
 
 
-def latest_claims(claims: DataFrame, riders: DataFrame, zones: DataFrame, payouts: DataFrame, k: int = 10) -> DataFrame:
-    """The k newest claim lines: top-k claims first (each has at least one line), then their payouts."""
+def latest_claims(claims: DataFrame, riders: DataFrame, zones: DataFrame, payouts: DataFrame, k: int = 10,
+                  zone_id: int | None = None, since: Column | None = None) -> DataFrame:
+    """The k newest claim lines: top-k claims first (each has at least one line), then their payouts.
+
+    ``zone_id`` and ``since`` narrow the list to one zone and to claims created
+    after an instant (the flood simulation's "last two minutes" view).
+    """
     who = riders.select(F.col("id").alias("user_id"), "full_name", "phone", "platform")
+    if zone_id is not None:
+        claims = claims.filter(F.col("zone_id") == zone_id)
+    if since is not None:
+        claims = claims.filter(F.col("created_at") > since)
     c = _claims_keyed(claims).join(who, "user_id").join(zone_names(zones), "zone_id")
     top = c.orderBy(F.col("created_at").desc(), F.col("claim_id").desc()).limit(k)
     keys = [F.col("created_at").desc(), F.col("claim_id").desc(), F.col("payout_id").desc_nulls_last()]

@@ -36,8 +36,9 @@ def _by_tier(score: Column, pick) -> Column:
     return expr.otherwise(pick(rules.TRUST_TIERS[-1]))
 
 
-def trust_tiers(riders: DataFrame) -> DataFrame:
-    score = F.coalesce(F.col("trust_score"), F.lit(rules.TRUST_START))
+def trust_tiers(riders: DataFrame, compat: bool = False) -> DataFrame:
+    stored = F.nullif(F.col("trust_score"), F.lit(0)) if compat else F.col("trust_score")
+    score = F.coalesce(stored, F.lit(rules.TRUST_START))
     out = riders.select(F.col("id").alias("user_id"), score.alias("score"))
     s = F.col("score")
     tiers = rules.TRUST_TIERS
@@ -137,9 +138,14 @@ def fold_scores(starts: DataFrame, events: DataFrame, order: list[str], chunk_us
     return history, final
 
 
-def start_scores(riders: DataFrame) -> DataFrame:
-    """Starting score of each rider: the stored score, 50 when unset (0 stays 0)."""
-    return riders.select(F.col("id").alias("user_id"), F.coalesce("trust_score", F.lit(rules.TRUST_START)).alias("start"))
+def start_scores(riders: DataFrame, compat: bool = False) -> DataFrame:
+    """Starting score of each rider: the stored score, 50 when unset (0 stays 0).
+
+    ``compat=True`` also reads a stored 0 as 50, as the original service's
+    update and profile code did.
+    """
+    stored = F.nullif(F.col("trust_score"), F.lit(0)) if compat else F.col("trust_score")
+    return riders.select(F.col("id").alias("user_id"), F.coalesce(stored, F.lit(rules.TRUST_START)).alias("start"))
 
 
 def weekly_events(riders: DataFrame, policies: DataFrame, claims: DataFrame, t: Column) -> DataFrame:
@@ -159,12 +165,13 @@ def weekly_events(riders: DataFrame, policies: DataFrame, claims: DataFrame, t:
     return free.unionByName(renew).withColumn("at", t)
 
 
-def weekly_trust_update(riders: DataFrame, policies: DataFrame, claims: DataFrame, t: Column) -> tuple[DataFrame, DataFrame]:
+def weekly_trust_update(riders: DataFrame, policies: DataFrame, claims: DataFrame, t: Column, compat: bool = False
+                        ) -> tuple[DataFrame, DataFrame]:
     """(summary per rewarded rider, history rows). At most two events per rider, applied in order."""
     ev = weekly_events(riders, policies, claims, t).join(
         riders.select(F.col("id").alias("user_id")), "user_id", "left_semi"
     )
-    history, final = fold_scores(start_scores(riders), ev, ["at", "seq"])
+    history, final = fold_scores(start_scores(riders, compat), ev, ["at", "seq"])
     rewarded = ev.filter(F.col("reason") == "claim_free_week").select("user_id").withColumn("_free", F.lit(1))
     r = riders.select(F.col("id").alias("user_id"), "claim_free_weeks")
     out = final.join(r, "user_id").join(rewarded, "user_id", "left")
@@ -180,10 +187,11 @@ def weekly_trust_update(riders: DataFrame, policies: DataFrame, claims: DataFram
     return summary, hist
 
 
-def claim_trust_update(riders: DataFrame, claims: DataFrame, t: Column) -> tuple[DataFrame, DataFrame]:
+def claim_trust_update(riders: DataFrame, claims: DataFrame, t: Column, compat: bool = False
+                       ) -> tuple[DataFrame, DataFrame]:
     """(summary per rider with events, history rows) from claims created by t."""
     ev = claim_trust_events(claims.filter(F.col("created_at") <= t))
-    history, final = fold_scores(start_scores(riders), ev, ["created_at", "claim_id"])
+    history, final = fold_scores(start_scores(riders, compat), ev, ["created_at", "claim_id"])
     summary = final.select(
         "user_id", "old_score", "new_score", F.lower(tier_of(F.col("new_score"))).alias("trust_level"), "events"
     )
@@ -199,8 +207,8 @@ def recent_trust_history(history: DataFrame, k: int = 10) -> DataFrame:
 
 
 def trust_profile(riders: DataFrame, zones: DataFrame, policies: DataFrame, claims: DataFrame,
-                  payouts: DataFrame) -> DataFrame:
-    tiers = trust_tiers(riders).select("user_id", "score", "tier", "discount_pct")
+                  payouts: DataFrame, compat: bool = False) -> DataFrame:
+    tiers = trust_tiers(riders, compat).select("user_id", "score", "tier", "discount_pct")
     pol = policies.groupBy("user_id").agg(F.count_distinct("id").alias("total_policies"))
     cl = claims.groupBy("user_id").agg(
         F.count_distinct(F.when(F.col("status") == "paid", F.col("id"))).alias("paid_claims"),

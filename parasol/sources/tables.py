@@ -8,6 +8,7 @@ column pruning and filter pushdown reach the Parquet reader. ``Tables`` opens
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 FLAG = "array<struct<type:string,score:double,detail:string>>"
@@ -80,8 +81,19 @@ def schema(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])
 
 
-def load_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet", **options) -> DataFrame:
-    """Typed scan of one table in Parquet, JSON or CSV; columns absent from the files read as NULL."""
+def load_table(spark: SparkSession, name: str, path: str | None = None, fmt: str = "parquet", **options) -> DataFrame:
+    """Typed scan of one table in Parquet, JSON or CSV; columns absent from the files read as NULL.
+
+    ``fmt="jdbc"`` reads a live database table (``options`` carry url,
+    dbtable, user, ...) and casts it to the same schema.
+    """
+    if fmt == "jdbc":
+        raw = spark.read.format("jdbc").options(**options).load()
+        have = {c.lower(): c for c in raw.columns}
+        return raw.select(*[
+            (F.col(have[f.name.lower()]) if f.name.lower() in have else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schema(name).fields
+        ])
     reader = spark.read.schema(schema(name)).options(**options)
     return reader.format(fmt).load(path)
 

@@ -132,3 +132,20 @@ def test_hourly_settlement_window_is_half_open(spark):
     tb = write_tables(spark, hourly_covers=[cover], weather_readings=[
         reading(1, 1, start + timedelta(hours=3), "90"), reading(2, 1, start + timedelta(hours=2), "59.99")])
     assert pricing.settle_hourly_cover(tb.hourly_covers, tb.weather_readings, ts(T0)).count() == 0
+
+
+def test_compat_reads_zero_trust_as_fifty(spark):
+    tb = write_tables(spark, riders=[rider(1, trust=0)], claims=[claim(1, 1, T0 - timedelta(days=1), score="0")])
+    plain, _ = trust.claim_trust_update(tb.riders, tb.claims, ts(T0))
+    compat, _ = trust.claim_trust_update(tb.riders, tb.claims, ts(T0), compat=True)
+    assert plain.first().new_score == 2 and compat.first().new_score == 52
+
+
+def test_typed_scan_of_json(spark, tmp_path):
+    from parasol.sources.tables import load_table
+
+    path = tmp_path / "zones.json"
+    path.write_text('{"id": 1, "name": "Kurla", "city": "Mumbai", "flood_risk_score": 8.5, "zone_multiplier": 1.85}\n')
+    df = load_table(spark, "zones", str(path), "json")
+    row = df.first()
+    assert row.flood_risk_score == d("8.50") and row.is_active is None and "latitude" in df.columns
