@@ -141,8 +141,7 @@ def fold_scores(starts: DataFrame, events: DataFrame, order: list[str], chunk_us
 def start_scores(riders: DataFrame, compat: bool = False) -> DataFrame:
     """Starting score of each rider: the stored score, 50 when unset (0 stays 0).
 
-    ``compat=True`` also reads a stored 0 as 50, as the original service's
-    update and profile code did.
+    ``compat=True`` also reads a stored 0 as unset, so it starts from 50 too.
     """
     stored = F.nullif(F.col("trust_score"), F.lit(0)) if compat else F.col("trust_score")
     return riders.select(F.col("id").alias("user_id"), F.coalesce(stored, F.lit(rules.TRUST_START)).alias("start"))
