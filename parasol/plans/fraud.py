@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parasol.operators import fraud
 from parasol.plans.zones import _tables
+from parasol.session import shared_dir
+from parasol.sources.ledger import path_exists
 from parasol.sources.tables import Tables
 
 
@@ -41,12 +45,29 @@ def fit_forest(tb: Tables, features: DataFrame | None = None) -> tuple[fraud.Iso
     return model, feats
 
 
+def _forest_path(spark: SparkSession, tb: Tables, model_dir: str | None) -> str:
+    if model_dir:
+        return model_dir
+    tag = hashlib.sha1(tb.root.encode()).hexdigest()[:12]
+    return f"{shared_dir(spark).rstrip('/')}/models/forest-{tag}"
+
+
+def load_or_fit_forest(spark: SparkSession, tb: Tables, model_dir: str | None = None, force: bool = False
+                       ) -> tuple[fraud.IsolationForestModel, DataFrame]:
+    """The saved forest with its calibration, or a fresh fit saved for the next run (``force`` refits)."""
+    path = _forest_path(spark, tb, model_dir)
+    feats = fraud.claim_fraud_features(tb.claims, tb.policies, tb.weather_readings)
+    if not force and path_exists(spark, f"{path}/meta"):
+        return fraud.IsolationForestModel.load(spark, path), feats
+    model, feats = fit_forest(tb, feats)
+    model.save(spark, path)
+    return model, feats
+
+
 def fraud_forest_train(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
-    """Fit the isolation forest on legitimate claims and report its calibration; saved when ``model_dir`` is given."""
+    """Fit the isolation forest on legitimate claims, save it with its calibration, and report it."""
     tb = _tables(spark, root)
-    model, _ = fit_forest(tb)
-    if model_dir:
-        model.save(spark, model_dir)
+    model, _ = load_or_fit_forest(spark, tb, model_dir, force=True)
     row = [(len(model.trees), model.psi, model.training_rows, model.flagged_share, model.raw_min, model.raw_max)]
     return spark.createDataFrame(row, "trees int, sample_size int, training_rows bigint, flagged_share double, "
                                       "raw_min double, raw_max double")
@@ -55,20 +76,20 @@ def fraud_forest_train(spark: SparkSession, root: str, model_dir: str | None = N
 def fraud_anomaly_score(spark: SparkSession, root: str) -> DataFrame:
     """Every claim scored 0-10 by the isolation forest plus the flag uplift."""
     tb = _tables(spark, root)
-    model, feats = fit_forest(tb)
+    model, feats = load_or_fit_forest(spark, tb)
     return fraud.anomaly_scores(model, feats)
 
 
 def fraud_detection_rate(spark: SparkSession, root: str) -> DataFrame:
     """Share of confirmed fraud claims the forest marks anomalous."""
     tb = _tables(spark, root)
-    model, feats = fit_forest(tb)
+    model, feats = load_or_fit_forest(spark, tb)
     return fraud.detection_rate(fraud.anomaly_scores(model, feats), confirmed_fraud(tb))
 
 
 def fraud_decisions_with_model(spark: SparkSession, root: str) -> DataFrame:
     """Rule scores layered with the isolation-forest score."""
     tb = _tables(spark, root)
-    model, feats = fit_forest(tb)
+    model, feats = load_or_fit_forest(spark, tb)
     rules = fraud.claim_rule_scores(tb.claims, tb.riders)
     return fraud.decisions_with_model(rules, fraud.anomaly_scores(model, feats))
