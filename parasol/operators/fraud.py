@@ -43,13 +43,21 @@ def claim_fraud_decisions(scores: DataFrame) -> DataFrame:
     )
 
 
-def claim_fraud_features(claims: DataFrame, policies: DataFrame, weather: DataFrame) -> DataFrame:
-    """Six model features and the rule flags of every claim from its 30-day history."""
+def claim_fraud_features(claims: DataFrame, policies: DataFrame, weather: DataFrame, tie: str = "id",
+                         target: str | None = None) -> DataFrame:
+    """Six model features and the rule flags of every (target) claim from its 30-day history.
+
+    ``tie`` orders a rider's claims at the same instant; ``target`` marks the
+    rows to score when history-only rows are mixed in (a sweep's new claims
+    against the stored ledger).
+    """
     pol = policies.select(F.col("id").alias("policy_id"), micros(F.to_timestamp("start_date")).alias("_start_us"),
                           F.lit(True).alias("_in"))
     rain = weather.select(F.col("id").alias("weather_data_id"), F.col("rainfall_mm").alias("_rain"))
+    keep = ["id", "user_id", "policy_id", "trigger_type", "claim_amount", "created_at", "weather_data_id"]
+    keep += [c for c in (tie, target) if c and c not in keep]
     known = (
-        claims.select("id", "user_id", "policy_id", "trigger_type", "claim_amount", "created_at", "weather_data_id")
+        claims.select(*keep)
         .join(pol, "policy_id", "left")
         .withColumn("_in", F.coalesce("_in", F.lit(False)))
     )
@@ -58,7 +66,7 @@ def claim_fraud_features(claims: DataFrame, policies: DataFrame, weather: DataFr
         Spec("_s30", rules.HISTORY_DAYS * DAY_US, kind="sum", value="claim_amount", when="_in"),
         Spec("_m30", rules.HISTORY_DAYS * DAY_US, kind="min", value="_start_us", when="_in"),
     ]
-    hist = lookback(known, "user_id", "created_at", "id", specs)
+    hist = lookback(known, "user_id", "created_at", tie, specs, target=target)
     hist = hist.join(rain, "weather_data_id", "left")
     n = F.col("_n30")
     avg = F.when(n > 0, F.col("_s30").cast("double") / n).otherwise(F.lit(0.0))
@@ -310,3 +318,15 @@ def decisions_with_model(scores: DataFrame, model_scores: DataFrame) -> DataFram
         F.coalesce(F.try_element_at(flags, F.lit(1)), F.lit("clean")).alias("check_type"), fraud_action(score).alias("action"),
         (m > 0).alias("ml_powered"),
     )
+
+
+def layer_on_sweep(scored: DataFrame, model_scores: DataFrame) -> DataFrame:
+    """Sweep claims with the forest layered in: the model counts above 3, status from the combined score."""
+    from parasol.operators.claims import claim_status
+
+    m = F.coalesce(F.col("_model"), F.lit(0.0))
+    rule = F.greatest(F.col("duplicate_score"), F.col("velocity_score"), F.col("zone_mismatch_score")).cast("double")
+    score = F.round(F.least(F.lit(10.0), F.greatest(rule, F.when(m > 3, m))), 2).cast("decimal(4,2)")
+    out = scored.join(model_scores.select("claim_id", F.col("fraud_score").alias("_model")), "claim_id", "left")
+    return out.withColumn("fraud_score", score).withColumn("status", claim_status(F.col("fraud_score"))).withColumn(
+        "ml_powered", m > 0).drop("_model")

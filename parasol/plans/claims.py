@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from parasol.functions.expressions import doc_number, to_instant, ts
 from parasol.functions.rules import DEFAULT_AS_OF
 from parasol.operators import claims as ops
+from parasol.operators import fraud as fraud_ops
 from parasol.operators.replay import replay_claims
 from parasol.operators.reports import created_by
 from parasol.plans.zones import _tables, triggers_at
@@ -25,16 +26,31 @@ SWEEP_COLUMNS = ["claim_number", "policy_id", "user_id", "zone_id", "trigger_typ
                  "trigger_threshold", "claim_amount", "fraud_score", "status"]
 
 
-def sweep_at(tb: Tables, t, stored: DataFrame | None = None) -> DataFrame:
+def sweep_at(tb: Tables, t, stored: DataFrame | None = None, model=None) -> DataFrame:
+    """New claims of the sweep at t; with an isolation forest ``model`` its score is layered over the rules."""
     c = ts(t)
     stored = created_by(tb.claims if stored is None else stored, c)
     owed = ops.owed_now(triggers_at(tb, t), tb.policies, tb.riders, c)
-    return ops.sweep(owed, stored, created_by(tb.riders, c), c)
-
-
-def claim_sweep(spark: SparkSession, root: str, t: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """New fraud-scored claims of the sweep at t (nothing written)."""
-    return sweep_at(_tables(spark, root), t).select(*SWEEP_COLUMNS)
+    new = ops.sweep(owed, stored, created_by(tb.riders, c), c)
+    if model is None:
+        return new
+    new = new.withColumn("claim_id", F.abs(F.xxhash64("claim_number"))).persist()
+    lo = c - F.expr("INTERVAL 30 DAYS")
+    hist = stored.filter(F.col("created_at") > lo).select(
+        "id", "user_id", "policy_id", "trigger_type", "claim_amount", "created_at", "weather_data_id",
+        F.struct(F.lit(0).alias("k"), F.col("id").alias("o")).alias("_tie"), F.lit(False).alias("_new"))
+    fresh = new.select(
+        F.col("claim_id").alias("id"), "user_id", "policy_id", "trigger_type", "claim_amount", "created_at",
+        "weather_data_id", F.struct(F.lit(1).alias("k"), F.col("policy_id").alias("o")).alias("_tie"),
+        F.lit(True).alias("_new"))
+    feats = fraud_ops.claim_fraud_features(fresh.unionByName(hist), tb.policies, tb.weather_readings,
+                                           tie="_tie", target="_new")
+    return fraud_ops.layer_on_sweep(new, fraud_ops.anomaly_scores(model, feats)).drop("claim_id")
+
+
+def claim_sweep(spark: SparkSession, root: str, t: datetime = DEFAULT_AS_OF, model=None) -> DataFrame:
+    """New fraud-scored claims of the sweep at t (nothing written); rules only unless a forest is given."""
+    return sweep_at(_tables(spark, root), t, model=model).select(*SWEEP_COLUMNS)
 
 
 def claim_replay(spark: SparkSession, root: str, start: datetime | None = None, end: datetime | None = None,
@@ -67,7 +83,8 @@ def _ledger_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return old.select(*[F.col(f.name).cast(f.dataType) for f in schema(name).fields])
 
 
-def run_claim_sweep(spark: SparkSession, root: str, ledger_dir: str, t: datetime = DEFAULT_AS_OF) -> dict[str, DataFrame]:
+def run_claim_sweep(spark: SparkSession, root: str, ledger_dir: str, t: datetime = DEFAULT_AS_OF, model=None
+                    ) -> dict[str, DataFrame]:
     """Sweep at t and append claims, fraud logs and payouts under ``ledger_dir``.
 
     Stored history is the table's claims plus every claim this ledger already
@@ -78,7 +95,7 @@ def run_claim_sweep(spark: SparkSession, root: str, ledger_dir: str, t: datetime
     base = ledger_dir.rstrip("/")
     written = _ledger_table(spark, f"{base}/claims", "claims")
     stored = tb.claims.unionByName(written)
-    new = sweep_at(tb, t, stored).persist()
+    new = sweep_at(tb, t, stored, model).persist()
     rows = new.select(
         F.abs(F.xxhash64("claim_number")).alias("id"), "claim_number", "policy_id", "user_id", "zone_id",
         "trigger_type", "trigger_value", "trigger_threshold", "claim_amount",

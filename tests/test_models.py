@@ -44,3 +44,16 @@ def test_premium_model_beats_half_the_spread(spark, data_dir, tmp_path):
     assert report["mae"] < mad / 2
     priced = model_jobs.premium_model_predict(spark, root, model_dir=str(tmp_path / "premium"))
     assert priced.filter(F.col("premium") < 30).count() == 0
+
+
+def test_sweep_with_forest_never_scores_below_rules(spark, data_dir):
+    from parasol.plans import claims as claim_jobs
+
+    root = f"{data_dir}/sf0.01"
+    tb = _tables(spark, root)
+    model, _ = fraud_jobs.fit_forest(tb)
+    plain = claim_jobs.claim_sweep(spark, root).select("policy_id", F.col("fraud_score").alias("rule"))
+    layered = claim_jobs.claim_sweep(spark, root, model=model)
+    j = layered.join(plain, "policy_id")
+    assert j.count() == plain.count() > 0
+    assert j.filter(F.col("fraud_score") < F.col("rule")).count() == 0
