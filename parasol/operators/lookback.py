@@ -3,9 +3,10 @@
 For every target row, aggregates run over the same rider's rows that come
 strictly earlier in ``(time, tie)`` order and lie within ``length`` before it.
 A plain window partitioned by rider would put a very active rider into one
-task. Instead rows are partitioned by ``(rider, bucket)`` with the bucket as
-wide as the longest look-back, and every row is copied once into the next
-bucket as context, so each task holds at most two buckets of one rider.
+task. Instead rows are partitioned by ``(rider, bucket)``; by default the
+bucket is as wide as the longest look-back and every row is copied once into
+the next bucket as context, so each task holds at most two buckets of one
+rider.
 Rows at the same instant are ordered by ``tie`` in a second window.
 """
 
@@ -47,11 +48,19 @@ def lookback(
     tie: str,
     specs: Sequence[Spec],
     target: str | None = None,
+    bucket_us: int | None = None,
 ) -> DataFrame:
-    """Add one column per spec to the target rows (all rows, or those where ``target`` is true)."""
+    """Add one column per spec to the target rows (all rows, or those where ``target`` is true).
+
+    ``bucket_us`` defaults to the longest look-back (one context copy per
+    row). A narrower bucket splits a very active rider further at the cost of
+    ``ceil(longest / bucket)`` context copies per row.
+    """
     width = max(s.length_us for s in specs)
-    base = rows.withColumn("_us", micros(F.col(time))).withColumn("_b0", F.floor(F.col("_us") / width))
-    spread = base.withColumn("_b", F.explode(F.array(F.col("_b0"), F.col("_b0") + 1))).withColumn(
+    bucket = bucket_us or width
+    copies = -(-width // bucket)
+    base = rows.withColumn("_us", micros(F.col(time))).withColumn("_b0", F.floor(F.col("_us") / bucket))
+    spread = base.withColumn("_b", F.explode(F.sequence(F.col("_b0"), F.col("_b0") + copies))).withColumn(
         "_own", F.col("_b") == F.col("_b0")
     )
     spread = spread.repartition(user, "_b")

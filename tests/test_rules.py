@@ -149,3 +149,14 @@ def test_typed_scan_of_json(spark, tmp_path):
     df = load_table(spark, "zones", str(path), "json")
     row = df.first()
     assert row.flood_risk_score == d("8.50") and row.is_active is None and "latitude" in df.columns
+
+
+def test_narrow_lookback_buckets_give_the_same_counts(spark, data_dir):
+    from parasol.operators.lookback import Spec, lookback
+    from parasol.sources.tables import Tables
+
+    claims = Tables(spark, f"{data_dir}/sf0.01").claims.select("id", "user_id", "trigger_type", "created_at")
+    specs = [Spec("n7", 7 * 86_400_000_000), Spec("n6h", 6 * 3_600_000_000, same=("trigger_type",))]
+    wide = lookback(claims, "user_id", "created_at", "id", specs).select("id", "n7", "n6h")
+    narrow = lookback(claims, "user_id", "created_at", "id", specs, bucket_us=86_400_000_000).select("id", "n7", "n6h")
+    assert wide.exceptAll(narrow).count() == 0 and narrow.exceptAll(wide).count() == 0
