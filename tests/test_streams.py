@@ -92,3 +92,55 @@ def test_claim_stream_rerun_writes_nothing_twice(spark, data_dir, tmp_path):
     assert again.count() == n
     assert again.select("policy_id", "created_at").distinct().count() == n
     assert diff(again, sql_text("claim_stream"), root) is None
+
+
+def _move(paths, folder, prefix):
+    os.makedirs(folder, exist_ok=True)
+    for i, p in enumerate(paths):
+        os.rename(p, os.path.join(folder, f"{prefix}-{i:03d}.parquet"))
+
+
+def test_trigger_stream_restart_from_checkpoint(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.001"
+    tb = Tables(spark, root)
+    w_parts = land_in_parts(tb.weather_readings, str(tmp_path / "ws"), "created_at", 4)
+    v_parts = land_in_parts(tb.volume_readings, str(tmp_path / "vs"), "created_at", 4)
+    w_dir, v_dir = str(tmp_path / "w"), str(tmp_path / "v")
+
+    def run():
+        w = spark.readStream.schema(tb.weather_readings.schema).option("maxFilesPerTrigger", 1).parquet(w_dir)
+        v = spark.readStream.schema(tb.volume_readings.schema).option("maxFilesPerTrigger", 1).parquet(v_dir)
+        q, state = triggers.start_trigger_stream(w, v, tb.zones, str(tmp_path / "state"), str(tmp_path / "ck"))
+        q.awaitTermination()
+        return state
+
+    _move(w_parts[:2], w_dir, "a")
+    _move(v_parts[:2], v_dir, "a")
+    run()
+    _move(w_parts[2:], w_dir, "b")
+    _move(v_parts[2:], v_dir, "b")
+    state = run()
+    state.finish()
+    out = state.output().select(*triggers.OUTPUT)
+    assert out.count() == out.select("zone_id", "tick").distinct().count()
+    assert diff(out, sql_text("trigger_stream"), root) is None
+
+
+def test_trust_stream_restart_from_checkpoint(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.001"
+    tb = Tables(spark, root)
+    parts = land_in_parts(tb.claims, str(tmp_path / "cs"), "created_at", 4)
+    c_dir = str(tmp_path / "c")
+    state = trust_stream.TrustStream(spark, str(tmp_path / "state"), tb.riders, tb.policies)
+
+    def run():
+        src = spark.readStream.schema(tb.claims.schema).option("maxFilesPerTrigger", 1).parquet(c_dir)
+        trust_stream.start_trust_stream(src, state, str(tmp_path / "ck")).awaitTermination()
+
+    _move(parts[:2], c_dir, "a")
+    run()
+    _move(parts[2:], c_dir, "b")
+    run()
+    state.finish()
+    want = trust_stream.trust_batch(tb.riders, tb.policies, tb.claims)
+    assert rows_of_spark(state.output()) == rows_of_spark(want)
