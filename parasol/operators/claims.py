@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parasol.functions import rules
@@ -121,8 +121,7 @@ def score_new_claims(new: DataFrame, stored: DataFrame, riders: DataFrame, t_min
     return out.drop("_gkey") if group_col else out
 
 
-def sweep(owed: DataFrame, stored: DataFrame, riders: DataFrame, t: Column, model_scores: DataFrame | None = None
-          ) -> DataFrame:
+def sweep(owed: DataFrame, stored: DataFrame, riders: DataFrame, t: Column) -> DataFrame:
     """New claims of one sweep at t: suppression, amounts, rule scores, status and claim numbers."""
     recent = stored.filter(
         (F.col("created_at") > t - F.expr(f"INTERVAL {rules.SUPPRESS_HOURS} HOURS")) & (F.col("created_at") <= t)

@@ -27,7 +27,7 @@ from parasol.functions import rules
 from parasol.functions.expressions import HOUR_US, micros, money, to_instant
 from parasol.functions.joins import small
 from parasol.operators.asof import asof_join
-from parasol.operators.claims import claim_status, rule_scores, score_new_claims, sweep
+from parasol.operators.claims import claim_status, rule_scores, score_new_claims
 from parasol.operators.readings import classify_trigger, normalize_volume
 
 
@@ -171,5 +171,3 @@ def flood_stress_test(scenarios: DataFrame, zones: DataFrame, latest_weather: Da
         F.count("*").alias("claims"), F.sum("claim_amount").cast("decimal(14,2)").alias("amount")
     )
 
-
-__all__ = ["replay_claims", "flood_stress_test", "zone_triggers_at_ticks", "tick_grid", "sweep"]

@@ -12,7 +12,6 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from parasol.plans.zones import _tables
 from parasol.session import job_dir

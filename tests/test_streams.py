@@ -10,7 +10,6 @@ from parasol.plans import streams
 from parasol.sources.tables import Tables
 from parasol.streaming import feed, triggers
 from parasol.streaming import trust as trust_stream
-from parasol.plans.zones import _tables
 
 
 def land_in_parts(df, folder, order, parts):
