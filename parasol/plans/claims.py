@@ -115,10 +115,14 @@ def run_claim_sweep(spark: SparkSession, root: str, ledger_dir: str, t: datetime
     )
     pay = ops.payout_rows(settled, c)
     logs = ops.fraud_log_rows(new, c)
+    day = F.to_date(F.col("created_at")).alias("created_date")
     added = {
-        "claims": ledger.append_ledger(rows, f"{base}/claims", "claim_number"),
-        "fraud_logs": ledger.append_ledger(logs, f"{base}/fraud_logs", "claim_number"),
-        "payouts": ledger.append_ledger(pay, f"{base}/payouts", "payout_number"),
+        "claims": ledger.append_ledger(rows.withColumn("created_date", day), f"{base}/claims", "claim_number",
+                                       ["created_date"], key_in_partition=True),
+        "fraud_logs": ledger.append_ledger(logs.withColumn("created_date", day), f"{base}/fraud_logs", "claim_number",
+                                           ["created_date"], key_in_partition=True),
+        "payouts": ledger.append_ledger(pay.withColumn("created_date", day), f"{base}/payouts", "payout_number",
+                                        ["created_date"], key_in_partition=True),
     }
     new.unpersist()
     return added
@@ -132,7 +136,8 @@ def run_payout_settlement(spark: SparkSession, root: str, ledger_dir: str, t: da
     base = ledger_dir.rstrip("/")
     written = _ledger_table(spark, f"{base}/payouts", "payouts")
     settled = ops.settle_payouts(tb.claims, tb.payouts.unionByName(written), tb.riders, c)
-    added = ledger.append_ledger(ops.payout_rows(settled, c), f"{base}/payouts", "payout_number")
+    rows = ops.payout_rows(settled, c).withColumn("created_date", F.to_date("created_at"))
+    added = ledger.append_ledger(rows, f"{base}/payouts", "payout_number", ["created_date"], key_in_partition=True)
     paid = added.select(F.col("claim_id").alias("id"), F.lit(True).alias("_paid"))
     snap = tb.claims.join(paid, "id", "left").select(*[
         F.when(F.col("_paid"), F.lit("paid")).otherwise(F.col("status")).alias("status") if n == "status" else
@@ -158,5 +163,7 @@ def run_claim_review_apply(spark: SparkSession, root: str, out_dir: str, t: date
     approved = reviewed.join(won.filter(F.col("status") == "approved").select(F.col("claim_id").alias("id")), "id",
                              "left_semi")
     settled = ops.settle_payouts(approved, tb.payouts.unionByName(written), tb.riders, c)
-    payouts = ledger.append_ledger(ops.payout_rows(settled, c), f"{base}/payouts", "payout_number")
+    pay_rows = ops.payout_rows(settled, c).withColumn("created_date", F.to_date("created_at"))
+    payouts = ledger.append_ledger(pay_rows, f"{base}/payouts", "payout_number", ["created_date"],
+                                   key_in_partition=True)
     return {"claims": reviewed, "refused": refused, "payouts": payouts}

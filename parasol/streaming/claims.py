@@ -53,13 +53,16 @@ class ClaimStream:
             F.when(F.col("status") == "approved", F.col("created_at")).alias("approved_at"), "created_at",
             F.col("created_at").alias("updated_at"),
         )
-        added = ledger.append_ledger(rows, f"{self.dir}/claims", "claim_number")
+        day = F.to_date(F.col("created_at")).alias("created_date")
+        added = ledger.append_ledger(rows.withColumn("created_date", day), f"{self.dir}/claims", "claim_number",
+                                     ["created_date"], key_in_partition=True).drop("created_date")
         logs = added.select(
             F.abs(F.xxhash64(F.concat("claim_number", F.lit("|check")))).alias("id"), F.col("id").alias("claim_id"),
             "claim_number", "user_id", F.col("fraud_score").alias("risk_score"),
             ops.fraud_action(F.col("fraud_score")).alias("action_taken"), "created_at",
         )
-        ledger.append_ledger(logs, f"{self.dir}/fraud_logs", "claim_number")
+        ledger.append_ledger(logs.withColumn("created_date", day), f"{self.dir}/fraud_logs", "claim_number",
+                             ["created_date"], key_in_partition=True)
         upi = self.riders.select(F.col("id").alias("user_id"), "upi_id")
         paid = added.filter(F.col("approved_at").isNotNull()).select(
             F.col("id").alias("claim_id"), "user_id", F.col("claim_amount").alias("amount"), "created_at"
@@ -71,7 +74,8 @@ class ClaimStream:
             F.col("created_at").alias("initiated_at"), F.col("created_at").alias("completed_at"),
             F.lit(True).alias("is_simulated"), "created_at",
         )
-        ledger.append_ledger(pay, f"{self.dir}/payouts", "payout_number")
+        ledger.append_ledger(pay.withColumn("created_date", day), f"{self.dir}/payouts", "payout_number",
+                             ["created_date"], key_in_partition=True)
         new.unpersist()
 
     def output(self) -> DataFrame:
