@@ -174,12 +174,19 @@ def policy_history(policies: DataFrame, zones: DataFrame, claims: DataFrame) ->
 
 
 def admin_overview(riders: DataFrame, policies: DataFrame, charges: DataFrame, claims: DataFrame,
-                   payouts: DataFrame, t: Column, admin_phone: str = rules.ADMIN_PHONE) -> DataFrame:
+                   payouts: DataFrame, t: Column, admin_phone: str = rules.ADMIN_PHONE, compat: bool = False
+                   ) -> DataFrame:
     """Headline figures over non-admin riders and their rows, in one pass.
 
     The child tables are unioned into one narrow frame tagged by kind, semi
     joined once to the non-admin riders, and reduced by one global aggregate.
+    ``compat=True`` reproduces the figures of a report that joins the four
+    child tables on the rider before summing: each rider's sums are
+    multiplied by the row counts of the sibling tables, computed per rider
+    without doing the join.
     """
+    if compat:
+        return _admin_overview_fanout(riders, policies, charges, claims, payouts, t, admin_phone)
     people = riders.filter(F.col("phone") != admin_phone)
     null_d = F.lit(None).cast("decimal(10,2)")
     null_s = F.lit(None).cast("string")
@@ -225,9 +232,15 @@ def admin_overview(riders: DataFrame, policies: DataFrame, charges: DataFrame, c
 
 
 def zone_breakdown(zones: DataFrame, riders: DataFrame, policies: DataFrame, claims: DataFrame,
-                   latest_weather: DataFrame) -> DataFrame:
+                   latest_weather: DataFrame, compat: bool = False) -> DataFrame:
+    """Per-zone figures, each on its own table.
+
+    ``compat=True`` multiplies the paid amount by max(1, riders) x max(1,
+    policies) of the zone, as a report joining the three tables first would.
+    """
     r = riders.groupBy("zone_id").agg(F.count("*").alias("riders"))
-    p = policies.groupBy("zone_id").agg(F.count_if(F.col("status") == "active").alias("active_policies"))
+    p = policies.groupBy("zone_id").agg(F.count_if(F.col("status") == "active").alias("active_policies"),
+                                        F.count("*").alias("_all_policies"))
     c = claims.groupBy("zone_id").agg(
         F.count("*").alias("claims"),
         F.sum(F.when(F.col("status") == "paid", F.col("claim_amount"))).alias("total_payouts"),
@@ -241,7 +254,9 @@ def zone_breakdown(zones: DataFrame, riders: DataFrame, policies: DataFrame, cla
         F.coalesce("riders", zero).alias("riders"),
         F.coalesce("active_policies", zero).alias("active_policies"),
         F.coalesce("claims", zero).alias("claims"),
-        F.coalesce("total_payouts", dec("0", 20, 2)).alias("total_payouts"),
+        (F.coalesce("total_payouts", dec("0", 20, 2)) * (
+            F.greatest(F.coalesce("riders", zero), F.lit(1)) * F.greatest(F.coalesce("_all_policies", zero), F.lit(1))
+            if compat else F.lit(1))).cast("decimal(20,2)").alias("total_payouts"),
         F.coalesce("rainfall_mm", dec("0", 6, 2)).alias("latest_rainfall"),
         F.coalesce("flood_alert", F.lit(False)).alias("flood_alert"),
     )
@@ -440,3 +455,41 @@ def zone_loss_ratio_weekly(policies: DataFrame, charges: DataFrame, claims: Data
         F.coalesce(F.col("payout_count"), F.lit(0).cast("long")).alias("payout_count"),
         F.when(p > 0, F.round(q / p, 4)).cast("decimal(12,4)").alias("loss_ratio"),
     )
+
+
+def _admin_overview_fanout(riders, policies, charges, claims, payouts, t, admin_phone):
+    people = riders.filter(F.col("phone") != admin_phone).select(F.col("id").alias("user_id"), "created_at")
+    p = policies.groupBy("user_id").agg(F.count("*").alias("np"), F.count_if(F.col("status") == "active").alias("ap"))
+    h = charges.groupBy("user_id").agg(F.count("*").alias("nh"), F.sum("final_premium").alias("sh"))
+    c = claims.groupBy("user_id").agg(
+        F.count("*").alias("nc"), F.count_if(F.col("status") == "paid").alias("pc"),
+        F.count_if(F.col("status") == "fraud_hold").alias("fc"), F.sum("fraud_score").alias("sf"),
+        F.count("fraud_score").alias("cf"))
+    y = payouts.groupBy("user_id").agg(F.count("*").alias("ny"),
+                                       F.sum(F.when(F.col("status") == "completed", F.col("amount"))).alias("sy"))
+    u = people.join(p, "user_id", "left").join(h, "user_id", "left").join(c, "user_id", "left").join(y, "user_id", "left")
+    one = F.lit(1).cast("long")
+
+    def m(col):
+        return F.greatest(F.coalesce(F.col(col), one), one)
+
+    week = t - F.expr(f"INTERVAL {rules.VELOCITY_DAYS} DAYS")
+    zero = dec("0", 20, 2)
+    agg = u.agg(
+        F.count("*").alias("total_riders"),
+        F.coalesce(F.sum("ap"), one * 0).alias("active_policies"),
+        F.count_if(F.col("created_at") > week).alias("new_this_week"),
+        F.coalesce(F.sum(F.col("sh") * m("np") * m("nc") * m("ny")), zero).alias("total_premiums"),
+        F.coalesce(F.sum("nc"), one * 0).alias("total_claims"),
+        F.coalesce(F.sum("pc"), one * 0).alias("paid_claims"),
+        F.coalesce(F.sum("fc"), one * 0).alias("fraud_blocked"),
+        F.coalesce(F.sum(F.col("sy") * m("np") * m("nh") * m("nc")), zero).alias("total_payouts"),
+        F.coalesce(F.sum(F.col("sf").cast("double") * m("np") * m("nh") * m("ny"))
+                   / F.sum(F.col("cf") * m("np") * m("nh") * m("ny")), F.lit(0.0)).alias("avg_fraud_score"),
+    )
+    denom = F.when(F.col("total_premiums") == 0, dec("1", 20, 2)).otherwise(F.col("total_premiums"))
+    return agg.withColumn("loss_ratio", money(F.lit(100) * F.col("total_payouts") / denom, 12, 2)).select(
+        "total_riders", "active_policies", "new_this_week", F.col("total_premiums").cast("decimal(20,2)"),
+        "total_claims", "paid_claims", "fraud_blocked", F.col("total_payouts").cast("decimal(20,2)"),
+        "avg_fraud_score", "loss_ratio",
+    )

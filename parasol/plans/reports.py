@@ -73,22 +73,22 @@ def policy_history(spark: SparkSession, root: str, t: datetime = DEFAULT_AS_OF)
     return reports.policy_history(created_by(tb.policies, c), tb.zones, created_by(tb.claims, c))
 
 
-def admin_overview(spark: SparkSession, root: str, t: datetime = DEFAULT_AS_OF) -> DataFrame:
+def admin_overview(spark: SparkSession, root: str, t: datetime = DEFAULT_AS_OF, compat: bool = False) -> DataFrame:
     """Portfolio headline figures and loss ratio."""
     tb = _tables(spark, root)
     c = ts(t)
     return reports.admin_overview(
         created_by(tb.riders, c), created_by(tb.policies, c), created_by(tb.premium_charges, c),
-        created_by(tb.claims, c), created_by(tb.payouts, c), c,
+        created_by(tb.claims, c), created_by(tb.payouts, c), c, compat=compat,
     )
 
 
-def zone_breakdown(spark: SparkSession, root: str, t: datetime = DEFAULT_AS_OF) -> DataFrame:
+def zone_breakdown(spark: SparkSession, root: str, t: datetime = DEFAULT_AS_OF, compat: bool = False) -> DataFrame:
     """Per-zone riders, active policies, claims, paid amount, latest rain and alert."""
     tb = _tables(spark, root)
     c = ts(t)
     return reports.zone_breakdown(tb.zones, created_by(tb.riders, c), created_by(tb.policies, c),
-                                  created_by(tb.claims, c), latest_weather(tb, t))
+                                  created_by(tb.claims, c), latest_weather(tb, t), compat=compat)
 
 
 def zone_directory(spark: SparkSession, root: str, t: datetime = DEFAULT_AS_OF) -> DataFrame:
