@@ -214,6 +214,13 @@ def trust_profile(riders: DataFrame, zones: DataFrame, policies: DataFrame, clai
         F.count_distinct(F.when(F.col("status") == "fraud_hold", F.col("id"))).alias("held_claims"),
     )
     pay = payouts.filter(F.col("status") == "completed").groupBy("user_id").agg(F.sum("amount").alias("_rec"))
+    if compat:
+        # A profile joining policies, claims and payouts on the rider multiplies the payout sum by both counts.
+        fan = policies.groupBy("user_id").agg(F.count("*").alias("_np")).join(
+            claims.groupBy("user_id").agg(F.count("*").alias("_nc")), "user_id", "full")
+        pay = pay.join(fan, "user_id", "left").select(
+            "user_id", (F.col("_rec") * F.greatest(F.coalesce("_np", F.lit(1)), F.lit(1))
+                        * F.greatest(F.coalesce("_nc", F.lit(1)), F.lit(1))).alias("_rec"))
     z = small(zones.select(F.col("id").alias("zone_id"), F.col("name").alias("zone_name")))
     base = riders.select(
         F.col("id").alias("user_id"), F.col("created_at").alias("member_since"), "claim_free_weeks", "zone_id",

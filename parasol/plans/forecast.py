@@ -26,12 +26,12 @@ def forecast_alerts(spark: SparkSession, root: str, t: datetime = DEFAULT_AS_OF)
     return forecast.forecast_alerts(tb.zones, fc, latest_weather(tb, t))
 
 
-def zone_exposure(spark: SparkSession, root: str, t: datetime = DEFAULT_AS_OF) -> DataFrame:
+def zone_exposure(spark: SparkSession, root: str, t: datetime = DEFAULT_AS_OF, compat: bool = False) -> DataFrame:
     """Active riders, active policies and cover at risk per zone, with current rain."""
     tb = _tables(spark, root)
     c = ts(t)
     return forecast.zone_exposure(tb.zones, created_by(tb.riders, c), created_by(tb.policies, c),
-                                  latest_weather(tb, t))
+                                  latest_weather(tb, t), compat=compat)
 
 
 def predicted_claims(spark: SparkSession, root: str, t: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -46,12 +46,12 @@ def weekly_trust_update(spark: SparkSession, root: str, t: datetime = DEFAULT_AS
     return summary
 
 
-def trust_profile(spark: SparkSession, root: str, t: datetime = DEFAULT_AS_OF) -> DataFrame:
+def trust_profile(spark: SparkSession, root: str, t: datetime = DEFAULT_AS_OF, compat: bool = False) -> DataFrame:
     """Per-rider trust profile with recovery rate and net benefit."""
     tb = _tables(spark, root)
     c = ts(t)
     return trust.trust_profile(created_by(tb.riders, c), tb.zones, created_by(tb.policies, c),
-                               created_by(tb.claims, c), created_by(tb.payouts, c))
+                               created_by(tb.claims, c), created_by(tb.payouts, c), compat=compat)
 
 
 def trust_leaderboard(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
