@@ -57,8 +57,9 @@ def premium_pipeline(rounds: int = 200, step: float = 0.05, depth: int = 4, min_
     return Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="_raw", handleInvalid="keep"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
+        # Node-id caching and a larger split buffer only cut passes over the data; the trees are the same.
         GBTRegressor(featuresCol="features", labelCol=LABEL, maxIter=rounds, stepSize=step, maxDepth=depth,
-                     minInstancesPerNode=min_leaf, seed=seed),
+                     minInstancesPerNode=min_leaf, seed=seed, cacheNodeIds=True, maxMemoryInMB=1024),
     ])
 
 
