@@ -63,6 +63,13 @@ def premium_pipeline(rounds: int = 200, step: float = 0.05, depth: int = 4, min_
     ])
 
 
+def evaluate_premium_model(model: PipelineModel, holdout: DataFrame) -> dict:
+    """MAE and R^2 of the model on labelled rows."""
+    pred = model.transform(holdout.withColumn("past_claims", F.col("past_claims").cast("double")))
+    ev = RegressionEvaluator(labelCol=LABEL, predictionCol="prediction")
+    return {"mae": ev.setMetricName("mae").evaluate(pred), "r2": ev.setMetricName("r2").evaluate(pred)}
+
+
 def train_premium_model(rows: DataFrame, rounds: int = 200, seed: int = 42) -> tuple[PipelineModel, dict]:
     """80/20 split, fit on the 80 %, report MAE and R^2 on the 20 %."""
     data = rows.withColumn("past_claims", F.col("past_claims").cast("double")).cache()

@@ -133,6 +133,16 @@ def claims_from_firing(firing: DataFrame, policies: DataFrame, riders: DataFrame
     )
 
 
+def scenario_rows(zones: DataFrame, name: str, zone_ids: Sequence[int] | None = None, rainfall_mm: float = 85.0,
+                  drop_percentage: float = 55.0, active_only: bool = True) -> DataFrame:
+    """One what-if scenario: the chosen zones (all active ones by default) at the given rain and order drop."""
+    z = zones.filter(F.col("is_active")) if active_only else zones
+    if zone_ids is not None:
+        z = z.filter(F.col("id").isin(*zone_ids))
+    return z.select(F.lit(name).alias("scenario"), F.col("id").alias("zone_id"),
+                    F.lit(float(rainfall_mm)).alias("rainfall_mm"), F.lit(float(drop_percentage)).alias("drop_percentage"))
+
+
 def flood_stress_test(scenarios: DataFrame, zones: DataFrame, latest_weather: DataFrame, latest_volume: DataFrame,
                       policies: DataFrame, riders: DataFrame, stored: DataFrame, t: Column,
                       scenario_names: Sequence[str]) -> DataFrame:
