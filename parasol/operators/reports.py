@@ -118,6 +118,7 @@ def search_claims(claims: DataFrame, riders: DataFrame, zones: DataFrame, polici
     lines = claim_lines(m.join(who, "user_id").join(zone_names(zones), "zone_id").join(pol, "policy_id"), payouts)
     keys = [F.col("created_at").desc(), F.col("claim_id").desc(), F.col("payout_id").desc_nulls_last()]
     top = lines.orderBy(*keys).limit(page * limit)
+    # Positions are numbered on the page x limit rows kept by the top-k, never on the full result.
     ranked = top.withColumn("position", F.row_number().over(Window.orderBy(*keys)).cast("int"))
     return ranked.filter(F.col("position") > (page - 1) * limit).select(
         "claim_id", "payout_id", "position", "claim_number", "created_at", "full_name", "zone_name",
@@ -141,6 +142,7 @@ def latest_claims(claims: DataFrame, riders: DataFrame, zones: DataFrame, payout
     top = c.orderBy(F.col("created_at").desc(), F.col("claim_id").desc()).limit(k)
     keys = [F.col("created_at").desc(), F.col("claim_id").desc(), F.col("payout_id").desc_nulls_last()]
     lines = claim_lines(top, payouts).orderBy(*keys).limit(k)
+    # The window runs over the k rows left after the limit.
     return lines.withColumn("position", F.row_number().over(Window.orderBy(*keys)).cast("int")).select(
         "position", "claim_id", "claim_number", "created_at", "full_name", "phone", "platform", "zone_name",
         "payout_number",
@@ -382,6 +384,7 @@ def daily_metrics(riders: DataFrame, policies: DataFrame, charges: DataFrame, cl
     out = spine
     for part in [rider_delta, new, pol_delta, prem, cl, pay, rain]:
         out = out.join(part, "date", "left")
+    # The spine has one row per date, so the running totals run over days, not over fact rows.
     run = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     zero_i = F.lit(0)
     prem_c = F.coalesce(F.col("_prem"), dec("0", 18, 2))

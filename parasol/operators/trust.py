@@ -247,6 +247,7 @@ def trust_leaderboard(riders: DataFrame, zones: DataFrame, k: int = 10, admin_ph
     keys = [F.col("trust_score").desc_nulls_first(), F.col("id").asc()]
     top = cand.orderBy(*keys).limit(k)
     z = small(zones.select(F.col("id").alias("zone_id"), F.col("name").alias("zone_name")))
+    # Ranked within the k rows kept; the limit may cut through a tie.
     ranked = top.withColumn("rank", F.rank().over(Window.orderBy(F.col("trust_score").desc_nulls_first())).cast("int"))
     return ranked.join(z, "zone_id", "left").select(
         F.col("id").alias("user_id"), "full_name", "platform", "trust_score", "zone_name", "rank"
