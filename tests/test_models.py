@@ -57,3 +57,36 @@ def test_sweep_with_forest_never_scores_below_rules(spark, data_dir):
     j = layered.join(plain, "policy_id")
     assert j.count() == plain.count() > 0
     assert j.filter(F.col("fraud_score") < F.col("rule")).count() == 0
+
+
+def _walk(nodes, x):
+    """Path length of one row in one tree, node by node."""
+    i, depth = 0, 0
+    while nodes[i][1] >= 0:
+        f, thr = int(nodes[i][1]), nodes[i][2]
+        i = int(nodes[i][3]) if x[f] < thr else int(nodes[i][4])
+        depth += 1
+    return depth + fraud._c(nodes[i][5])
+
+
+def test_forest_scores_equal_a_plain_tree_walk(spark, data_dir):
+    tb = _tables(spark, f"{data_dir}/sf0.01")
+    model, feats = fraud_jobs.fit_forest(tb)
+    rows = feats.orderBy("claim_id").limit(25).collect()
+    scored = {r.claim_id: r.raw_score for r in model.raw_scores(
+        feats.filter(F.col("claim_id").isin([r.claim_id for r in rows])).select("claim_id", *fraud.MODEL_FEATURES)).collect()}
+    cpsi = fraud._c(model.psi)
+    for r in rows:
+        x = [(float(getattr(r, c)) - m) / s for c, m, s in zip(fraud.MODEL_FEATURES, model.mean, model.std)]
+        mean_h = sum(_walk(nodes.tolist(), x) for nodes in model.trees.values()) / len(model.trees)
+        assert abs(scored[r.claim_id] - (-(2 ** (-mean_h / cpsi)) - model.offset)) < 1e-9
+
+
+def test_detection_rate_recomputed(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    tb = _tables(spark, root)
+    got = fraud_jobs.fraud_detection_rate(spark, root).first()
+    scores = {r.claim_id: r.is_anomaly for r in fraud_jobs.fraud_anomaly_score(spark, root).collect()}
+    fraud_ids = {r.claim_id for r in tb.claim_reviews.filter(F.col("confirmed_fraud")).collect()} & set(scores)
+    assert got.fraud_rows == len(fraud_ids)
+    assert got.detected == sum(1 for c in fraud_ids if scores[c])
