@@ -181,3 +181,12 @@ def flood_stress_test(scenarios: DataFrame, zones: DataFrame, latest_weather: Da
         F.count("*").alias("claims"), F.sum("claim_amount").cast("decimal(14,2)").alias("amount")
     )
 
+
+
+def zone_trigger_hours(zones: DataFrame, weather: DataFrame, volumes: DataFrame, start: datetime, end: datetime,
+                       step_minutes: int = rules.SWEEP_MINUTES) -> DataFrame:
+    """Per active zone, UTC date and trigger type: how many sweep ticks fired and the hours they cover."""
+    firing = firing_ticks(zones, weather, volumes, start, end, step_minutes)
+    return firing.groupBy("zone_id", F.to_date("tick").alias("date"), "trigger_type").agg(
+        F.count("*").alias("ticks")
+    ).withColumn("hours", F.col("ticks") * F.lit(step_minutes / 60.0))

@@ -17,6 +17,7 @@ from parasol.functions.rules import DEFAULT_AS_OF
 from parasol.operators import claims as ops
 from parasol.operators import fraud as fraud_ops
 from parasol.operators.replay import replay_claims
+from parasol.operators.replay import zone_trigger_hours as trigger_hours
 from parasol.operators.reports import created_by
 from parasol.plans.zones import _tables, triggers_at
 from parasol.sources import ledger
@@ -167,3 +168,12 @@ def run_claim_review_apply(spark: SparkSession, root: str, out_dir: str, t: date
     payouts = ledger.append_ledger(pay_rows, f"{base}/payouts", "payout_number", ["created_date"],
                                    key_in_partition=True)
     return {"claims": reviewed, "refused": refused, "payouts": payouts}
+
+
+def zone_trigger_hours(spark: SparkSession, root: str, start: datetime | None = None, end: datetime | None = None
+                       ) -> DataFrame:
+    """Hours each trigger type held per zone and day on the sweep ticks of [start, end] (default: the week before t)."""
+    tb = _tables(spark, root)
+    end = to_instant(end or DEFAULT_AS_OF)
+    start = to_instant(start or end - timedelta(days=7))
+    return trigger_hours(tb.zones, tb.weather_readings, tb.volume_readings, start, end)
