@@ -88,13 +88,17 @@ def run_claim_sweep(spark: SparkSession, root: str, ledger_dir: str, t: datetime
                     ) -> dict[str, DataFrame]:
     """Sweep at t and append claims, fraud logs and payouts under ``ledger_dir``.
 
-    Stored history is the table's claims plus every claim this ledger already
-    holds, so a rerun at the same t is fully suppressed and adds nothing.
+    Stored history is the table's claims plus the claims this ledger holds
+    from before t. A rerun at the same t derives the same claims, fraud logs
+    and payouts and, since every append skips keys already present, adds
+    nothing; a run interrupted part-way is completed by the rerun.
     """
     tb = _tables(spark, root)
     c = ts(t)
     base = ledger_dir.rstrip("/")
-    written = _ledger_table(spark, f"{base}/claims", "claims")
+    # The ledger's claims before t are history; claims at t are this sweep's own (from an earlier, possibly
+    # interrupted run) and are derived again, so the keyed appends below fill in whatever is missing.
+    written = _ledger_table(spark, f"{base}/claims", "claims").filter(F.col("created_at") < c)
     stored = tb.claims.unionByName(written)
     new = sweep_at(tb, t, stored, model).persist()
     rows = new.select(

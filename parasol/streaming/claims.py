@@ -18,6 +18,7 @@ from parasol.functions.expressions import doc_number
 from parasol.operators import claims as ops
 from parasol.operators.replay import claims_from_firing
 from parasol.sources import ledger
+from parasol.session import shared_dir
 from parasol.sources.tables import schema
 
 TICK_SCHEMA = ("zone_id bigint, tick timestamp, rainfall_mm decimal(6,2), drop_percentage decimal(5,2), "
@@ -42,7 +43,9 @@ class ClaimStream:
         span = fire.agg(F.min("tick"), F.max("tick")).first()
         if span[0] is None:
             return
-        stored = self.claims.unionByName(self.written())
+        # A retried batch must not read its own earlier output as history: ledger rows from this batch's
+        # ticks on are left out, the same claims are derived again, and the keyed appends skip what exists.
+        stored = self.claims.unionByName(self.written().filter(F.col("created_at") < F.lit(span[0])))
         new = claims_from_firing(fire, self.policies, self.riders, stored, span[0], span[1]).persist()
         number = doc_number("CLM", F.col("created_at"), F.col("policy_id"), F.col("trigger_type"), F.col("created_at"))
         rows = new.select(
@@ -54,9 +57,11 @@ class ClaimStream:
             F.col("created_at").alias("updated_at"),
         )
         day = F.to_date(F.col("created_at")).alias("created_date")
-        added = ledger.append_ledger(rows.withColumn("created_date", day), f"{self.dir}/claims", "claim_number",
-                                     ["created_date"], key_in_partition=True).drop("created_date")
-        logs = added.select(
+        shared_dir(self.spark)
+        rows = rows.checkpoint(eager=True)
+        ledger.append_ledger(rows.withColumn("created_date", day), f"{self.dir}/claims", "claim_number",
+                             ["created_date"], key_in_partition=True)
+        logs = rows.select(
             F.abs(F.xxhash64(F.concat("claim_number", F.lit("|check")))).alias("id"), F.col("id").alias("claim_id"),
             "claim_number", "user_id", F.col("fraud_score").alias("risk_score"),
             ops.fraud_action(F.col("fraud_score")).alias("action_taken"), "created_at",
@@ -64,7 +69,7 @@ class ClaimStream:
         ledger.append_ledger(logs.withColumn("created_date", day), f"{self.dir}/fraud_logs", "claim_number",
                              ["created_date"], key_in_partition=True)
         upi = self.riders.select(F.col("id").alias("user_id"), "upi_id")
-        paid = added.filter(F.col("approved_at").isNotNull()).select(
+        paid = rows.filter(F.col("approved_at").isNotNull()).select(
             F.col("id").alias("claim_id"), "user_id", F.col("claim_amount").alias("amount"), "created_at"
         ).join(upi, "user_id", "left")
         pay = paid.select(

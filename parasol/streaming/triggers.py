@@ -102,10 +102,11 @@ class TriggerState:
         rec = micros(F.col("recorded_at"))
         parts = []
         seen = -1
-        snap = self._read("snapshot")
-        if snap is not None:
-            seen = snap.agg(F.max("epoch")).first()[0]
-            parts.append(snap.filter(F.col("epoch") == seen).select(*cols))
+        marks = self._read("marks")
+        if marks is not None:
+            # The marker is written last, so a snapshot of an interrupted emission is never read.
+            seen = marks.agg(F.max("epoch")).first()[0]
+            parts.append(self._read("snapshot").filter(F.col("epoch") == seen).select(*cols))
         # Pending rows recorded up to the last new tick (pruned by recorded date) ...
         day_lo, day_hi = (prev // 86_400_000_000), (end // 86_400_000_000)
         readings = self._read("readings")

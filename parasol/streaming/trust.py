@@ -105,11 +105,12 @@ class TrustStream:
         window = claims.filter((micros(F.col("created_at")) > start) & (micros(F.col("created_at")) <= until))
         times = [m for m in mondays(max(start + 1, lo), until)]
         ev = ordered_events(self.riders, self.policies, claims, times, trust.claim_trust_events(window))
-        snap = self._read("scores")
+        marks = self._read("released")
         starts = trust.start_scores(self.riders)
-        if snap is not None:
-            last = snap.agg(F.max("epoch")).first()[0]
-            cur = snap.filter(F.col("epoch") == last).drop("epoch")
+        if marks is not None:
+            # Scores are written before the marker, so only a completed release's scores are read.
+            last = marks.agg(F.max("epoch")).first()[0]
+            cur = self._read("scores").filter(F.col("epoch") == last).drop("epoch")
             starts = starts.join(cur.select("user_id", F.col("score").alias("_s")), "user_id", "left").select(
                 "user_id", F.coalesce("_s", "start").alias("start"))
         else:
@@ -134,11 +135,11 @@ class TrustStream:
             self.release(hi, FINAL_EPOCH)
 
     def output(self) -> DataFrame | None:
-        snap = self._read("scores")
-        if snap is None:
+        marks = self._read("released")
+        if marks is None:
             return None
-        last = snap.agg(F.max("epoch")).first()[0]
-        cur = snap.filter(F.col("epoch") == last)
+        last = marks.agg(F.max("epoch")).first()[0]
+        cur = self._read("scores").filter(F.col("epoch") == last)
         return cur.select("user_id", F.col("score").cast("int").alias("new_score"),
                           F.lower(trust.tier_of(F.col("score"))).alias("trust_level"),
                           F.col("events").cast("int").alias("events"))

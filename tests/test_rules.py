@@ -160,3 +160,21 @@ def test_narrow_lookback_buckets_give_the_same_counts(spark, data_dir):
     wide = lookback(claims, "user_id", "created_at", "id", specs).select("id", "n7", "n6h")
     narrow = lookback(claims, "user_id", "created_at", "id", specs, bucket_us=86_400_000_000).select("id", "n7", "n6h")
     assert wide.exceptAll(narrow).count() == 0 and narrow.exceptAll(wide).count() == 0
+
+
+def test_interrupted_sweep_is_completed_by_rerun(spark, tmp_path):
+    import shutil
+
+    tb = write_tables(spark, zones=[zone(1)], riders=[rider(1), rider(2)],
+                      policies=[policy(1, 1), policy(2, 2, cover=3000)],
+                      weather_readings=[reading(1, 1, T0 - timedelta(minutes=10), "75")])
+    full = str(tmp_path / "full")
+    first = claim_jobs.run_claim_sweep(spark, tb, full, T0)
+    # A ledger holding only the claims, as if the run had stopped before the logs and payouts were written.
+    part = tmp_path / "part"
+    part.mkdir()
+    shutil.copytree(f"{full}/claims", part / "claims")
+    again = claim_jobs.run_claim_sweep(spark, tb, str(part), T0)
+    assert again["claims"].count() == 0
+    assert again["payouts"].count() == first["payouts"].count() == 2
+    assert again["fraud_logs"].count() == 2
