@@ -189,10 +189,10 @@ class IsolationForestModel:
     def save(self, spark, path: str) -> None:
         rows = [(int(t), *map(float, n)) for t, nodes in self.trees.items() for n in nodes]
         spark.createDataFrame(rows, "tree long, node double, feature double, threshold double, left double, "
-                                    "right double, size double").write.mode("overwrite").parquet(f"{path}/trees")
+                                    "right double, size double").write.mode("errorifexists").parquet(f"{path}/trees")
         meta = {k: getattr(self, k) for k in ("mean", "std", "psi", "offset", "raw_min", "raw_max", "training_rows",
                                                "flagged_share")}
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").json(f"{path}/meta")
+        spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("errorifexists").json(f"{path}/meta")
 
     @classmethod
     def load(cls, spark, path: str) -> "IsolationForestModel":

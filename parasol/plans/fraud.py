@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from parasol.operators import fraud
 from parasol.plans.zones import _tables
 from parasol.session import shared_dir
-from parasol.sources.ledger import path_exists
+from parasol.sources.ledger import complete_versions, mark_done, new_version_path
 from parasol.sources.tables import Tables
 
 
@@ -57,10 +57,13 @@ def load_or_fit_forest(spark: SparkSession, tb: Tables, model_dir: str | None =
     """The saved forest with its calibration, or a fresh fit saved for the next run (``force`` refits)."""
     path = _forest_path(spark, tb, model_dir)
     feats = fraud.claim_fraud_features(tb.claims, tb.policies, tb.weather_readings)
-    if not force and path_exists(spark, f"{path}/meta"):
-        return fraud.IsolationForestModel.load(spark, path), feats
+    saved = complete_versions(spark, path, marker="done")
+    if saved and not force:
+        return fraud.IsolationForestModel.load(spark, f"{path}/{saved[-1]}"), feats
     model, feats = fit_forest(tb, feats)
-    model.save(spark, path)
+    version = new_version_path(path)
+    model.save(spark, version)
+    mark_done(spark, version)
     return model, feats
 
 

@@ -36,11 +36,15 @@ def training_rows(tb: Tables) -> DataFrame:
 
 def load_or_train(spark: SparkSession, tb: Tables, model_dir: str | None = None, force: bool = False,
                   rounds: int = 200) -> tuple[PipelineModel, dict | None]:
+    """The newest saved model below the model folder, or a new fit saved as a new version."""
     path = _model_path(spark, tb, model_dir)
-    if not force and ledger.path_exists(spark, f"{path}/metadata"):
-        return PipelineModel.load(path), None
+    saved = ledger.complete_versions(spark, path, marker="done")
+    if saved and not force:
+        return PipelineModel.load(f"{path}/{saved[-1]}"), None
     model, report = models.train_premium_model(training_rows(tb), rounds=rounds)
-    model.write().overwrite().save(path)
+    version = ledger.new_version_path(path)
+    model.write().save(version)
+    ledger.mark_done(spark, version)
     return model, report
 
 

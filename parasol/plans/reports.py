@@ -137,8 +137,8 @@ def zone_loss_ratio_weekly(spark: SparkSession, root: str) -> DataFrame:
 
 def run_daily_metrics_build(spark: SparkSession, root: str, out_path: str, start: date = date(2024, 1, 1),
                             end: date = date(2024, 3, 31)) -> DataFrame:
-    """Write the daily metrics table, replacing only the dates rebuilt."""
+    """Write a build of the daily metrics table; readers of the builds see the rebuilt dates replaced."""
 
     df = daily_metrics_build(spark, root, start, end)
-    ledger.replace_partitions(df, out_path, ["date"])
+    ledger.write_build(df, out_path, ["date"])
     return df

@@ -82,5 +82,5 @@ def validate_tables(tb: Tables) -> DataFrame:
 
 
 def write_violations(violations: DataFrame, path: str) -> None:
-    """The violations table, replaced per table name."""
-    ledger.replace_partitions(violations, path, ["table_name"])
+    """A build of the violations table; readers of the builds see each table's newest check."""
+    ledger.write_build(violations, path, ["table_name"])

@@ -84,7 +84,7 @@ class TriggerState:
         if last is not None:
             ledger.append_ledger(rows.filter(rec <= last), f"{self.dir}/late", ["kind", "id"], partition_by=["epoch"])
         span = batch.groupBy("kind").agg(F.min(rec).alias("lo"), F.max(rec).alias("hi"))
-        span.write.mode("overwrite").parquet(f"{self.dir}/progress/epoch={epoch}")
+        span.write.mode("append").parquet(f"{self.dir}/progress/epoch={epoch}")
 
     def emit_until(self, limit_us: int, epoch: int) -> None:
         """Emit every tick after the last emitted one up to ``limit_us``, then move the snapshot forward."""
@@ -136,8 +136,8 @@ class TriggerState:
         best = pool.groupBy("zone_id", "kind").agg(F.max(F.struct("recorded_at", "id", "value")).alias("_b")).select(
             "kind", F.col("_b.id").alias("id"), "zone_id", F.col("_b.recorded_at").alias("recorded_at"),
             F.col("_b.value").alias("value"))
-        best.write.mode("overwrite").parquet(f"{self.dir}/snapshot/epoch={epoch}")
-        self.spark.createDataFrame([(end,)], "tick_us long").write.mode("overwrite").parquet(
+        best.write.mode("append").parquet(f"{self.dir}/snapshot/epoch={epoch}")
+        self.spark.createDataFrame([(end,)], "tick_us long").write.mode("append").parquet(
             f"{self.dir}/marks/epoch={epoch}")
         pool.unpersist()
 

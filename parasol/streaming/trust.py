@@ -75,7 +75,7 @@ class TrustStream:
         rows = batch.select("id", "user_id", "created_at", "fraud_score", "status").persist()
         ledger.append_ledger(rows, f"{self.dir}/claims", "id")
         span = rows.agg(F.min(micros(F.col("created_at"))).alias("lo"), F.max(micros(F.col("created_at"))).alias("hi"))
-        span.write.mode("overwrite").parquet(f"{self.dir}/progress/epoch={epoch}")
+        span.write.mode("append").parquet(f"{self.dir}/progress/epoch={epoch}")
         _, hi = self.bounds()
         if hi is not None:
             self.release(hi - self.delay_us, epoch)
@@ -110,7 +110,8 @@ class TrustStream:
         if marks is not None:
             # Scores are written before the marker, so only a completed release's scores are read.
             last = marks.agg(F.max("epoch")).first()[0]
-            cur = self._read("scores").filter(F.col("epoch") == last).drop("epoch")
+            # A retried release appends the same rows again; keep one per rider.
+            cur = self._read("scores").filter(F.col("epoch") == last).drop("epoch").dropDuplicates(["user_id"])
             starts = starts.join(cur.select("user_id", F.col("score").alias("_s")), "user_id", "left").select(
                 "user_id", F.coalesce("_s", "start").alias("start"))
         else:
@@ -125,8 +126,8 @@ class TrustStream:
                 (F.coalesce(cur["events"], F.lit(0)) + F.coalesce(F.col("_n"), F.lit(0))).alias("events"))
         else:
             merged = upd.select("user_id", "score", F.col("_n").alias("events"))
-        merged.write.mode("overwrite").parquet(f"{self.dir}/scores/epoch={epoch}")
-        self.spark.createDataFrame([(until,)], "until long").write.mode("overwrite").parquet(
+        merged.write.mode("append").parquet(f"{self.dir}/scores/epoch={epoch}")
+        self.spark.createDataFrame([(until,)], "until long").write.mode("append").parquet(
             f"{self.dir}/released/epoch={epoch}")
 
     def finish(self) -> None:
@@ -139,7 +140,7 @@ class TrustStream:
         if marks is None:
             return None
         last = marks.agg(F.max("epoch")).first()[0]
-        cur = self._read("scores").filter(F.col("epoch") == last)
+        cur = self._read("scores").filter(F.col("epoch") == last).dropDuplicates(["user_id"])
         return cur.select("user_id", F.col("score").cast("int").alias("new_score"),
                           F.lower(trust.tier_of(F.col("score"))).alias("trust_level"),
                           F.col("events").cast("int").alias("events"))

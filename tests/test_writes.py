@@ -89,7 +89,9 @@ def test_daily_metrics_replace_only_rebuilt_dates(spark, tmp_path):
     out = str(tmp_path / "metrics")
     report_jobs.run_daily_metrics_build(spark, tb, out, date(2024, 1, 1), date(2024, 1, 10))
     report_jobs.run_daily_metrics_build(spark, tb, out, date(2024, 1, 5), date(2024, 1, 12))
-    got = spark.read.parquet(out)
+    from parasol.sources.ledger import read_builds
+
+    got = read_builds(spark, out, ["date"])
     assert got.count() == 12 and got.select("date").distinct().count() == 12
 
 
@@ -98,4 +100,6 @@ def test_violations_table_written(spark, tmp_path):
     df = ingest_jobs.run_table_validation(spark, tb, str(tmp_path / "violations"))
     rules = {(r.table_name, r.rule, r.column_name) for r in df.collect()}
     assert ("zones", "unique", "name") in rules and ("riders", "foreign_key", "zone_id") in rules
-    assert spark.read.parquet(str(tmp_path / "violations")).count() == df.count()
+    from parasol.sources.ledger import read_builds
+
+    assert read_builds(spark, str(tmp_path / "violations"), ["table_name"]).count() == df.count()
