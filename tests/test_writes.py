@@ -103,3 +103,20 @@ def test_violations_table_written(spark, tmp_path):
     from parasol.sources.ledger import read_builds
 
     assert read_builds(spark, str(tmp_path / "violations"), ["table_name"]).count() == df.count()
+
+
+def test_newest_cover_snapshot_is_read_back(spark, tmp_path):
+    from parasol.sources.ledger import latest_snapshot
+
+    start = T0 - timedelta(hours=5)
+    covers = [{"id": i, "user_id": i, "zone_id": 1, "duration_hours": 1, "premium_paid": d("7.40"),
+               "coverage_amount": d("200"), "activated_at": start, "expires_at": start + timedelta(hours=1),
+               "status": "active", "created_at": start} for i in (10, 11)]
+    tb = write_tables(spark, hourly_covers=covers)
+    cancels = spark.createDataFrame([(10, 10), (11, 99)], "cover_id long, user_id long")
+    out = str(tmp_path / "out")
+    refused = pricing_jobs.run_hourly_cover_advance(spark, tb, cancels, out, T0 - timedelta(hours=4, minutes=30))
+    assert [r.reason for r in refused.collect()] == ["not_owner"]
+    pricing_jobs.run_hourly_cover_advance(spark, tb, cancels, out, T0)
+    snap = {r.id: r.status for r in latest_snapshot(spark, f"{out}/hourly_covers").collect()}
+    assert snap == {10: "cancelled", 11: "expired"}
