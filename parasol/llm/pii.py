@@ -120,7 +120,8 @@ def found_spans(docs: DataFrame, *keep: str) -> DataFrame:
                                        lambda x: F.struct(*span(kind, x)))
     suspect = lambda kind, of, test: F.transform(F.filter(of, test), lambda x: F.struct(
         *span(kind, x), _signs(x).alias("signs")))
-    numbers = suspect("number", "_card", lambda x: F.length(_digits(x["value"])) >= 9)
+    alone = lambda x: ~F.concat(F.right(x["before"], F.lit(1)), x["after"]).rlike("[A-Za-z]")
+    numbers = suspect("number", "_card", lambda x: (F.length(_digits(x["value"])) >= 9) & alone(x))
     secrets = suspect("secret", "_secret", lambda x: x["value"].rlike("[A-Za-z]"))
     rows = rows.select(*keep, F.concat(*map(certain, BASE)).alias("base"), F.concat(numbers, secrets).alias("suspects"))
     apart = lambda x: ~F.exists("base", lambda b: (b["start"] < x["stop"]) & (x["start"] < b["stop"]))

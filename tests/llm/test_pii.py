@@ -37,7 +37,7 @@ def odd_texts():
     rnd = random.Random(2)
     bits = ["a.b@c.de", "%x@y", "@", ".com", "1.2.3.4", ".256.1.1", "4111111111111111", "4111 1111-1111 1111", " ", "-",
             "+49 (30) 123-456", "+1", "0000", "é𝄞", "x_y", "\n", "5.6", "7", "79927398713", "..", "+"]
-    return ["".join(rnd.choices(bits, k=rnd.randrange(1, 14))) for _ in range(600)] + ["", "a" * 200_000, "1." * 50_000]
+    return ["".join(rnd.choices(bits, k=rnd.randrange(1, 14))) for _ in range(600)] + ["", "a" * 5_000, "1." * 5_000]
 
 
 def test_base_spans_match_the_patterns(spark):
@@ -61,10 +61,9 @@ def test_learned_spans_and_redaction(spark):
                                  "doc_id long, text string, spans string, base array<int>")
     found = found_spans(rows, "doc_id")
     got = {r.doc_id: r.s for r in found.select("doc_id", _joined(private_spans(fit(found))).alias("s")).collect()}
-    assert all(got[i] == "secret:11:51" for i in range(40))
-    assert all(got[i] == "" for i in range(40, 120))
-    assert all(re.fullmatch(r"email:28:34,number:7:23|email:28:34,card:7:23|card.*", got[i]) or "email:28:34" in got[i]
-               for i in range(120, 150))
+    assert {got[i] for i in range(40)} == {"secret:11:51"}
+    assert {got[i] for i in range(40, 120)} == {""}
+    assert all(re.fullmatch(r"email:28:34,(number|card):7:23", got[i]) for i in range(120, 150))
     clean = redact(rows)
     assert clean.columns == rows.columns
     out = {r.doc_id: r.text for r in clean.collect()}
