@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,3 +47,16 @@ def word_count(text: Column) -> Column:
 def held_out(doc_id: Column) -> Column:
     """True for the fifth of all ids that no model learns from; ids that are NULL belong to it."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5, F.lit(0)) == 0
+
+
+def batches(texts: Iterable[str | None], chars: int = 1 << 20) -> Iterator[list]:
+    """Texts in lists of about ``chars`` characters."""
+    out, held = [], 0
+    for t in texts:
+        out.append(t)
+        held += len(t or "")
+        if held >= chars:
+            yield out
+            out, held = [], 0
+    if out:
+        yield out

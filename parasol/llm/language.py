@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parasol.llm import crf, grams
-from parasol.llm.common import documents, fresh, held_out
+from parasol.llm.common import batches, documents, fresh, held_out
 
 UNKNOWN = "und"
 
@@ -75,11 +75,14 @@ def train(texts: list[str], langs: list[str], rounds: int = 4, pieces: int = 3,
     return model
 
 
-def predict(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
+def predict(model: LanguageModel, texts: Iterable[str | None]) -> tuple[list[str], np.ndarray]:
     """Language and share of the text (by length of words) that it holds, for whole texts."""
-    texts = [t or "" for t in texts]
-    rows, start, size, counts = _words(texts)
-    found, _ = crf.marginals(_scores(model, rows, start), counts, model.moves.astype(np.float32))
+    texts, parts = [t or "" for t in texts], []
+    for part in batches(texts):
+        rows, start, size, counts = _words(part)
+        parts.append((_scores(model, rows, start), size, counts))
+    scores, size, counts = (np.concatenate(x) for x in zip(*parts))
+    found, _ = crf.marginals(scores, counts, model.moves.astype(np.float32))
     of = np.repeat(np.arange(len(texts)), counts)
     held = np.stack([np.bincount(of, found[:, k] * size, len(texts)) for k in range(found.shape[1])], 1)
     held /= np.maximum(held.sum(1, keepdims=True), 1e-9)
@@ -88,19 +91,6 @@ def predict(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], n
             np.where(letters, np.clip(held.max(1), 0, 1), 0.0))
 
 
-def _batches(texts: pd.Series, chars: int = 1 << 22) -> Iterator[list]:
-    """Texts in lists of about ``chars`` characters."""
-    out, held = [], 0
-    for t in texts:
-        out.append(t)
-        held += len(t or "")
-        if held >= chars:
-            yield out
-            out, held = [], 0
-    if out:
-        yield out
-
-
 def fit(docs: DataFrame, per_label: int = 500, words: int = 150) -> LanguageModel:
     """Model from at most ``per_label`` documents of each ``lang``, ``words`` words in a row from each.
 
@@ -129,8 +119,8 @@ def with_language(docs: DataFrame, model: LanguageModel, lang: str = "lang_pred"
     def of(texts: pd.Series) -> pd.DataFrame:
         if not model.labels:
             return pd.DataFrame({"lang": [UNKNOWN] * len(texts), "share": 0.0})
-        parts = [predict(model, part) for part in _batches(texts)]
-        return pd.DataFrame({"lang": [x for p in parts for x in p[0]], "share": np.concatenate([p[1] for p in parts])})
+        langs, shares = predict(model, texts) if len(texts) else ([], [])
+        return pd.DataFrame({"lang": langs, "share": shares})
 
     (found,) = fresh(docs, "found")
     out = docs.withColumn(found, of(F.col("text")))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from parasol.llm.common import documents, saved
 
-_CACHED_WORDS, _CACHED_CHARS = 400_000, 64
+_CACHED_WORDS, _CACHED_CHARS = 200_000, 64
+_ROWS = 1000  # documents handled at a time
 
 
 class _Encoder:
@@ -54,18 +55,20 @@ def _tokenize(batches: Iterator[pd.DataFrame], path: str, end_id: int) -> Iterat
     encoder, before, part = _Encoder(path), 0, TaskContext.get().partitionId()
     end = np.array([end_id], encoder.dtype).tobytes()
     for batch in batches:
-        ids = [b + end for b in encoder.encode(batch["text"].tolist())]
-        n = np.array([len(b) // len(end) for b in ids], np.int64)
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids, "doc_tokens": n, "part": part,
-                            "before": before + np.cumsum(n) - n})
-        before += int(n.sum())
+        for at in range(0, len(batch), _ROWS):
+            rows = batch[at:at + _ROWS]
+            ids = [b + end for b in encoder.encode(rows["text"].tolist())]
+            n = np.array([len(b) // len(end) for b in ids], np.int64)
+            yield pd.DataFrame({"doc_id": rows["doc_id"], "ids": ids, "doc_tokens": n, "part": part,
+                                "before": before + np.cumsum(n) - n})
+            before += int(n.sum())
 
 
 def _cut(batches: Iterator[pd.DataFrame], length: int, dtype: str) -> Iterator[pd.DataFrame]:
     """Pieces of documents between the multiples of ``length`` in the whole row of ids."""
-    for batch in batches:
+    for part in (batch[at:at + _ROWS] for batch in batches for at in range(0, len(batch), _ROWS)):
         rows = []
-        for doc_id, data, at in zip(batch["doc_id"], batch["ids"], batch["at"]):
+        for doc_id, data, at in zip(part["doc_id"], part["ids"], part["at"]):
             ids = np.frombuffer(data, dtype)
             edges = [0, *range(length - at % length, len(ids), length), len(ids)]
             rows += [(doc_id, a, b - a, ids[a:b].astype("<u4").tobytes(), len(ids), (at + a) // length, (at + a) % length)

@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parasol.llm import crf, grams
-from parasol.llm.common import documents, held_out
-from parasol.llm.language import _batches
+from parasol.llm.common import batches, documents, held_out
 
 # Bytes by kind: capitals, other letters, digits; the rest stand for themselves.
 SHAPES = np.arange(256, dtype=np.uint8)
@@ -141,7 +140,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = 800, lines: int = 4
 def quality_scores(text: Column, model: QualityModel) -> Column:
     @F.pandas_udf("double")
     def of(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.concatenate([quality(model, part) for part in _batches(texts)] or [np.zeros(0)]))
+        return pd.Series(np.concatenate([quality(model, part) for part in batches(texts)] or [np.zeros(0)]))
 
     return of(text)
 
