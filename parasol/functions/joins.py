@@ -9,16 +9,14 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
-def small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Hint ``df`` for broadcast when the optimizer's size estimate is within ``limit``.
+def small(df: DataFrame, per: DataFrame | None = None, times: int = 1, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Hint ``df`` for broadcast when its size is known to stay within ``limit``.
 
-    Used for zone-level sides (one row per zone, scenario or package). Beyond
-    the limit no hint is given and the join is planned as usual: adaptive
-    execution still broadcasts at run time if the side turns out small,
-    otherwise it is a sort-merge join.
+    The size is the optimizer's estimate for ``df``, or ``times`` that of the
+    table ``per``, of which ``df`` has at most ``times`` rows for each row: the
+    newest reading of each zone is as small as the zones, however long the
+    readings it comes from. Beyond the limit no hint is given and the join is
+    planned as usual.
     """
-    try:
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        return df
-    return F.broadcast(df) if size <= limit else df
+    plan = (df if per is None else per)._jdf.queryExecution().optimizedPlan()
+    return F.broadcast(df) if int(str(plan.stats().sizeInBytes())) * times <= limit else df

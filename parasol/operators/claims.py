@@ -21,12 +21,13 @@ def live_policies(policies: DataFrame, t: Column) -> DataFrame:
 
 
 def owed_now(triggers: DataFrame, policies: DataFrame, riders: DataFrame, t: Column,
-             group_cols: Sequence[str] = ()) -> DataFrame:
+             group_cols: Sequence[str] = (), zones: DataFrame | None = None, groups: int = 1) -> DataFrame:
     """Live policies in triggered active zones, with the amount the trigger pays.
 
     ``triggers`` holds one row per zone (and per ``group_cols``, e.g. a
-    scenario): it has at most zones x groups rows, so it is broadcast to the
-    policy scan and the policies are never shuffled by zone.
+    scenario). Given the ``zones`` table and the number of ``groups``, which
+    bound its size, it is broadcast to the policy scan and the policies are
+    never shuffled by zone.
     """
     hot = triggers.filter(F.coalesce(F.col("is_active"), F.lit(False)) & (F.col("trigger_type") != "none")).select(
         *group_cols, "zone_id", "trigger_type", "payout_ratio", "rainfall_mm", "drop_percentage", "weather_reading_id"
@@ -34,7 +35,7 @@ def owed_now(triggers: DataFrame, policies: DataFrame, riders: DataFrame, t: Col
     pol = live_policies(policies, t).select(
         F.col("id").alias("policy_id"), "user_id", "zone_id", "coverage_amount"
     )
-    cand = pol.join(small(hot), "zone_id")
+    cand = pol.join(small(hot, per=zones, times=groups), "zone_id")
     who = riders.select(F.col("id").alias("user_id"), "full_name", "phone", "upi_id")
     out = cand.join(who, "user_id", "left")
     return out.withColumn("amount", money(F.col("coverage_amount") * F.col("payout_ratio")))

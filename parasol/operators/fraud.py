@@ -156,7 +156,7 @@ def _path_lengths(x: np.ndarray, trees: dict[int, np.ndarray]) -> np.ndarray:
             go_left = x[rows, f] < thr[cur[rows]]
             cur[rows] = np.where(go_left, left[cur[rows]], right[cur[rows]])
             depth[rows] += 1
-        total += depth + np.array([_c(s) for s in size[cur]])
+        total += depth + np.array([_c(s) for s in size])[cur]
     return total / max(len(trees), 1)
 
 
@@ -207,14 +207,12 @@ def train_isolation_forest(features: DataFrame, legit: Column, n_trees: int = 20
                            contamination: float = 0.08, seed: int = 42) -> IsolationForestModel:
     """Fit the forest on legitimate rows; calibrate the decision range over all rows.
 
-    Each tree's sample is the ``psi`` rows with the smallest seeded hash for
-    that tree within a uniform pool of about 3 x trees x psi legitimate rows,
-    so sampling is uniform, without replacement and repeatable, and the table
-    is never copied once per tree. Pool rows are pre-filtered per tree by a
-    hash threshold of about three times the sample size; if a tree falls
-    short the exact threshold of 1 is used. Trees are
-    grown in parallel, one pandas group each. The forest itself is bounded
-    (trees x 2 psi nodes) and is broadcast for scoring.
+    Each tree's sample is the ``psi`` legitimate rows with the smallest seeded
+    hash for that tree: uniform, without replacement and repeatable. A row
+    joins only the trees for which its hash is below a few times the sample's
+    share of the table, so the table is never copied once per tree. Trees grow
+    in parallel, one pandas group each. The forest itself is bounded (trees x
+    2 psi nodes) and is broadcast for scoring.
     """
     spark = features.sparkSession
     rows = features.filter(legit).select("claim_id", *MODEL_FEATURES).cache()
@@ -229,30 +227,13 @@ def train_isolation_forest(features: DataFrame, legit: Column, n_trees: int = 20
     std = [float(stats[f"s_{c}"] or 0.0) or 1.0 for c in MODEL_FEATURES]
     limit = int(math.ceil(math.log2(max(psi, 2))))
 
-    # A uniform pool of about three times the rows all trees need; every tree then draws psi rows from it
-    # without replacement. Each pool row is hashed once per tree; the full table is hashed once.
-    pool_size = 3 * n_trees * psi
-    pool = rows
-    if n > pool_size:
-        u0 = (F.abs(F.xxhash64(F.lit(seed), F.lit(-1), F.col("claim_id"))) % 1_000_000_007) / 1_000_000_007.0
-        pool = rows.filter(u0 < F.lit(pool_size / n))
-    m = n if n <= pool_size else pool.count()
-
-    def sample(p: float) -> DataFrame:
-        u = (F.abs(F.xxhash64(F.lit(seed), F.col("_tree"), F.col("claim_id"))) % 1_000_000_007) / 1_000_000_007.0
-        cand = pool.withColumn("_tree", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1)))).withColumn("_u", u)
-        if p < 1.0:
-            cand = cand.filter(F.col("_u") < p)
-        w = Window.partitionBy("_tree").orderBy("_u", "claim_id")
-        return cand.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= psi).drop("_r")
-
-    p = min(1.0, 3.0 * psi / max(m, 1) + 1e-9)
-    picked = sample(p)
-    if p < 1.0:
-        short = picked.groupBy("_tree").count().filter(F.col("count") < psi).limit(1).count()
-        have = picked.select("_tree").distinct().count()
-        if short or have < n_trees:
-            picked = sample(1.0)
+    # With 3 psi rows expected below the bound (and all rows of a small table), fewer than psi are out of the question.
+    bound = min(1.0, 3.0 * psi / max(n, 1))
+    unit = lambda tree: (F.abs(F.xxhash64(F.lit(seed), tree, F.col("claim_id"))) % 1_000_000_007) / 1_000_000_007.0
+    trees_of = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)), lambda tree: unit(tree) <= bound)
+    first = Window.partitionBy("_tree").orderBy("_u", "claim_id")
+    picked = (rows.withColumn("_tree", F.explode(trees_of)).withColumn("_u", unit(F.col("_tree")))
+              .withColumn("_r", F.row_number().over(first)).filter(F.col("_r") <= psi).drop("_r"))
     mean_b, std_b = mean, std
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -269,14 +250,16 @@ def train_isolation_forest(features: DataFrame, legit: Column, n_trees: int = 20
     forest = picked.groupBy("_tree").applyInPandas(grow, schema).toPandas().sort_values(["tree", "node"])
     trees = {int(t): g.drop(columns="tree").to_numpy(dtype=float) for t, g in forest.groupby("tree")}
     model = IsolationForestModel(mean, std, psi, trees, 0.0, 0.0, 0.0, n, 0.0)
-    # With a zero offset raw_score is -s; the offset is the contamination percentile of -s over legit rows.
-    offset = model.raw_scores(rows).agg(F.percentile_approx("raw_score", contamination, 1_000_000)).first()[0]
-    model.offset = float(offset)
-    allrows = model.raw_scores(features.select("claim_id", *MODEL_FEATURES))
-    rng_row = allrows.agg(F.min("raw_score"), F.max("raw_score")).first()
-    model.raw_min, model.raw_max = float(rng_row[0]), float(rng_row[1])
-    flagged = model.raw_scores(rows).agg(F.avg((F.col("raw_score") < 0).cast("double"))).first()[0]
-    model.flagged_share = float(flagged or 0.0)
+    # With a zero offset raw_score is -s; the offset is the contamination percentile of -s over legitimate rows.
+    scored = model.raw_scores(features.withColumn("_legit", F.coalesce(legit, F.lit(False))).select(
+        "claim_id", "_legit", *MODEL_FEATURES)).select("_legit", "raw_score").cache()
+    good = F.when(F.col("_legit"), F.col("raw_score"))
+    found = scored.agg(F.percentile_approx(good, contamination, 1_000_000).alias("offset"),
+                       F.min("raw_score").alias("low"), F.max("raw_score").alias("high")).first()
+    model.offset = float(found["offset"])
+    model.raw_min, model.raw_max = found["low"] - model.offset, found["high"] - model.offset
+    model.flagged_share = float(scored.agg(F.avg((good < model.offset).cast("double"))).first()[0] or 0.0)
+    scored.unpersist()
     rows.unpersist()
     return model
 

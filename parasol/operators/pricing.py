@@ -34,9 +34,9 @@ def premium_inputs(requests: DataFrame, riders: DataFrame, zones: DataFrame, lat
     past = claims.filter(
         (F.col("created_at") <= t) & F.col("status").isNotNull() & (F.col("status") != "fraud_hold")
     ).groupBy("user_id").agg(F.count("*").alias("past_claims"))
-    out = req.join(z, "zone_id").join(small(w), "zone_id", "left").join(past, "user_id", "left")
+    out = req.join(z, "zone_id").join(small(w, per=zones), "zone_id", "left").join(past, "user_id", "left")
     return out.select(
-        "user_id", "zone_id", "flood_risk_score", "zone_multiplier",
+        *_order(requests), "user_id", "zone_id", "flood_risk_score", "zone_multiplier",
         F.coalesce("cover", dec(rules.DEFAULT_COVER, 10, 2)).alias("coverage_amount"),
         F.coalesce("risk_score", dec(rules.DEFAULT_RIDER_RISK, 4, 2)).alias("rider_risk_score"),
         F.coalesce("rainfall_mm", dec("0", 6, 2)).alias("rainfall_mm"),
@@ -45,6 +45,11 @@ def premium_inputs(requests: DataFrame, riders: DataFrame, zones: DataFrame, lat
     )
 
 
+def _order(df: DataFrame) -> list[str]:
+    """The place of a request in its batch, where the table has it."""
+    return [c for c in ("seq",) if c in df.columns]
+
+
 FEATURES = ["flood_risk_score", "zone_multiplier", "coverage_amount", "rider_risk_score", "rainfall_mm",
             "rainfall_24h", "past_claims"]
 
@@ -62,7 +67,7 @@ def formula_premium(inputs: DataFrame) -> DataFrame:
     risk = F.col("flood_risk_score") * F.col("zone_multiplier")
     disc = F.when(F.col("past_claims") == 0, base * dec("0.10", 3, 2)).otherwise(dec("0", 3, 2))
     return inputs.select(
-        "user_id", "zone_id", "coverage_amount", "rainfall_mm",
+        *_order(inputs), "user_id", "zone_id", "coverage_amount", "rainfall_mm",
         money(base, 8, 2).alias("base_premium"), money(risk, 8, 2).alias("risk_component"),
         money(disc, 8, 2).alias("discount"), money(base + risk - disc, 8, 2).alias("premium"),
     )
@@ -134,7 +139,7 @@ def hourly_quotes(riders: DataFrame, zones: DataFrame, latest_weather: DataFrame
         (hours * rules.HOURLY_COVER_PER_HOUR).cast("decimal(10,2)").alias("coverage"), "storm_risk", "surcharge",
     )
     r = riders.select(F.col("id").alias("user_id"), "zone_id").filter(F.col("zone_id").isNotNull())
-    return r.join(small(priced), "zone_id").select(
+    return r.join(small(priced, per=zones, times=len(rules.HOURLY_PACKAGES)), "zone_id").select(
         "user_id", "zone_id", "hours", "premium", "coverage", "storm_risk", "surcharge"
     )
 
@@ -281,8 +286,8 @@ def admit_policies(requests: DataFrame, inputs: DataFrame, policies: DataFrame,
     fallback formula and run from date(t) for 7 days.
     """
     live = live_policies(policies, t).select("user_id").distinct().withColumn("_live", F.lit(True))
-    price = formula_premium(inputs).select("user_id", F.col("zone_id").alias("_zone"), "coverage_amount", "premium")
-    req = requests.join(price, "user_id", "left").join(live, "user_id", "left")
+    price = formula_premium(inputs).select("user_id", "seq", F.col("zone_id").alias("_zone"), "coverage_amount", "premium")
+    req = requests.join(price, ["user_id", "seq"], "left").join(live, "user_id", "left")
     reason = F.when(F.col("_zone").isNull(), "no_zone").when(F.col("_live"), "live_policy")
     req = req.withColumn("reason", reason)
     ok, dup = _first_request(req)

@@ -41,7 +41,7 @@ def normalize_volume(volumes: DataFrame) -> tuple[DataFrame, DataFrame]:
     lhs = F.lit(3) * F.col("baseline_volume").cast("long") - F.lit(5) * F.col("order_volume").cast("long")
     readings = ok.select(
         "id", "zone_id", "recorded_at", "order_volume", "baseline_volume",
-        F.round(drop, 1).cast("decimal(5,2)").alias("drop_percentage"),
+        F.round(drop, 1).try_cast("decimal(5,2)").alias("drop_percentage"),
         (lhs * F.signum(F.col("baseline_volume")) >= 0).alias("is_anomaly"),
         "created_at",
     )

@@ -167,7 +167,7 @@ def flood_stress_test(scenarios: DataFrame, zones: DataFrame, latest_weather: Da
     )
     kind, ratio = classify_trigger(F.col("rainfall_mm"), F.col("drop_percentage"))
     triggers = grid.withColumn("trigger_type", kind).withColumn("payout_ratio", ratio)
-    owed = owed_now(triggers, policies, riders, t, group_cols=["scenario"])
+    owed = owed_now(triggers, policies, riders, t, group_cols=["scenario"], zones=scenarios)
     recent = stored.filter(
         (F.col("created_at") > t - F.expr(f"INTERVAL {rules.SUPPRESS_HOURS} HOURS")) & (F.col("created_at") <= t)
     ).select("policy_id", "trigger_type")

@@ -319,7 +319,7 @@ def rider_dashboard(riders: DataFrame, zones: DataFrame, policies: DataFrame, cl
     )
     prem = charges.groupBy("user_id").agg(F.sum("final_premium").alias("total_premiums"))
     out = (
-        prof.join(small(weather), "zone_id", "left")
+        prof.join(small(weather, per=zones), "zone_id", "left")
         .join(cur, "user_id", "left").join(counts, "user_id", "left").join(recent, "user_id", "left")
         .join(prem, "user_id", "left")
     )
@@ -403,7 +403,7 @@ def daily_metrics(riders: DataFrame, policies: DataFrame, charges: DataFrame, cl
         pay_c.cast("decimal(12,2)").alias("payouts_total"),
         avg_rain.cast("decimal(6,2)").alias("avg_rainfall_mm"),
         F.coalesce("zones_affected", zero_i).cast("int").alias("zones_affected"),
-        ratio.cast("decimal(6,4)").alias("loss_ratio"),
+        ratio.try_cast("decimal(6,4)").alias("loss_ratio"),
     )
 
 

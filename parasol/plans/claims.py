@@ -31,7 +31,7 @@ def sweep_at(tb: Tables, t, stored: DataFrame | None = None, model=None) -> Data
     """New claims of the sweep at t; with an isolation forest ``model`` its score is layered over the rules."""
     c = ts(t)
     stored = created_by(tb.claims if stored is None else stored, c)
-    owed = ops.owed_now(triggers_at(tb, t), tb.policies, tb.riders, c)
+    owed = ops.owed_now(triggers_at(tb, t), tb.policies, tb.riders, c, zones=tb.zones)
     new = ops.sweep(owed, stored, created_by(tb.riders, c), c)
     if model is None:
         return new
@@ -135,43 +135,52 @@ def run_claim_sweep(spark: SparkSession, root: str, ledger_dir: str, t: datetime
 
 def run_payout_settlement(spark: SparkSession, root: str, ledger_dir: str, t: datetime = DEFAULT_AS_OF
                           ) -> dict[str, DataFrame]:
-    """Settle approved claims into the payout ledger; claims paid get a new snapshot version."""
+    """Settle approved claims into the payout ledger and write the claims as a new snapshot.
+
+    A claim with any payout in the ledger is settled, whenever that payout was
+    made, so runs at any instants and in any order pay it once.
+    """
     tb = _tables(spark, root)
     c = ts(t)
     base = ledger_dir.rstrip("/")
-    written = _ledger_table(spark, f"{base}/payouts", "payouts")
-    settled = ops.settle_payouts(tb.claims, tb.payouts.unionByName(written), tb.riders, c)
+    added = _settle(spark, tb, tb.claims, base, t)
+    return {"payouts": added, "claims": _write_claims(spark, tb.claims, base, t)}
+
+
+def _settle(spark: SparkSession, tb: Tables, claims: DataFrame, base: str, t: datetime) -> DataFrame:
+    """Pay the approved ones of ``claims`` that neither the table nor the ledger has a payout for."""
+    c = ts(t)
+    made = _ledger_table(spark, f"{base}/payouts", "payouts").withColumn("created_at", F.least("created_at", c))
+    settled = ops.settle_payouts(claims, tb.payouts.unionByName(made), tb.riders, c)
     rows = ops.payout_rows(settled, c).withColumn("created_date", F.to_date("created_at"))
-    added = ledger.append_ledger(rows, f"{base}/payouts", "payout_number", ["created_date"], key_in_partition=True)
-    paid = added.select(F.col("claim_id").alias("id"), F.lit(True).alias("_paid"))
-    snap = tb.claims.join(paid, "id", "left").select(*[
-        F.when(F.col("_paid"), F.lit("paid")).otherwise(F.col("status")).alias("status") if n == "status" else
-        F.when(F.col("_paid"), c).otherwise(F.col("approved_at")).alias("approved_at") if n == "approved_at" else
-        F.col(n) for n in tb.claims.columns
-    ])
-    return {"payouts": added, "claims": snap}
+    return ledger.append_ledger(rows, f"{base}/payouts", "claim_id", ["created_date"])
+
+
+def _write_claims(spark: SparkSession, claims: DataFrame, base: str, t: datetime) -> DataFrame:
+    """Write ``claims`` as a snapshot in which every approved claim with a payout in the ledger is paid."""
+    made = _ledger_table(spark, f"{base}/payouts", "payouts").groupBy("claim_id").agg(F.min("initiated_at").alias("_paid"))
+    paid = F.col("_paid").isNotNull() & (F.col("status") == "approved")
+    snap = claims.join(made.withColumnRenamed("claim_id", "id"), "id", "left").withColumns({
+        "approved_at": F.when(paid, F.col("_paid")).otherwise(F.col("approved_at")),
+        "status": F.when(paid, F.lit("paid")).otherwise(F.col("status")),
+    }).select(*claims.columns)
+    path = ledger.write_snapshot(snap, f"{base}/claims_snapshots", to_instant(t).strftime("%Y%m%dT%H%M%S"))
+    return spark.read.schema(snap.schema).parquet(path)
 
 
 def run_claim_review_apply(spark: SparkSession, root: str, out_dir: str, t: datetime = DEFAULT_AS_OF
                            ) -> dict[str, DataFrame]:
-    """Apply reviewer decisions: a new claims snapshot, refused decisions, and payouts for the approvals."""
+    """Apply reviewer decisions: payouts for the approvals, a new claims snapshot, and the refused decisions."""
 
     tb = _tables(spark, root)
     c = ts(t)
     base = out_dir.rstrip("/")
     won, refused = ops.apply_claim_reviews(tb.claims, tb.claim_reviews, c)
-    snap = ops.claims_snapshot(tb.claims, won, c)
-    version = to_instant(t).strftime("%Y%m%dT%H%M%S")
-    path = ledger.write_snapshot(snap, f"{base}/claims", version)
-    reviewed = spark.read.schema(snap.schema).parquet(path)
-    written = _ledger_table(spark, f"{base}/payouts", "payouts")
+    reviewed = ops.claims_snapshot(tb.claims, won, c)
     approved = reviewed.join(won.filter(F.col("status") == "approved").select(F.col("claim_id").alias("id")), "id",
                              "left_semi")
-    settled = ops.settle_payouts(approved, tb.payouts.unionByName(written), tb.riders, c)
-    pay_rows = ops.payout_rows(settled, c).withColumn("created_date", F.to_date("created_at"))
-    payouts = ledger.append_ledger(pay_rows, f"{base}/payouts", "payout_number", ["created_date"],
-                                   key_in_partition=True)
-    return {"claims": reviewed, "refused": refused, "payouts": payouts}
+    payouts = _settle(spark, tb, approved, base, t)
+    return {"claims": _write_claims(spark, reviewed, base, t), "refused": refused, "payouts": payouts}
 
 
 def zone_trigger_hours(spark: SparkSession, root: str, start: datetime | None = None, end: datetime | None = None

@@ -7,12 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parasol.functions import rules
 from parasol.functions.expressions import to_instant, ts
 from parasol.functions.rules import DEFAULT_AS_OF
 from parasol.operators import pricing
 from parasol.plans.zones import _tables, latest_weather
-from parasol.sources.tables import Tables
+from parasol.session import shared_dir
 from parasol.sources import ledger
+from parasol.sources.tables import Tables
 
 
 def book_inputs(tb: Tables, t) -> DataFrame:
@@ -69,23 +71,37 @@ def hourly_cover_settlement(spark: SparkSession, root: str, t: datetime = DEFAUL
 
 def enrolment_inputs(tb: Tables, requests: DataFrame, t) -> DataFrame:
     """Pricing inputs for policy requests (user_id, zone_id or NULL for home, cover or NULL)."""
-    req = requests.select("user_id", F.col("zone_id").alias("target_zone"), F.col("coverage_amount").alias("cover"))
+    req = requests.select("user_id", "seq", F.col("zone_id").alias("target_zone"), F.col("coverage_amount").alias("cover"))
     return pricing.premium_inputs(req, tb.riders, tb.zones, latest_weather(tb, t), tb.claims, ts(t))
 
 
+def _issued(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Rows that earlier runs appended at ``path``, with the columns of ``like``; none before the first run."""
+    shared_dir(spark)  # decisions are checkpointed before the ledger they were made from grows
+    old = ledger.read_ledger(spark, path)
+    if old is None:
+        return like.limit(0)
+    return old.select(*[(F.col(f.name) if f.name in old.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                        for f in like.schema.fields])
+
+
 def run_policy_enrolment(spark: SparkSession, root: str, requests: DataFrame, out_dir: str,
                          t: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Admit policy requests (user_id, seq, zone_id or NULL, coverage_amount or NULL); append policies and charges.
 
-    Policy numbers hash the rider and start date, so a rerun at the same t adds
-    nothing. Returns the decisions, refused rows with their reason.
+    A policy that an earlier run issued counts as live if its week touches the
+    new one, so reruns and runs on other days never sell a rider a second
+    policy for the same days. Returns the decisions, refused rows with their
+    reason.
     """
 
     tb = _tables(spark, root)
+    base = out_dir.rstrip("/")
+    issued = _issued(spark, f"{base}/policies", tb.policies).filter(
+        F.col("start_date") <= F.date_add(F.to_date(ts(t)), 7)).withColumn("created_at", F.least("created_at", ts(t)))
     decisions = pricing.admit_policies(requests.select("user_id", "seq"), enrolment_inputs(tb, requests, t),
-                                       tb.policies, ts(t))
+                                       tb.policies.unionByName(issued), ts(t)).checkpoint()
     pol, charges = pricing.new_policy_rows(decisions, ts(t))
-    base = out_dir.rstrip("/")
     ledger.append_ledger(pol, f"{base}/policies", "policy_number")
     ledger.append_ledger(charges, f"{base}/premium_charges", "policy_id")
     return decisions
@@ -93,18 +109,26 @@ def run_policy_enrolment(spark: SparkSession, root: str, requests: DataFrame, ou
 
 def run_hourly_cover_activation(spark: SparkSession, root: str, requests: DataFrame, out_dir: str,
                                 t: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Admit on-demand requests (user_id, hours, seq) and append the new covers; a rerun at t adds nothing."""
+    """Admit on-demand requests (user_id, hours, seq) and append the new covers.
 
+    Covers that earlier runs sold count as live, so a rider never holds two at
+    once, whatever the order of the runs.
+    """
     tb = _tables(spark, root)
+    path = f"{out_dir.rstrip('/')}/hourly_covers"
+    longest = F.make_dt_interval(hours=F.lit(max(h for h, _ in rules.HOURLY_PACKAGES)))
+    sold = _issued(spark, path, tb.hourly_covers).filter(F.col("activated_at") < ts(t) + longest).withColumns({
+        "created_at": F.least("created_at", ts(t)), "activated_at": F.least("activated_at", ts(t))})
     quotes = pricing.hourly_quotes(tb.riders, tb.zones, latest_weather(tb, t))
-    decisions = pricing.activate_hourly_cover(requests, tb.hourly_covers, quotes, tb.zones, tb.riders, ts(t))
+    decisions = pricing.activate_hourly_cover(requests, tb.hourly_covers.unionByName(sold), quotes, tb.zones, tb.riders,
+                                              ts(t)).checkpoint()
     rows = decisions.filter(F.col("decision") == "admitted").select(
         F.abs(F.xxhash64(F.col("user_id"), F.col("activated_at"))).alias("id"), "user_id", "zone_id", "duration_hours",
         "premium_paid", "coverage_amount", "activated_at", "expires_at", F.lit("active").alias("status"),
         F.lit(False).alias("triggered"), F.lit(None).cast("decimal(10,2)").alias("payout_amount"),
         F.col("activated_at").alias("created_at"),
     )
-    ledger.append_ledger(rows, f"{out_dir.rstrip('/')}/hourly_covers", "id")
+    ledger.append_ledger(rows, path, ["user_id", "activated_at"])
     return decisions
 
 
@@ -117,7 +141,7 @@ def run_hourly_cover_advance(spark: SparkSession, root: str, cancels: DataFrame,
     covers = tb.hourly_covers.filter(F.col("created_at") <= ts(t)).join(
         status.select(F.col("cover_id").alias("id"), F.col("status").alias("_new")), "id")
     snap = covers.withColumn("status", F.col("_new")).drop("_new")
-    ledger.write_snapshot(snap, f"{out_dir.rstrip('/')}/hourly_covers", to_instant(t).strftime("%Y%m%dT%H%M%S"))
+    ledger.write_snapshot(snap, f"{out_dir.rstrip('/')}/hourly_cover_snapshots", to_instant(t).strftime("%Y%m%dT%H%M%S"))
     return refused
 
 
@@ -128,10 +152,11 @@ def run_hourly_cover_settlement(spark: SparkSession, root: str, out_dir: str, t:
     base = out_dir.rstrip("/")
     due = pricing.settle_hourly_cover(tb.hourly_covers, tb.weather_readings, ts(t))
     added = ledger.append_ledger(due, f"{base}/cover_settlements", "cover_id")
-    paid = ledger.read_ledger(spark, f"{base}/cover_settlements").select(
+    settled = ledger.read_ledger(spark, f"{base}/cover_settlements")
+    paid = (due.limit(0) if settled is None else settled).select(
         F.col("cover_id").alias("id"), F.col("payout_amount").alias("_paid"))
     snap = tb.hourly_covers.join(paid, "id", "left").withColumn(
         "triggered", F.col("_paid").isNotNull() | F.coalesce(F.col("triggered"), F.lit(False))
     ).withColumn("payout_amount", F.coalesce(F.col("_paid"), F.col("payout_amount"))).drop("_paid")
-    ledger.write_snapshot(snap, f"{base}/hourly_covers", to_instant(t).strftime("%Y%m%dT%H%M%S"))
+    ledger.write_snapshot(snap, f"{base}/hourly_cover_snapshots", to_instant(t).strftime("%Y%m%dT%H%M%S"))
     return added

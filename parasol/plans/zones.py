@@ -53,7 +53,7 @@ def trigger_status(spark: SparkSession, root: str, t: datetime = DEFAULT_AS_OF)
 def owed_now(spark: SparkSession, root: str, t: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Live policies in triggered active zones with the amount the trigger pays."""
     tb = _tables(spark, root)
-    out = claims.owed_now(triggers_at(tb, t), tb.policies, tb.riders, ts(t))
+    out = claims.owed_now(triggers_at(tb, t), tb.policies, tb.riders, ts(t), zones=tb.zones)
     return out.select(
         "policy_id", "user_id", "zone_id", "trigger_type", "coverage_amount", "amount", "full_name", "phone", "upi_id"
     )

@@ -57,8 +57,49 @@ def test_review_approvals_are_paid_once(spark, tmp_path):
     out = str(tmp_path / "out")
     first = claim_jobs.run_claim_review_apply(spark, tb, out, T0)
     assert first["payouts"].count() == 1 and [r.reason for r in first["refused"].collect()] == ["unknown_claim"]
-    second = claim_jobs.run_claim_review_apply(spark, tb, out + "-2", T0)
-    assert second["claims"].filter("id = 1").first().status == "approved"
+    assert first["claims"].filter("id = 1").first().status == "paid"
+    second = claim_jobs.run_claim_review_apply(spark, tb, out, T0)
+    assert second["payouts"].count() == 0 and second["claims"].filter("id = 1").first().status == "paid"
+
+
+DAYS = [0, 0, 1, -1]  # runs at t, again at t, a day later and a day earlier
+
+
+def test_settlement_in_any_order_pays_once(spark, tmp_path):
+    from parasol.sources.ledger import latest_snapshot
+
+    tb = write_tables(spark, riders=[rider(1, upi_id="r1@upi")],
+                      claims=[claim(1, 1, T0 - timedelta(days=2), status="approved")])
+    out = str(tmp_path / "out")
+    for n in DAYS:
+        got = claim_jobs.run_payout_settlement(spark, tb, out, T0 + timedelta(days=n))
+        assert [r.status for r in got["claims"].collect()] == ["paid"]
+    assert spark.read.parquet(f"{out}/payouts").count() == 1
+    assert latest_snapshot(spark, f"{out}/claims_snapshots").first().status == "paid"
+
+
+def test_riders_hold_one_policy_and_one_cover_whatever_the_runs(spark, tmp_path):
+    tb = write_tables(spark, zones=[zone(1)], riders=[rider(1)])
+    req = spark.createDataFrame([(1, None, 5000, 1), (1, None, 2000, 2)],
+                                "user_id long, zone_id long, coverage_amount int, seq long").selectExpr(
+        "user_id", "zone_id", "cast(coverage_amount as decimal(10,2)) coverage_amount", "seq")
+    cover = spark.createDataFrame([(1, 6, 1)], "user_id long, hours int, seq long")
+    out = str(tmp_path / "out")
+    first = pricing_jobs.run_policy_enrolment(spark, tb, req, out, T0)
+    assert {(r.decision, r.reason) for r in first.collect()} == {("admitted", None), ("refused", "duplicate_request")}
+    assert first.count() == 2
+    for n in DAYS:
+        pricing_jobs.run_policy_enrolment(spark, tb, req, out, T0 + timedelta(days=n))
+        pricing_jobs.run_hourly_cover_activation(spark, tb, cover, out, T0 + timedelta(hours=n))
+    policies = spark.read.parquet(f"{out}/policies").collect()
+    assert [int(p.coverage_amount) for p in policies] == [5000]
+    assert spark.read.parquet(f"{out}/premium_charges").count() == 1
+    assert spark.read.parquet(f"{out}/hourly_covers").count() == 1
+
+
+def test_settlement_without_due_covers(spark, tmp_path):
+    tb = write_tables(spark, zones=[zone(1)], riders=[rider(1)])
+    assert pricing_jobs.run_hourly_cover_settlement(spark, tb, str(tmp_path / "out"), T0).count() == 0
 
 
 def test_hourly_cover_activation_and_settlement_once(spark, tmp_path):
@@ -118,5 +159,5 @@ def test_newest_cover_snapshot_is_read_back(spark, tmp_path):
     refused = pricing_jobs.run_hourly_cover_advance(spark, tb, cancels, out, T0 - timedelta(hours=4, minutes=30))
     assert [r.reason for r in refused.collect()] == ["not_owner"]
     pricing_jobs.run_hourly_cover_advance(spark, tb, cancels, out, T0)
-    snap = {r.id: r.status for r in latest_snapshot(spark, f"{out}/hourly_covers").collect()}
+    snap = {r.id: r.status for r in latest_snapshot(spark, f"{out}/hourly_cover_snapshots").collect()}
     assert snap == {10: "cancelled", 11: "expired"}
