@@ -34,7 +34,6 @@ from parasol.operators.readings import classify_trigger, normalize_volume
 from parasol.sources import ledger
 
 TICK_US = 30 * 60 * 1_000_000
-FINAL_EPOCH = 1 << 40
 OUTPUT = ["zone_id", "tick", "rainfall_mm", "drop_percentage", "trigger_type", "payout_ratio"]
 
 
@@ -104,9 +103,10 @@ class TriggerState:
         seen = -1
         marks = self._read("marks")
         if marks is not None:
-            # The marker is written last, so a snapshot of an interrupted emission is never read.
-            seen = marks.agg(F.max("epoch")).first()[0]
-            parts.append(self._read("snapshot").filter(F.col("epoch") == seen).select(*cols))
+            # The marker of the latest tick is written last and names its snapshot, which holds all batches up to
+            # ``seen``; a snapshot of an interrupted emission is never read.
+            tick, seen = marks.agg(F.max(F.struct("tick_us", "epoch")).alias("m")).select("m.*").first()
+            parts.append(self._read("snapshot").filter(F.col("tick_us") == tick).select(*cols))
         # Pending rows recorded up to the last new tick (pruned by recorded date) ...
         day_lo, day_hi = (prev // 86_400_000_000), (end // 86_400_000_000)
         readings = self._read("readings")
@@ -136,7 +136,7 @@ class TriggerState:
         best = pool.groupBy("zone_id", "kind").agg(F.max(F.struct("recorded_at", "id", "value")).alias("_b")).select(
             "kind", F.col("_b.id").alias("id"), "zone_id", F.col("_b.recorded_at").alias("recorded_at"),
             F.col("_b.value").alias("value"))
-        best.write.mode("append").parquet(f"{self.dir}/snapshot/epoch={epoch}")
+        best.write.mode("append").parquet(f"{self.dir}/snapshot/tick_us={end}")
         self.spark.createDataFrame([(end,)], "tick_us long").write.mode("append").parquet(
             f"{self.dir}/marks/epoch={epoch}")
         pool.unpersist()
@@ -166,7 +166,7 @@ class TriggerState:
         """End of input: emit the remaining ticks up to the latest reading."""
         _, _, hi = self.bounds()
         if hi is not None:
-            self.emit_until(hi, FINAL_EPOCH)
+            self.emit_until(hi, self._read("progress").agg(F.max("epoch")).first()[0])
 
     def output(self) -> DataFrame | None:
         return self._read("ticks")

@@ -21,7 +21,6 @@ from parasol.functions.expressions import micros
 from parasol.operators import trust
 from parasol.sources import ledger
 
-FINAL_EPOCH = 1 << 40
 WEEK_US = 7 * 86_400_000_000
 MONDAY_0600_US = 6 * 3_600_000_000 + 4 * 86_400_000_000  # 1970-01-05 was a Monday
 
@@ -78,7 +77,7 @@ class TrustStream:
         span.write.mode("append").parquet(f"{self.dir}/progress/epoch={epoch}")
         _, hi = self.bounds()
         if hi is not None:
-            self.release(hi - self.delay_us, epoch)
+            self.release(hi - self.delay_us)
         rows.unpersist()
 
     def bounds(self):
@@ -92,7 +91,7 @@ class TrustStream:
         p = self._read("released")
         return None if p is None else p.agg(F.max("until")).first()[0]
 
-    def release(self, until_us: int, epoch: int) -> None:
+    def release(self, until_us: int) -> None:
         lo, hi = self.bounds()
         if lo is None:
             return
@@ -105,17 +104,11 @@ class TrustStream:
         window = claims.filter((micros(F.col("created_at")) > start) & (micros(F.col("created_at")) <= until))
         times = [m for m in mondays(max(start + 1, lo), until)]
         ev = ordered_events(self.riders, self.policies, claims, times, trust.claim_trust_events(window))
-        marks = self._read("released")
         starts = trust.start_scores(self.riders)
-        if marks is not None:
-            # Scores are written before the marker, so only a completed release's scores are read.
-            last = marks.agg(F.max("epoch")).first()[0]
-            # A retried release appends the same rows again; keep one per rider.
-            cur = self._read("scores").filter(F.col("epoch") == last).drop("epoch").dropDuplicates(["user_id"])
+        cur = self.scores()
+        if cur is not None:
             starts = starts.join(cur.select("user_id", F.col("score").alias("_s")), "user_id", "left").select(
                 "user_id", F.coalesce("_s", "start").alias("start"))
-        else:
-            cur = None
         history, final = trust.fold_scores(starts, ev, ["at", "k", "o"])
         hist = history.withColumn("event_key", F.concat_ws("|", "user_id", micros(F.col("at")), "reason", "claim_id"))
         ledger.append_ledger(hist, f"{self.dir}/history", "event_key")
@@ -126,21 +119,25 @@ class TrustStream:
                 (F.coalesce(cur["events"], F.lit(0)) + F.coalesce(F.col("_n"), F.lit(0))).alias("events"))
         else:
             merged = upd.select("user_id", "score", F.col("_n").alias("events"))
-        merged.write.mode("append").parquet(f"{self.dir}/scores/epoch={epoch}")
-        self.spark.createDataFrame([(until,)], "until long").write.mode("append").parquet(
-            f"{self.dir}/released/epoch={epoch}")
+        merged.write.mode("append").parquet(f"{self.dir}/scores/reached={until}")
+        self.spark.createDataFrame([(until,)], "until long").write.mode("append").parquet(f"{self.dir}/released")
+
+    def scores(self) -> DataFrame | None:
+        """Scores of the latest release whose marker is written; a retried release has its rows twice."""
+        last = self.released()
+        if last is None:
+            return None
+        return self._read("scores").filter(F.col("reached") == last).drop("reached").dropDuplicates(["user_id"])
 
     def finish(self) -> None:
         _, hi = self.bounds()
         if hi is not None:
-            self.release(hi, FINAL_EPOCH)
+            self.release(hi)
 
     def output(self) -> DataFrame | None:
-        marks = self._read("released")
-        if marks is None:
+        cur = self.scores()
+        if cur is None:
             return None
-        last = marks.agg(F.max("epoch")).first()[0]
-        cur = self._read("scores").filter(F.col("epoch") == last).dropDuplicates(["user_id"])
         return cur.select("user_id", F.col("score").cast("int").alias("new_score"),
                           F.lower(trust.tier_of(F.col("score"))).alias("trust_level"),
                           F.col("events").cast("int").alias("events"))

@@ -143,3 +143,29 @@ def test_trust_stream_restart_from_checkpoint(spark, data_dir, tmp_path):
     state.finish()
     want = trust_stream.trust_batch(tb.riders, tb.policies, tb.claims)
     assert rows_of_spark(state.output()) == rows_of_spark(want)
+
+
+def test_streams_go_on_after_a_finished_run(spark, tmp_path):
+    """Three runs to the end, with a gap of more than three days, end where one run over everything does."""
+    from datetime import timedelta
+
+    from tiny import claim, reading, rider, utc, volume, write_tables, zone
+
+    day = utc(2024, 2, 1)
+    weather = [reading(i, 1, day + timedelta(days=n), rain) for i, (n, rain) in enumerate([(0, "80"), (1, "0"), (6, "5")])]
+    orders = [volume(i, 1, day + timedelta(days=n), 200) for i, n in enumerate([0, 1, 6])]
+    held = [claim(i, 1, day + timedelta(days=n), status="fraud_hold", score="8.00") for i, n in enumerate([0, 1, 6])]
+    tb = write_tables(spark, zones=[zone(1)], riders=[rider(1, trust=60)], weather_readings=weather, volume_readings=orders,
+                      claims=held)
+    triggered, scored = triggers.TriggerState(spark, f"{tmp_path}/t", tb.zones, timedelta(days=3)), \
+        trust_stream.TrustStream(spark, f"{tmp_path}/s", tb.riders, tb.policies)
+    for i in range(3):
+        triggered.on_batch(triggers.reading_events(tb.weather_readings, tb.volume_readings).filter(F.col("id") == i), i)
+        triggered.finish()
+        scored.on_batch(tb.claims.filter(F.col("id") == i), i)
+        scored.finish()
+    rain = {r.tick: r.trigger_type for r in triggered.output().collect()}
+    assert len(rain) == 6 * 48 + 1
+    assert {str(t)[:10] for t, kind in rain.items() if kind != "none"} == {"2024-02-01"}
+    want = {r.user_id: (r.new_score, r.events) for r in trust_stream.trust_batch(tb.riders, tb.policies, tb.claims).collect()}
+    assert {r.user_id: (r.new_score, r.events) for r in scored.output().collect()} == want
