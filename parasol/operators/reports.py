@@ -496,3 +496,21 @@ def _admin_overview_fanout(riders, policies, charges, claims, payouts, t, admin_
         "total_claims", "paid_claims", "fraud_blocked", F.col("total_payouts").cast("decimal(20,2)"),
         "avg_fraud_score", "loss_ratio",
     )
+
+
+def fraud_log_history(logs: DataFrame) -> DataFrame:
+    """Each rider's fraud checks, newest first, with every value as it was logged."""
+    newest = Window.partitionBy("user_id").orderBy(F.col("created_at").desc(), F.col("id").desc())
+    return logs.select(F.col("id").alias("log_id"), "user_id", F.row_number().over(newest).alias("position"), "claim_id",
+                       "check_type", "risk_score", "flags", F.col("action_taken").alias("action"), "created_at")
+
+
+def zone_live_claims(claims: DataFrame, riders: DataFrame, t: Column, zone_id: int | None = None) -> DataFrame:
+    """Claims created in the two minutes up to t, with their riders; claims of unknown riders are left out."""
+    new = claims.filter((F.col("created_at") > t - F.expr("INTERVAL 2 MINUTES")) & (F.col("created_at") <= t))
+    if zone_id is not None:
+        new = new.filter(F.col("zone_id") == zone_id)
+    who = riders.select(F.col("id").alias("user_id"), "full_name", "phone")
+    return new.join(who, "user_id").select(
+        F.col("id").alias("claim_id"), "zone_id", "claim_number", "policy_id", "user_id", "full_name", "phone",
+        "trigger_type", "claim_amount", "fraud_score", "status", "created_at")

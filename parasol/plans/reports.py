@@ -9,6 +9,7 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parasol.functions.expressions import ts
 from parasol.functions.rules import DEFAULT_AS_OF
@@ -142,3 +143,15 @@ def run_daily_metrics_build(spark: SparkSession, root: str, out_path: str, start
     df = daily_metrics_build(spark, root, start, end)
     ledger.write_build(df, out_path, ["date"])
     return df
+
+
+def fraud_log_history(spark: SparkSession, root: str, t: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Every fraud check up to t, numbered per rider from the newest."""
+    return reports.fraud_log_history(created_by(_tables(spark, root).fraud_logs, ts(t)))
+
+
+def zone_live_claims(spark: SparkSession, root: str, t: datetime | None = None, zone_id: int | None = None) -> DataFrame:
+    """Claims that the latest trigger run (or the one at t) created, for all zones or one."""
+    tb = _tables(spark, root)
+    at = tb.claims.agg(F.max("created_at").cast("string")).first()[0] if t is None else None
+    return reports.zone_live_claims(tb.claims, tb.riders, F.lit(at).cast("timestamp") if t is None else ts(t), zone_id)

@@ -69,6 +69,10 @@ SCHEMAS: dict[str, str] = {
         "review_id bigint, claim_id bigint, status string, rejected_reason string, reviewer string, "
         "confirmed_fraud boolean, reviewed_at timestamp"
     ),
+    "fraud_logs": (
+        "id bigint, claim_id bigint, user_id bigint, check_type string, risk_score decimal(4,2), "
+        f"flags {FLAG}, raw_features string, model_output string, action_taken string, created_at timestamp"
+    ),
     "risk_forecasts": (
         "zone_id bigint, forecast_date date, risk_level string, predicted_rainfall_mm decimal(6,2), "
         "confidence_pct int, disruption_probability decimal(4,2), recommended_coverage string, "

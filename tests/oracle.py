@@ -13,7 +13,7 @@ PLANS = Path(__file__).resolve().parent.parent / "parasol" / "plans"
 
 TABLES = [
     "zones", "riders", "policies", "premium_charges", "weather_readings", "weather_feed", "volume_readings",
-    "claims", "payouts", "hourly_covers", "claim_reviews", "risk_forecasts",
+    "claims", "payouts", "hourly_covers", "claim_reviews", "risk_forecasts", "fraud_logs",
 ]
 
 
