@@ -85,7 +85,7 @@ def predict(model: LanguageModel, texts: Iterable[str | None]) -> tuple[list[str
     found, _ = crf.marginals(scores, counts, model.moves.astype(np.float32))
     of = np.repeat(np.arange(len(texts)), counts)
     held = np.stack([np.bincount(of, found[:, k] * size, len(texts)) for k in range(found.shape[1])], 1)
-    held /= np.maximum(held.sum(1, keepdims=True), 1e-9)
+    held = held / np.maximum(held.sum(1, keepdims=True), 1e-9)
     letters = [any(map(str.isalpha, t)) for t in texts]
     return ([model.labels[k] if ok else UNKNOWN for k, ok in zip(held.argmax(1), letters)],
             np.where(letters, np.clip(held.max(1), 0, 1), 0.0))
