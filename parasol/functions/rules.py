@@ -32,6 +32,9 @@ SWEEP_MINUTES = 30
 HOLD_ABOVE = 7.5
 PENDING_ABOVE = 5
 
+# The fraud model's score counts as a flag above this.
+MODEL_FLAG_ABOVE = 3
+
 # Trust tiers: name, minimum score, discount percent, perks unlocked.
 TRUST_TIERS = [
     ("Elite", 85, 20, 10),

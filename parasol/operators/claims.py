@@ -208,28 +208,37 @@ def claims_snapshot(claims: DataFrame, decisions: DataFrame, t: Column) -> DataF
     return j.select(*cols)
 
 
-def fraud_flag_structs(dup: Column, vel: Column, zone: Column) -> Column:
-    """Stored flag list: {type, score, detail} in the fixed rule order."""
+def fraud_flag_structs(new: DataFrame) -> Column:
+    """Stored flag list of scored claims: {type, score, detail}, the rules in fixed order and then the model's, if any."""
     def flag(name: str, score: Column, detail: str) -> Column:
         return F.when(score > 0, F.struct(F.lit(name).alias("type"), score.cast("double").alias("score"),
                                           F.lit(detail).alias("detail")))
 
     return F.array_compact(F.array(
-        flag("duplicate_claim", dup, "same trigger type claimed within 6 hours"),
-        flag("high_velocity", vel, "several claims within 7 days"),
-        flag("zone_mismatch", zone, "claim zone differs from home zone"),
+        flag("duplicate_claim", F.col("duplicate_score"), "same trigger type claimed within 6 hours"),
+        flag("high_velocity", F.col("velocity_score"), "several claims within 7 days"),
+        flag("zone_mismatch", F.col("zone_mismatch_score"), "claim zone differs from home zone"),
+        flag("isolation_forest", _model_flag(new), "unusual among past claims"),
     ))
 
 
+def _model_flag(new: DataFrame) -> Column:
+    """The model's score where it counts as a flag; NULL without a model."""
+    if "model_score" not in new.columns:
+        return F.lit(None).cast("double")
+    return F.when(F.col("model_score") > rules.MODEL_FLAG_ABOVE, F.col("model_score"))
+
+
 def fraud_log_rows(new: DataFrame, t: Column) -> DataFrame:
     """One fraud check log row per new claim: first flag type or clean, score, flags, action and inputs."""
-    flags = fraud_flag_structs(F.col("duplicate_score"), F.col("velocity_score"), F.col("zone_mismatch_score"))
+    flags = fraud_flag_structs(new)
     inputs = F.to_json(F.struct("duplicate_score", "velocity_score", "zone_mismatch_score", "claim_amount", "trigger_type"))
     return new.select(
         F.abs(F.xxhash64(F.concat(F.col("claim_number"), F.lit("|check")))).alias("id"),
         F.abs(F.xxhash64("claim_number")).alias("claim_id"), "claim_number", "user_id",
         F.coalesce(F.try_element_at(flags, F.lit(1))["type"], F.lit("clean")).alias("check_type"),
         F.col("fraud_score").alias("risk_score"), flags.alias("flags"), inputs.alias("raw_features"),
-        F.lit(None).cast("string").alias("model_output"), fraud_action(F.col("fraud_score")).alias("action_taken"),
+        F.when(_model_flag(new).isNotNull(), F.to_json(F.struct(_model_flag(new).alias("fraud_score")))).alias("model_output"),
+        fraud_action(F.col("fraud_score")).alias("action_taken"),
         t.alias("created_at"),
     )

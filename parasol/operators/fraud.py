@@ -289,12 +289,12 @@ def decisions_with_model(scores: DataFrame, model_scores: DataFrame) -> DataFram
     """Rule scores layered with the model: the model counts when its score is above 3."""
     j = scores.join(model_scores.select("claim_id", F.col("fraud_score").alias("model_score")), "claim_id", "left")
     m = F.coalesce(F.col("model_score"), F.lit(0.0))
-    counted = F.when(m > 3, m)
+    counted = F.when(m > rules.MODEL_FLAG_ABOVE, m)
     score = F.least(F.lit(10.0), F.greatest(F.col("duplicate_score").cast("double"), F.col("velocity_score").cast("double"),
                                             F.col("zone_mismatch_score").cast("double"), counted))
     flags = F.concat(
         rule_flag_types(F.col("duplicate_score"), F.col("velocity_score"), F.col("zone_mismatch_score")),
-        F.when(m > 3, F.array(F.lit("isolation_forest"))).otherwise(F.array().cast("array<string>")),
+        F.when(m > rules.MODEL_FLAG_ABOVE, F.array(F.lit("isolation_forest"))).otherwise(F.array().cast("array<string>")),
     )
     return j.select(
         "claim_id", m.alias("model_score"), score.alias("fraud_score"), flags.alias("flag_types"),
@@ -309,7 +309,28 @@ def layer_on_sweep(scored: DataFrame, model_scores: DataFrame) -> DataFrame:
 
     m = F.coalesce(F.col("_model"), F.lit(0.0))
     rule = F.greatest(F.col("duplicate_score"), F.col("velocity_score"), F.col("zone_mismatch_score")).cast("double")
-    score = F.round(F.least(F.lit(10.0), F.greatest(rule, F.when(m > 3, m))), 2).cast("decimal(4,2)")
+    score = F.round(F.least(F.lit(10.0), F.greatest(rule, F.when(m > rules.MODEL_FLAG_ABOVE, m))), 2).cast("decimal(4,2)")
     out = scored.join(model_scores.select("claim_id", F.col("fraud_score").alias("_model")), "claim_id", "left")
-    return out.withColumn("fraud_score", score).withColumn("status", claim_status(F.col("fraud_score"))).withColumn(
-        "ml_powered", m > 0).drop("_model")
+    return out.withColumns({"fraud_score": score, "model_score": m}).withColumn(
+        "status", claim_status(F.col("fraud_score"))).drop("_model")
+
+
+def flag_outcomes(logs: DataFrame, reviews: DataFrame, t: Column) -> DataFrame:
+    """How many of the claims that each flag type was raised on were investigated, and confirmed as fraud, by t.
+
+    Each checked claim also counts once under no flag at all; that row holds
+    the confirmed claims which recall compares with. Repeated checks and
+    reviews of a claim change nothing.
+    """
+    checks = logs.filter((F.col("created_at") <= t) & F.col("claim_id").isNotNull())
+    none = F.array(F.lit(None).cast("string"))
+    types = F.concat(F.coalesce(F.col("flags.type"), none), none)
+    raised = checks.select("claim_id", F.explode(types).alias("flag_type")).distinct()
+    verdicts = reviews.filter((F.col("reviewed_at") <= t) & F.col("confirmed_fraud").isNotNull()).groupBy("claim_id").agg(
+        F.max("confirmed_fraud").alias("_fraud"))
+    out = raised.join(verdicts, "claim_id", "left").groupBy("flag_type").agg(
+        F.count("*").alias("claims"), F.count("_fraud").alias("investigated"), F.count_if("_fraud").alias("confirmed"))
+    known = F.max(F.when(F.col("flag_type").isNull(), F.col("confirmed"))).over(Window.partitionBy())
+    return out.withColumns({
+        "precision": F.try_divide("confirmed", "investigated"), "recall": F.try_divide(F.col("confirmed"), known),
+    }).filter(F.col("flag_type").isNotNull())

@@ -77,7 +77,8 @@ def replay_claims(zones: DataFrame, weather: DataFrame, volumes: DataFrame, poli
                   step_minutes: int = rules.SWEEP_MINUTES) -> DataFrame:
     """Every claim the sweep would create at each tick of [start, end], in order, with no fraud model."""
     firing = firing_ticks(zones, weather, volumes, start, end, step_minutes)
-    return claims_from_firing(firing, policies, riders, stored, start, end)
+    return claims_from_firing(firing, policies, riders, stored, start, end).drop(
+        "duplicate_score", "velocity_score", "zone_mismatch_score")
 
 
 def claims_from_firing(firing: DataFrame, policies: DataFrame, riders: DataFrame, stored: DataFrame,
@@ -129,7 +130,8 @@ def claims_from_firing(firing: DataFrame, policies: DataFrame, riders: DataFrame
     score = F.least(F.lit(10), F.col("rule_score")).cast("decimal(4,2)")
     return scored.select(
         "policy_id", "created_at", "user_id", "zone_id", "trigger_type", "claim_amount",
-        score.alias("fraud_score"), claim_status(score).alias("status"),
+        score.alias("fraud_score"), claim_status(score).alias("status"), "duplicate_score", "velocity_score",
+        "zone_mismatch_score",
     )
 
 

@@ -106,7 +106,7 @@ def run_claim_sweep(spark: SparkSession, root: str, ledger_dir: str, t: datetime
         "trigger_type", "trigger_value", "trigger_threshold", "claim_amount",
         F.when(F.col("status") == "approved", F.lit("paid")).otherwise(F.col("status")).alias("status"),
         "fraud_score",
-        ops.fraud_flag_structs(F.col("duplicate_score"), F.col("velocity_score"), F.col("zone_mismatch_score")).alias("fraud_flags"),
+        ops.fraud_flag_structs(new).alias("fraud_flags"),
         "weather_data_id", F.lit(True).alias("auto_generated"),
         F.when(F.col("status") == "approved", c).alias("approved_at"),
         F.lit(None).cast("string").alias("rejected_reason"), "created_at", c.alias("updated_at"),

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parasol.functions.expressions import ts
+from parasol.functions.rules import DEFAULT_AS_OF
 from parasol.operators import fraud
 from parasol.plans.zones import _tables
 from parasol.session import shared_dir
@@ -96,3 +99,9 @@ def fraud_decisions_with_model(spark: SparkSession, root: str) -> DataFrame:
     model, feats = load_or_fit_forest(spark, tb)
     rules = fraud.claim_rule_scores(tb.claims, tb.riders)
     return fraud.decisions_with_model(rules, fraud.anomaly_scores(model, feats))
+
+
+def fraud_flag_outcomes(spark: SparkSession, root: str, t: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """How often each fraud flag was right, by the investigations made until t."""
+    tb = _tables(spark, root)
+    return fraud.flag_outcomes(tb.fraud_logs, tb.claim_reviews, ts(t))

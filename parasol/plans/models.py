@@ -62,3 +62,10 @@ def premium_model_predict(spark: SparkSession, root: str, t: datetime = DEFAULT_
     model, _ = load_or_train(spark, tb, model_dir)
     inputs = book_inputs(tb, t)
     return pricing.model_breakdown(inputs, models.predict_premium(model, inputs))
+
+
+def weekly_quote_with_model(spark: SparkSession, root: str, t: datetime = DEFAULT_AS_OF,
+                            model_dir: str | None = None) -> DataFrame:
+    """The weekly quote at the model's price, with the formula's breakdown beside it."""
+    tb = _tables(spark, root)
+    return pricing.weekly_quote(book_inputs(tb, t), premium_model_predict(spark, tb, t, model_dir))

@@ -138,9 +138,9 @@ def run_hourly_cover_advance(spark: SparkSession, root: str, cancels: DataFrame,
 
     tb = _tables(spark, root)
     status, refused = pricing.advance_hourly_cover(tb.hourly_covers, cancels, ts(t))
-    covers = tb.hourly_covers.filter(F.col("created_at") <= ts(t)).join(
-        status.select(F.col("cover_id").alias("id"), F.col("status").alias("_new")), "id")
-    snap = covers.withColumn("status", F.col("_new")).drop("_new")
+    # Covers created after t have no new status and stay as they are.
+    covers = tb.hourly_covers.join(status.select(F.col("cover_id").alias("id"), F.col("status").alias("_new")), "id", "left")
+    snap = covers.withColumn("status", F.coalesce("_new", "status")).drop("_new")
     ledger.write_snapshot(snap, f"{out_dir.rstrip('/')}/hourly_cover_snapshots", to_instant(t).strftime("%Y%m%dT%H%M%S"))
     return refused
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from parasol.functions.expressions import ts
 from parasol.functions.rules import DEFAULT_AS_OF
-from parasol.operators import reports
+from parasol.operators import reports, riders
 from parasol.operators.reports import created_by
 from parasol.plans.zones import _tables, latest_weather
 from parasol.sources import ledger
@@ -145,6 +145,12 @@ def run_daily_metrics_build(spark: SparkSession, root: str, out_path: str, start
     return df
 
 
+def linked_rider_accounts(spark: SparkSession, root: str, t: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Riders who seem to hold several accounts, with their group's live policies and payouts."""
+    tb = _tables(spark, root)
+    return riders.linked_accounts(tb.riders, tb.policies, tb.payouts, ts(t))
+
+
 def fraud_log_history(spark: SparkSession, root: str, t: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Every fraud check up to t, numbered per rider from the newest."""
     return reports.fraud_log_history(created_by(_tables(spark, root).fraud_logs, ts(t)))

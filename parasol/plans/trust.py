@@ -92,21 +92,26 @@ def _rider_snapshot(riders: DataFrame, summary: DataFrame, t, weekly: bool) -> D
     return j.select(*cols)
 
 
+def _write_riders(spark: SparkSession, snapshot: DataFrame, base: str, t: datetime, kind: str, changed: bool) -> None:
+    """Write the rider snapshot of a run at t if scores changed or an interrupted run left none."""
+    root, version = f"{base}/rider_snapshots", f"{to_instant(t).strftime('%Y%m%dT%H%M%S')}-{kind}"
+    if changed or not any(v.startswith(f"v={version}-") for v in ledger.complete_versions(spark, root)):
+        ledger.write_snapshot(snapshot, root, version)
+
+
 def run_weekly_trust_update(spark: SparkSession, root: str, out_dir: str, t: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Append the Monday events to the trust history (keyed rider, date, reason) and write a rider snapshot.
 
-    A rerun for the same date finds its events already recorded, adds nothing
-    and leaves the snapshot as it is. Returns the history rows added.
+    A rerun for the same date finds its events already recorded and adds
+    nothing; it writes the snapshot only if the first run didn't get that far.
+    Returns the history rows added.
     """
 
     tb = _tables(spark, root)
     summary, hist = trust.weekly_trust_update(tb.riders, tb.policies, tb.claims, ts(t))
     base = out_dir.rstrip("/")
     added = ledger.append_ledger(hist, f"{base}/trust_history", "event_key")
-    if added.count():
-        fresh = summary.join(added.select("user_id").distinct(), "user_id", "left_semi")
-        ledger.write_snapshot(_rider_snapshot(tb.riders, fresh, t, True), f"{base}/riders",
-                              to_instant(t).strftime("%Y%m%dT%H%M%S"))
+    _write_riders(spark, _rider_snapshot(tb.riders, summary, t, True), base, t, "weekly", not added.isEmpty())
     return added
 
 
@@ -117,7 +122,5 @@ def run_claim_trust_update(spark: SparkSession, root: str, out_dir: str, t: date
     summary, hist = trust.claim_trust_update(tb.riders, tb.claims, ts(t))
     base = out_dir.rstrip("/")
     added = ledger.append_ledger(hist, f"{base}/trust_history", "claim_id")
-    if added.count():
-        ledger.write_snapshot(_rider_snapshot(tb.riders, summary, t, False), f"{base}/riders",
-                              to_instant(t).strftime("%Y%m%dT%H%M%S"))
+    _write_riders(spark, _rider_snapshot(tb.riders, summary, t, False), base, t, "claims", not added.isEmpty())
     return added

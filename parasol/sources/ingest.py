@@ -31,36 +31,42 @@ def first_delivery(feed: DataFrame) -> DataFrame:
 
 
 def _num(col, scale: int, precision: int):
-    return F.round(col, scale).cast(f"decimal({precision},{scale})")
+    """``col`` as a decimal; NULL if it doesn't fit."""
+    return F.round(col, scale).try_cast(f"decimal({precision},{scale})")
 
 
 def normalize_weather(messages: DataFrame, zones: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse and validate one message per row; returns (readings, quarantine)."""
+    """Parse and validate one message per row; returns (readings, quarantine).
+
+    A message with a measure too large for its column is rejected as
+    out_of_range, so that one faulty station can't stop the feed.
+    """
     z = small(zones.select(F.col("id").alias("zone_id"), F.col("is_active").alias("_active"), F.lit(True).alias("_known")))
-    m = messages.join(z, "zone_id", "left")
+    m = messages.join(z, "zone_id", "left").withColumn("_p", F.from_json("payload", PAYLOAD_SCHEMA))
+    r1, r3 = F.col("_p.rain.`1h`"), F.col("_p.rain.`3h`")
+    rain = F.when(r3.isNotNull() & (r3 != 0), r3).when(r1.isNotNull() & (r1 != 0), r1).otherwise(F.lit(0.0))
+    vis = F.col("_p.visibility")
+    vis_m = F.when(vis.isNull() | (vis == 0), F.lit(10000.0)).otherwise(vis)
+    measures = {
+        "rainfall_mm": _num(rain, 2, 6),
+        "rainfall_1h": _num(F.coalesce(r1, F.lit(0.0)), 2, 6),
+        "rainfall_24h": _num(F.when(r3.isNotNull() & (r3 != 0), r3 * 8).otherwise(F.lit(0.0)), 2, 6),
+        "wind_speed": _num(F.coalesce(F.col("_p.wind.speed") * 3.6, F.lit(0.0)), 2, 5),
+        "humidity": _num(F.coalesce(F.col("_p.main.humidity"), F.lit(0.0)), 2, 5),
+        "visibility": _num(vis_m / 1000.0, 2, 6),
+    }
+    m = m.withColumns(measures)
     reason = (
         F.when(F.json_object_keys("payload").isNull(), "bad_json")
         .when(F.col("zone_id").isNull(), "no_zone")
         .when(F.col("recorded_at").isNull(), "no_time")
         .when(F.col("_known").isNull(), "unknown_zone")
         .when(~F.coalesce(F.col("_active"), F.lit(False)), "inactive_zone")
+        .when(F.array_contains(F.array(*[F.col(c).isNull() for c in measures]), True), "out_of_range")
     )
     m = m.withColumn("reason", reason)
-    ok = m.filter(F.col("reason").isNull()).withColumn("_p", F.from_json("payload", PAYLOAD_SCHEMA))
-    r1, r3 = F.col("_p.rain.`1h`"), F.col("_p.rain.`3h`")
-    rain = F.when(r3.isNotNull() & (r3 != 0), r3).when(r1.isNotNull() & (r1 != 0), r1).otherwise(F.lit(0.0))
-    vis = F.col("_p.visibility")
-    vis_m = F.when(vis.isNull() | (vis == 0), F.lit(10000.0)).otherwise(vis)
-    readings = ok.select(
-        "message_id", "zone_id", "recorded_at", "received_at",
-        _num(rain, 2, 6).alias("rainfall_mm"),
-        _num(F.coalesce(r1, F.lit(0.0)), 2, 6).alias("rainfall_1h"),
-        _num(F.when(r3.isNotNull() & (r3 != 0), r3 * 8).otherwise(F.lit(0.0)), 2, 6).alias("rainfall_24h"),
-        _num(F.coalesce(F.col("_p.wind.speed") * 3.6, F.lit(0.0)), 2, 5).alias("wind_speed"),
-        _num(F.coalesce(F.col("_p.main.humidity"), F.lit(0.0)), 2, 5).alias("humidity"),
-        _num(vis_m / 1000.0, 2, 6).alias("visibility"),
-        F.col("payload").alias("raw_data"),
-    ).withColumn("flood_alert", F.col("rainfall_mm") >= rules.RAIN_TRIGGER_MM).select(*READING_COLUMNS)
+    readings = m.filter(F.col("reason").isNull()).withColumns({
+        "raw_data": F.col("payload"), "flood_alert": F.col("rainfall_mm") >= rules.RAIN_TRIGGER_MM}).select(*READING_COLUMNS)
     quarantine = m.filter(F.col("reason").isNotNull()).select(
         "message_id", "zone_id", "recorded_at", "received_at", "reason", "payload"
     )

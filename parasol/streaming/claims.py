@@ -46,26 +46,23 @@ class ClaimStream:
         # A retried batch must not read its own earlier output as history: ledger rows from this batch's
         # ticks on are left out, the same claims are derived again, and the keyed appends skip what exists.
         stored = self.claims.unionByName(self.written().filter(F.col("created_at") < F.lit(span[0])))
-        new = claims_from_firing(fire, self.policies, self.riders, stored, span[0], span[1]).persist()
         number = doc_number("CLM", F.col("created_at"), F.col("policy_id"), F.col("trigger_type"), F.col("created_at"))
+        shared_dir(self.spark)
+        # Written down before the ledger that they are derived from grows.
+        new = claims_from_firing(fire, self.policies, self.riders, stored, span[0], span[1]).withColumn(
+            "claim_number", number).checkpoint(eager=True)
         rows = new.select(
-            F.abs(F.xxhash64(number)).alias("id"), number.alias("claim_number"), "policy_id", "user_id", "zone_id",
+            F.abs(F.xxhash64("claim_number")).alias("id"), "claim_number", "policy_id", "user_id", "zone_id",
             "trigger_type", "claim_amount",
             F.when(F.col("status") == "approved", F.lit("paid")).otherwise(F.col("status")).alias("status"),
-            "fraud_score", F.lit(True).alias("auto_generated"),
+            "fraud_score", ops.fraud_flag_structs(new).alias("fraud_flags"), F.lit(True).alias("auto_generated"),
             F.when(F.col("status") == "approved", F.col("created_at")).alias("approved_at"), "created_at",
             F.col("created_at").alias("updated_at"),
         )
         day = F.to_date(F.col("created_at")).alias("created_date")
-        shared_dir(self.spark)
-        rows = rows.checkpoint(eager=True)
         ledger.append_ledger(rows.withColumn("created_date", day), f"{self.dir}/claims", "claim_number",
                              ["created_date"], key_in_partition=True)
-        logs = rows.select(
-            F.abs(F.xxhash64(F.concat("claim_number", F.lit("|check")))).alias("id"), F.col("id").alias("claim_id"),
-            "claim_number", "user_id", F.col("fraud_score").alias("risk_score"),
-            ops.fraud_action(F.col("fraud_score")).alias("action_taken"), "created_at",
-        )
+        logs = ops.fraud_log_rows(new, F.col("created_at"))
         ledger.append_ledger(logs.withColumn("created_date", day), f"{self.dir}/fraud_logs", "claim_number",
                              ["created_date"], key_in_partition=True)
         upi = self.riders.select(F.col("id").alias("user_id"), "upi_id")
@@ -81,7 +78,6 @@ class ClaimStream:
         )
         ledger.append_ledger(pay.withColumn("created_date", day), f"{self.dir}/payouts", "payout_number",
                              ["created_date"], key_in_partition=True)
-        new.unpersist()
 
     def output(self) -> DataFrame:
         """Final claims as the sweep created them (paid claims show as approved at creation)."""

@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from parasol.plans import claims as claim_jobs
@@ -46,6 +47,10 @@ def test_rider_onboarding_refuses_known_phones_on_rerun(spark, tmp_path):
     assert again[1] == "phone_taken"
     riders = spark.read.parquet(f"{out}/riders").collect()
     assert len(riders) == 1 and riders[0].email is None and riders[0].is_verified is False
+    # A later batch numbers its requests from 1 again.
+    later = req.filter("request_id = 1").withColumn("phone", F.lit("9000000005"))
+    assert ingest_jobs.run_rider_onboarding(spark, tb, later, out).first().decision == "admitted"
+    assert {r.phone for r in spark.read.parquet(f"{out}/riders").collect()} == {"9000000001", "9000000005"}
 
 
 def test_review_approvals_are_paid_once(spark, tmp_path):
@@ -161,3 +166,42 @@ def test_newest_cover_snapshot_is_read_back(spark, tmp_path):
     pricing_jobs.run_hourly_cover_advance(spark, tb, cancels, out, T0)
     snap = {r.id: r.status for r in latest_snapshot(spark, f"{out}/hourly_cover_snapshots").collect()}
     assert snap == {10: "cancelled", 11: "expired"}
+
+
+def test_interrupted_trust_run_gets_its_snapshot(spark, tmp_path, monkeypatch):
+    from parasol.sources import ledger
+
+    tb = write_tables(spark, riders=[rider(1, trust=60), rider(2)], policies=[policy(1, 1, created=T0 - timedelta(days=3))])
+    out = str(tmp_path / "out")
+    with monkeypatch.context() as m:
+        m.setattr(ledger, "write_snapshot", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            trust_jobs.run_weekly_trust_update(spark, tb, out, T0)
+    assert trust_jobs.run_weekly_trust_update(spark, tb, out, T0).count() == 0
+    trust_jobs.run_weekly_trust_update(spark, tb, out, T0)
+    snapshots = ledger.complete_versions(spark, f"{out}/rider_snapshots")
+    assert len(snapshots) == 1
+    scores = {r.id: r.trust_score for r in ledger.latest_snapshot(spark, f"{out}/rider_snapshots").collect()}
+    assert scores[1] > 60 and scores[2] is None
+
+
+def test_out_of_range_weather_is_quarantined(spark, tmp_path):
+    # made-up messages; the second station reports an impossible humidity
+    feed = [{"message_id": m, "zone_id": 1, "recorded_at": T0, "received_at": T0, "payload": p}
+            for m, p in [("a", '{"rain": {"3h": 61}}'), ("b", '{"main": {"humidity": 5000}}')]]
+    tb = write_tables(spark, zones=[zone(1)], weather_feed=feed)
+    got = ingest_jobs.run_weather_feed_ingest(spark, tb, str(tmp_path / "out"))
+    assert [(r.message_id, r.flood_alert) for r in got["weather_readings"].collect()] == [("a", True)]
+    assert [(r.message_id, r.reason) for r in got["weather_quarantine"].collect()] == [("b", "out_of_range")]
+
+
+def test_claim_blocked_by_the_model_alone_is_logged_so(spark):
+    from parasol.functions.expressions import ts
+    from parasol.operators import claims, fraud
+
+    new = spark.sql("""SELECT 5L claim_id, 'CLM-5' claim_number, 1L user_id, 0 duplicate_score, 0 velocity_score,
+                       0 zone_mismatch_score, 1500 claim_amount, 'rainfall' trigger_type""")
+    scored = fraud.layer_on_sweep(new, spark.sql("SELECT 5L claim_id, 9.0D fraud_score"))
+    log = claims.fraud_log_rows(scored, ts(T0)).first()
+    assert (log.check_type, log.action_taken, log.model_output) == ("isolation_forest", "blocked", '{"fraud_score":9.0}')
+    assert [f.type for f in log.flags] == ["isolation_forest"]
