@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parasol.llm import language, mixing, packing, pii, simhash
-from parasol.llm.common import documents, fresh, saved
+from parasol.llm.common import documents, fresh
+from parasol.session import saved
 
 LEAST_SHARE = 0.4  # of a text that its main language must hold
 

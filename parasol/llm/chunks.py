@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from parasol.llm.common import documents, saved
+from parasol.llm.common import documents
+from parasol.session import saved
 
 _GEAR = np.random.default_rng(256).integers(0, 1 << 32, 256, dtype=np.uint32)
 _STEP = 1 << 21

@@ -7,7 +7,6 @@ from collections.abc import Iterable, Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parasol.session import job_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -24,17 +23,6 @@ def fresh(df: DataFrame, *names: str) -> list[str]:
     return out
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a new folder of the cluster's shared storage and read back.
-
-    Later steps read the files, so a lost executor costs only its own tasks
-    and the lineage before this point is never run twice.
-    """
-    path = job_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/documents.parquet")
 

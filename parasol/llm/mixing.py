@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parasol.llm.common import documents, fresh, saved, word_count
+from parasol.llm.common import documents, fresh, word_count
+from parasol.session import saved
 
 WEIGHTS = (1, 2, 3)
 _SPACE = r"[\x20\x09-\x0D]"

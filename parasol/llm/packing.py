@@ -11,7 +11,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parasol.llm.common import documents, saved
+from parasol.llm.common import documents
+from parasol.session import saved
 
 _CACHED_WORDS, _CACHED_CHARS = 200_000, 64
 _ROWS = 1000  # documents handled at a time

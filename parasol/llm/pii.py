@@ -19,7 +19,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parasol.llm.common import documents, fresh, saved
+from parasol.llm.common import documents, fresh
+from parasol.session import saved
 
 # Possessive patterns that never start inside a run of their own first characters: linear on any text.
 PATTERNS = {

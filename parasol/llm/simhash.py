@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from parasol.llm.common import documents, fresh, saved
-from parasol.llm.components import connected_components
+from parasol.llm.common import documents, fresh
+from parasol.operators.components import connected_components
+from parasol.session import saved
 
 _BLOCK = 1 << 20  # shingles counted at a time
 

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from parasol.llm.common import documents, saved
+from parasol.llm.common import documents
+from parasol.session import saved
 
 SIZE, GRAM = 100, 16
 _SIDE = (SIZE - GRAM) // 2
