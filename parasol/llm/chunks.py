@@ -69,10 +69,11 @@ def repeated_passages(docs: DataFrame, least: int = 80) -> DataFrame:
     """
     chunks = saved(docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
         _chunked, "digest long, doc_id long, row long, start int, stop int"), "chunks")
-    often = chunks.groupBy("digest").count().where("count > 1").select("digest")
+    # Written tables on one side let Spark split the rows of a chunk that very many documents hold.
+    often = saved(chunks.groupBy("digest").count().where("count > 1").select("digest"), "often")
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row", "start")
     hits = saved(chunks.join(often, "digest"), "repeats")
-    first = hits.groupBy("digest").agg(F.min(place).alias("first"))
+    first = saved(hits.groupBy("digest").agg(F.min(place).alias("first")), "first")
     again = hits.join(first, "digest").where(place != F.col("first"))
     order = Window.partitionBy("row").orderBy("start")
     gap = (F.col("start") != F.lag("stop", 1, -1).over(order)).cast("int")
