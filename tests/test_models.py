@@ -90,3 +90,16 @@ def test_detection_rate_recomputed(spark, data_dir):
     fraud_ids = {r.claim_id for r in tb.claim_reviews.filter(F.col("confirmed_fraud")).collect()} & set(scores)
     assert got.fraud_rows == len(fraud_ids)
     assert got.detected == sum(1 for c in fraud_ids if scores[c])
+
+
+def test_quote_with_model_differs_from_the_formula_in_price_alone(spark, data_dir, tmp_path):
+    from parasol.plans.pricing import weekly_quote
+
+    tb = _tables(spark, f"{data_dir}/sf0.001")
+    where = str(tmp_path / "premium")
+    model_jobs.load_or_train(spark, tb, where, rounds=2)
+    quotes = model_jobs.weekly_quote_with_model(spark, tb, model_dir=where).cache()
+    plain = weekly_quote(spark, tb)
+    assert quotes.columns == plain.columns and quotes.filter("NOT ml_powered OR premium < 30").isEmpty()
+    rest = [c for c in plain.columns if c not in ("premium", "ml_powered")]
+    assert quotes.count() == plain.count() and quotes.select(rest).exceptAll(plain.select(rest)).isEmpty()

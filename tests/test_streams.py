@@ -91,6 +91,9 @@ def test_claim_stream_rerun_writes_nothing_twice(spark, data_dir, tmp_path):
     assert again.count() == n
     assert again.select("policy_id", "created_at").distinct().count() == n
     assert diff(again, sql_text("claim_stream"), root) is None
+    logs = spark.read.parquet(f"{work}/ledger/fraud_logs")
+    assert logs.count() == n
+    assert logs.filter("check_type IS NULL OR flags IS NULL OR raw_features IS NULL").isEmpty()
 
 
 def _move(paths, folder, prefix):
