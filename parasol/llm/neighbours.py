@@ -1,135 +1,67 @@
-"""Near duplicates among vectors by NN-descent on a neighbour graph."""
+"""Near duplicates among vectors, by comparing all vectors of a label in blocks."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parasol.llm.multiindex import usable
 from parasol.operators.components import connected_components
 from parasol.session import saved
 
-_BLOCK = 2048  # members of a component that are compared with as many others at a time
-_EDGE = "u long, v long, cosine double"
-
-
-def _pairs_of(ids: np.ndarray, label: np.ndarray, unit: np.ndarray, k: int) -> pd.DataFrame:
-    """The ``k`` closest others of the same label for each vector of one small block."""
-    cosine = np.where(label[:, None] == label, unit @ unit.T, -2.0)
-    np.fill_diagonal(cosine, -2.0)
-    k = min(k, len(ids) - 1)
-    near = np.argpartition(-cosine, k - 1, axis=1)[:, :k] if k > 0 else np.zeros((len(ids), 0), int)
-    score = np.take_along_axis(cosine, near, 1).ravel()
-    return pd.DataFrame({"u": np.repeat(ids, k), "v": ids[near].ravel(), "cosine": score})[score > -2]
-
-
-def _blocks(batches: Iterator[pd.DataFrame], k: int, most: int, key: str | None) -> Iterator[pd.DataFrame]:
-    """Compare the rows of sorted batches within runs of equal ``key`` (or any rows), ``most`` at a time."""
-    for b in batches:
-        if not len(b):
-            continue
-        unit, ids, label = np.stack(b["unit"].to_numpy()), b["id"].to_numpy(), b["label"].to_numpy()
-        cut = [0, *(np.flatnonzero(np.diff(b[key].to_numpy())) + 1), len(b)] if key else [0, len(b)]
-        out = [_pairs_of(ids[i:min(i + most, z)], label[i:i + most][:z - i], unit[i:min(i + most, z)], k)
-               for a, z in zip(cut, cut[1:]) for i in range(a, z, most) if min(i + most, z) - i > 1]
-        if out:
-            yield pd.concat(out)
-
-
-def _closest(edges: DataFrame, k: int) -> DataFrame:
-    """The ``k`` closest different neighbours of each u."""
-    order = Window.partitionBy("u").orderBy(F.desc("cosine"), "v")
-    return edges.dropDuplicates(["u", "v"]).withColumn("nth", F.row_number().over(order)).where(
-        F.col("nth") <= k).drop("nth")
+_TILE = 2048  # vectors that are compared with as many others at a time
 
 
-def _first_graph(items: DataFrame, k: int, orders: int, seed: int) -> DataFrame:
-    """Neighbours that lie close together in several orders by random hyperplanes."""
-    width = len(items.select("unit").first()[0])
-    planes = np.random.default_rng(seed).normal(size=(orders, width, 16))
-
-    def coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in (b for b in batches if len(b)):
-            x = np.stack(b["unit"].to_numpy())
-            for i, p in enumerate(planes):
-                yield b.assign(turn=i, code=(x @ p > 0) @ (1 << np.arange(16)))
-
-    codes = items.mapInPandas(coded, "id long, label int, unit array<float>, turn int, code int")
-    by = ["turn", "label", "code", "id"]
-    return codes.repartitionByRange(*by).sortWithinPartitions(*by).mapInPandas(lambda b: _blocks(b, k, 128, None), _EDGE)
-
-
-def _refined(graph: DataFrame, items: DataFrame, k: int) -> DataFrame:
-    """One round: vectors that share a neighbour, in either direction, are compared with each other."""
-    both = graph.select("u", "v").union(graph.select("v", "u")).union(items.select("id", "id")).distinct()
-    met = both.join(items, both["v"] == items["id"]).select("u", "id", "label", "unit")
-    near = met.repartition("u").sortWithinPartitions("u").mapInPandas(lambda b: _blocks(b, k // 2, 256, "u"), _EDGE)
-    return _closest(graph.unionByName(near), k)
+def _merged(root: np.ndarray, u: np.ndarray, v: np.ndarray) -> np.ndarray:
+    """``root``, the lowest member of each row's group, after the groups of every u and v are joined."""
+    while True:
+        a, b = root[u], root[v]
+        apart = a != b
+        if not apart.any():
+            return root
+        u, v = u[apart], v[apart]
+        np.minimum.at(root, np.maximum(a, b)[apart], np.minimum(a, b)[apart])
+        while (root[root] != root).any():
+            root = root[root]
 
 
 def _linked(rows: pd.DataFrame, least: float) -> pd.DataFrame:
-    """For each vector of one block, how many vectors of the other block it is linked to."""
-    asking, others = rows[rows["asks"]], rows[~rows["asks"]]
-    if not len(asking) or not len(others):
-        return pd.DataFrame({"id": [], "links": []})
-    links = _cosines(np.stack(asking["vec"].to_numpy()), np.stack(others["vec"].to_numpy())) >= least
-    return pd.DataFrame({"id": asking["id"], "links": links @ others["copies"].to_numpy()})
-
-
-def _cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return (a @ b.T) / (np.sqrt((a * a).sum(1))[:, None] * np.sqrt((b * b).sum(1)))
-
+    """Links between the lots a and b of one label: their number for each vector, and a vector of its group.
 
-def _cosine(a: Column, b: Column) -> Column:
-    """Cosine of two arrays in double precision."""
-    dot = lambda x, y: F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda s, p: s + p)
-    return dot(a, b) / F.sqrt(dot(a, a) * dot(b, b))
-
-
-def _counts(members: DataFrame, least: float) -> DataFrame:
-    """Links of every member inside its component: blocks of members against blocks, counts only."""
-    sizes = members.groupBy("root").count().select("root", F.ceil(F.col("count") / _BLOCK).cast("int").alias("lots"))
-    placed = members.join(sizes, "root").withColumn("lot", F.pmod(F.xxhash64("id"), F.col("lots")).cast("int"))
-    every = F.explode(F.sequence(F.lit(0), F.col("lots") - 1))
-    asking = placed.withColumnsRenamed({"lot": "a"}).withColumns({"b": every, "asks": F.lit(True)})
-    others = placed.withColumnsRenamed({"lot": "b"}).withColumns({"a": every, "asks": F.lit(False)})
-    return asking.unionByName(others).groupBy("root", "a", "b").applyInPandas(
-        lambda rows: _linked(rows, least), "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
-
-
-def _found_share(items: DataFrame, roots: DataFrame, least: float, sample: int) -> float:
-    """Audit: of all links of ``sample`` vectors, found by comparing them with everything, those inside components."""
-    asked = items.orderBy(F.xxhash64(F.lit(1), "id")).limit(sample).toPandas()
-    a, label, ids = np.stack(asked["vec"].to_numpy()), asked["label"].to_numpy(), asked["id"].to_numpy()
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in (b for b in batches if len(b)):
-            i, j = np.nonzero((_cosines(a, np.stack(b["vec"].to_numpy())) >= least) & (label[:, None] == b["label"].to_numpy()))
-            yield pd.DataFrame({"u": ids[i], "v": b["id"].to_numpy()[j]})
-
-    links = items.select("id", "label", "vec").mapInPandas(scan, "u long, v long").where("u <> v")
-    root = lambda c: roots.select(F.col("node").alias(c), F.col("root").alias(f"{c}_root"))
-    same = links.join(root("u"), "u", "left").join(root("v"), "v", "left").agg(
-        F.count("*").alias("n"), F.count_if(F.col("u_root") == F.col("v_root")).alias("found")).first()
-    return same.found / same.n if same.n else 1.0
-
-
-def near_duplicates(vectors: DataFrame, least: float = 0.93, k: int = 10, orders: int = 8, rounds: int = 4,
-                    sample: int = 500, recall: float = 0.995, tries: int = 3) -> DataFrame:
+    Single precision picks the rows and columns of a tile that may hold a
+    link; double precision decides.
+    """
+    ids, copies, lot = (rows[c].to_numpy() for c in ("id", "copies", "lot"))
+    unit = np.stack(rows["vec"].to_numpy())
+    unit /= np.sqrt((unit * unit).sum(1))[:, None]
+    rough, links, root = unit.astype(np.float32), np.zeros(len(ids), np.int64), np.arange(len(ids))
+    one, two = (np.flatnonzero(lot == rows[c].iloc[0]) for c in ("a", "b"))
+    same = rows["a"].iloc[0] == rows["b"].iloc[0]
+    for i in range(0, len(one), _TILE):
+        for j in range(i if same else 0, len(two), _TILE):
+            p, q = one[i:i + _TILE], two[j:j + _TILE]
+            maybe = rough[p] @ rough[q].T >= least - 1e-3
+            p, q = p[maybe.any(1)], q[maybe.any(0)]
+            close = (unit[p] @ unit[q].T >= least) & (p[:, None] != q)
+            links[p] += close @ copies[q]
+            if not same or i != j:
+                links[q] += copies[p] @ close
+            u, v = np.nonzero(close)
+            root = _merged(root, p[u], q[v])
+    return pd.DataFrame({"id": ids, "links": links, "other": ids[root]})[links > 0]
+
+
+def near_duplicates(vectors: DataFrame, least: float = 0.93, most: int = 1 << 20) -> DataFrame:
     """Links between vectors (vec_id, embedding, label) of one label with a cosine of ``least`` or more.
 
-    Equal vectors of a label are one item. Lists of the ``k`` closest items
-    start from random orders and improve by comparing neighbours of
-    neighbours until few change. Their close pairs, verified in double
-    precision, connect components. A list that is full of close items is too
-    short; so every item is then compared with its whole component, in
-    blocks, which gives the exact number of links. An audit compares
-    ``sample`` items with everything; below ``recall`` the search goes on from
-    further orders, ``tries`` times at most.
+    Equal vectors of a label are one item. The items of a label are dealt into
+    lots of about ``most`` numbers, and every lot is compared with every other
+    and itself, so no link is missed, however rare links are or however many a
+    vector has. A pair of lots returns counts and groups, never single links:
+    rows don't grow with the square of a group. Comparisons do grow with the
+    square of a label.
 
     Rows: vec_id, n_links, component_id, kept. Vectors without label, that are
     NULL or zero or hold NULL or non-finite components link with nothing. Rows
@@ -137,40 +69,27 @@ def near_duplicates(vectors: DataFrame, least: float = 0.93, k: int = 10, orders
     """
     good = usable(vectors.where("label is not null")).select("vec_id", F.col("label").cast("int").alias("label"), "vec")
     items = good.groupBy("label", "vec").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
-    norm = F.sqrt(F.aggregate("vec", F.lit(0.0), lambda s, x: s + x * x))
-    items = saved(items.select(F.xxhash64("label", "vec").alias("id"), "*").withColumn(
-        "unit", F.transform("vec", lambda x: (x / norm).cast("float"))), "items")
-    ids = vectors.select(F.col("vec_id"), F.col("label").cast("int").alias("label"),
-                         F.transform("embedding", lambda x: x.cast("double")).alias("vec"))
-    alone = [F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept")]
-    if items.isEmpty():
-        return vectors.select("vec_id", *alone)
-    search, graph, links = items.select("id", "label", "unit"), None, None
-    for turn in range(tries):
-        new = _first_graph(search, k, orders, turn)
-        graph = saved(_closest(new if graph is None else graph.unionByName(new), k), "graph")
-        total = graph.agg(F.sum("cosine")).first()[0] or 0.0
-        for _ in range(rounds):
-            graph = saved(_refined(graph, search, k), "graph")
-            before, total = total, graph.agg(F.sum("cosine")).first()[0] or 0.0
-            if total - before < 0.01 * abs(total):
-                break
-        side = lambda c: items.select(F.col("id").alias(c), F.col("vec").alias(f"{c}_vec"))
-        close = graph.where(F.col("cosine") >= least - 1e-3).join(side("u"), "u").join(side("v"), "v").where(
-            _cosine(F.col("u_vec"), F.col("v_vec")) >= least)
-        roots = connected_components(close.select(F.col("u").alias("a"), F.col("v").alias("b")))
-        if _found_share(items, roots, least, sample) >= recall:
-            break
-    members = saved(items.join(roots, items["id"] == roots["node"]).select("root", "id", "label", "vec", "copies", "first"),
+    items = saved(items.select(F.xxhash64("label", "vec").alias("id"), "*"), "items")
+    lots = items.groupBy("label").agg(F.ceil(F.sum(F.size("vec")) / most).cast("int").alias("lots"))
+    other = F.explode(F.sequence(F.lit(0), F.col("lots") - 1))
+    dealt = items.join(F.broadcast(lots), "label").withColumn("lot", F.pmod(F.xxhash64("id"), "lots").cast("int"))
+    pairs = dealt.withColumn("other", other).select(
+        "label", F.least("lot", "other").alias("a"), F.greatest("lot", "other").alias("b"), "lot", "id", "vec", "copies")
+    found = saved(pairs.groupBy("label", "a", "b").applyInPandas(
+        lambda rows: _linked(rows, least), "id long, links long, other long"), "links")
+    roots = connected_components(found.select(F.col("id").alias("a"), F.col("other").alias("b")))
+    members = saved(items.select("id", "first").join(roots, F.col("id") == F.col("node")).select("id", "first", "root"),
                     "members")
     lowest = members.groupBy("root").agg(F.min("first").alias("component_id"))
-    grouped = members.join(lowest, "root").join(_counts(members.drop("first"), least), "id").select(
+    grouped = members.join(lowest, "root").join(found.groupBy("id").agg(F.sum("links").alias("links")), "id").select(
         "id", "component_id", "links")
-    known = items.select("id", "label", "vec", "copies", "first").join(grouped, "id", "left").select(
-        "label", "vec", F.coalesce("links", "copies").alias("links"),
+    known = items.join(grouped, "id", "left").select(
+        "label", "vec", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component_id", "first").alias("lowest"))
+    ids = vectors.select(F.col("vec_id"), F.col("label").cast("int").alias("label"),
+                         F.transform("embedding", lambda x: x.cast("double")).alias("vec"))
     out = ids.join(known, ["label", "vec"], "left").select(
-        "vec_id", F.coalesce(F.col("links") - 1, F.lit(0)).cast("long").alias("n_links"),
+        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("lowest", "vec_id").alias("component_id"))
     return out.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 

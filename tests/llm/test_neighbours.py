@@ -21,9 +21,23 @@ def test_links_match_all_cosines(spark):
     links = (unit @ unit.T >= 0.93) & (label[:, None] == label)
     np.fill_diagonal(links, False)
     roots = roots_of(range(len(x)), list(zip(*np.nonzero(links))))
-    got = {r.vec_id: r for r in near_duplicates(table, sample=1000, recall=1.0).collect()}
+    got = {r.vec_id: r for r in near_duplicates(table).collect()}
     assert len(got) == len(rows) + len(odd)
     assert all(got[i].n_links == links[i].sum() and got[i].component_id == roots[i] for i in range(len(x)))
     assert all(got[i].n_links == 0 and got[i].kept for i in range(5000, 5005))
     assert all(r.kept == (r.vec_id == r.component_id) for r in got.values())
     assert near_duplicates(table.limit(0)).count() == 0
+
+
+def test_tight_groups_joined_by_single_links(spark):
+    rng = np.random.default_rng(3)
+    a, b = np.linalg.qr(rng.normal(size=(64, 2)))[0].T
+    x = np.float32(np.concatenate([c + rng.normal(size=(40, 64)) * 0.01 for c in (a, 0.945 * a + 0.327 * b)]))
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1)[:, None]
+    links = unit @ unit.T >= 0.93
+    np.fill_diagonal(links, False)
+    assert 0 < links[:40, 40:].sum() < 1600
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<float>, label int")
+    for got in (near_duplicates(table).collect(), near_duplicates(table, most=1000).collect()):
+        assert {r.vec_id: r.n_links for r in got} == dict(enumerate(links.sum(1)))
+        assert {r.component_id for r in got} == {0} and sum(r.kept for r in got) == 1
