@@ -1,6 +1,7 @@
 """Vector near duplicates against all cosines."""
 
 import numpy as np
+import pandas as pd
 from test_simhash import roots_of
 
 from parasol.llm.neighbours import near_duplicates
@@ -41,3 +42,16 @@ def test_tight_groups_joined_by_single_links(spark):
     for got in (near_duplicates(table).collect(), near_duplicates(table, most=1000).collect()):
         assert {r.vec_id: r.n_links for r in got} == dict(enumerate(links.sum(1)))
         assert {r.component_id for r in got} == {0} and sum(r.kept for r in got) == 1
+
+
+def test_rare_pairs_in_a_large_label(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(40_000, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    off = rng.normal(size=(1000, 64))
+    off -= (off * x[:1000]).sum(1)[:, None] * x[:1000]
+    x[-1000:] = 0.932 * x[:1000] + np.sqrt(1 - 0.932 ** 2) * off / np.linalg.norm(off, axis=1)[:, None]
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": range(len(x)), "embedding": list(x), "label": 1}))
+    got = near_duplicates(table).where("n_links > 0").toPandas()
+    assert len(got) == 2000 and (got["n_links"] == 1).all()
+    assert set(got["component_id"]) == set(range(1000))
