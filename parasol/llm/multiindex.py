@@ -86,11 +86,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, cells: int = 64
     Both halves of a vector are quantised apart, by ``cells`` (64 at most)
     centroids each, fitted on at most ``sample`` vectors; every vector is
     indexed. A query walks through pairs of centroids by their summed product
-    until it has met ``share`` of all vectors, and ranks those exactly. A
-    smaller share is faster and finds less; vectors without clusters need a
-    large one. Equal vectors are one entry with the ``k + 1`` smallest ids, as
-    no answer can hold more. Rows: query_id, rank, vec_id, score; ties go to
-    the smaller vec_id.
+    until it has met ``share`` of all vectors, and more than ``k`` of them, as
+    it may be one itself, and ranks those exactly. A smaller share is faster
+    and finds less; vectors without clusters need a large one. Equal vectors
+    are one entry with the ``k + 1`` smallest ids, as no answer can hold more.
+    Rows: query_id, rank, vec_id, score; ties go to the smaller vec_id.
     """
     same = Window.partitionBy("vec").orderBy("vec_id")
     entries = (vectors.select("vec_id", "vec").withColumn("nth", F.row_number().over(same)).where(F.col("nth") <= k + 1)
@@ -118,7 +118,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, cells: int = 64
 
     def routed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in (b[i:i + 64] for b in batches for i in range(0, len(b), 64)):
-            bits = [_visited(v, halves, sizes, share * sizes.sum()) for v in b["vec"]]
+            bits = [_visited(v, halves, sizes, max(share * sizes.sum(), k + 1)) for v in b["vec"]]
             yield pd.DataFrame([(q, v, one, lot, int(x)) for q, v, row in zip(b["vec_id"], b["vec"], bits)
                                 for one, x in enumerate(row) if x for lot in range(lots[one])],
                                columns=["vec_id", "vec", "one", "lot", "bits"])

@@ -33,6 +33,15 @@ def test_full_share_is_exact_and_ties_go_to_small_ids(spark):
     assert nearest(clean.limit(0), clean.limit(0)).count() == 0
 
 
+def test_small_tables_give_all_neighbours(spark):
+    rng = np.random.default_rng(2)
+    for n in (5, 21, 30):
+        rows = [(i, rng.normal(size=8).tolist()) for i in range(n)]
+        vectors = usable(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+        got = nearest(vectors, vectors).groupBy("query_id").count().collect()
+        assert len(got) == n and {r["count"] for r in got} == {min(20, n - 1)}
+
+
 def test_recall_on_given_vectors(spark, data_dir):
     root = f"{data_dir}/sf0.1"
     rows = [(r.vec_id, r.vec) for r in usable(spark.read.parquet(f"{root}/embeddings.parquet")).collect()]
