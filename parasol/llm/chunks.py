@@ -51,24 +51,24 @@ def _chunked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             data, at = (text or "").encode("utf-8", "replace"), 0
             for end in cuts(data):
                 digest = xxh64_intdigest(data[at:end])
-                out.append((digest - (1 << 64) if digest >> 63 else digest, doc_id, row, at, end))
+                out.append((digest - (1 << 64) if digest >> 63 else digest, doc_id, row, at, end, end == len(data)))
                 at = end
             row += 1
-        yield pd.DataFrame(out, columns=["digest", "doc_id", "row", "start", "stop"]).astype({"doc_id": "Int64"})
+        yield pd.DataFrame(out, columns=["digest", "doc_id", "row", "start", "stop", "last"]).astype({"doc_id": "Int64"})
 
 
 def repeated_passages(docs: DataFrame, least: int = 80) -> DataFrame:
-    """Spans of documents, ``least`` bytes or longer, whose chunks all occurred before.
+    """Spans of documents whose chunks all occurred before: ``least`` bytes or longer, or a whole document.
 
     Before means in a document with a smaller doc_id (NULL last), or earlier
     in the same one. Rows: doc_id, start, stop (UTF-8 bytes, end exclusive)
     and first_doc_id, the smallest document that one of the chunks comes from.
     Removing the spans leaves one copy of each passage. Documents without
-    repeats give no row. A span is several chunks long, so that two chunks of
-    one 64-bit digest by chance don't make one.
+    repeats give no row. A span inside a document is several chunks long, so
+    that two chunks of one 64-bit digest by chance don't make one.
     """
     chunks = saved(docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        _chunked, "digest long, doc_id long, row long, start int, stop int"), "chunks")
+        _chunked, "digest long, doc_id long, row long, start int, stop int, last boolean"), "chunks")
     # Written tables on one side let Spark split the rows of a chunk that very many documents hold.
     often = saved(chunks.groupBy("digest").count().where("count > 1").select("digest"), "often")
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row", "start")
@@ -80,7 +80,8 @@ def repeated_passages(docs: DataFrame, least: int = 80) -> DataFrame:
     runs = again.withColumn("gap", gap).withColumn("run", F.sum("gap").over(order))
     return runs.groupBy("row", "run").agg(
         F.first("doc_id").alias("doc_id"), F.min("start").alias("start"), F.max("stop").alias("stop"),
-        F.min("first.doc_id").alias("first_doc_id")).where(F.col("stop") - F.col("start") >= least).drop("row", "run")
+        F.min("first.doc_id").alias("first_doc_id"), F.max("last").alias("last")).where(
+        (F.col("stop") - F.col("start") >= least) | ((F.col("start") == 0) & F.col("last"))).drop("row", "run", "last")
 
 
 def repeated_chunks(spark: SparkSession, root: str) -> DataFrame:

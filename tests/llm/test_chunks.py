@@ -35,3 +35,11 @@ def test_planted_passages(spark):
         assert text[r.doc_id].encode()[r.start:r.stop] in text[r.first_doc_id].encode()
     assert sum(r.doc_id == 3001 for r in got) == 2
     assert repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_short_copies_of_whole_documents(spark):
+    rnd = random.Random(3)
+    line = "all rights reserved."
+    rows = [(1, line), (2, line), (3, "a"), (4, "a"), (5, "b"), (6, f"{line} {words(rnd, 50)}"), (7, f"{line} {words(rnd, 50)}")]
+    got = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.start, r.stop, r.first_doc_id) for r in got} == {(2, 0, 20, 1), (4, 0, 1, 3)}
