@@ -13,7 +13,7 @@ from parasol.llm import language, mixing, packing, pii, simhash
 from parasol.llm.common import documents, fresh
 from parasol.session import saved
 
-LEAST_SHARE = 0.4  # of a text that its main language must hold
+LEAST_SURE = 0.4  # mean probability of the likeliest language of each word
 
 
 def _measured(docs: DataFrame) -> DataFrame:
@@ -24,10 +24,17 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those that no language holds a fair share of."""
-    lang, share = fresh(docs, "lang_pred", "share")
-    told = language.with_language(docs, language.fit(docs), lang, share)
-    return told.where((F.col(lang) != language.UNKNOWN) & (F.col(share) >= LEAST_SHARE)).select(*docs.columns)
+    """Drop documents without letters and those whose words can't be told apart by language.
+
+    Text in several languages stays. If no document says its language, there
+    is nothing to tell by, and all documents with letters stay.
+    """
+    model = language.fit(docs)
+    if not model.labels:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    lang, share, sure = fresh(docs, "lang_pred", "share", "sure")
+    told = language.with_language(docs, model, lang, share, sure)
+    return told.where((F.col(lang) != language.UNKNOWN) & (F.col(sure) >= LEAST_SURE)).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -75,8 +75,12 @@ def train(texts: list[str], langs: list[str], rounds: int = 4, pieces: int = 3,
     return model
 
 
-def predict(model: LanguageModel, texts: Iterable[str | None]) -> tuple[list[str], np.ndarray]:
-    """Language and share of the text (by length of words) that it holds, for whole texts."""
+def predict(model: LanguageModel, texts: Iterable[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Language, share of the text (by length of words) that it holds and certainty, for whole texts.
+
+    Certainty is the mean probability of each word's own likeliest language,
+    so it is high for clean text in several languages too.
+    """
     texts, parts = [t or "" for t in texts], []
     for part in batches(texts):
         rows, start, size, counts = _words(part)
@@ -85,10 +89,11 @@ def predict(model: LanguageModel, texts: Iterable[str | None]) -> tuple[list[str
     found, _ = crf.marginals(scores, counts, model.moves.astype(np.float32))
     of = np.repeat(np.arange(len(texts)), counts)
     held = np.stack([np.bincount(of, found[:, k] * size, len(texts)) for k in range(found.shape[1])], 1)
-    held = held / np.maximum(held.sum(1, keepdims=True), 1e-9)
+    total = np.maximum(held.sum(1), 1e-9)
+    held, sure = held / total[:, None], np.bincount(of, found.max(1) * size, len(texts)) / total
     letters = [any(map(str.isalpha, t)) for t in texts]
     return ([model.labels[k] if ok else UNKNOWN for k, ok in zip(held.argmax(1), letters)],
-            np.where(letters, np.clip(held.max(1), 0, 1), 0.0))
+            *(np.where(letters, np.clip(x, 0, 1), 0.0) for x in (held.max(1), sure)))
 
 
 def fit(docs: DataFrame, per_label: int = 500, words: int = 150) -> LanguageModel:
@@ -109,22 +114,24 @@ def fit(docs: DataFrame, per_label: int = 500, words: int = 150) -> LanguageMode
     return train([r.text for r in rows], [r.lang for r in rows])
 
 
-def with_language(docs: DataFrame, model: LanguageModel, lang: str = "lang_pred", score: str = "score") -> DataFrame:
-    """``docs`` with the predicted language and its share of the text.
+def with_language(docs: DataFrame, model: LanguageModel, lang: str = "lang_pred", score: str = "score",
+                  sure: str | None = None) -> DataFrame:
+    """``docs`` with the predicted language and its share of the text; with the certainty too if ``sure`` names it.
 
     ``und`` and 0 stand for a NULL text, one without a letter, and any text
     if the model knows no language. Only ``text`` is read.
     """
-    @F.pandas_udf("lang string, share double")
+    @F.pandas_udf("lang string, share double, sure double")
     def of(texts: pd.Series) -> pd.DataFrame:
         if not model.labels:
-            return pd.DataFrame({"lang": [UNKNOWN] * len(texts), "share": 0.0})
-        langs, shares = predict(model, texts) if len(texts) else ([], [])
-        return pd.DataFrame({"lang": langs, "share": shares})
+            return pd.DataFrame({"lang": [UNKNOWN] * len(texts), "share": 0.0, "sure": 0.0})
+        langs, shares, certain = predict(model, texts) if len(texts) else ([], [], [])
+        return pd.DataFrame({"lang": langs, "share": shares, "sure": certain})
 
     (found,) = fresh(docs, "found")
     out = docs.withColumn(found, of(F.col("text")))
-    return out.withColumns({lang: F.col(f"{found}.lang"), score: F.col(f"{found}.share")}).drop(found)
+    told = {lang: "lang", score: "share"} | ({sure: "sure"} if sure else {})
+    return out.withColumns({name: F.col(f"{found}.{field}") for name, field in told.items()}).drop(found)
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

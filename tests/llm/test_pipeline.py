@@ -1,6 +1,9 @@
 """The whole pipeline, stage by stage, on made-up and on given documents."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from parasol.llm.language import fit, predict
 from parasol.session import saved
 
 
@@ -24,6 +27,20 @@ def test_stages_on_odd_documents(spark):
         assert now.count() > 0 or table is not docs
 
 
+def test_language_stage_keeps_mixed_and_unlabelled_texts(spark):
+    # Made-up texts.
+    says = {"en": "the quick brown fox ran over the green hill with the others",
+            "de": "der schnelle braune Fuchs lief mit den anderen über den Berg",
+            "fr": "le renard brun et rapide courait avec les autres sur la butte"}
+    rows = [(100 * k + i, f"{text} {i} " * 3, lang) for k, (lang, text) in enumerate(says.items()) for i in range(60)]
+    mixed = " ".join(says.values())
+    docs = spark.createDataFrame([*rows, (900, mixed, None), (901, "12 34", None)], "doc_id long, text string, lang string")
+    assert predict(fit(docs), [mixed])[1][0] < 0.4
+    for table in (docs, docs.withColumn("lang", F.lit(None).cast("string"))):
+        kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, table, "unused").collect()}
+        assert kept == {r[0] for r in rows} | {900}
+
+
 def test_run_on_given_documents(spark, data_dir):
     out = corpus_pipeline.run(spark, f"{data_dir}/sf0.001")
     assert out.agg({"length": "sum"}).first()[0] > 10_000
