@@ -193,19 +193,40 @@ def apply_claim_reviews(claims: DataFrame, reviews: DataFrame, t: Column) -> tup
     return won, refused
 
 
-def claims_snapshot(claims: DataFrame, decisions: DataFrame, t: Column) -> DataFrame:
-    """Claims with reviewer decisions applied (status and rejected_reason overwritten, even with NULL)."""
-    d = decisions.select(F.col("claim_id").alias("id"), F.col("status").alias("_s"),
-                         F.col("rejected_reason").alias("_r"), F.lit(True).alias("_hit"))
-    j = claims.join(d, "id", "left")
-    cols = [
-        F.when(F.col("_hit"), F.col("_s")).otherwise(F.col("status")).alias("status") if c == "status" else
-        F.when(F.col("_hit"), F.col("_r")).otherwise(F.col("rejected_reason")).alias("rejected_reason")
-        if c == "rejected_reason" else
-        F.when(F.col("_hit"), t).otherwise(F.col("updated_at")).alias("updated_at") if c == "updated_at" else F.col(c)
-        for c in claims.columns
-    ]
-    return j.select(*cols)
+def claim_changes(claims: DataFrame, payouts: DataFrame, t: Column, decisions: DataFrame | None = None) -> DataFrame:
+    """The claims that reviewer decisions or completed payouts change, as whole rows in their new state.
+
+    A decision overwrites status and rejected_reason, even with NULL. An
+    approved claim with a payout is paid since its newest payout.
+    """
+    paid = payouts.filter(F.col("status") == "completed").groupBy(F.col("claim_id").alias("id")).agg(
+        F.max("initiated_at").alias("_paid"))
+    if decisions is None:
+        touched = paid.withColumn("_d", F.lit(None).cast("struct<status:string,rejected_reason:string>"))
+    else:
+        touched = decisions.select(F.col("claim_id").alias("id"), F.struct("status", "rejected_reason").alias("_d")).join(
+            paid, "id", "full")
+    decided = F.col("_d").isNotNull()
+    status = F.when(decided, F.col("_d.status")).otherwise(F.col("status"))
+    settles = F.col("_paid").isNotNull() & (
+        (status == "approved") | ((status == "paid") & (F.coalesce(F.col("approved_at") < F.col("_paid"), F.lit(True)))))
+    new = {
+        "status": F.when(settles, F.lit("paid")).otherwise(status),
+        "rejected_reason": F.when(decided, F.col("_d.rejected_reason")).otherwise(F.col("rejected_reason")),
+        "approved_at": F.when(settles, F.col("_paid")).otherwise(F.col("approved_at")),
+    }
+    j = claims.join(touched, "id").withColumns({f"_new_{c}": v for c, v in new.items()})
+    same = F.lit(True)
+    for c in new:
+        same = same & F.col(c).eqNullSafe(F.col(f"_new_{c}"))
+    return j.filter(~same).select(*[
+        F.col(f"_new_{c}").alias(c) if c in new else t.alias(c) if c == "updated_at" else F.col(c) for c in claims.columns])
+
+
+def made_by_sweep() -> Column:
+    """Whether a claim has the number that the sweep gives to this policy, trigger and instant."""
+    at = F.col("created_at")
+    return F.col("claim_number").eqNullSafe(doc_number("CLM", at, F.col("policy_id"), F.col("trigger_type"), at))
 
 
 def fraud_flag_structs(new: DataFrame) -> Column:

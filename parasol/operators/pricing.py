@@ -305,17 +305,48 @@ def admit_policies(requests: DataFrame, inputs: DataFrame, policies: DataFrame,
     return admitted.unionByName(refused)
 
 
-def new_policy_rows(admitted: DataFrame, t: Column) -> tuple[DataFrame, DataFrame]:
-    """(policy rows, premium ledger rows) for admitted requests; numbers hash rider and start date."""
-    ok = admitted.filter(F.col("decision") == "admitted")
+def renew_policies(policies: DataFrame, riders: DataFrame, zones: DataFrame, latest_weather: DataFrame,
+                   claims: DataFrame, t: Column) -> DataFrame:
+    """Decide on a new week for each rider whose auto-renewing policy ended the day before ``t``.
+
+    Of several such policies the one created last counts. Refused with
+    unknown_zone if its zone is not known, else with live_policy if the rider
+    has cover that is live at t. Otherwise the new week has the old policy's
+    zone and cover and today's formula price.
+    """
+    day = F.to_date(t)
+    ended = policies.filter(F.col("auto_renew") & (F.col("status") == "active") & (F.col("created_at") <= t)
+                            & (F.col("end_date") == F.date_sub(day, 1)))
+    due = ended.groupBy("user_id").agg(F.max(F.struct("created_at", "id", "zone_id", "coverage_amount")).alias("_p")).join(
+        riders.select(F.col("id").alias("user_id")), "user_id", "left_semi").select(
+        "user_id", F.col("_p.id").alias("old_policy_id"), F.col("_p.zone_id").alias("target_zone"),
+        F.col("_p.coverage_amount").alias("cover"))
+    priced = formula_premium(premium_inputs(due, riders, zones, latest_weather, claims, t)).select(
+        "user_id", "zone_id", "coverage_amount", F.col("premium").alias("weekly_premium"))
+    live = live_policies(policies, t).select("user_id").distinct().withColumn("_live", F.lit(True))
+    out = due.join(priced, "user_id", "left").join(live, "user_id", "left").withColumn(
+        "reason", F.when(F.col("zone_id").isNull(), "unknown_zone").when(F.col("_live"), "live_policy"))
+    ok = F.col("reason").isNull()
+    return out.select(
+        "user_id", "old_policy_id", F.when(ok, "renewed").otherwise("refused").alias("decision"), "reason",
+        *[F.when(ok, F.col(c)).alias(c) for c in ("zone_id", "coverage_amount", "weekly_premium")],
+        F.when(ok, day).alias("start_date"), F.when(ok, F.date_add(day, 7)).alias("end_date"))
+
+
+def new_policy_rows(sold: DataFrame, t: Column) -> DataFrame:
+    """Policy rows for new weeks sold at ``t``; numbers hash rider and start date."""
     number = doc_number("POL", t, F.col("user_id"), F.col("start_date"))
-    pol = ok.select(
+    return sold.select(
         F.abs(F.xxhash64(number)).alias("id"), "user_id", "zone_id", number.alias("policy_number"),
         F.lit("active").alias("status"), "coverage_amount", "weekly_premium", "start_date", "end_date",
         F.lit(True).alias("auto_renew"), F.col("weekly_premium").cast("decimal(10,2)").alias("total_paid"),
         F.lit(0).alias("claims_count"), t.alias("created_at"), t.alias("updated_at"),
     )
-    ledger = pol.select(
+
+
+def premium_charge_rows(policies: DataFrame) -> DataFrame:
+    """The paid premium ledger row of each sold policy; it follows from the policy alone."""
+    return policies.select(
         F.abs(F.xxhash64(F.concat(F.col("policy_number"), F.lit("|charge")))).alias("id"),
         F.col("id").alias("policy_id"), "user_id", F.col("start_date").alias("week_start"),
         F.col("end_date").alias("week_end"),
@@ -323,6 +354,5 @@ def new_policy_rows(admitted: DataFrame, t: Column) -> tuple[DataFrame, DataFram
         dec("5.00", 4, 2).alias("flood_risk_score"), dec("1.500", 4, 3).alias("zone_multiplier"),
         dec("0", 8, 2).alias("safety_discount"), F.col("weekly_premium").alias("final_premium"),
         F.lit("paid").alias("payment_status"), F.lit(None).cast("string").alias("payment_id"),
-        t.alias("paid_at"), t.alias("created_at"),
+        F.col("created_at").alias("paid_at"), "created_at",
     )
-    return pol, ledger

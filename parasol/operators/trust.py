@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from parasol.functions import rules
 from parasol.functions.expressions import DAY_US, micros, dec
 from parasol.functions.joins import small
+from parasol.operators.claims import live_policies, made_by_sweep
 
 INF = 1_000_000_000
 
@@ -58,8 +59,8 @@ def trust_tiers(riders: DataFrame, compat: bool = False) -> DataFrame:
     )
 
 
-def claim_trust_events(claims: DataFrame) -> DataFrame:
-    """Penalty by fraud score, or a small reward for a clean approved or paid claim."""
+def claim_trust_events(claims: DataFrame, *keep: Column) -> DataFrame:
+    """Penalty by fraud score, or a small reward for a clean approved or paid claim; ``keep`` adds columns of the claims."""
     sc = F.coalesce(F.col("fraud_score"), dec("0", 4, 2))
     ok = F.col("status").isin("approved", "paid")
     change = F.when(sc >= 7.5, -25).when(sc >= 5, -15).when(sc >= 3, -5).when(ok, 2)
@@ -68,7 +69,8 @@ def claim_trust_events(claims: DataFrame) -> DataFrame:
         .when(sc >= 3, "suspicious_activity").when(ok, "legitimate_claim_approved")
     )
     return claims.select(
-        F.col("id").alias("claim_id"), "user_id", "created_at", change.cast("int").alias("change"), reason.alias("reason")
+        F.col("id").alias("claim_id"), "user_id", "created_at", change.cast("int").alias("change"), reason.alias("reason"),
+        *keep,
     ).filter(F.col("change").isNotNull())
 
 
@@ -149,8 +151,6 @@ def start_scores(riders: DataFrame, compat: bool = False) -> DataFrame:
 
 def weekly_events(riders: DataFrame, policies: DataFrame, claims: DataFrame, t: Column) -> DataFrame:
     """Monday events: +5 for a claim-free week with live cover, then +10 for an auto-renewal starting today."""
-    from parasol.operators.claims import live_policies
-
     covered = live_policies(policies, t).select("user_id").distinct()
     recent = claims.filter(
         (F.col("created_at") > t - F.expr(f"INTERVAL {rules.VELOCITY_DAYS} DAYS")) & (F.col("created_at") <= t)
@@ -164,10 +164,18 @@ def weekly_events(riders: DataFrame, policies: DataFrame, claims: DataFrame, t:
     return free.unionByName(renew).withColumn("at", t)
 
 
-def weekly_trust_update(riders: DataFrame, policies: DataFrame, claims: DataFrame, t: Column, compat: bool = False
-                        ) -> tuple[DataFrame, DataFrame]:
-    """(summary per rewarded rider, history rows). At most two events per rider, applied in order."""
-    ev = weekly_events(riders, policies, claims, t).join(
+def _new_events(events: DataFrame, recorded: DataFrame | None) -> DataFrame:
+    return events if recorded is None else events.join(recorded.select("event_key").distinct(), "event_key", "left_anti")
+
+
+def weekly_trust_update(riders: DataFrame, policies: DataFrame, claims: DataFrame, t: Column, compat: bool = False,
+                        recorded: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(summary per rewarded rider, history rows). At most two events per rider, applied in order.
+
+    Events whose ``event_key`` is in ``recorded`` have been applied before and are left out.
+    """
+    key = F.concat_ws("|", F.col("user_id").cast("string"), F.to_date("at").cast("string"), F.col("reason"))
+    ev = _new_events(weekly_events(riders, policies, claims, t).withColumn("event_key", key), recorded).join(
         riders.select(F.col("id").alias("user_id")), "user_id", "left_semi"
     )
     history, final = fold_scores(start_scores(riders, compat), ev, ["at", "seq"])
@@ -180,21 +188,29 @@ def weekly_trust_update(riders: DataFrame, policies: DataFrame, claims: DataFram
         "events",
     )
     hist = history.select(
-        "user_id", F.col("at").alias("created_at"), "old_score", "new_score", "change", "reason",
-        F.concat_ws("|", F.col("user_id").cast("string"), F.to_date("at").cast("string"), F.col("reason")).alias("event_key"),
+        "user_id", F.col("at").alias("created_at"), "old_score", "new_score", "change", "reason", "event_key",
+        F.struct(F.lit(0).alias("kind"), F.col("seq").cast("bigint").alias("number")).alias("place"),
     )
     return summary, hist
 
 
-def claim_trust_update(riders: DataFrame, claims: DataFrame, t: Column, compat: bool = False
-                       ) -> tuple[DataFrame, DataFrame]:
-    """(summary per rider with events, history rows) from claims created by t."""
-    ev = claim_trust_events(claims.filter(F.col("created_at") <= t))
-    history, final = fold_scores(start_scores(riders, compat), ev, ["created_at", "claim_id"])
+def claim_trust_update(riders: DataFrame, claims: DataFrame, t: Column, compat: bool = False,
+                       recorded: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(summary per rider with events, history rows) from claims created by t.
+
+    Claims of one instant count by id, and after them those of a sweep by
+    policy id. Events whose ``event_key`` is in ``recorded`` are left out.
+    """
+    swept = made_by_sweep()
+    place = F.struct(swept.cast("int").alias("kind"), F.when(swept, F.col("policy_id")).otherwise(F.col("id")).alias("number"))
+    key = F.concat(F.lit("claim|"), F.col("id"))
+    ev = _new_events(claim_trust_events(claims.filter(F.col("created_at") <= t), place.alias("place"), key.alias("event_key")),
+                     recorded)
+    history, final = fold_scores(start_scores(riders, compat), ev, ["created_at", "place"])
     summary = final.select(
         "user_id", "old_score", "new_score", F.lower(tier_of(F.col("new_score"))).alias("trust_level"), "events"
     )
-    hist = history.select("user_id", "claim_id", "created_at", "old_score", "new_score", "change", "reason")
+    hist = history.select("user_id", "claim_id", "created_at", "old_score", "new_score", "change", "reason", "event_key", "place")
     return summary, hist
 
 

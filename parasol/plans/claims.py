@@ -21,7 +21,8 @@ from parasol.operators.replay import zone_trigger_hours as trigger_hours
 from parasol.operators.reports import created_by
 from parasol.plans.zones import _tables, triggers_at
 from parasol.sources import ledger
-from parasol.sources.tables import Tables, schema
+from parasol.sources.current import CurrentTables
+from parasol.sources.tables import Tables
 
 SWEEP_COLUMNS = ["claim_number", "policy_id", "user_id", "zone_id", "trigger_type", "trigger_value",
                  "trigger_threshold", "claim_amount", "fraud_score", "status"]
@@ -77,29 +78,21 @@ def claim_review_apply(spark: SparkSession, root: str, t: datetime = DEFAULT_AS_
     return won
 
 
-def _ledger_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    old = ledger.read_ledger(spark, path)
-    if old is None:
-        return spark.createDataFrame([], schema(name))
-    return old.select(*[F.col(f.name).cast(f.dataType) for f in schema(name).fields])
-
-
 def run_claim_sweep(spark: SparkSession, root: str, ledger_dir: str, t: datetime = DEFAULT_AS_OF, model=None
                     ) -> dict[str, DataFrame]:
     """Sweep at t and append claims, fraud logs and payouts under ``ledger_dir``.
 
-    Stored history is the table's claims plus the claims this ledger holds
-    from before t. A rerun at the same t derives the same claims, fraud logs
-    and payouts and, since every append skips keys already present, adds
-    nothing; a run interrupted part-way is completed by the rerun.
+    Policies sold and claims made by other jobs in this folder count. A rerun
+    at the same t derives the same claims, fraud logs and payouts and, since
+    every append skips keys already present, adds nothing; a run interrupted
+    part-way is completed by the rerun.
     """
-    tb = _tables(spark, root)
+    tb = CurrentTables(spark, root, ledger_dir)
     c = ts(t)
-    base = ledger_dir.rstrip("/")
-    # The ledger's claims before t are history; claims at t are this sweep's own (from an earlier, possibly
-    # interrupted run) and are derived again, so the keyed appends below fill in whatever is missing.
-    written = _ledger_table(spark, f"{base}/claims", "claims").filter(F.col("created_at") < c)
-    stored = tb.claims.unionByName(written)
+    base = tb.folder
+    # Claims that a sweep made at t are this one's own (from an earlier, possibly interrupted run). They are derived
+    # again, so the keyed appends below fill in whatever is missing.
+    stored = tb.claims.filter((F.col("created_at") != c) | ~ops.made_by_sweep())
     new = sweep_at(tb, t, stored, model).persist()
     rows = new.select(
         F.abs(F.xxhash64("claim_number")).alias("id"), "claim_number", "policy_id", "user_id", "zone_id",
@@ -137,50 +130,33 @@ def run_payout_settlement(spark: SparkSession, root: str, ledger_dir: str, t: da
                           ) -> dict[str, DataFrame]:
     """Settle approved claims into the payout ledger and write the claims as a new snapshot.
 
-    A claim with any payout in the ledger is settled, whenever that payout was
-    made, so runs at any instants and in any order pay it once.
+    Claims are taken as reviewers and other jobs left them. A claim with any
+    payout in the ledger is settled, whenever that payout was made, so runs at
+    any instants and in any order pay it once.
     """
-    tb = _tables(spark, root)
-    c = ts(t)
-    base = ledger_dir.rstrip("/")
-    added = _settle(spark, tb, tb.claims, base, t)
-    return {"payouts": added, "claims": _write_claims(spark, tb.claims, base, t)}
+    tb = CurrentTables(spark, root, ledger_dir)
+    added = _settle(tb, tb.claims, t)
+    return {"payouts": added, "claims": tb.change("claims", ops.claim_changes(tb.claims, tb.made("payouts"), ts(t)), t)}
 
 
-def _settle(spark: SparkSession, tb: Tables, claims: DataFrame, base: str, t: datetime) -> DataFrame:
-    """Pay the approved ones of ``claims`` that neither the table nor the ledger has a payout for."""
+def _settle(tb: CurrentTables, claims: DataFrame, t: datetime) -> DataFrame:
+    """Pay the approved ones of ``claims`` that have no payout yet."""
     c = ts(t)
-    made = _ledger_table(spark, f"{base}/payouts", "payouts").withColumn("created_at", F.least("created_at", c))
-    settled = ops.settle_payouts(claims, tb.payouts.unionByName(made), tb.riders, c)
+    settled = ops.settle_payouts(claims, tb.added_early("payouts", c, "created_at"), tb.riders, c)
     rows = ops.payout_rows(settled, c).withColumn("created_date", F.to_date("created_at"))
-    return ledger.append_ledger(rows, f"{base}/payouts", "claim_id", ["created_date"])
-
-
-def _write_claims(spark: SparkSession, claims: DataFrame, base: str, t: datetime) -> DataFrame:
-    """Write ``claims`` as a snapshot in which every approved claim with a payout in the ledger is paid."""
-    made = _ledger_table(spark, f"{base}/payouts", "payouts").groupBy("claim_id").agg(F.min("initiated_at").alias("_paid"))
-    paid = F.col("_paid").isNotNull() & (F.col("status") == "approved")
-    snap = claims.join(made.withColumnRenamed("claim_id", "id"), "id", "left").withColumns({
-        "approved_at": F.when(paid, F.col("_paid")).otherwise(F.col("approved_at")),
-        "status": F.when(paid, F.lit("paid")).otherwise(F.col("status")),
-    }).select(*claims.columns)
-    path = ledger.write_snapshot(snap, f"{base}/claims_snapshots", to_instant(t).strftime("%Y%m%dT%H%M%S"))
-    return spark.read.schema(snap.schema).parquet(path)
+    return ledger.append_ledger(rows, tb.path_of("payouts"), "claim_id", ["created_date"])
 
 
 def run_claim_review_apply(spark: SparkSession, root: str, out_dir: str, t: datetime = DEFAULT_AS_OF
                            ) -> dict[str, DataFrame]:
     """Apply reviewer decisions: payouts for the approvals, a new claims snapshot, and the refused decisions."""
-
-    tb = _tables(spark, root)
-    c = ts(t)
-    base = out_dir.rstrip("/")
-    won, refused = ops.apply_claim_reviews(tb.claims, tb.claim_reviews, c)
-    reviewed = ops.claims_snapshot(tb.claims, won, c)
-    approved = reviewed.join(won.filter(F.col("status") == "approved").select(F.col("claim_id").alias("id")), "id",
-                             "left_semi")
-    payouts = _settle(spark, tb, approved, base, t)
-    return {"claims": _write_claims(spark, reviewed, base, t), "refused": refused, "payouts": payouts}
+    tb = CurrentTables(spark, root, out_dir)
+    won, refused = ops.apply_claim_reviews(tb.claims, tb.claim_reviews, ts(t))
+    approved = tb.claims.drop("status").join(
+        won.filter(F.col("status") == "approved").select(F.col("claim_id").alias("id"), "status"), "id")
+    payouts = _settle(tb, approved, t)
+    changes = ops.claim_changes(tb.claims, tb.made("payouts"), ts(t), won)
+    return {"claims": tb.change("claims", changes, t), "refused": refused, "payouts": payouts}
 
 
 def zone_trigger_hours(spark: SparkSession, root: str, start: datetime | None = None, end: datetime | None = None

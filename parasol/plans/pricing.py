@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parasol.functions import rules
-from parasol.functions.expressions import to_instant, ts
+from parasol.functions.expressions import ts
 from parasol.functions.rules import DEFAULT_AS_OF
 from parasol.operators import pricing
 from parasol.plans.zones import _tables, latest_weather
-from parasol.session import shared_dir
 from parasol.sources import ledger
+from parasol.sources.current import CurrentTables
 from parasol.sources.tables import Tables
 
 
@@ -67,6 +67,10 @@ def hourly_cover_settlement(spark: SparkSession, root: str, t: datetime = DEFAUL
     return pricing.settle_hourly_cover(tb.hourly_covers, tb.weather_readings, ts(t))
 
 
+def policy_renewal(spark: SparkSession, root: str, t: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """A new week of cover for riders whose auto-renewing policy ended yesterday, or why they get none."""
+    tb = _tables(spark, root)
+    return pricing.renew_policies(tb.policies, tb.riders, tb.zones, latest_weather(tb, t), tb.claims, ts(t))
 
 
 def enrolment_inputs(tb: Tables, requests: DataFrame, t) -> DataFrame:
@@ -75,14 +79,14 @@ def enrolment_inputs(tb: Tables, requests: DataFrame, t) -> DataFrame:
     return pricing.premium_inputs(req, tb.riders, tb.zones, latest_weather(tb, t), tb.claims, ts(t))
 
 
-def _issued(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """Rows that earlier runs appended at ``path``, with the columns of ``like``; none before the first run."""
-    shared_dir(spark)  # decisions are checkpointed before the ledger they were made from grows
-    old = ledger.read_ledger(spark, path)
-    if old is None:
-        return like.limit(0)
-    return old.select(*[(F.col(f.name) if f.name in old.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-                        for f in like.schema.fields])
+def _sell(tb: CurrentTables, sold: DataFrame, t) -> None:
+    """Append the sold policies, then the charge of every policy in the ledger that has none yet.
+
+    A run stopped between the two leaves policies without a charge; the next
+    sale of any kind in the folder adds what is missing.
+    """
+    ledger.append_ledger(pricing.new_policy_rows(sold, ts(t)), tb.path_of("policies"), "policy_number")
+    ledger.append_ledger(pricing.premium_charge_rows(tb.made("policies")), tb.path_of("premium_charges"), "policy_id")
 
 
 def run_policy_enrolment(spark: SparkSession, root: str, requests: DataFrame, out_dir: str,
@@ -94,16 +98,28 @@ def run_policy_enrolment(spark: SparkSession, root: str, requests: DataFrame, ou
     policy for the same days. Returns the decisions, refused rows with their
     reason.
     """
-
-    tb = _tables(spark, root)
-    base = out_dir.rstrip("/")
-    issued = _issued(spark, f"{base}/policies", tb.policies).filter(
-        F.col("start_date") <= F.date_add(F.to_date(ts(t)), 7)).withColumn("created_at", F.least("created_at", ts(t)))
+    tb = CurrentTables(spark, root, out_dir)
     decisions = pricing.admit_policies(requests.select("user_id", "seq"), enrolment_inputs(tb, requests, t),
-                                       tb.policies.unionByName(issued), ts(t)).checkpoint()
-    pol, charges = pricing.new_policy_rows(decisions, ts(t))
-    ledger.append_ledger(pol, f"{base}/policies", "policy_number")
-    ledger.append_ledger(charges, f"{base}/premium_charges", "policy_id")
+                                       _held_policies(tb, t), ts(t)).checkpoint()
+    _sell(tb, decisions.filter(F.col("decision") == "admitted"), t)
+    return decisions
+
+
+def _held_policies(tb: CurrentTables, t) -> DataFrame:
+    """Policies, with those that jobs sold for a week starting up to 7 days after ``t`` counting from ``t`` on."""
+    soon = F.col("start_date") <= F.date_add(F.to_date(ts(t)), 7)
+    return tb.added_early("policies", F.when(soon, ts(t)).otherwise(F.col("created_at")), "created_at")
+
+
+def run_policy_renewal(spark: SparkSession, root: str, out_dir: str, t: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Renew the policies due at t; append the new policies and their charges.
+
+    Returns the decisions. A rider renewed by an earlier run at t has a live
+    policy by now, so a rerun refuses them and adds only charges that are missing.
+    """
+    tb = CurrentTables(spark, root, out_dir)
+    decisions = policy_renewal(spark, tb.with_table("policies", _held_policies(tb, t)), t).checkpoint()
+    _sell(tb, decisions.filter(F.col("decision") == "renewed"), t)
     return decisions
 
 
@@ -114,49 +130,44 @@ def run_hourly_cover_activation(spark: SparkSession, root: str, requests: DataFr
     Covers that earlier runs sold count as live, so a rider never holds two at
     once, whatever the order of the runs.
     """
-    tb = _tables(spark, root)
-    path = f"{out_dir.rstrip('/')}/hourly_covers"
+    tb = CurrentTables(spark, root, out_dir)
     longest = F.make_dt_interval(hours=F.lit(max(h for h, _ in rules.HOURLY_PACKAGES)))
-    sold = _issued(spark, path, tb.hourly_covers).filter(F.col("activated_at") < ts(t) + longest).withColumns({
-        "created_at": F.least("created_at", ts(t)), "activated_at": F.least("activated_at", ts(t))})
+    start = F.when(F.col("activated_at") < ts(t) + longest, ts(t)).otherwise(F.col("activated_at"))
     quotes = pricing.hourly_quotes(tb.riders, tb.zones, latest_weather(tb, t))
-    decisions = pricing.activate_hourly_cover(requests, tb.hourly_covers.unionByName(sold), quotes, tb.zones, tb.riders,
-                                              ts(t)).checkpoint()
+    decisions = pricing.activate_hourly_cover(requests, tb.added_early("hourly_covers", start, "created_at", "activated_at"),
+                                              quotes, tb.zones, tb.riders, ts(t)).checkpoint()
     rows = decisions.filter(F.col("decision") == "admitted").select(
         F.abs(F.xxhash64(F.col("user_id"), F.col("activated_at"))).alias("id"), "user_id", "zone_id", "duration_hours",
         "premium_paid", "coverage_amount", "activated_at", "expires_at", F.lit("active").alias("status"),
         F.lit(False).alias("triggered"), F.lit(None).cast("decimal(10,2)").alias("payout_amount"),
         F.col("activated_at").alias("created_at"),
     )
-    ledger.append_ledger(rows, path, ["user_id", "activated_at"])
+    ledger.append_ledger(rows, tb.path_of("hourly_covers"), ["user_id", "activated_at"])
     return decisions
 
 
 def run_hourly_cover_advance(spark: SparkSession, root: str, cancels: DataFrame, out_dir: str,
                              t: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Apply owner cancels and expiry at t; write the new cover snapshot as a version; return refused cancels."""
-
-    tb = _tables(spark, root)
-    status, refused = pricing.advance_hourly_cover(tb.hourly_covers, cancels, ts(t))
-    # Covers created after t have no new status and stay as they are.
-    covers = tb.hourly_covers.join(status.select(F.col("cover_id").alias("id"), F.col("status").alias("_new")), "id", "left")
-    snap = covers.withColumn("status", F.coalesce("_new", "status")).drop("_new")
-    ledger.write_snapshot(snap, f"{out_dir.rstrip('/')}/hourly_cover_snapshots", to_instant(t).strftime("%Y%m%dT%H%M%S"))
+    tb = CurrentTables(spark, root, out_dir)
+    covers = tb.hourly_covers
+    status, refused = pricing.advance_hourly_cover(covers, cancels, ts(t))
+    refused = refused.checkpoint()
+    moved = status.filter("changed").select(F.col("cover_id").alias("id"), F.col("status").alias("_new"))
+    tb.change("hourly_covers", covers.join(moved, "id").withColumn("status", F.col("_new")).select(*covers.columns), t)
     return refused
 
 
 def run_hourly_cover_settlement(spark: SparkSession, root: str, out_dir: str, t: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Pay qualifying covers once: append to the settlement ledger (keyed by cover) and write a cover snapshot."""
-
-    tb = _tables(spark, root)
-    base = out_dir.rstrip("/")
-    due = pricing.settle_hourly_cover(tb.hourly_covers, tb.weather_readings, ts(t))
-    added = ledger.append_ledger(due, f"{base}/cover_settlements", "cover_id")
-    settled = ledger.read_ledger(spark, f"{base}/cover_settlements")
-    paid = (due.limit(0) if settled is None else settled).select(
-        F.col("cover_id").alias("id"), F.col("payout_amount").alias("_paid"))
-    snap = tb.hourly_covers.join(paid, "id", "left").withColumn(
-        "triggered", F.col("_paid").isNotNull() | F.coalesce(F.col("triggered"), F.lit(False))
-    ).withColumn("payout_amount", F.coalesce(F.col("_paid"), F.col("payout_amount"))).drop("_paid")
-    ledger.write_snapshot(snap, f"{base}/hourly_cover_snapshots", to_instant(t).strftime("%Y%m%dT%H%M%S"))
+    tb = CurrentTables(spark, root, out_dir)
+    path = tb.path_of("cover_settlements")
+    due = pricing.settle_hourly_cover(tb.hourly_covers, tb.weather_readings, ts(t)).withColumn("settled_at", ts(t))
+    added = ledger.append_ledger(due, path, "cover_id")
+    settled = ledger.read_ledger(spark, path)
+    paid = (due.limit(0) if settled is None else settled).select(F.col("cover_id").alias("id"), F.col("payout_amount").alias("_paid"))
+    covers = tb.hourly_covers
+    unmarked = ~(F.col("triggered").eqNullSafe(F.lit(True)) & F.col("payout_amount").eqNullSafe(F.col("_paid")))
+    changes = covers.join(paid, "id").filter(unmarked).withColumns({"triggered": F.lit(True), "payout_amount": F.col("_paid")})
+    tb.change("hourly_covers", changes.select(*covers.columns), t)
     return added

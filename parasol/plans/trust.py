@@ -5,14 +5,16 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from parasol.functions.expressions import to_instant, ts
+from parasol.functions.expressions import ts
 from parasol.functions.rules import DEFAULT_AS_OF
 from parasol.operators import trust
 from parasol.operators.reports import created_by
 from parasol.plans.zones import _tables
 from parasol.sources import ledger
-from pyspark.sql import functions as F
+from parasol.sources.current import CurrentTables
+from parasol.sources.ledger import merge_snapshot
 
 
 def trust_tiers(spark: SparkSession, root: str) -> DataFrame:
@@ -70,33 +72,49 @@ def trust_risk_summary(spark: SparkSession, root: str) -> DataFrame:
     return trust.trust_risk_summary(_tables(spark, root).riders)
 
 
-def _rider_snapshot(riders: DataFrame, summary: DataFrame, t, weekly: bool) -> DataFrame:
-    upd = summary.select("user_id", F.col("new_score").alias("_s"), F.col("trust_level").alias("_l"),
-                         *(["claim_free_weeks"] if weekly else []))
-    if weekly:
-        upd = upd.withColumnRenamed("claim_free_weeks", "_w")
-    j = riders.join(upd.withColumnRenamed("user_id", "id"), "id", "left")
-    hit = F.col("_s").isNotNull()
-    cols = []
-    for c in riders.columns:
-        if c == "trust_score":
-            cols.append(F.when(hit, F.col("_s")).otherwise(F.col(c)).alias(c))
-        elif c == "trust_level":
-            cols.append(F.when(hit, F.col("_l")).otherwise(F.col(c)).alias(c))
-        elif c == "trust_updated_at":
-            cols.append(F.when(hit, ts(t)).otherwise(F.col(c)).alias(c))
-        elif c == "claim_free_weeks" and weekly:
-            cols.append(F.when(hit, F.col("_w")).otherwise(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    return j.select(*cols)
-
-
-def _write_riders(spark: SparkSession, snapshot: DataFrame, base: str, t: datetime, kind: str, changed: bool) -> None:
-    """Write the rider snapshot of a run at t if scores changed or an interrupted run left none."""
-    root, version = f"{base}/rider_snapshots", f"{to_instant(t).strftime('%Y%m%dT%H%M%S')}-{kind}"
-    if changed or not any(v.startswith(f"v={version}-") for v in ledger.complete_versions(spark, root)):
-        ledger.write_snapshot(snapshot, root, version)
+HISTORY = ("user_id bigint, claim_id bigint, created_at timestamp, old_score int, new_score int, change int, reason string, "
+           "event_key string, place struct<kind:int,number:bigint>, claim_free_weeks int, applied_at timestamp, run string")
+
+
+def _recorded(tb: CurrentTables) -> DataFrame:
+    """The trust history of all runs in the folder."""
+    held = ledger.read_ledger(tb.spark, tb.path_of("trust_history"))
+    return tb.spark.createDataFrame([], HISTORY) if held is None else tb.spark.read.schema(HISTORY).parquet(
+        tb.path_of("trust_history"))
+
+
+def _scored(riders: DataFrame, history: DataFrame) -> DataFrame:
+    """Riders whose score differs from where the history has left it, as whole rows with that score.
+
+    The history is what counts: a run that stopped before it wrote the riders
+    is made good by the next one, whichever job it is.
+    """
+    last = history.groupBy(F.col("user_id").alias("id")).agg(
+        F.max(F.struct("run", "created_at", "place", "new_score", "claim_free_weeks", "applied_at")).alias("_h"))
+    score = F.col("_h.new_score")
+    new = {"trust_score": score, "trust_level": F.lower(trust.tier_of(score)), "claim_free_weeks": F.col("_h.claim_free_weeks"),
+           "trust_updated_at": F.col("_h.applied_at")}
+    stale = ~F.col("trust_updated_at").eqNullSafe(F.col("_h.applied_at")) | ~F.col("trust_score").eqNullSafe(score)
+    return riders.join(last, "id").filter(stale).select(*[new[c].alias(c) if c in new else F.col(c) for c in riders.columns])
+
+
+def _update_scores(tb: CurrentTables, t: datetime, events) -> DataFrame:
+    """Fold the events that no earlier run has applied onto the riders' current scores, and write history and riders.
+
+    ``events(riders, recorded)`` gives a summary of riders with events and the history rows to add.
+    """
+    recorded = _recorded(tb)
+    riders = merge_snapshot(tb.riders, _scored(tb.riders, recorded), "id")
+    summary, hist = events(riders, recorded)
+    weeks = summary.select("user_id", "claim_free_weeks") if "claim_free_weeks" in summary.columns else riders.select(
+        F.col("id").alias("user_id"), "claim_free_weeks")
+    rows = hist.join(weeks, "user_id", "left").withColumns({"applied_at": ts(t), "run": F.lit(ledger.stamp())})
+    if "claim_id" not in rows.columns:
+        rows = rows.withColumn("claim_id", F.lit(None).cast("bigint"))
+    added = ledger.append_ledger(rows.select(*tb.spark.createDataFrame([], HISTORY).columns), tb.path_of("trust_history"),
+                                 "event_key")
+    tb.change("riders", _scored(tb.riders, _recorded(tb)), t)
+    return added
 
 
 def run_weekly_trust_update(spark: SparkSession, root: str, out_dir: str, t: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -106,21 +124,12 @@ def run_weekly_trust_update(spark: SparkSession, root: str, out_dir: str, t: dat
     nothing; it writes the snapshot only if the first run didn't get that far.
     Returns the history rows added.
     """
-
-    tb = _tables(spark, root)
-    summary, hist = trust.weekly_trust_update(tb.riders, tb.policies, tb.claims, ts(t))
-    base = out_dir.rstrip("/")
-    added = ledger.append_ledger(hist, f"{base}/trust_history", "event_key")
-    _write_riders(spark, _rider_snapshot(tb.riders, summary, t, True), base, t, "weekly", not added.isEmpty())
-    return added
+    tb = CurrentTables(spark, root, out_dir)
+    return _update_scores(tb, t, lambda riders, recorded: trust.weekly_trust_update(
+        riders, tb.policies, tb.claims, ts(t), recorded=recorded))
 
 
 def run_claim_trust_update(spark: SparkSession, root: str, out_dir: str, t: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Append one history row per claim event (keyed by claim) and write the rider snapshot; returns rows added."""
-
-    tb = _tables(spark, root)
-    summary, hist = trust.claim_trust_update(tb.riders, tb.claims, ts(t))
-    base = out_dir.rstrip("/")
-    added = ledger.append_ledger(hist, f"{base}/trust_history", "claim_id")
-    _write_riders(spark, _rider_snapshot(tb.riders, summary, t, False), base, t, "claims", not added.isEmpty())
-    return added
+    tb = CurrentTables(spark, root, out_dir)
+    return _update_scores(tb, t, lambda riders, recorded: trust.claim_trust_update(riders, tb.claims, ts(t), recorded=recorded))
