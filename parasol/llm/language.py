@@ -81,12 +81,15 @@ def predict(model: LanguageModel, texts: Iterable[str | None]) -> tuple[list[str
     Certainty is the mean probability of each word's own likeliest language,
     so it is high for clean text in several languages too.
     """
-    texts, parts = [t or "" for t in texts], []
-    for part in batches(texts):
-        rows, start, size, counts = _words(part)
-        parts.append((_scores(model, rows, start), size, counts))
-    scores, size, counts = (np.concatenate(x) for x in zip(*parts))
-    found, _ = crf.marginals(scores, counts, model.moves.astype(np.float32))
+    parts = [_predicted(model, [t or "" for t in part]) for part in batches(texts)]
+    langs, shares, certain = zip(*parts)
+    return [x for part in langs for x in part], np.concatenate(shares), np.concatenate(certain)
+
+
+def _predicted(model: LanguageModel, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """:func:`predict` for texts that are held in memory together with the scores of all their words."""
+    rows, start, size, counts = _words(texts)
+    found, _ = crf.marginals(_scores(model, rows, start), counts, model.moves.astype(np.float32))
     of = np.repeat(np.arange(len(texts)), counts)
     held = np.stack([np.bincount(of, found[:, k] * size, len(texts)) for k in range(found.shape[1])], 1)
     total = np.maximum(held.sum(1), 1e-9)
