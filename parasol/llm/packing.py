@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -11,18 +13,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parasol.llm.common import documents
+from parasol.llm.common import batches, documents
 from parasol.session import saved
 
-_CACHED_WORDS, _CACHED_CHARS = 200_000, 64
-_ROWS = 1000  # documents handled at a time
+_CACHED_WORDS, _CACHED_CHARS = 500_000, 64
+_ROWS, _CHARS, _BATCH = 1000, 1 << 22, 20_000  # documents, characters and different words handled at a time
 
 
 class _Encoder:
     """Token ids of texts as little-endian bytes.
 
     For tokenizers that drop white space, so that words apart can be encoded
-    apart: each different word is encoded once while it stays in the cache.
+    apart. The words met first, which are mostly the frequent ones, stay
+    known; a Python worker keeps them from task to task.
     """
 
     def __init__(self, path: str):
@@ -31,34 +34,40 @@ class _Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = id_type(self.tokenizer.get_vocab_size())
-        self.cache: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        for text in texts:
-            words = (text or "").replace("\n", " ").split(" ")
-            new = [w for w in set(words) if w not in self.cache]
-            for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                self.cache[word] = np.array(found.ids, self.dtype).tobytes()
-            yield b"".join(map(self.cache.__getitem__, words))
-            if len(self.cache) > _CACHED_WORDS:
-                self.cache.clear()
-            for word in new:
-                if len(word) > _CACHED_CHARS:
-                    self.cache.pop(word, None)
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        new = list(set(chain.from_iterable(split)).difference(self.known))
+        here = {}
+        for at in range(0, len(new), _BATCH):
+            words = new[at:at + _BATCH]
+            for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+                here[word] = np.array(found.ids, self.dtype).tobytes()
+        room = max(0, _CACHED_WORDS - len(self.known))
+        kept = dict(islice((x for x in here.items() if len(x[0]) <= _CACHED_CHARS), room))
+        self.known |= here
+        out = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        for word in here.keys() - kept.keys():
+            del self.known[word]
+        return out
+
+
+_encoder = lru_cache(maxsize=1)(_Encoder)
 
 
 def id_type(vocabulary: int) -> str:
     return "<u2" if vocabulary <= 1 << 16 else "<u4"
 
 
-def _tokenize(batches: Iterator[pd.DataFrame], path: str, end_id: int) -> Iterator[pd.DataFrame]:
+def _tokenize(frames: Iterator[pd.DataFrame], path: str, end_id: int) -> Iterator[pd.DataFrame]:
     """Ids of each document, and how many ids of the same partition come before it."""
-    encoder, before, part = _Encoder(path), 0, TaskContext.get().partitionId()
+    encoder, before, part = _encoder(path), 0, TaskContext.get().partitionId()
     end = np.array([end_id], encoder.dtype).tobytes()
-    for batch in batches:
+    for batch in frames:
         for at in range(0, len(batch), _ROWS):
             rows = batch[at:at + _ROWS]
-            ids = [b + end for b in encoder.encode(rows["text"].tolist())]
+            ids = [b + end for texts in batches(rows["text"], _CHARS) for b in encoder.encode(texts)]
             n = np.array([len(b) // len(end) for b in ids], np.int64)
             yield pd.DataFrame({"doc_id": rows["doc_id"], "ids": ids, "doc_tokens": n, "part": part,
                                 "before": before + np.cumsum(n) - n})
