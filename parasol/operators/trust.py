@@ -59,19 +59,25 @@ def trust_tiers(riders: DataFrame, compat: bool = False) -> DataFrame:
     )
 
 
-def claim_trust_events(claims: DataFrame, *keep: Column) -> DataFrame:
-    """Penalty by fraud score, or a small reward for a clean approved or paid claim; ``keep`` adds columns of the claims."""
+def claim_change() -> Column:
+    """The (change, reason) that a claim implies: a penalty by fraud score, or a small reward if clean and approved or paid."""
     sc = F.coalesce(F.col("fraud_score"), dec("0", 4, 2))
     ok = F.col("status").isin("approved", "paid")
-    change = F.when(sc >= 7.5, -25).when(sc >= 5, -15).when(sc >= 3, -5).when(ok, 2)
-    reason = (
-        F.when(sc >= 7.5, "claim_blocked_fraud").when(sc >= 5, "fraud_flag_detected")
-        .when(sc >= 3, "suspicious_activity").when(ok, "legitimate_claim_approved")
-    )
+    of = lambda change, reason: F.struct(F.lit(change).alias("change"), F.lit(reason).alias("reason"))
+    return (F.when(sc >= 7.5, of(-25, "claim_blocked_fraud")).when(sc >= 5, of(-15, "fraud_flag_detected"))
+            .when(sc >= 3, of(-5, "suspicious_activity")).when(ok, of(2, "legitimate_claim_approved")))
+
+
+def claim_trust_events(claims: DataFrame, *keep: Column) -> DataFrame:
+    """One row for each claim that changes its rider's score; ``keep`` adds columns of the claims."""
     return claims.select(
-        F.col("id").alias("claim_id"), "user_id", "created_at", change.cast("int").alias("change"), reason.alias("reason"),
-        *keep,
-    ).filter(F.col("change").isNotNull())
+        F.col("id").alias("claim_id"), "user_id", "created_at", claim_change().alias("_c"), *keep
+    ).filter(F.col("_c").isNotNull()).select(
+        "claim_id", "user_id", "created_at", "_c.change", "_c.reason", *[F.col(n) for n in _names(claims, keep)])
+
+
+def _names(claims: DataFrame, columns: tuple[Column, ...]) -> list[str]:
+    return claims.select(*columns).columns if columns else []
 
 
 def _step(a: Column, lo: Column, hi: Column, c: Column) -> Column:

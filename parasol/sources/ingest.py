@@ -7,7 +7,7 @@ the keys already present skipped, so a rerun writes nothing new.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parasol.functions import rules
@@ -77,24 +77,23 @@ def weather_feed_ingest(feed: DataFrame, zones: DataFrame) -> tuple[DataFrame, D
     return normalize_weather(first_delivery(feed), zones)
 
 
-def write_weather(readings: DataFrame, quarantine: DataFrame, out_dir: str) -> dict[str, DataFrame]:
-    """Append readings and quarantine, skipping message ids either already holds."""
+def write_weather(readings: DataFrame, quarantine: DataFrame, out_dir: str, among: Column | None = None) -> dict[str, DataFrame]:
+    """Append readings and quarantine, skipping message ids either already holds.
+
+    ``among`` narrows the rows written before in which a message's copy can be.
+    """
     base = out_dir.rstrip("/")
     spark = readings.sparkSession
-    seen = []
     for name in ("weather_readings", "weather_quarantine"):
         old = ledger.read_ledger(spark, f"{base}/{name}")
         if old is not None:
-            seen.append(old.select("message_id"))
-    if seen:
-        done = seen[0] if len(seen) == 1 else seen[0].unionByName(seen[1])
-        readings = readings.join(done, "message_id", "left_anti")
-        quarantine = quarantine.join(done, "message_id", "left_anti")
+            done = (old if among is None else old.filter(among)).select("message_id")
+            readings, quarantine = (df.join(done, "message_id", "left_anti") for df in (readings, quarantine))
     return {
         "weather_readings": ledger.append_ledger(
             readings.withColumn("recorded_date", F.to_date("recorded_at")), f"{base}/weather_readings", "message_id",
-            partition_by=["recorded_date"]),
-        "weather_quarantine": ledger.append_ledger(quarantine, f"{base}/weather_quarantine", "message_id"),
+            partition_by=["recorded_date"], among=among),
+        "weather_quarantine": ledger.append_ledger(quarantine, f"{base}/weather_quarantine", "message_id", among=among),
     }
 
 

@@ -1,7 +1,7 @@
 """Claims, fraud logs and payouts from the stream of zone trigger ticks.
 
-Each micro-batch holds whole ticks (the trigger stream writes each emission as
-one set of files). The batch's firing ticks are swept in order with the
+Each micro-batch holds whole ticks: the trigger stream commits all zones of a
+tick at once, and this stream takes all that is committed. The batch's firing ticks are swept in order with the
 replay operator, whose stored history is the table's claims plus everything
 this stream has written before, so suppression and rule scores run across
 batches. Claims, fraud logs and payouts are appended under deterministic keys
@@ -21,9 +21,6 @@ from parasol.sources import ledger
 from parasol.session import shared_dir
 from parasol.sources.tables import schema
 
-TICK_SCHEMA = ("zone_id bigint, tick timestamp, rainfall_mm decimal(6,2), drop_percentage decimal(5,2), "
-               "trigger_type string, payout_ratio decimal(3,2)")
-
 
 class ClaimStream:
     def __init__(self, spark: SparkSession, ledger_dir: str, policies: DataFrame, riders: DataFrame, claims: DataFrame):

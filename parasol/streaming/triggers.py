@@ -1,183 +1,115 @@
-"""Zone trigger status on every 30-minute event-time tick, from the weather and volume streams.
-
-State lives below the query's state folder, next to Spark's own checkpoint:
-
-* ``readings``  pending readings (recorded after the last emitted tick when
-  they arrived), partitioned by recorded date;
-* ``late``      readings recorded at or before an emitted tick when they
-  arrived, partitioned by arrival epoch;
-* ``marks``     the last emitted tick after each emission;
-* ``progress``  one row per micro-batch with the earliest and latest time seen;
-* ``snapshot/epoch=N``  per zone and kind, the newest reading at or before the
-  last emitted tick (the checkpointed per-zone state);
-* ``ticks``     the emitted (zone, tick) rows, the output.
-
-A tick T is emitted once the watermark (the least of the two inputs' latest
-recorded_at, minus the delay allowance) has passed it; its values are those of the readings recorded
-at or before T, whatever their storage time. Emission reads only the previous
-snapshot, the readings recorded since the last emitted tick and the batch's
-late rows, so work per batch does not grow with the history. All writes are
-keyed (zone, tick) or by reading id and skip what is present, so a retried
-batch or a restart from the checkpoint neither repeats nor skips a tick.
-Every active zone gets a row for every tick, also without new readings.
+"""Trigger status on every 30-minute event-time tick, from the weather and volume streams.
+
+Spark keeps one state per active zone: the next tick, and of the readings that
+ticks still to come may need only the newest for each tick. A timer on the
+next tick fires once the watermark (the slower input's newest reading less
+the delay allowance) has passed it and gives out all ticks that are due, so
+zones without readings have their ticks too, and all zones give out a tick in
+the same batch. The file sink commits each batch as a whole: readers see all
+zones of a tick or none, and a restart neither repeats nor skips one.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Iterator
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
-from parasol.functions.expressions import micros
+from parasol.functions.expressions import micros, to_instant
 from parasol.operators.readings import classify_trigger, normalize_volume
-from parasol.sources import ledger
+from parasol.streaming import keyed
 
 TICK_US = 30 * 60 * 1_000_000
+DELAY = timedelta(days=3)
 OUTPUT = ["zone_id", "tick", "rainfall_mm", "drop_percentage", "trigger_type", "payout_ratio"]
-
-
-def reading_events(weather: DataFrame, volumes: DataFrame) -> DataFrame:
-    """Both streams as one narrow stream of (kind, id, zone_id, recorded_at, value)."""
-    w = weather.select(F.lit("w").alias("kind"), "id", "zone_id", "recorded_at",
-                       F.col("rainfall_mm").cast("decimal(6,2)").alias("value"))
-    ok, _ = normalize_volume(volumes)
-    v = ok.select(F.lit("v").alias("kind"), "id", "zone_id", "recorded_at",
-                  F.col("drop_percentage").cast("decimal(6,2)").alias("value"))
-    return w.unionByName(v).filter(F.col("zone_id").isNotNull() & F.col("recorded_at").isNotNull())
-
-
-class TriggerState:
-    def __init__(self, spark: SparkSession, state_dir: str, zones: DataFrame, delay: timedelta):
-        self.spark, self.dir, self.zones = spark, state_dir.rstrip("/"), zones
-        self.delay_us = int(delay.total_seconds() * 1_000_000)
-
-    def _read(self, name: str) -> DataFrame | None:
-        return ledger.read_ledger(self.spark, f"{self.dir}/{name}")
-
-    def bounds(self) -> tuple[int | None, int | None, int | None]:
-        """(earliest time seen, watermark base, latest time seen).
-
-        The watermark base is the least of the inputs' latest times, so a
-        lagging input holds the ticks back (the usual minimum policy for
-        several watermarked inputs).
-        """
-        p = self._read("progress")
-        if p is None:
-            return None, None, None
-        per_kind = p.groupBy("kind").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-        row = per_kind.agg(F.min("lo"), F.min("hi"), F.max("hi")).first()
-        return row[0], row[1], row[2]
-
-    def last_tick(self) -> int | None:
-        m = self._read("marks")
-        return None if m is None else m.agg(F.max("tick_us")).first()[0]
-
-    def absorb(self, batch: DataFrame, epoch: int) -> None:
-        """Store the batch: rows recorded after the last emitted tick are pending, earlier ones are late."""
-        last = self.last_tick()
-        rec = micros(F.col("recorded_at"))
-        rows = batch.withColumn("recorded_date", F.to_date("recorded_at")).withColumn("epoch", F.lit(epoch))
-        pending = rows if last is None else rows.filter(rec > last)
-        ledger.append_ledger(pending, f"{self.dir}/readings", ["kind", "id"], partition_by=["recorded_date"])
-        if last is not None:
-            ledger.append_ledger(rows.filter(rec <= last), f"{self.dir}/late", ["kind", "id"], partition_by=["epoch"])
-        span = batch.groupBy("kind").agg(F.min(rec).alias("lo"), F.max(rec).alias("hi"))
-        span.write.mode("append").parquet(f"{self.dir}/progress/epoch={epoch}")
-
-    def emit_until(self, limit_us: int, epoch: int) -> None:
-        """Emit every tick after the last emitted one up to ``limit_us``, then move the snapshot forward."""
-        lo, _, _ = self.bounds()
-        if lo is None:
-            return
-        first = -(-lo // TICK_US) * TICK_US
-        last = self.last_tick()
-        start = first if last is None else last + TICK_US
-        end = (limit_us // TICK_US) * TICK_US
-        if end < start:
-            return
-        prev = start - TICK_US
-        cols = ["kind", "id", "zone_id", "recorded_at", "value"]
-        rec = micros(F.col("recorded_at"))
-        parts = []
-        seen = -1
-        marks = self._read("marks")
-        if marks is not None:
-            # The marker of the latest tick is written last and names its snapshot, which holds all batches up to
-            # ``seen``; a snapshot of an interrupted emission is never read.
-            tick, seen = marks.agg(F.max(F.struct("tick_us", "epoch")).alias("m")).select("m.*").first()
-            parts.append(self._read("snapshot").filter(F.col("tick_us") == tick).select(*cols))
-        # Pending rows recorded up to the last new tick (pruned by recorded date) ...
-        day_lo, day_hi = (prev // 86_400_000_000), (end // 86_400_000_000)
-        readings = self._read("readings")
-        if readings is not None:
-            days = F.datediff(F.col("recorded_date"), F.lit("1970-01-01"))
-            readings = readings.filter((days >= day_lo) & (days <= day_hi))
-            parts.append(readings.filter((rec > prev) & (rec <= end)).select(*cols))
-        # ... and late rows that arrived since the snapshot was taken (pruned by arrival epoch).
-        late = self._read("late")
-        if late is not None:
-            parts.append(late.filter(F.col("epoch") > seen).select(*cols))
-        if not parts:
-            parts.append(self.spark.createDataFrame([], "kind string, id bigint, zone_id bigint, recorded_at timestamp, "
-                                                         "value decimal(6,2)"))
-        pool = parts[0]
-        for p in parts[1:]:
-            pool = pool.unionByName(p)
-        pool = pool.persist()
-        active = self.zones.filter(F.col("is_active")).select(F.col("id").alias("zone_id"))
-        out = self._values_at_ticks(pool, active, start, end).select(*OUTPUT)
-        ticks_path = f"{self.dir}/ticks"
-        done = self._read("ticks")
-        if done is not None:
-            out = out.join(done.filter(micros(F.col("tick")) >= start).select("zone_id", "tick"), ["zone_id", "tick"],
-                           "left_anti")
-        out.write.mode("append").parquet(ticks_path)
-        best = pool.groupBy("zone_id", "kind").agg(F.max(F.struct("recorded_at", "id", "value")).alias("_b")).select(
-            "kind", F.col("_b.id").alias("id"), "zone_id", F.col("_b.recorded_at").alias("recorded_at"),
-            F.col("_b.value").alias("value"))
-        best.write.mode("append").parquet(f"{self.dir}/snapshot/tick_us={end}")
-        self.spark.createDataFrame([(end,)], "tick_us long").write.mode("append").parquet(
-            f"{self.dir}/marks/epoch={epoch}")
-        pool.unpersist()
-
-    def _values_at_ticks(self, pool: DataFrame, active: DataFrame, start: int, end: int) -> DataFrame:
-        from parasol.operators.asof import asof_join
-
-        seq = F.sequence(F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(end)),
-                         F.make_dt_interval(mins=F.lit(30)))
-        grid = active.select("zone_id", F.explode(seq).alias("tick"))
-        w = asof_join(grid, pool.filter(F.col("kind") == "w"), "zone_id", "tick", ["value"], stored=None, prefix="w_")
-        v = asof_join(grid, pool.filter(F.col("kind") == "v"), "zone_id", "tick", ["value"], stored=None, prefix="v_")
-        both = w.select("zone_id", "tick", F.col("w_value").cast("decimal(6,2)").alias("rainfall_mm")).join(
-            v.select("zone_id", "tick", F.col("v_value").cast("decimal(5,2)").alias("drop_percentage")), ["zone_id", "tick"])
-        kind, ratio = classify_trigger(F.col("rainfall_mm"), F.col("drop_percentage"))
-        return both.withColumn("trigger_type", kind).withColumn("payout_ratio", ratio)
-
-    def on_batch(self, batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        self.absorb(batch, epoch)
-        _, base, _ = self.bounds()
-        if base is not None:
-            self.emit_until(base - self.delay_us, epoch)
-        batch.unpersist()
-
-    def finish(self) -> None:
-        """End of input: emit the remaining ticks up to the latest reading."""
-        _, _, hi = self.bounds()
-        if hi is not None:
-            self.emit_until(hi, self._read("progress").agg(F.max("epoch")).first()[0])
-
-    def output(self) -> DataFrame | None:
-        return self._read("ticks")
-
-
-def start_trigger_stream(weather: DataFrame, volumes: DataFrame, zones: DataFrame, state_dir: str, checkpoint: str,
-                         delay: timedelta = timedelta(days=3), available_now: bool = True):
-    """Start the trigger stream; returns (query, state)."""
+TICKS = ("zone_id bigint, tick timestamp, rainfall_mm decimal(6,2), drop_percentage decimal(5,2), trigger_type string, "
+         "payout_ratio decimal(3,2)")
+
+
+def _readings(rows: DataFrame, kind: str, value: str) -> DataFrame:
+    """Readings in whole microseconds and hundredths, as the state keeps them."""
+    return rows.filter(F.col("zone_id").isNotNull() & F.col("recorded_at").isNotNull()).select(
+        F.lit(kind).alias("kind"), "zone_id", "recorded_at", micros("recorded_at").alias("at"), "id",
+        (F.col(value).cast("decimal(10,2)") * 100).cast("long").alias("hundredths"))
+
+
+class ZoneTicks(StatefulProcessor):
+    """The ticks of one zone. ``held``: the newest reading of each kind for each tick from the last one given out on."""
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState(
+            "zone", "next long, held array<struct<kind:string,tick:long,at:long,id:long,hundredths:long>>")
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        self.state.update((initialState.first, []))
+        self.handle.registerTimer(initialState.first // 1000)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        if self.state.exists():  # zones that aren't active have none
+            first, held = self.state.get()
+            newest = {(h[0], h[1]): tuple(h[2:]) for h in held}
+            for r in rows:
+                slot = (r.kind, max(-(-r.at // TICK_US) * TICK_US, first - TICK_US))
+                newest[slot] = max(newest.get(slot, (-1, -1, None)), (r.at, r.id, r.hundredths), key=lambda x: x[:2])
+            self.state.update((first, [(*k, *v) for k, v in newest.items()]))
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        tick, held = self.state.get()
+        passed = timerValues.getCurrentWatermarkInMs() * 1000
+        coming = sorted((tuple(h) for h in held), key=lambda h: h[1:4], reverse=True)
+        now: dict[str, tuple] = {}
+        while tick <= passed:
+            while coming and coming[-1][1] <= tick:
+                reading = coming.pop()
+                if reading[0] not in now or now[reading[0]][2:4] <= reading[2:4]:
+                    now[reading[0]] = reading
+            yield Row(zone_id=key[0], at=tick, rain=now["rain"][4] if "rain" in now else None,
+                      drop=now["drop"][4] if "drop" in now else None)
+            tick += TICK_US
+        self.state.update((tick, [*now.values(), *coming]))
+        self.handle.registerTimer(tick // 1000)
+
+    def close(self) -> None:
+        pass
+
+
+def start_trigger_stream(weather: DataFrame, volumes: DataFrame, zones: DataFrame, work: str, start: datetime,
+                         delay: timedelta = DELAY, available_now: bool = True):
+    """Start the stream, with its checkpoint and output below ``work``; ticks begin at the first one from ``start`` on."""
     spark = weather.sparkSession
-    state = TriggerState(spark, state_dir, zones, delay)
-    events = reading_events(weather, volumes)
-    writer = events.writeStream.foreachBatch(state.on_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(), state
+    keyed.use_state_store(spark)
+    orders, _ = normalize_volume(volumes)
+    inputs = [keyed.with_end(_readings(rows, kind, value), "recorded_at", f"{work}/end", delay)
+              for rows, kind, value in ((weather, "rain", "rainfall_mm"), (orders, "drop", "drop_percentage"))]
+    first = -(-int(to_instant(start).timestamp() * 1_000_000) // TICK_US) * TICK_US
+    active = zones.filter("is_active").select(F.col("id").alias("zone_id"), F.lit(first).alias("first"))
+    ticks = inputs[0].unionByName(inputs[1]).groupBy("zone_id").transformWithState(
+        ZoneTicks(), "zone_id long, at long, rain long, drop long", "append", "EventTime", active.groupBy("zone_id"))
+    measures = ticks.select(
+        "zone_id", F.timestamp_micros("at").alias("tick"), (F.col("rain") / F.lit(100)).cast("decimal(6,2)").alias("rainfall_mm"),
+        (F.col("drop") / F.lit(100)).cast("decimal(5,2)").alias("drop_percentage"))
+    kind, ratio = classify_trigger(F.col("rainfall_mm"), F.col("drop_percentage"))
+    writer = measures.withColumns({"trigger_type": kind, "payout_ratio": ratio}).select(*OUTPUT).writeStream.format("parquet").option(
+        "path", f"{work}/ticks").option("checkpointLocation", f"{work}/checkpoint").outputMode("append")
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+
+
+def end_input(spark: SparkSession, work: str, last: datetime, delay: timedelta = DELAY) -> None:
+    """State that all readings up to ``last`` have come; the next run of the stream gives out the ticks up to then."""
+    tick = int(to_instant(last).timestamp() * 1_000_000) // TICK_US * TICK_US
+    keyed.end_input(spark, "recorded_at", f"{work}/end", to_instant(datetime.fromisoformat("1970-01-01")) + timedelta(
+        microseconds=tick + 1000), delay)
+
+
+def written_ticks(spark: SparkSession, work: str) -> DataFrame:
+    return spark.read.schema(TICKS).parquet(f"{work}/ticks")
+
+
+def tick_stream(spark: SparkSession, work: str) -> DataFrame:
+    """The ticks as a stream of their own. It takes whole batches of the trigger stream, and so whole ticks."""
+    return spark.readStream.schema(TICKS).parquet(f"{work}/ticks")

@@ -1,149 +1,137 @@
-"""Running rider trust scores from the claim stream plus the Monday 06:00 weekly events.
-
-Events are released in event-time order once the watermark (latest claim time
-seen minus the delay allowance) has passed them: claim events at their
-creation time and, at every Monday 06:00 in the data's span, the weekly
-claim-free and renewal rewards, which need every claim up to that instant.
-Released events are folded onto the per-rider scores kept in the state
-folder with the same clamped fold as the batch job, and history rows are
-appended under keys (rider, time, reason, claim), so a retried batch or a
-restart adds nothing twice.
+"""Running rider trust scores from the claim stream and the Monday 06:00 weekly events.
+
+Spark keeps one state per rider: the score, the covers that weekly rewards
+need, and the claims that wait for the watermark. Timers release claims and
+Mondays in time order, once no earlier claim can come any more, and each
+released event moves the score. The history of changes is written by the file
+sink, each change once, whatever the files the claims come in and after
+restarts; a rider's last change holds the final score.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from collections.abc import Iterator
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
-from parasol.functions.expressions import micros
+from parasol.functions import rules
+from parasol.functions.expressions import DAY_US, midnight, micros, to_instant
 from parasol.operators import trust
-from parasol.sources import ledger
-
-WEEK_US = 7 * 86_400_000_000
-MONDAY_0600_US = 6 * 3_600_000_000 + 4 * 86_400_000_000  # 1970-01-05 was a Monday
-
-
-def mondays(lo_us: int, hi_us: int) -> list[datetime]:
-    """Every Monday 06:00 UTC in [lo, hi]."""
-    k = -(-(lo_us - MONDAY_0600_US) // WEEK_US)
-    out = []
-    t = MONDAY_0600_US + k * WEEK_US
-    while t <= hi_us:
-        out.append(datetime.fromtimestamp(t / 1_000_000, tz=timezone.utc))
-        t += WEEK_US
-    return out
-
-
-def ordered_events(riders: DataFrame, policies: DataFrame, claims: DataFrame, times: list[datetime],
-                   claim_events: DataFrame) -> DataFrame:
-    """Weekly events at ``times`` (first at an instant) and claim events, with a common order key (at, k, o)."""
-    parts = [claim_events.select("user_id", F.col("created_at").alias("at"), F.lit(1).alias("k"),
-                                 F.col("claim_id").alias("o"), "change", "reason", "claim_id")]
-    for t in times:
-        w = trust.weekly_events(riders, policies, claims, F.lit(t)).select(
-            "user_id", "at", F.lit(0).alias("k"), F.col("seq").cast("long").alias("o"), "change", "reason",
-            F.lit(None).cast("bigint").alias("claim_id"))
-        parts.append(w)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def trust_batch(riders: DataFrame, policies: DataFrame, claims: DataFrame) -> DataFrame:
-    """The batch twin of the stream: every event of the claims' span folded at once."""
-    span = claims.agg(F.min(micros(F.col("created_at"))), F.max(micros(F.col("created_at")))).first()
-    times = mondays(span[0], span[1]) if span[0] is not None else []
-    ev = ordered_events(riders, policies, claims, times, trust.claim_trust_events(claims))
-    _, final = trust.fold_scores(trust.start_scores(riders), ev, ["at", "k", "o"])
-    return final.select("user_id", "new_score", F.lower(trust.tier_of(F.col("new_score"))).alias("trust_level"), "events")
-
-
-class TrustStream:
-    def __init__(self, spark: SparkSession, state_dir: str, riders: DataFrame, policies: DataFrame,
-                 delay: timedelta = timedelta(days=3)):
-        self.spark, self.dir, self.riders, self.policies = spark, state_dir.rstrip("/"), riders, policies
-        self.delay_us = int(delay.total_seconds() * 1_000_000)
-
-    def _read(self, name: str) -> DataFrame | None:
-        return ledger.read_ledger(self.spark, f"{self.dir}/{name}")
-
-    def on_batch(self, batch: DataFrame, epoch: int) -> None:
-        rows = batch.select("id", "user_id", "created_at", "fraud_score", "status").persist()
-        ledger.append_ledger(rows, f"{self.dir}/claims", "id")
-        span = rows.agg(F.min(micros(F.col("created_at"))).alias("lo"), F.max(micros(F.col("created_at"))).alias("hi"))
-        span.write.mode("append").parquet(f"{self.dir}/progress/epoch={epoch}")
-        _, hi = self.bounds()
-        if hi is not None:
-            self.release(hi - self.delay_us)
-        rows.unpersist()
-
-    def bounds(self):
-        p = self._read("progress")
-        if p is None:
-            return None, None
-        r = p.agg(F.min("lo"), F.max("hi")).first()
-        return r[0], r[1]
-
-    def released(self) -> int | None:
-        p = self._read("released")
-        return None if p is None else p.agg(F.max("until")).first()[0]
-
-    def release(self, until_us: int) -> None:
-        lo, hi = self.bounds()
-        if lo is None:
-            return
-        done = self.released()
-        start = (lo - 1) if done is None else done
-        until = min(until_us, hi)
-        if until <= start:
-            return
-        claims = self._read("claims")
-        window = claims.filter((micros(F.col("created_at")) > start) & (micros(F.col("created_at")) <= until))
-        times = [m for m in mondays(max(start + 1, lo), until)]
-        ev = ordered_events(self.riders, self.policies, claims, times, trust.claim_trust_events(window))
-        starts = trust.start_scores(self.riders)
-        cur = self.scores()
-        if cur is not None:
-            starts = starts.join(cur.select("user_id", F.col("score").alias("_s")), "user_id", "left").select(
-                "user_id", F.coalesce("_s", "start").alias("start"))
-        history, final = trust.fold_scores(starts, ev, ["at", "k", "o"])
-        hist = history.withColumn("event_key", F.concat_ws("|", "user_id", micros(F.col("at")), "reason", "claim_id"))
-        ledger.append_ledger(hist, f"{self.dir}/history", "event_key")
-        upd = final.select("user_id", F.col("new_score").alias("score"), F.col("events").alias("_n"))
-        if cur is not None:
-            merged = cur.join(upd, "user_id", "full").select(
-                "user_id", F.coalesce(upd["score"], cur["score"]).alias("score"),
-                (F.coalesce(cur["events"], F.lit(0)) + F.coalesce(F.col("_n"), F.lit(0))).alias("events"))
-        else:
-            merged = upd.select("user_id", "score", F.col("_n").alias("events"))
-        merged.write.mode("append").parquet(f"{self.dir}/scores/reached={until}")
-        self.spark.createDataFrame([(until,)], "until long").write.mode("append").parquet(f"{self.dir}/released")
-
-    def scores(self) -> DataFrame | None:
-        """Scores of the latest release whose marker is written; a retried release has its rows twice."""
-        last = self.released()
-        if last is None:
-            return None
-        return self._read("scores").filter(F.col("reached") == last).drop("reached").dropDuplicates(["user_id"])
-
-    def finish(self) -> None:
-        _, hi = self.bounds()
-        if hi is not None:
-            self.release(hi)
-
-    def output(self) -> DataFrame | None:
-        cur = self.scores()
-        if cur is None:
-            return None
-        return cur.select("user_id", F.col("score").cast("int").alias("new_score"),
-                          F.lower(trust.tier_of(F.col("score"))).alias("trust_level"),
-                          F.col("events").cast("int").alias("events"))
-
-
-def start_trust_stream(claims: DataFrame, state: TrustStream, checkpoint: str, available_now: bool = True):
-    writer = claims.writeStream.foreachBatch(state.on_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+from parasol.streaming import keyed
+
+WEEK_US = 7 * DAY_US
+MONDAY_0600_US = 4 * DAY_US + DAY_US // 4  # 1970-01-05 was a Monday
+DELAY = timedelta(days=3)
+HISTORY = ("user_id bigint, number int, at timestamp, claim_id bigint, reason string, change int, old_score int, new_score int")
+
+
+def first_monday(us: int) -> int:
+    """The first Monday 06:00 UTC from ``us`` on."""
+    return MONDAY_0600_US - (MONDAY_0600_US - us) // WEEK_US * WEEK_US
+
+
+def weekly_inputs(riders: DataFrame, policies: DataFrame, start_us: int) -> DataFrame:
+    """Per rider the starting score and, in microseconds, when active covers start and stop and when cover renews."""
+    from_to = F.when(F.col("status") == "active", F.struct(
+        micros("created_at").alias("start"), micros(midnight(F.date_add("end_date", 1))).alias("stop")))
+    renewed = F.when(F.col("auto_renew"), micros(midnight(F.col("start_date"))) + DAY_US // 4)
+    held = policies.groupBy("user_id").agg(F.collect_set(from_to).alias("covers"), F.collect_set(renewed).alias("renewals"))
+    none = F.array().cast("array<bigint>")
+    return trust.start_scores(riders).join(held, "user_id", "left").select(
+        "user_id", F.col("start").cast("int").alias("score"), F.lit(first_monday(start_us)).alias("monday"),
+        *[F.coalesce(c, none).alias(n) for c, n in (("covers.start", "starts"), ("covers.stop", "stops"), ("renewals", "renewals"))])
+
+
+class RiderTrust(StatefulProcessor):
+    """Score of one rider. ``waiting`` holds claims not released yet; those without a change still end a claim-free week."""
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.score = handle.getValueState("score", "score int, number int, monday long, last long, "
+                                          "waiting array<struct<at:long,id:long,change:int,reason:string>>")
+        self.cover = handle.getValueState("cover", "covers array<struct<start:long,stop:long>>, renewals array<long>")
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        covers = list(zip(map(int, initialState.starts), map(int, initialState.stops)))
+        renewals = list(map(int, initialState.renewals))
+        self.score.update((initialState.score, 0, initialState.monday, -1, []))
+        self.cover.update((covers, renewals))
+        self._wake(initialState.monday, [], covers, renewals)
+
+    def _wake(self, monday: int, waiting: list[tuple], covers, renewals) -> None:
+        """Set a timer for the next claim or, while the rider may earn weekly rewards, for the next Monday."""
+        due = [w[0] for w in waiting[:1]]
+        if any(c[1] > monday for c in covers) or any(r >= monday for r in renewals):
+            due.append(monday)
+        if due:
+            self.handle.registerTimer(min(due) // 1000 + 1)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        if self.score.exists():
+            *rest, waiting = self.score.get()
+            waiting = sorted([*(tuple(w) for w in waiting), *((r.at, r.claim_id, r.change, r.reason) for r in rows)],
+                             key=lambda w: w[:2])
+            self.score.update((*rest, waiting))
+            self.handle.registerTimer(waiting[0][0] // 1000 + 1)
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        passed = timerValues.getCurrentWatermarkInMs() * 1000
+        score, number, monday, last, waiting = self.score.get()
+        covers, renewals = self.cover.get()
+        waiting = [tuple(w) for w in waiting]
+        given = 0
+        while True:
+            claim = waiting[given] if given < len(waiting) and waiting[given][0] < passed else None
+            if monday < passed and (claim is None or monday <= claim[0]):
+                at_monday = claim is not None and claim[0] == monday
+                free = last <= monday - WEEK_US and not at_monday and any(c[0] <= monday < c[1] for c in covers)
+                events = [(5, "claim_free_week", None)] * free + [(10, "policy_renewed", None)] * (monday in renewals)
+                at, monday = monday, monday + WEEK_US
+            elif claim is not None:
+                at, last, given = claim[0], claim[0], given + 1
+                events = [(claim[2], claim[3], claim[1])] if claim[2] is not None else []
+            else:
+                break
+            for change, reason, claim_id in events:
+                old, score, number = score, min(100, max(0, score + change)), number + 1
+                yield Row(user_id=key[0], number=number, at=at, claim_id=claim_id, reason=reason, change=change,
+                          old_score=old, new_score=score)
+        self.score.update((score, number, monday, last, waiting[given:]))
+        self._wake(monday, waiting[given:], covers, renewals)
+
+    def close(self) -> None:
+        pass
+
+
+def start_trust_stream(claims: DataFrame, riders: DataFrame, policies: DataFrame, work: str, start: datetime,
+                       delay: timedelta = DELAY, available_now: bool = True):
+    """Start the stream, with its checkpoint and history below ``work``; weekly events count from ``start`` on."""
+    keyed.use_state_store(claims.sparkSession)
+    change = trust.claim_change()
+    events = claims.select("user_id", "created_at", micros("created_at").alias("at"), F.col("id").alias("claim_id"),
+                           change["change"].alias("change"), change["reason"].alias("reason"))
+    known = weekly_inputs(riders, policies, int(to_instant(start).timestamp() * 1_000_000))
+    history = keyed.with_end(events, "created_at", f"{work}/end", delay).groupBy("user_id").transformWithState(
+        RiderTrust(), HISTORY.replace("at timestamp", "at bigint"), "append", "EventTime", known.groupBy("user_id"))
+    writer = history.withColumn("at", F.timestamp_micros("at")).writeStream.format("parquet").option("path", f"{work}/history").option(
+        "checkpointLocation", f"{work}/checkpoint").outputMode("append")
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+
+
+def end_input(spark: SparkSession, work: str, last: datetime, delay: timedelta = DELAY) -> None:
+    """State that all claims up to ``last`` have come; the next run of the stream releases them and the Mondays before."""
+    at = to_instant(last)
+    keyed.end_input(spark, "created_at", f"{work}/end", at.replace(microsecond=at.microsecond // 1000 * 1000) + timedelta(
+        milliseconds=1), delay)
+
+
+def final_scores(spark: SparkSession, work: str) -> DataFrame:
+    """Score, tier and number of events of every rider with an event."""
+    history = spark.read.schema(HISTORY).parquet(f"{work}/history")
+    last = history.groupBy("user_id").agg(F.max(F.struct("number", "new_score")).alias("last"))
+    return last.select("user_id", "last.new_score", F.lower(trust.tier_of(F.col("last.new_score"))).alias("trust_level"),
+                       F.col("last.number").alias("events"))

@@ -1,10 +1,12 @@
 """Streams equal their batch twins under file splits and a restart from the checkpoint."""
 
 import os
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
 from oracle import diff, rows_of_spark, sql_text
+from parasol.functions.expressions import micros
 from parasol.plans import ingest as ingest_jobs
 from parasol.plans import streams
 from parasol.sources.tables import Tables
@@ -12,6 +14,12 @@ from parasol.streaming import feed, triggers
 from parasol.streaming import trust as trust_stream
 
 
+def span(*tables, time="recorded_at"):
+    """First and last instant in the tables."""
+    ends = [r for df in tables for r in df.agg(F.min(micros(time)), F.max(micros(time))).first()]
+    return tuple(datetime.fromtimestamp(us / 1_000_000, tz=timezone.utc) for us in (min(ends), max(ends)))
+
+
 def land_in_parts(df, folder, order, parts):
     """Write ``df`` as ``parts`` files in ``order`` into ``folder`` (one landing per file)."""
     rows = df.orderBy(order).withColumn("_n", F.monotonically_increasing_id())
@@ -61,11 +69,11 @@ def test_trigger_stream_split_equals_batch(spark, data_dir, tmp_path):
     land_in_parts(tb.volume_readings, str(v_dir), "created_at", 3)
     w = spark.readStream.schema(tb.weather_readings.schema).option("maxFilesPerTrigger", 1).parquet(f"{w_dir}/*/*.parquet")
     v = spark.readStream.schema(tb.volume_readings.schema).option("maxFilesPerTrigger", 1).parquet(f"{v_dir}/*/*.parquet")
-    q, state = triggers.start_trigger_stream(w, v, tb.zones, str(tmp_path / "state"), str(tmp_path / "ck"))
-    q.awaitTermination()
-    state.finish()
-    out = state.output().select(*triggers.OUTPUT)
-    assert diff(out, sql_text("trigger_stream"), root) is None
+    work, (first, last) = str(tmp_path / "work"), span(tb.weather_readings, tb.volume_readings)
+    triggers.start_trigger_stream(w, v, tb.zones, work, first).awaitTermination()
+    triggers.end_input(spark, work, last)
+    triggers.start_trigger_stream(w, v, tb.zones, work, first).awaitTermination()
+    assert diff(triggers.written_ticks(spark, work), sql_text("trigger_stream"), root) is None
 
 
 def test_trust_stream_equals_batch(spark, data_dir, tmp_path):
@@ -74,12 +82,11 @@ def test_trust_stream_equals_batch(spark, data_dir, tmp_path):
     c_dir = tmp_path / "c"
     land_in_parts(tb.claims, str(c_dir), "created_at", 4)
     src = spark.readStream.schema(tb.claims.schema).option("maxFilesPerTrigger", 1).parquet(f"{c_dir}/*/*.parquet")
-    state = trust_stream.TrustStream(spark, str(tmp_path / "state"), tb.riders, tb.policies)
-    q = trust_stream.start_trust_stream(src, state, str(tmp_path / "ck"))
-    q.awaitTermination()
-    state.finish()
-    want = trust_stream.trust_batch(tb.riders, tb.policies, tb.claims)
-    assert rows_of_spark(state.output()) == rows_of_spark(want)
+    work, (first, last) = str(tmp_path / "work"), span(tb.claims, time="created_at")
+    trust_stream.start_trust_stream(src, tb.riders, tb.policies, work, first).awaitTermination()
+    trust_stream.end_input(spark, work, last)
+    trust_stream.start_trust_stream(src, tb.riders, tb.policies, work, first).awaitTermination()
+    assert diff(trust_stream.final_scores(spark, work), sql_text("trust_stream"), root) is None
 
 
 def test_claim_stream_rerun_writes_nothing_twice(spark, data_dir, tmp_path):
@@ -109,21 +116,22 @@ def test_trigger_stream_restart_from_checkpoint(spark, data_dir, tmp_path):
     v_parts = land_in_parts(tb.volume_readings, str(tmp_path / "vs"), "created_at", 4)
     w_dir, v_dir = str(tmp_path / "w"), str(tmp_path / "v")
 
+    work, (first, last) = str(tmp_path / "work"), span(tb.weather_readings, tb.volume_readings)
+
     def run():
         w = spark.readStream.schema(tb.weather_readings.schema).option("maxFilesPerTrigger", 1).parquet(w_dir)
         v = spark.readStream.schema(tb.volume_readings.schema).option("maxFilesPerTrigger", 1).parquet(v_dir)
-        q, state = triggers.start_trigger_stream(w, v, tb.zones, str(tmp_path / "state"), str(tmp_path / "ck"))
-        q.awaitTermination()
-        return state
+        triggers.start_trigger_stream(w, v, tb.zones, work, first).awaitTermination()
 
     _move(w_parts[:2], w_dir, "a")
     _move(v_parts[:2], v_dir, "a")
     run()
     _move(w_parts[2:], w_dir, "b")
     _move(v_parts[2:], v_dir, "b")
-    state = run()
-    state.finish()
-    out = state.output().select(*triggers.OUTPUT)
+    run()
+    triggers.end_input(spark, work, last)
+    run()
+    out = triggers.written_ticks(spark, work)
     assert out.count() == out.select("zone_id", "tick").distinct().count()
     assert diff(out, sql_text("trigger_stream"), root) is None
 
@@ -133,25 +141,25 @@ def test_trust_stream_restart_from_checkpoint(spark, data_dir, tmp_path):
     tb = Tables(spark, root)
     parts = land_in_parts(tb.claims, str(tmp_path / "cs"), "created_at", 4)
     c_dir = str(tmp_path / "c")
-    state = trust_stream.TrustStream(spark, str(tmp_path / "state"), tb.riders, tb.policies)
+    work, (first, last) = str(tmp_path / "work"), span(tb.claims, time="created_at")
 
     def run():
         src = spark.readStream.schema(tb.claims.schema).option("maxFilesPerTrigger", 1).parquet(c_dir)
-        trust_stream.start_trust_stream(src, state, str(tmp_path / "ck")).awaitTermination()
+        trust_stream.start_trust_stream(src, tb.riders, tb.policies, work, first).awaitTermination()
 
     _move(parts[:2], c_dir, "a")
     run()
     _move(parts[2:], c_dir, "b")
     run()
-    state.finish()
-    want = trust_stream.trust_batch(tb.riders, tb.policies, tb.claims)
-    assert rows_of_spark(state.output()) == rows_of_spark(want)
+    trust_stream.end_input(spark, work, last)
+    run()
+    assert diff(trust_stream.final_scores(spark, work), sql_text("trust_stream"), root) is None
+    history = spark.read.parquet(f"{work}/history")
+    assert history.count() == history.select("user_id", "number").distinct().count()
 
 
 def test_streams_go_on_after_a_finished_run(spark, tmp_path):
     """Three runs to the end, with a gap of more than three days, end where one run over everything does."""
-    from datetime import timedelta
-
     from tiny import claim, reading, rider, utc, volume, write_tables, zone
 
     day = utc(2024, 2, 1)
@@ -160,15 +168,23 @@ def test_streams_go_on_after_a_finished_run(spark, tmp_path):
     held = [claim(i, 1, day + timedelta(days=n), status="fraud_hold", score="8.00") for i, n in enumerate([0, 1, 6])]
     tb = write_tables(spark, zones=[zone(1)], riders=[rider(1, trust=60)], weather_readings=weather, volume_readings=orders,
                       claims=held)
-    triggered, scored = triggers.TriggerState(spark, f"{tmp_path}/t", tb.zones, timedelta(days=3)), \
-        trust_stream.TrustStream(spark, f"{tmp_path}/s", tb.riders, tb.policies)
-    for i in range(3):
-        triggered.on_batch(triggers.reading_events(tb.weather_readings, tb.volume_readings).filter(F.col("id") == i), i)
-        triggered.finish()
-        scored.on_batch(tb.claims.filter(F.col("id") == i), i)
-        scored.finish()
-    rain = {r.tick: r.trigger_type for r in triggered.output().collect()}
+    folders = {n: str(tmp_path / n) for n in ("weather_readings", "volume_readings", "claims")}
+    source = lambda n: spark.readStream.schema(tb.table(n).schema).parquet(folders[n])
+    t_work, s_work = str(tmp_path / "t"), str(tmp_path / "s")
+
+    def run():
+        triggers.start_trigger_stream(source("weather_readings"), source("volume_readings"), tb.zones, t_work, day).awaitTermination()
+        trust_stream.start_trust_stream(source("claims"), tb.riders, tb.policies, s_work, day).awaitTermination()
+
+    for i, n in enumerate([0, 1, 6]):
+        for name, folder in folders.items():
+            tb.table(name).filter(F.col("id") == i).write.mode("append").parquet(folder)
+        run()
+        triggers.end_input(spark, t_work, day + timedelta(days=n))
+        trust_stream.end_input(spark, s_work, day + timedelta(days=n))
+        run()
+    rain = {r.tick: r.trigger_type for r in triggers.written_ticks(spark, t_work).collect()}
     assert len(rain) == 6 * 48 + 1
     assert {str(t)[:10] for t, kind in rain.items() if kind != "none"} == {"2024-02-01"}
-    want = {r.user_id: (r.new_score, r.events) for r in trust_stream.trust_batch(tb.riders, tb.policies, tb.claims).collect()}
-    assert {r.user_id: (r.new_score, r.events) for r in scored.output().collect()} == want
+    # three claims held for fraud, 25 points each, and no weekly reward without cover
+    assert {r.user_id: (r.new_score, r.events) for r in trust_stream.final_scores(spark, s_work).collect()} == {1: (0, 3)}
