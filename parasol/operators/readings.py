@@ -66,10 +66,11 @@ def zone_latest_volume(volumes: DataFrame, zones: DataFrame, t: Column) -> DataF
     )
 
 
-def classify_trigger(rain: Column, drop: Column) -> tuple[Column, Column]:
-    """(trigger_type, payout_ratio) from rain and drop; NULL never hits."""
-    rain_hit = F.coalesce(rain >= rules.RAIN_TRIGGER_MM, F.lit(False))
-    drop_hit = F.coalesce(drop >= rules.DROP_TRIGGER_PCT, F.lit(False))
+def classify_trigger(rain: Column, drop: Column, rain_from: Column | int = rules.RAIN_TRIGGER_MM,
+                     drop_from: Column | int = rules.DROP_TRIGGER_PCT) -> tuple[Column, Column]:
+    """(trigger_type, payout_ratio) from rain and drop, which trigger from their thresholds on; NULL never hits."""
+    rain_hit = F.coalesce(rain >= rain_from, F.lit(False))
+    drop_hit = F.coalesce(drop >= drop_from, F.lit(False))
     kind = (
         F.when(rain_hit & drop_hit, "combined")
         .when(rain_hit, "rainfall")

@@ -3,14 +3,14 @@
 The sweep at tick T creates a claim for a live policy in a triggered zone
 unless that policy and trigger type already have a claim in (T - 4 h, T],
 stored or created by an earlier tick. Because suppression depends on earlier
-*output*, the replay folds each (policy, type)'s firing ticks in time order:
+*output*, the replay follows each (policy, type) in time, but by jumps:
 
 1. zone triggers at every tick, by an as-of join of the (zone, tick) grid with
    the readings (the grid is zones x ticks, never policies x ticks);
-2. firing ticks per (zone, day), joined to each policy's live days, so a
-   policy only meets the ticks of its own term;
-3. per (policy, type) the firing ticks and stored claim times are sorted and
-   folded with ``aggregate``; the group is bounded by one policy's term;
+2. per zone and type one array that tells, for every tick, the next one that
+   fires; it is as small as the zones are few and goes to the policies;
+3. each policy jumps from claim to claim: to the next firing tick, then over
+   the 4 hours that its claim, or a stored one, suppresses;
 4. emitted claims are scored with the rule look-backs together with the
    stored history, so scores never feed back into suppression.
 """
@@ -20,14 +20,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parasol.functions import rules
-from parasol.functions.expressions import HOUR_US, micros, money, to_instant
+from parasol.functions.expressions import HOUR_US, MINUTE_US, dec, micros, midnight, money, to_instant
 from parasol.functions.joins import small
 from parasol.operators.asof import asof_join
-from parasol.operators.claims import claim_status, rule_scores, score_new_claims
+from parasol.operators.claims import claim_status, score_new_claims
 from parasol.operators.readings import classify_trigger, normalize_volume
 
 
@@ -50,18 +50,33 @@ def zone_triggers_at_ticks(grid: DataFrame, weather: DataFrame, volumes: DataFra
     return both.withColumn("trigger_type", kind).withColumn("payout_ratio", ratio)
 
 
-def _emit_fold(events: Column, gap_us: int) -> Column:
-    """Fold sorted (us, kind, ...) events: kind 0 is a stored claim, kind 1 a firing tick that emits if the gap allows."""
-    init = F.struct(F.lit(None).cast("long").alias("last"), F.array().cast("array<long>").alias("out"))
+def next_firing(firing: DataFrame, keys: Sequence[str], ticks: int) -> DataFrame:
+    """Per ``keys`` an array ``next``: for each tick from 0 to ``ticks`` the first from there on that fires, or NULL."""
+    cells = firing.select(*keys).distinct().withColumn("n", F.explode(F.sequence(F.lit(0), F.lit(ticks))))
+    hits = firing.select(*keys, "n", F.col("n").alias("hit"))
+    back = Window.partitionBy(*keys).orderBy(F.desc("n"))
+    return cells.join(hits, [*keys, "n"], "left").withColumn("next", F.min("hit").over(back)).groupBy(*keys).agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("n", "next"))), lambda x: x["next"]).alias("next"))
 
-    def step(acc, e):
-        stored = e["kind"] == 0
-        free = acc["last"].isNull() | (acc["last"] <= e["us"] - F.lit(gap_us))
-        last = F.when(stored, F.greatest(acc["last"], e["us"])).when(free, e["us"]).otherwise(acc["last"])
-        out = F.when(~stored & free, F.array_append(acc["out"], e["us"])).otherwise(acc["out"])
-        return F.struct(last.alias("last"), out.alias("out"))
 
-    return F.aggregate(events, init, step)["out"]
+def claim_ticks(following: Column, first: Column, last: Column, gap: int, held: Column) -> Column:
+    """Ticks from ``first`` to ``last`` at which one policy gets claims.
+
+    ``following`` is a :func:`next_firing` array, ``gap`` how many ticks a
+    claim suppresses, and ``held`` has the (start, stop) that each stored
+    claim does. Each turn makes a claim or passes a stored one.
+    """
+    turns = F.sequence(F.lit(0), F.floor((last - first) / gap).cast("int") + F.size(held) + 1)
+    start = F.struct(first.cast("int").alias("at"), F.array().cast("array<int>").alias("out"))
+
+    def turn(acc, _):
+        tick = F.get(following, acc["at"])
+        until = F.array_max(F.transform(F.filter(held, lambda h: (h["start"] <= tick) & (tick < h["stop"])), lambda h: h["stop"]))
+        over = tick.isNull() | (tick > last)
+        return F.struct(F.when(over, F.lit(None)).otherwise(F.coalesce(until, tick + gap)).cast("int").alias("at"),
+                        F.when(over | until.isNotNull(), acc["out"]).otherwise(F.array_append(acc["out"], tick)).alias("out"))
+
+    return F.when(first <= last, F.aggregate(turns, start, turn)["out"])
 
 
 def firing_ticks(zones: DataFrame, weather: DataFrame, volumes: DataFrame, start: datetime, end: datetime,
@@ -77,64 +92,73 @@ def replay_claims(zones: DataFrame, weather: DataFrame, volumes: DataFrame, poli
                   step_minutes: int = rules.SWEEP_MINUTES) -> DataFrame:
     """Every claim the sweep would create at each tick of [start, end], in order, with no fraud model."""
     firing = firing_ticks(zones, weather, volumes, start, end, step_minutes)
-    return claims_from_firing(firing, policies, riders, stored, start, end).drop(
+    return claims_from_firing(firing, policies, riders, stored, start, end, step_minutes, zones=zones).drop(
         "duplicate_score", "velocity_score", "zone_mismatch_score")
 
 
 def claims_from_firing(firing: DataFrame, policies: DataFrame, riders: DataFrame, stored: DataFrame,
-                       start: datetime, end: datetime) -> DataFrame:
-    """Claims emitted by the sweep at the firing ticks in [start, end], suppression and scores included."""
-    firing = firing.withColumn("day", F.to_date("tick"))
+                       start: datetime, end: datetime, step_minutes: int = rules.SWEEP_MINUTES,
+                       zones: DataFrame | None = None, group_col: str | None = None, groups: Sequence[str] = ()) -> DataFrame:
+    """Claims emitted by the sweep at the firing ticks in [start, end], suppression and scores included.
+
+    With ``group_col`` in ``firing`` (one of the short list ``groups``) each
+    group is a replay of its own over the same policies and stored claims.
+    """
     s, e = to_instant(start), to_instant(end)
+    t0, step = int(s.timestamp() * 1_000_000), step_minutes * MINUTE_US
+    ticks, gap = (int(e.timestamp() * 1_000_000) - t0) // step, -(-rules.SUPPRESS_HOURS * HOUR_US // step)
+    number = lambda us: F.ceil((us - t0) / F.lit(step)).cast("int")  # the first tick from an instant on
+    keys = [*([group_col] if group_col else []), "zone_id", "trigger_type", "payout_ratio"]
+    numbered = firing.select(*keys, number(micros(F.col("tick"))).alias("n"))
+    # For each zone at most three arrays per group, of an int per tick.
+    arrays = small(next_firing(numbered, keys, ticks), per=zones, times=max(1, len(groups)) * 3 * (ticks // 16 + 1))
     pol = policies.filter(
         (F.col("status") == "active") & (F.col("created_at") <= F.lit(e)) & (F.col("end_date") >= F.lit(s.date()))
-    ).select(F.col("id").alias("policy_id"), "user_id", "zone_id", "coverage_amount", "created_at", "end_date")
-    first_day = F.greatest(F.to_date("created_at"), F.lit(s.date()))
-    last_day = F.least(F.col("end_date"), F.lit(e.date()))
-    pol_days = pol.filter(first_day <= last_day).withColumn("day", F.explode(F.sequence(first_day, last_day)))
-    hits = pol_days.join(firing, ["zone_id", "day"]).filter(F.col("tick") >= F.col("created_at"))
-    ticks = hits.select(
-        "policy_id", "trigger_type",
-        F.struct(micros(F.col("tick")).alias("us"), F.lit(1).alias("kind"), "user_id", "zone_id",
-                 money(F.col("coverage_amount") * F.col("payout_ratio")).alias("amount")).alias("e"),
-    )
-    gap = rules.SUPPRESS_HOURS * HOUR_US
+    ).select(F.col("id").alias("policy_id"), "user_id", "zone_id", "coverage_amount",
+             F.greatest(F.lit(0), number(micros("created_at"))).alias("first"),
+             F.least(F.lit(ticks), number(micros(midnight(F.date_add("end_date", 1)))) - 1).alias("last"))
+    at = micros("created_at")
     prior = stored.filter(
         F.col("trigger_type").isin(*rules.TRIGGER_TYPES)
-        & (F.col("created_at") > F.lit(s) - F.expr(f"INTERVAL {rules.SUPPRESS_HOURS} HOURS"))
-        & (F.col("created_at") <= F.lit(e))
-    ).select(
-        "policy_id", "trigger_type",
-        F.struct(micros(F.col("created_at")).alias("us"), F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("user_id"),
-                 F.lit(None).cast("bigint").alias("zone_id"), F.lit(None).cast("decimal(10,2)").alias("amount")).alias("e"),
-    )
-    grouped = ticks.unionByName(prior).groupBy("policy_id", "trigger_type").agg(
-        F.sort_array(F.collect_list("e")).alias("_ev")
-    )
-    emitted_us = grouped.select("policy_id", "trigger_type", "_ev", _emit_fold(F.col("_ev"), gap).alias("_out"))
-    emitted = emitted_us.select(
-        "policy_id", "trigger_type",
-        F.explode(F.filter("_ev", lambda x: (x["kind"] == 1) & F.array_contains(F.col("_out"), x["us"]))).alias("x"),
-    ).select(
-        "policy_id", "trigger_type", F.col("x.user_id").alias("user_id"), F.col("x.zone_id").alias("zone_id"),
-        F.col("x.amount").alias("claim_amount"), F.timestamp_micros(F.col("x.us")).alias("created_at"),
-    )
-    hist = stored.filter(
-        (F.col("created_at") > F.lit(s) - F.expr(f"INTERVAL {rules.VELOCITY_DAYS} DAYS")) & (F.col("created_at") <= F.lit(e))
-    ).select("user_id", "zone_id", "trigger_type", "created_at",
-             F.struct(F.lit(0).alias("k"), F.col("id").alias("o")).alias("_tie"), F.lit(False).alias("_new"))
-    fresh = emitted.withColumn("_tie", F.struct(F.lit(1).alias("k"), F.col("policy_id").alias("o"))).withColumn(
-        "_new", F.lit(True)
-    )
-    scored = rule_scores(fresh.unionByName(hist, allowMissingColumns=True), riders, tie="_tie", target="_new")
+        & (F.col("created_at") > F.lit(s) - F.expr(f"INTERVAL {rules.SUPPRESS_HOURS} HOURS")) & (F.col("created_at") <= F.lit(e))
+    ).groupBy("policy_id", "trigger_type").agg(F.collect_set(F.struct(
+        number(at).alias("start"), number(at + rules.SUPPRESS_HOURS * HOUR_US).alias("stop"))).alias("held"))
+    met = pol.join(arrays, "zone_id").join(prior, ["policy_id", "trigger_type"], "left")
+    held = F.coalesce("held", F.array().cast("array<struct<start:int,stop:int>>"))
+    emitted = met.withColumn("n", F.explode(claim_ticks(F.col("next"), F.col("first"), F.col("last"), gap, held))).select(
+        *keys[:-1], "policy_id", "user_id", money(F.col("coverage_amount") * F.col("payout_ratio")).alias("claim_amount"),
+        F.timestamp_micros(F.lit(t0) + F.col("n").cast("long") * step).alias("created_at"))
+    scored = score_new_claims(emitted, stored, riders, F.lit(s), F.lit(e), group_col=group_col, groups=groups)
     score = F.least(F.lit(10), F.col("rule_score")).cast("decimal(4,2)")
     return scored.select(
-        "policy_id", "created_at", "user_id", "zone_id", "trigger_type", "claim_amount",
+        *keys[:-3], "policy_id", "created_at", "user_id", "zone_id", "trigger_type", "claim_amount",
         score.alias("fraud_score"), claim_status(score).alias("status"), "duplicate_score", "velocity_score",
         "zone_mismatch_score",
     )
 
 
+def threshold_backtest(thresholds: Sequence[tuple], zones: DataFrame, weather: DataFrame, volumes: DataFrame,
+                       policies: DataFrame, riders: DataFrame, stored: DataFrame, start: datetime, end: datetime,
+                       step_minutes: int = rules.SWEEP_MINUTES) -> DataFrame:
+    """Claims and amounts per zone and status, had the (rain, order drop) ``thresholds`` been in force over [start, end].
+
+    Readings, policies and claims are read once for all pairs. Claims stored
+    from ``start`` on came from the thresholds then in force and don't count.
+    """
+    pairs = F.array(*[F.struct(F.lit(f"{r}/{d}").alias("pair"), dec(r, 6, 2).alias("rain_threshold"), dec(d, 5, 2).alias("drop_threshold"))
+                      for r, d in thresholds])
+    at = zone_triggers_at_ticks(tick_grid(zones, start, end, step_minutes), weather, volumes).select(
+        "zone_id", "tick", "rainfall_mm", "drop_percentage", F.inline(pairs))
+    kind, ratio = classify_trigger(*map(F.col, ("rainfall_mm", "drop_percentage", "rain_threshold", "drop_threshold")))
+    firing = at.withColumns({"trigger_type": kind, "payout_ratio": ratio}).filter("trigger_type != 'none'")
+    claims = claims_from_firing(firing, policies, riders, stored.filter(F.col("created_at") < F.lit(to_instant(start))), start, end,
+                                step_minutes, zones, "pair", [f"{r}/{d}" for r, d in thresholds])
+    of = F.element_at(F.filter(pairs, lambda p: p["pair"] == F.col("pair")), 1)
+    return claims.groupBy("pair", "zone_id", "status").agg(
+        F.count("*").alias("claims"), F.sum("claim_amount").cast("decimal(20,2)").alias("amount")).select(
+        of["rain_threshold"].alias("rain_threshold"), of["drop_threshold"].alias("drop_threshold"), "zone_id", "status", "claims", "amount")
+
+
 def scenario_rows(zones: DataFrame, name: str, zone_ids: Sequence[int] | None = None, rainfall_mm: float = 85.0,
                   drop_percentage: float = 55.0, active_only: bool = True) -> DataFrame:
     """One what-if scenario: the chosen zones (all active ones by default) at the given rain and order drop."""

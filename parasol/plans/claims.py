@@ -7,6 +7,7 @@ idempotently: a rerun at the same ``t`` adds nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from parasol.functions.rules import DEFAULT_AS_OF
 from parasol.operators import claims as ops
 from parasol.operators import fraud as fraud_ops
 from parasol.operators.replay import replay_claims
+from parasol.operators.replay import threshold_backtest as backtest
 from parasol.operators.replay import zone_trigger_hours as trigger_hours
 from parasol.operators.reports import created_by
 from parasol.plans.zones import _tables, triggers_at
@@ -65,6 +67,15 @@ def claim_replay(spark: SparkSession, root: str, start: datetime | None = None,
                          start, end, step_minutes)
 
 
+def threshold_backtest(spark: SparkSession, root: str, start: datetime | None = None, end: datetime | None = None,
+                       thresholds: Sequence[tuple] = ((60, 40), (50, 40), (60, 30), (75, 50))) -> DataFrame:
+    """What [start, end] (default: the week before t) would have cost under other (rain mm, order drop %) thresholds."""
+    tb = _tables(spark, root)
+    end = to_instant(end or DEFAULT_AS_OF)
+    start = to_instant(start or end - timedelta(days=7))
+    return backtest(thresholds, tb.zones, tb.weather_readings, tb.volume_readings, tb.policies, tb.riders, tb.claims, start, end)
+
+
 def payout_settlement(spark: SparkSession, root: str, t: datetime = DEFAULT_AS_OF) -> DataFrame:
     """A completed UPI payout for every approved claim with none yet."""
     tb = _tables(spark, root)
