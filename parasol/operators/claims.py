@@ -163,6 +163,21 @@ def settle_payouts(claims: DataFrame, payouts: DataFrame, riders: DataFrame, t:
     )
 
 
+def retry_payouts(claims: DataFrame, payouts: DataFrame, riders: DataFrame, t: Column) -> DataFrame:
+    """A new payout for each approved or paid claim whose payouts have all failed.
+
+    Any other payout, one without status too, may still bring the money.
+    """
+    tried = payouts.filter(F.col("created_at") <= t).groupBy("claim_id").agg(
+        F.count("*").alias("failed_attempts"), F.count_if(F.col("status") == "failed").alias("_failed")
+    ).filter(F.col("failed_attempts") == F.col("_failed")).drop("_failed")
+    due = claims.filter(F.col("status").isin("approved", "paid") & (F.col("created_at") <= t)).select(
+        F.col("id").alias("claim_id"), "user_id", F.col("claim_amount").alias("amount")).join(tried, "claim_id")
+    return due.join(riders.select(F.col("id").alias("user_id"), "upi_id"), "user_id", "left").select(
+        "claim_id", doc_number("PAY", t, F.col("claim_id"), F.lit("retry"), t).alias("payout_number"), "user_id", "amount", "upi_id",
+        F.lit("upi").alias("payment_method"), F.lit("completed").alias("status"), t.alias("initiated_at"), "failed_attempts")
+
+
 def payout_rows(settled: DataFrame, t: Column) -> DataFrame:
     """Ledger rows for settled payouts; the id is a hash of the payout number."""
     return settled.select(

@@ -18,7 +18,7 @@ stored or created by an earlier tick. Because suppression depends on earlier
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ from parasol.functions import rules
 from parasol.functions.expressions import HOUR_US, MINUTE_US, dec, micros, midnight, money, to_instant
 from parasol.functions.joins import small
 from parasol.operators.asof import asof_join
-from parasol.operators.claims import claim_status, score_new_claims
+from parasol.operators.claims import claim_status, live_policies, score_new_claims
 from parasol.operators.readings import classify_trigger, normalize_volume
 
 
@@ -80,9 +80,9 @@ def claim_ticks(following: Column, first: Column, last: Column, gap: int, held:
 
 
 def firing_ticks(zones: DataFrame, weather: DataFrame, volumes: DataFrame, start: datetime, end: datetime,
-                 step_minutes: int = rules.SWEEP_MINUTES) -> DataFrame:
+                 step_minutes: int = rules.SWEEP_MINUTES, stored_time: str | None = "created_at") -> DataFrame:
     """(zone_id, tick, trigger_type, payout_ratio) of active zones whose trigger fires at a tick of [start, end]."""
-    return zone_triggers_at_ticks(tick_grid(zones, start, end, step_minutes), weather, volumes).filter(
+    return zone_triggers_at_ticks(tick_grid(zones, start, end, step_minutes), weather, volumes, stored_time).filter(
         F.col("trigger_type") != "none"
     ).select("zone_id", "tick", "trigger_type", "payout_ratio")
 
@@ -98,11 +98,14 @@ def replay_claims(zones: DataFrame, weather: DataFrame, volumes: DataFrame, poli
 
 def claims_from_firing(firing: DataFrame, policies: DataFrame, riders: DataFrame, stored: DataFrame,
                        start: datetime, end: datetime, step_minutes: int = rules.SWEEP_MINUTES,
-                       zones: DataFrame | None = None, group_col: str | None = None, groups: Sequence[str] = ()) -> DataFrame:
+                       zones: DataFrame | None = None, group_col: str | None = None, groups: Sequence[str] = (),
+                       later_claims_count: bool = False) -> DataFrame:
     """Claims emitted by the sweep at the firing ticks in [start, end], suppression and scores included.
 
     With ``group_col`` in ``firing`` (one of the short list ``groups``) each
     group is a replay of its own over the same policies and stored claims.
+    With ``later_claims_count`` a stored claim suppresses the hours before it
+    as well as those after.
     """
     s, e = to_instant(start), to_instant(end)
     t0, step = int(s.timestamp() * 1_000_000), step_minutes * MINUTE_US
@@ -117,12 +120,13 @@ def claims_from_firing(firing: DataFrame, policies: DataFrame, riders: DataFrame
     ).select(F.col("id").alias("policy_id"), "user_id", "zone_id", "coverage_amount",
              F.greatest(F.lit(0), number(micros("created_at"))).alias("first"),
              F.least(F.lit(ticks), number(micros(midnight(F.date_add("end_date", 1)))) - 1).alias("last"))
-    at = micros("created_at")
+    at, hours = micros("created_at"), F.expr(f"INTERVAL {rules.SUPPRESS_HOURS} HOURS")
+    before = rules.SUPPRESS_HOURS * HOUR_US - 1 if later_claims_count else 0
     prior = stored.filter(
         F.col("trigger_type").isin(*rules.TRIGGER_TYPES)
-        & (F.col("created_at") > F.lit(s) - F.expr(f"INTERVAL {rules.SUPPRESS_HOURS} HOURS")) & (F.col("created_at") <= F.lit(e))
+        & (F.col("created_at") > F.lit(s) - hours) & (F.col("created_at") <= (F.lit(e) + hours if later_claims_count else F.lit(e)))
     ).groupBy("policy_id", "trigger_type").agg(F.collect_set(F.struct(
-        number(at).alias("start"), number(at + rules.SUPPRESS_HOURS * HOUR_US).alias("stop"))).alias("held"))
+        number(at - before).alias("start"), number(at + rules.SUPPRESS_HOURS * HOUR_US).alias("stop"))).alias("held"))
     met = pol.join(arrays, "zone_id").join(prior, ["policy_id", "trigger_type"], "left")
     held = F.coalesce("held", F.array().cast("array<struct<start:int,stop:int>>"))
     emitted = met.withColumn("n", F.explode(claim_ticks(F.col("next"), F.col("first"), F.col("last"), gap, held))).select(
@@ -216,3 +220,46 @@ def zone_trigger_hours(zones: DataFrame, weather: DataFrame, volumes: DataFrame,
     return firing.groupBy("zone_id", F.to_date("tick").alias("date"), "trigger_type").agg(
         F.count("*").alias("ticks")
     ).withColumn("hours", F.col("ticks") * F.lit(step_minutes / 60.0))
+
+
+def full_weeks(first_us: int | None, last_us: int | None) -> list[datetime]:
+    """The Mondays, 00:00 UTC, of the weeks that lie wholly between two instants."""
+    if first_us is None:
+        return []
+    at = datetime.fromtimestamp(first_us / 1_000_000, tz=timezone.utc)
+    monday = at.replace(hour=0, minute=0, second=0, microsecond=0) - timedelta(days=at.weekday())
+    monday += timedelta(days=7 * (monday < at))
+    weeks = int((last_us / 1_000_000 - monday.timestamp()) // (7 * 86_400))
+    return [monday + timedelta(days=7 * k) for k in range(weeks)]
+
+
+def burn_analysis(zones: DataFrame, weather: DataFrame, volumes: DataFrame, policies: DataFrame, t: Column) -> DataFrame:
+    """Per active zone and full week of weather: the book live at ``t``, its premiums, and the claims that the week would bring.
+
+    All policies of a zone get the same claims in a week, so these are
+    followed once per zone and week and multiplied by the zone's book.
+    """
+    amounts = {kind: F.sum(money(F.col("coverage_amount") * dec(rules.PAYOUT_RATIO[kind], 3, 2))) for kind in rules.TRIGGER_TYPES}
+    book = live_policies(policies, t).groupBy("zone_id").agg(
+        F.count("*").alias("policies"), F.sum("weekly_premium").alias("premium"), *[a.alias(k) for k, a in amounts.items()]).join(
+        small(zones.filter("is_active").select(F.col("id").alias("zone_id"))), "zone_id")
+    first, last = weather.agg(F.min(micros("recorded_at")), F.max(micros("recorded_at"))).first()
+    weeks = full_weeks(first, last)
+    cells = book.select("zone_id", F.explode(F.array(*map(F.lit, weeks)) if weeks else F.array().cast("array<timestamp>")).alias("week"))
+    ticks = 7 * 24 * 60 // rules.SWEEP_MINUTES
+    grid = cells.select("zone_id", "week", F.explode(F.sequence(F.lit(0), F.lit(ticks - 1))).alias("n")).withColumn(
+        "tick", F.timestamp_micros(micros("week") + F.col("n").cast("long") * (rules.SWEEP_MINUTES * MINUTE_US)))
+    fired = zone_triggers_at_ticks(grid.select("zone_id", "tick"), weather, volumes, stored_time=None).filter("trigger_type != 'none'")
+    keys = ["zone_id", "week", "trigger_type"]
+    following = next_firing(fired.join(grid, ["zone_id", "tick"]), keys, ticks - 1)
+    none = F.array().cast("array<struct<start:int,stop:int>>")
+    gap = rules.SUPPRESS_HOURS * 60 // rules.SWEEP_MINUTES
+    made = following.select(*keys, F.size(claim_ticks(F.col("next"), F.lit(0), F.lit(ticks - 1), gap, none)).alias("n"))
+    per_week = made.groupBy("zone_id", "week").pivot("trigger_type", rules.TRIGGER_TYPES).agg(F.sum("n")).select(
+        "zone_id", "week", *[F.col(k).alias(f"n_{k}") for k in rules.TRIGGER_TYPES])
+    out = cells.select("zone_id", "week").join(per_week, ["zone_id", "week"], "left").join(book, "zone_id")
+    times = {k: F.coalesce(f"n_{k}", F.lit(0)) for k in rules.TRIGGER_TYPES}
+    return out.select(
+        "zone_id", F.to_date("week").alias("week_start"), "policies", F.col("premium").cast("decimal(20,2)").alias("premium"),
+        (F.col("policies") * sum(times.values(), F.lit(0))).alias("claims"),
+        sum((times[k].cast("decimal(10,0)") * F.col(k) for k in times), F.lit(0)).cast("decimal(20,2)").alias("loss"))

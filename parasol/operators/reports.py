@@ -514,3 +514,19 @@ def zone_live_claims(claims: DataFrame, riders: DataFrame, t: Column, zone_id: i
     return new.join(who, "user_id").select(
         F.col("id").alias("claim_id"), "zone_id", "claim_number", "policy_id", "user_id", "full_name", "phone",
         "trigger_type", "claim_amount", "fraud_score", "status", "created_at")
+
+
+def cover_retention(policies: DataFrame, t: Column) -> DataFrame:
+    """Per week in which riders first bought cover and each week since: how many of them bought, and for how much."""
+    monday = F.to_date(F.date_trunc("week", "start_date"))
+    bought = policies.filter((F.col("created_at") <= t) & (F.col("start_date") <= F.to_date(t))).groupBy(
+        "user_id", monday.alias("week")).agg(F.sum("weekly_premium").alias("premium"))
+    joined = bought.groupBy("user_id").agg(F.min("week").alias("joined_week"))
+    active = bought.join(joined, "user_id").groupBy("joined_week", "week").agg(
+        F.count("*").alias("buyers"), F.sum("premium").alias("premium"))
+    weeks = F.sequence(F.col("joined_week"), F.to_date(F.date_trunc("week", t)), F.expr("INTERVAL 7 DAYS"))
+    cells = joined.groupBy("joined_week").agg(F.count("*").alias("riders")).withColumn("week", F.explode(weeks))
+    return cells.join(active, ["joined_week", "week"], "left").select(
+        "joined_week", (F.datediff("week", "joined_week") / 7).cast("int").alias("weeks_later"), "riders",
+        F.coalesce("buyers", F.lit(0)).cast("bigint").alias("buyers"),
+        F.coalesce("premium", F.lit(0)).cast("decimal(20,2)").alias("premium"))

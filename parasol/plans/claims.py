@@ -17,7 +17,8 @@ from parasol.functions.expressions import doc_number, to_instant, ts
 from parasol.functions.rules import DEFAULT_AS_OF
 from parasol.operators import claims as ops
 from parasol.operators import fraud as fraud_ops
-from parasol.operators.replay import replay_claims
+from parasol.operators.replay import burn_analysis as burn
+from parasol.operators.replay import claims_from_firing, firing_ticks, replay_claims
 from parasol.operators.replay import threshold_backtest as backtest
 from parasol.operators.replay import zone_trigger_hours as trigger_hours
 from parasol.operators.reports import created_by
@@ -25,6 +26,7 @@ from parasol.plans.zones import _tables, triggers_at
 from parasol.sources import ledger
 from parasol.sources.current import CurrentTables
 from parasol.sources.tables import Tables
+from parasol.streaming.claims import append_claims
 
 SWEEP_COLUMNS = ["claim_number", "policy_id", "user_id", "zone_id", "trigger_type", "trigger_value",
                  "trigger_threshold", "claim_amount", "fraud_score", "status"]
@@ -82,6 +84,40 @@ def payout_settlement(spark: SparkSession, root: str, t: datetime = DEFAULT_AS_O
     return ops.settle_payouts(tb.claims, tb.payouts, tb.riders, ts(t))
 
 
+def missed_claims(spark: SparkSession, root: str, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+    """Claims of [start, end] (default: the week before t) that no sweep made, as readings came late or a run failed."""
+    return _missed(_tables(spark, root), start, end).select(
+        "policy_id", F.col("created_at").alias("tick"), "user_id", "zone_id", "trigger_type", "claim_amount", "fraud_score", "status")
+
+
+def _missed(tb: Tables, start: datetime | None, end: datetime | None) -> DataFrame:
+    end = to_instant(end or DEFAULT_AS_OF)
+    start = to_instant(start or end - timedelta(days=7))
+    firing = firing_ticks(tb.zones, tb.weather_readings, tb.volume_readings, start, end, stored_time=None)
+    return claims_from_firing(firing, tb.policies, tb.riders, tb.claims, start, end, zones=tb.zones, later_claims_count=True)
+
+
+def run_missed_claims(spark: SparkSession, root: str, ledger_dir: str, start: datetime | None = None, end: datetime | None = None
+                      ) -> DataFrame:
+    """Append the missed claims, each at its own tick, log their checks, and pay the approved ones at ``end``.
+
+    A rerun finds the claims and makes none, and finishes what a stopped run left.
+    """
+    tb = CurrentTables(spark, root, ledger_dir)
+    at = F.col("created_at")
+    number = doc_number("CLM", at, F.col("policy_id"), F.col("trigger_type"), at)
+    new = _missed(tb, start, end).withColumn("claim_number", number).checkpoint()
+    added = append_claims(new, tb.riders, tb.folder, pay=False)
+    run_payout_settlement(spark, root, ledger_dir, end or DEFAULT_AS_OF)
+    return added
+
+
+def payout_retry(spark: SparkSession, root: str, t: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """A new payout for each claim whose payouts have all failed."""
+    tb = _tables(spark, root)
+    return ops.retry_payouts(tb.claims, tb.payouts, tb.riders, ts(t))
+
+
 def claim_review_apply(spark: SparkSession, root: str, t: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Winning reviewer decision per claim."""
     tb = _tables(spark, root)
@@ -150,6 +186,18 @@ def run_payout_settlement(spark: SparkSession, root: str, ledger_dir: str, t: da
     return {"payouts": added, "claims": tb.change("claims", ops.claim_changes(tb.claims, tb.made("payouts"), ts(t)), t)}
 
 
+def run_payout_retry(spark: SparkSession, root: str, ledger_dir: str, t: datetime = DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """Pay again where every payout has failed; the failed ones stay as they are, and the claims count as paid since t.
+
+    A rerun finds the new payouts and adds nothing.
+    """
+    tb = CurrentTables(spark, root, ledger_dir)
+    due = ops.retry_payouts(tb.claims, tb.added_early("payouts", ts(t), "created_at"), tb.riders, ts(t))
+    rows = ops.payout_rows(due, ts(t)).withColumn("created_date", F.to_date("created_at"))
+    added = ledger.append_ledger(rows, tb.path_of("payouts"), "payout_number", ["created_date"])
+    return {"payouts": added, "claims": tb.change("claims", ops.claim_changes(tb.claims, tb.made("payouts"), ts(t)), t)}
+
+
 def _settle(tb: CurrentTables, claims: DataFrame, t: datetime) -> DataFrame:
     """Pay the approved ones of ``claims`` that have no payout yet."""
     c = ts(t)
@@ -170,6 +218,13 @@ def run_claim_review_apply(spark: SparkSession, root: str, out_dir: str, t: date
     return {"claims": tb.change("claims", changes, t), "refused": refused, "payouts": payouts}
 
 
+def burn_analysis(spark: SparkSession, root: str, t: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """What each past week's weather and order drops would cost the policy book of t, beside the premiums it pays."""
+    tb, c = _tables(spark, root), ts(t)
+    seen = [df.filter((F.col("created_at") <= c) & (F.col("recorded_at") <= c)) for df in (tb.weather_readings, tb.volume_readings)]
+    return burn(tb.zones, *seen, tb.policies, c)
+
+
 def zone_trigger_hours(spark: SparkSession, root: str, start: datetime | None = None, end: datetime | None = None
                        ) -> DataFrame:
     """Hours each trigger type held per zone and day on the sweep ticks of [start, end] (default: the week before t)."""

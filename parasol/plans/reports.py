@@ -161,3 +161,8 @@ def zone_live_claims(spark: SparkSession, root: str, t: datetime | None = None,
     tb = _tables(spark, root)
     at = tb.claims.agg(F.max("created_at").cast("string")).first()[0] if t is None else None
     return reports.zone_live_claims(tb.claims, tb.riders, F.lit(at).cast("timestamp") if t is None else ts(t), zone_id)
+
+
+def cover_retention(spark: SparkSession, root: str, t: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """How many of each week's new riders buy cover again in every later week, and for how much."""
+    return reports.cover_retention(_tables(spark, root).policies, ts(t))

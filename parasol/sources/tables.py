@@ -7,10 +7,14 @@ column pruning and filter pushdown reach the Parquet reader. ``Tables`` opens
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from parasol.functions.expressions import ts
+
 FLAG = "array<struct<type:string,score:double,detail:string>>"
 
 SCHEMAS: dict[str, str] = {
@@ -81,6 +85,37 @@ SCHEMAS: dict[str, str] = {
 }
 
 
+# Declared defaults, as SQL; NOW stands for the time of the import. A column without one must be there or may be NULL.
+NOW = "now"
+DEFAULTS: dict[str, dict[str, str]] = {
+    "zones": {"city": "'Mumbai'", "zone_multiplier": "1.0", "is_active": "true", "created_at": NOW},
+    "riders": {"is_active": "true", "is_verified": "false", "risk_score": "5.0", "created_at": NOW, "updated_at": NOW},
+    "policies": {"status": "'active'", "auto_renew": "true", "total_paid": "0", "claims_count": "0", "created_at": NOW,
+                 "updated_at": NOW},
+    "premium_charges": {"safety_discount": "0", "payment_status": "'pending'", "created_at": NOW},
+    "weather_readings": {"recorded_at": NOW, "rainfall_mm": "0", "rainfall_1h": "0", "rainfall_24h": "0", "wind_speed": "0",
+                         "humidity": "0", "visibility": "10", "flood_alert": "false", "created_at": NOW},
+    "volume_readings": {"recorded_at": NOW, "created_at": NOW},
+    "claims": {"status": "'pending'", "fraud_score": "0", "fraud_flags": "array()", "auto_generated": "true", "created_at": NOW,
+               "updated_at": NOW},
+    "payouts": {"status": "'pending'", "payment_method": "'upi'", "initiated_at": NOW, "is_simulated": "true", "created_at": NOW},
+    "fraud_logs": {"flags": "array()", "created_at": NOW},
+}
+# Columns that an import can't do without.
+REQUIRED: dict[str, set[str]] = {
+    "zones": {"id", "name", "flood_risk_score"},
+    "riders": {"id", "full_name", "phone", "platform"},
+    "policies": {"id", "user_id", "zone_id", "policy_number", "coverage_amount", "weekly_premium", "start_date", "end_date"},
+    "premium_charges": {"id", "policy_id", "user_id", "week_start", "week_end", "base_rate", "flood_risk_score", "zone_multiplier",
+                        "final_premium"},
+    "weather_readings": {"id", "zone_id"},
+    "volume_readings": {"id", "zone_id", "order_volume", "baseline_volume"},
+    "claims": {"id", "claim_number", "policy_id", "user_id", "zone_id", "trigger_type", "claim_amount"},
+    "payouts": {"id", "payout_number", "claim_id", "user_id", "amount"},
+    "fraud_logs": {"id", "user_id", "check_type", "risk_score"},
+}
+
+
 def schema(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])
 
@@ -102,6 +137,30 @@ def load_table(spark: SparkSession, name: str, path: str | None = None, fmt: str
     return reader.format(fmt).load(path)
 
 
+def import_table(spark: SparkSession, name: str, path: str, t: datetime, fmt: str = "csv", **options) -> DataFrame:
+    """An export of table ``name`` in its declared types, taken over at ``t``.
+
+    Columns are found by name, in any order. One that the export lacks gets
+    its declared default on every row, or NULL if it has none; an export
+    without a required column is refused. NULLs in columns that the export
+    has stay NULL. CSV files have a header line.
+    """
+    options = {"header": True, "multiLine": True, "escape": '"'} | options if fmt == "csv" else options
+    raw = spark.read.options(**options).format(fmt).load(path)
+    have = {c.lower(): c for c in raw.columns}
+    missing = sorted(REQUIRED.get(name, set()) - set(have))
+    if missing:
+        raise ValueError(f"The export of {name} lacks {', '.join(missing)}")
+
+    def column(field: str) -> Column:
+        if field in have:
+            return F.col(f"`{have[field]}`")
+        default = DEFAULTS.get(name, {}).get(field, "NULL")
+        return ts(t) if default == NOW else F.expr(default)
+
+    return raw.select(*[column(f.name).cast(f.dataType).alias(f.name) for f in schema(name).fields])
+
+
 class Tables:
     """The portfolio tables below one folder, one ``<name>.parquet`` each."""
 

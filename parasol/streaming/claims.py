@@ -22,6 +22,37 @@ from parasol.session import shared_dir
 from parasol.sources.tables import schema
 
 
+def append_claims(new: DataFrame, riders: DataFrame, folder: str, pay: bool = True) -> DataFrame:
+    """Append new scored claims, with numbers, to the claims ledger, and their checks to the fraud log; returns claims added.
+
+    With ``pay`` approved claims are paid at their own time, else they stay approved.
+    """
+    at_once = (F.col("status") == "approved") & F.lit(pay)
+    rows = new.select(
+        F.abs(F.xxhash64("claim_number")).alias("id"), "claim_number", "policy_id", "user_id", "zone_id",
+        "trigger_type", "claim_amount", F.when(at_once, F.lit("paid")).otherwise(F.col("status")).alias("status"),
+        "fraud_score", ops.fraud_flag_structs(new).alias("fraud_flags"), F.lit(True).alias("auto_generated"),
+        F.when(at_once, F.col("created_at")).alias("approved_at"), "created_at", F.col("created_at").alias("updated_at"),
+    )
+    day = F.to_date(F.col("created_at")).alias("created_date")
+    # Logs come first: as long as the claims aren't there, a rerun derives both again.
+    logs = ops.fraud_log_rows(new, F.col("created_at"))
+    ledger.append_ledger(logs.withColumn("created_date", day), f"{folder}/fraud_logs", "claim_number",
+                         ["created_date"], key_in_partition=True)
+    added = ledger.append_ledger(rows.withColumn("created_date", day), f"{folder}/claims", "claim_number",
+                                 ["created_date"], key_in_partition=True)
+    if pay:
+        paid = rows.filter(F.col("approved_at").isNotNull()).select(
+            F.col("id").alias("claim_id"), "user_id", F.col("claim_amount").alias("amount"), "created_at"
+        ).join(riders.select(F.col("id").alias("user_id"), "upi_id"), "user_id", "left")
+        number = doc_number("PAY", F.col("created_at"), F.col("claim_id"))
+        settled = paid.withColumns({"payout_number": number, "payment_method": F.lit("upi"), "status": F.lit("completed"),
+                                    "initiated_at": F.col("created_at")})
+        ledger.append_ledger(ops.payout_rows(settled, F.col("created_at")).withColumn("created_date", day), f"{folder}/payouts",
+                             "payout_number", ["created_date"], key_in_partition=True)
+    return added
+
+
 class ClaimStream:
     def __init__(self, spark: SparkSession, ledger_dir: str, policies: DataFrame, riders: DataFrame, claims: DataFrame):
         self.spark, self.dir = spark, ledger_dir.rstrip("/")
@@ -48,33 +79,7 @@ class ClaimStream:
         # Written down before the ledger that they are derived from grows.
         new = claims_from_firing(fire, self.policies, self.riders, stored, span[0], span[1]).withColumn(
             "claim_number", number).checkpoint(eager=True)
-        rows = new.select(
-            F.abs(F.xxhash64("claim_number")).alias("id"), "claim_number", "policy_id", "user_id", "zone_id",
-            "trigger_type", "claim_amount",
-            F.when(F.col("status") == "approved", F.lit("paid")).otherwise(F.col("status")).alias("status"),
-            "fraud_score", ops.fraud_flag_structs(new).alias("fraud_flags"), F.lit(True).alias("auto_generated"),
-            F.when(F.col("status") == "approved", F.col("created_at")).alias("approved_at"), "created_at",
-            F.col("created_at").alias("updated_at"),
-        )
-        day = F.to_date(F.col("created_at")).alias("created_date")
-        ledger.append_ledger(rows.withColumn("created_date", day), f"{self.dir}/claims", "claim_number",
-                             ["created_date"], key_in_partition=True)
-        logs = ops.fraud_log_rows(new, F.col("created_at"))
-        ledger.append_ledger(logs.withColumn("created_date", day), f"{self.dir}/fraud_logs", "claim_number",
-                             ["created_date"], key_in_partition=True)
-        upi = self.riders.select(F.col("id").alias("user_id"), "upi_id")
-        paid = rows.filter(F.col("approved_at").isNotNull()).select(
-            F.col("id").alias("claim_id"), "user_id", F.col("claim_amount").alias("amount"), "created_at"
-        ).join(upi, "user_id", "left")
-        pay = paid.select(
-            F.abs(F.xxhash64(doc_number("PAY", F.col("created_at"), F.col("claim_id")))).alias("id"),
-            doc_number("PAY", F.col("created_at"), F.col("claim_id")).alias("payout_number"), "claim_id", "user_id",
-            "amount", F.lit("upi").alias("payment_method"), "upi_id", F.lit("completed").alias("status"),
-            F.col("created_at").alias("initiated_at"), F.col("created_at").alias("completed_at"),
-            F.lit(True).alias("is_simulated"), "created_at",
-        )
-        ledger.append_ledger(pay.withColumn("created_date", day), f"{self.dir}/payouts", "payout_number",
-                             ["created_date"], key_in_partition=True)
+        append_claims(new, self.riders, self.dir)
 
     def output(self) -> DataFrame:
         """Final claims as the sweep created them (paid claims show as approved at creation)."""

@@ -3,12 +3,16 @@
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from parasol.plans import claims, pricing, trust
+from parasol.plans.ingest import run_policy_book_import
 from parasol.plans.reports import admin_overview
 from parasol.sources import ledger
 from parasol.sources.current import CurrentTables
-from tiny import T0, claim, policy, reading, rider, write_tables, zone
+from parasol.sources.tables import Tables
+from oracle import rows_of_spark
+from tiny import T0, claim, d, policy, reading, rider, write_tables, zone
 
 REQUEST = "user_id long, zone_id long, coverage_amount decimal(10,2), seq long"
 
@@ -80,3 +84,47 @@ def test_trust_jobs_build_on_each_other(spark, tmp_path, order):
     riders = {r.id: (r.trust_score, r.trust_level, r.claim_free_weeks) for r in CurrentTables(spark, tb, str(tmp_path)).riders.collect()}
     assert riders == {1: (100, "elite", 1), 2: (15, "new", 1)}
     assert spark.read.parquet(f"{tmp_path}/trust_history").count() == 3
+
+
+def test_failed_payouts_are_made_again_once(spark, tmp_path):
+    pay = lambda i, claim_id, status: {"id": i, "payout_number": f"PAY-{i}", "claim_id": claim_id, "user_id": 1, "amount": d("10"),
+                                       "status": status, "created_at": T0 - timedelta(days=1)}
+    tb = write_tables(spark, riders=[rider(1, upi_id="r1@upi")], claims=[claim(i, 1, T0 - timedelta(days=2), status="paid") for i in (1, 2, 3)],
+                      payouts=[pay(1, 1, "failed"), pay(2, 1, "failed"), pay(3, 2, "failed"), pay(4, 2, None)])
+    for _ in range(2):
+        got = claims.run_payout_retry(spark, tb, str(tmp_path), T0)
+    assert got["payouts"].isEmpty()
+    made = spark.read.parquet(f"{tmp_path}/payouts").collect()
+    assert [(p.claim_id, p.amount, p.upi_id) for p in made] == [(1, d("1500.00"), "r1@upi")]
+    assert {c.id: c.approved_at is not None for c in got["claims"].collect()} == {1: True, 2: False, 3: False}
+
+
+def test_missed_claims_are_made_once_and_paid(spark, tmp_path):
+    # The reading of 02:10 was stored a day late, so no sweep saw it.
+    late = reading(1, 1, T0 - timedelta(hours=3, minutes=50), "70", created=T0 + timedelta(days=1))
+    tb = write_tables(spark, zones=[zone(1)], riders=[rider(1)], policies=[policy(1, 1)], weather_readings=[late])
+    start, out = T0 - timedelta(hours=12), str(tmp_path)
+    made = claims.run_missed_claims(spark, tb, out, start, T0).collect()
+    assert [c.created_at.hour * 60 + c.created_at.minute for c in made] == [150]
+    assert claims.run_missed_claims(spark, tb, out, start, T0).isEmpty()
+    assert claims.missed_claims(spark, CurrentTables(spark, tb, out), start, T0).isEmpty()
+    assert CurrentTables(spark, tb, out).claims.first().status == "paid"
+    assert spark.read.parquet(f"{out}/fraud_logs").count() == spark.read.parquet(f"{out}/payouts").count() == 1
+
+
+def test_backtest_at_todays_thresholds_is_the_replay(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    tb = Tables(spark, root)
+    tb = tb.with_table("claims", tb.claims.filter(F.col("created_at") < F.lit(T0 - timedelta(days=7))))
+    replay = claims.claim_replay(spark, tb, end=T0).groupBy("zone_id", "status").agg(F.count("*").alias("claims"), F.sum("claim_amount").alias("amount"))
+    tested = claims.threshold_backtest(spark, tb, end=T0)
+    today = tested.filter("rain_threshold = 60 AND drop_threshold = 40").drop("rain_threshold", "drop_threshold")
+    assert rows_of_spark(today) == rows_of_spark(replay) and not replay.isEmpty()
+    alone = claims.threshold_backtest(spark, tb, end=T0, thresholds=[(75, 50)])
+    assert rows_of_spark(alone) == rows_of_spark(tested.filter("rain_threshold = 75"))
+
+
+def test_import_needs_its_required_columns(spark, tmp_path):
+    (tmp_path / "book.csv").write_text("id,policy_number\n1,POL-1\n")
+    with pytest.raises(ValueError, match="coverage_amount"):
+        run_policy_book_import(spark, str(tmp_path / "book.csv"), str(tmp_path), T0)
