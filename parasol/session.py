@@ -41,12 +41,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that keep models, ledgers or stream state write below it. When the
-    setting is missing (a local run), a fresh folder is made and set as the
-    checkpoint folder of the context.
+    setting is missing in a local run, a fresh folder is made and set as the
+    checkpoint folder of the context. On a cluster executors couldn't read
+    such a folder, so the setting is needed there.
     """
     sc = spark.sparkContext
     path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
         path = tempfile.mkdtemp(prefix="parasol-")
         sc.setCheckpointDir(path)
     return path.removeprefix("file:")
