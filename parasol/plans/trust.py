@@ -104,7 +104,9 @@ def _update_scores(tb: CurrentTables, t: datetime, events) -> DataFrame:
     ``events(riders, recorded)`` gives a summary of riders with events and the history rows to add.
     """
     recorded = _recorded(tb)
-    riders = merge_snapshot(tb.riders, _scored(tb.riders, recorded), "id")
+    riders, stale = tb.riders, _scored(tb.riders, recorded).checkpoint()
+    if not stale.isEmpty():  # a run stopped before it wrote the riders
+        riders = merge_snapshot(riders, stale, "id")
     summary, hist = events(riders, recorded)
     weeks = summary.select("user_id", "claim_free_weeks") if "claim_free_weeks" in summary.columns else riders.select(
         F.col("id").alias("user_id"), "claim_free_weeks")
