@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parasol.functions.expressions import ts
 from parasol.functions.rules import DEFAULT_AS_OF
-from parasol.operators import forecast
+from parasol.operators import forecast, outlook
 from parasol.operators.reports import created_by
 from parasol.plans.zones import _tables, latest_weather
+from parasol.sources import ledger
+from parasol.sources.current import CurrentTables
 
 
 def zone_forecast(spark: SparkSession, root: str, t: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -43,3 +45,21 @@ def predicted_claims(spark: SparkSession, root: str, t: datetime = DEFAULT_AS_OF
 def portfolio_exposure(spark: SparkSession, root: str, t: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Total active cover at risk and total predicted payout for tomorrow."""
     return forecast.portfolio_exposure(zone_exposure(spark, root, t), predicted_claims(spark, root, t))
+
+
+def forecast_build(spark: SparkSession, root: str, t: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Flood forecasts of the newest issue and of the 30 before, each from what was known at its midnight."""
+    tb = _tables(spark, root)
+    return outlook.build_forecasts(tb.zones, tb.weather_readings, ts(t))
+
+
+def run_forecast_build(spark: SparkSession, root: str, out_dir: str, t: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Append the newest issue's forecasts to the forecast table; returns the rows added.
+
+    Jobs on the same folder read the newest issue for each zone and date. A
+    rerun for the same day adds nothing.
+    """
+    tb = CurrentTables(spark, root, out_dir)
+    newest = outlook.build_forecasts(tb.zones, tb.weather_readings, ts(t), issues=1)
+    return ledger.append_ledger(outlook.forecast_rows(newest), tb.path_of("risk_forecasts"),
+                                ["zone_id", "forecast_date", "created_at"])

@@ -65,10 +65,22 @@ class CurrentTables(Tables):
     def table(self, name: str) -> DataFrame:
         if name in self._overrides:
             return self._overrides[name]
+        if name == "risk_forecasts":
+            return self._forecasts()
         rows = _over(self._made(name), self.base.table(name))
         newest = ledger.latest_snapshot(self.spark, self.path_of(SNAPSHOTS[name])) if name in SNAPSHOTS else None
         return rows if newest is None else _over(newest.select(*rows.columns), rows)
 
+    def _forecasts(self) -> DataFrame:
+        """The given forecasts, replaced by the newest built one for every zone and date that has one."""
+        built, given = ledger.read_ledger(self.spark, self.path_of("risk_forecasts")), self.base.table("risk_forecasts")
+        if built is None:
+            return given
+        key = ["zone_id", "forecast_date"]
+        rest = [c for c in given.columns if c not in key]
+        newest = built.groupBy(*key).agg(F.max_by(F.struct(*rest), "created_at").alias("_row")).select(*key, "_row.*")
+        return given.join(small(newest.select(*key)), key, "left_anti").unionByName(newest)
+
     def added_early(self, name: str, t, *times: str) -> DataFrame:
         """The current table, in which rows that jobs added after ``t`` count as added at ``t``.
 
