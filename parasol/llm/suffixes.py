@@ -24,6 +24,7 @@ from parasol.session import saved
 
 SIZE, GRAM = 100, 16
 _SIDE = (SIZE - GRAM) // 2
+_WORD = 25  # bytes that a round of the merge looks at; SIZE is _WORD times a power of two
 _STEP = 1 << 20
 _SHARD = 1 << 22  # bytes of surroundings merged at a time
 
@@ -67,43 +68,54 @@ def _placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["anchor", "around", "doc_id", "twin", "at", "back", "more"]).astype({"doc_id": "Int64"})
 
 
-def _suffix_order(text: np.ndarray) -> np.ndarray:
-    """Positions of ``text`` in the order of the ``SIZE`` symbols that follow, by doubling."""
-    rank, k = text.astype(np.int64), 1
+def _words(text: np.ndarray) -> np.ndarray:
+    """Hash of the ``_WORD`` symbols from each position on; the text is a circle."""
+    code = np.resize(text, len(text) + _WORD - 1).astype(np.uint64) + np.uint64(1)
+    for k in (1, 2, 4, 8, _WORD - 16):  # windows of 2, 4, 8, 16 and _WORD symbols
+        code = code[:-k] * np.uint64(0x9E3779B97F4A7C15 + 2 * k) + (code[k:] ^ (code[k:] >> np.uint64(29)))
+    return code
+
+
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    return np.unique(keys, return_inverse=True)[1].astype(np.int64)
+
+
+def _suffix_order(word: np.ndarray) -> np.ndarray:
+    """Positions in the order of the ``SIZE`` symbols that follow, given the rank of each position's word."""
+    k = _WORD
     while k < SIZE:
-        key = rank * (rank.max() + 2) + np.concatenate([rank[k:] + 1, np.zeros(min(k, len(rank)), np.int64)])[:len(rank)]
-        order = np.argsort(key, kind="stable")
-        rank = np.empty_like(rank)
-        rank[order] = np.concatenate([[0], np.cumsum(np.diff(key[order]) != 0)])
-        k *= 2
-    return np.argsort(rank, kind="stable")
+        key = word * (word.max() + 1) + np.roll(word, -k)
+        word, k = _ranks(key) if 2 * k < SIZE else key, 2 * k
+    return np.argsort(word)
 
 
 def equal_strings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """For every position of the texts, each closed by one end mark: a number that equal strings of ``SIZE`` bytes share.
 
-    The texts form two shards. Each shard's transform is built once. The merge
-    starts with one shard after the other and refines the interleave: a stable
-    sort of the merged transform by symbol orders all suffixes by one symbol
-    more. Where neighbours part in a round, their common prefix ends; after
-    ``SIZE`` rounds the intervals left are the repeated strings. Second
-    result: where each text starts.
+    The texts form two shards. Each shard's transform is built once; its
+    symbols are words of ``_WORD`` bytes, so that a step back covers a word.
+    The merge starts with one shard after the other and refines the
+    interleave: a sort of the merged transform by word, then by interval,
+    orders all suffixes by one word more. Where neighbours part in a round,
+    their common prefix ends; after ``SIZE / _WORD`` rounds the intervals left
+    are the repeated strings. Second result: where each text starts.
     """
     starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
     whole = np.zeros(starts[-1], np.uint16)
     whole[np.delete(np.arange(starts[-1]), starts[1:] - 1)] = np.frombuffer(b"".join(texts), np.uint8).astype(np.uint16) + 1
     middle = starts[len(texts) // 2]
-    shards = [whole[:middle], whole[middle:]]
-    orders = [_suffix_order(s) if len(s) else np.zeros(0, np.int64) for s in shards]
-    before = [s[o - 1] for s, o in zip(shards, orders)]  # the transforms; the first suffix follows the last end mark
-    source = np.repeat(np.array([0, 1], np.uint8), [len(s) for s in shards])
+    words = np.split(_ranks(np.concatenate([_words(s) for s in (whole[:middle], whole[middle:]) if len(s)])), [middle])
+    orders = [_suffix_order(w) if len(w) else np.zeros(0, np.int64) for w in words]
+    before = [np.roll(w, _WORD)[o] for w, o in zip(words, orders)]  # the transforms
+    source = np.repeat(np.array([0, 1], np.uint8), [len(w) for w in words])
     interval = np.zeros(len(source), np.int64)
-    for _ in range(SIZE):
-        merged = np.empty(len(source), np.uint16)
+    for _ in range(SIZE // _WORD):
+        merged = np.empty(len(source), np.int64)
         merged[source == 0], merged[source == 1] = before
-        order = np.argsort(merged, kind="stable")
-        source, symbol, was = source[order], merged[order], interval[order]
-        interval = np.concatenate([[0], np.cumsum((np.diff(symbol.astype(np.int32)) != 0) | (np.diff(was) != 0))])
+        merged = merged * (interval[-1] + 1) + interval
+        order = np.argsort(merged)
+        source, merged = source[order], merged[order]
+        interval = np.concatenate([[0], np.cumsum(np.diff(merged) != 0)])
     number = np.empty(len(source), np.int64)
     number[orders[0]], number[middle + orders[1]] = interval[source == 0], interval[source == 1]
     return number, starts
@@ -111,7 +123,10 @@ def equal_strings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def _earlier(rows: pd.DataFrame) -> pd.DataFrame:
     """For each surroundings, the starts whose string an earlier surroundings of the same bucket has."""
-    rows = rows.sort_values(["none", "doc_id", "twin", "at"])
+    rows = rows.drop_duplicates(["anchor", "around", "bucket"])
+    rows = rows[rows["bucket"].duplicated(keep=False)].sort_values(["none", "doc_id", "twin", "at"])
+    if not len(rows):
+        return pd.DataFrame({"anchor": [], "around": [], "starts": []}, dtype=object)
     number, starts = equal_strings(rows["bytes"].tolist())
     counts = rows["more"].to_numpy() + 1
     of = np.repeat(np.arange(len(rows)), counts)
@@ -119,7 +134,7 @@ def _earlier(rows: pd.DataFrame) -> pd.DataFrame:
     key = pd.DataFrame({"bucket": rows["bucket"].to_numpy()[of], "string": number[starts[of] + offset]})
     again = key.duplicated().to_numpy()
     out = pd.DataFrame({"anchor": rows["anchor"].to_numpy()[of], "around": rows["around"].to_numpy()[of], "start": offset})[again]
-    return out.groupby(["anchor", "around"], as_index=False).agg(starts=("start", list))
+    return out.groupby(["anchor", "around"], as_index=False).agg(starts=("start", list)).astype({"starts": object})
 
 
 def _merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -185,9 +200,7 @@ def repeated_substrings(docs: DataFrame) -> DataFrame:
     around = doubtful.join(raw, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("twin") == F.col("t"))).select(
         "anchor", "around", "none", "doc_id", "twin", "at", "more", F.explode(F.array_compact(sides)).alias("bucket"),
         cut(F.col("at") - F.col("back"), F.col("more") + SIZE).alias("bytes"))
-    around = saved(around.dropDuplicates(["anchor", "around", "bucket"]), "surroundings")
-    shared = around.join(around.groupBy("bucket").count().where("count > 1").select("bucket"), "bucket")
-    again = shared.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(
+    again = around.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(
         _merged, "anchor long, around long, starts array<int>")
     again = again.groupBy("anchor", "around").agg(F.flatten(F.collect_list("starts")).alias("starts"))
     lo = F.col("at") - F.col("back")
