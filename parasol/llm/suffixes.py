@@ -122,19 +122,24 @@ def equal_strings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _earlier(rows: pd.DataFrame) -> pd.DataFrame:
-    """For each surroundings, the starts whose string an earlier surroundings of the same bucket has."""
+    """For each surroundings, the runs of starts whose strings an earlier surroundings of the same bucket has."""
     rows = rows.drop_duplicates(["anchor", "around", "bucket"])
     rows = rows[rows["bucket"].duplicated(keep=False)].sort_values(["none", "doc_id", "twin", "at"])
     if not len(rows):
-        return pd.DataFrame({"anchor": [], "around": [], "starts": []}, dtype=object)
+        return pd.DataFrame({"anchor": [], "around": [], "first": [], "last": []}, dtype=np.int64)
     number, starts = equal_strings(rows["bytes"].tolist())
     counts = rows["more"].to_numpy() + 1
+    ends = np.cumsum(counts)
     of = np.repeat(np.arange(len(rows)), counts)
-    offset = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
-    key = pd.DataFrame({"bucket": rows["bucket"].to_numpy()[of], "string": number[starts[of] + offset]})
-    again = key.duplicated().to_numpy()
-    out = pd.DataFrame({"anchor": rows["anchor"].to_numpy()[of], "around": rows["around"].to_numpy()[of], "start": offset})[again]
-    return out.groupby(["anchor", "around"], as_index=False).agg(starts=("start", list)).astype({"starts": object})
+    offset = np.arange(len(of)) - np.repeat(ends - counts, counts)
+    bucket = pd.factorize(rows["bucket"])[0]
+    again = pd.Series(bucket[of] * len(number) + number[starts[of] + offset]).duplicated().to_numpy()
+    opens, closes = again.copy(), again.copy()
+    opens[1:] &= ~again[:-1] | (offset[1:] == 0)
+    closes[:-1] &= ~again[1:] | (offset[1:] == 0)
+    row = of[opens]
+    return pd.DataFrame({"anchor": rows["anchor"].to_numpy()[row], "around": rows["around"].to_numpy()[row],
+                         "first": offset[opens], "last": offset[closes]})
 
 
 def _merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -201,13 +206,13 @@ def repeated_substrings(docs: DataFrame) -> DataFrame:
         "anchor", "around", "none", "doc_id", "twin", "at", "more", F.explode(F.array_compact(sides)).alias("bucket"),
         cut(F.col("at") - F.col("back"), F.col("more") + SIZE).alias("bytes"))
     again = around.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(
-        _merged, "anchor long, around long, starts array<int>")
-    again = again.groupBy("anchor", "around").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+        _merged, "anchor long, around long, first int, last int")
+    again = again.groupBy("anchor", "around").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
     lo = F.col("at") - F.col("back")
     span = lambda a, z: F.struct(a.alias("start"), (z + SIZE).alias("stop"))
-    known = kinds.join(again, ["anchor", "around"], "left").select("anchor", "around", F.col("first.p").alias("p"), "starts")
+    known = kinds.join(again, ["anchor", "around"], "left").select("anchor", "around", F.col("first.p").alias("p"), "runs")
     spans = hits.join(known, ["anchor", "around"]).withColumn("spans", F.when(place != F.col("p"), F.array(
-        span(lo, lo + F.col("more")))).otherwise(F.transform("starts", lambda s: span(lo + s, lo + s))))
+        span(lo, lo + F.col("more")))).otherwise(F.transform("runs", lambda r: span(lo + r["first"], lo + r["last"]))))
     spans = spans.where("spans is not null").groupBy("doc_id", "twin").agg(
         F.array_distinct(F.flatten(F.collect_list("spans"))).alias("spans")).withColumnsRenamed({"doc_id": "d", "twin": "t"})
     return docs.join(spans, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("twin") == F.col("t")), "left").select(
