@@ -195,14 +195,16 @@ def repeated_substrings(docs: DataFrame) -> DataFrame:
     place: Column = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "twin", "at")
     kinds = saved(hits.groupBy("anchor", "around").agg(F.min(F.struct(place.alias("p"), "back", "more")).alias("first")), "kinds")
     many = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
-    doubtful = kinds.join(many, "anchor").select("anchor", "around", "first.p.*", "first.back", "first.more")
-    raw = docs.select(F.col("doc_id").alias("d"), F.col("twin").alias("t"), F.encode("text", "UTF-8").alias("raw"))
+    doubtful = kinds.join(many, "anchor").select("anchor", "around", "first.p.none", F.col("first.p.doc_id").alias("d"),
+                                                 F.col("first.p.twin").alias("t"), "first.p.at", "first.back", "first.more")
+    # Both joins with the texts take them by the same columns and keys, so that they are shuffled once.
+    same = F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("twin") == F.col("t"))
     cut = lambda at, n: F.substring("raw", at + 1, n)
     left, right = F.col("back") >= _SIDE, F.col("more") - F.col("back") + SIZE - GRAM >= _SIDE
     # A string has 42 bytes on one side of its anchor at least: surroundings that differ there on both sides never meet.
     sides = F.array(F.when(left, F.xxhash64("anchor", F.lit(0), cut(F.col("at") - _SIDE, F.lit(_SIDE)))),
                     F.when(right, F.xxhash64("anchor", F.lit(1), cut(F.col("at") + GRAM, F.lit(_SIDE)))))
-    around = doubtful.join(raw, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("twin") == F.col("t"))).select(
+    around = docs.join(doubtful, same).withColumn("raw", F.encode("text", "UTF-8")).select(
         "anchor", "around", "none", "doc_id", "twin", "at", "more", F.explode(F.array_compact(sides)).alias("bucket"),
         cut(F.col("at") - F.col("back"), F.col("more") + SIZE).alias("bytes"))
     again = around.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(
@@ -215,7 +217,7 @@ def repeated_substrings(docs: DataFrame) -> DataFrame:
         span(lo, lo + F.col("more")))).otherwise(F.transform("runs", lambda r: span(lo + r["first"], lo + r["last"]))))
     spans = spans.where("spans is not null").groupBy("doc_id", "twin").agg(
         F.array_distinct(F.flatten(F.collect_list("spans"))).alias("spans")).withColumnsRenamed({"doc_id": "d", "twin": "t"})
-    return docs.join(spans, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("twin") == F.col("t")), "left").select(
+    return docs.join(spans, same, "left").select(
         "doc_id", "text", "spans").mapInPandas(
         _removed, "doc_id long, n_bytes long, n_removed long, removed array<array<int>>, kept_sha256 string")
 
