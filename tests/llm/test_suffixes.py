@@ -42,3 +42,11 @@ def test_removed_bytes_match_all_strings(spark):
     got = {r.doc_id: (r.n_bytes, r.n_removed, len(r.removed), r.kept_sha256) for r in repeated_substrings(docs).collect()}
     assert got == plain(rows)
     assert repeated_substrings(docs.limit(0)).count() == 0
+
+
+def test_short_common_pieces_are_no_repeats(spark):
+    rnd = random.Random(2)
+    piece = "a piece of forty bytes in all the texts."
+    rows = [(i, "".join(rnd.choices("abcdefgh", k=300)) + piece + "".join(rnd.choices("abcdefgh", k=300))) for i in range(40)]
+    got = repeated_substrings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == 40 and all(r.n_removed == 0 and r.n_bytes == 640 for r in got)
