@@ -25,7 +25,8 @@ from parasol.streaming import feed, triggers, trust
 
 
 def _stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    return feed.landed_stream(spark, root, name, glob=f"{name}.parquet", files_per_batch=files_per_batch)
+    # As a pattern the path may name one file or a folder of files; a stream takes no plain path of a file.
+    return feed.landed_stream(spark, f"{root.rstrip('/')}/{name}.{{parquet}}", name, files_per_batch)
 
 
 def weather_feed_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
@@ -34,7 +35,10 @@ def weather_feed_stream(spark: SparkSession, root: str, work: str | None = None)
     work = work or job_dir(spark, "weather-feed")
     q = feed.start_weather_feed(_stream(spark, root, "weather_feed"), tb.zones, f"{work}/out", f"{work}/checkpoint")
     q.awaitTermination()
-    return read_ledger(spark, f"{work}/out/weather_readings").select(*ingest.READING_COLUMNS)
+    landed = read_ledger(spark, f"{work}/out/weather_readings")
+    if landed is None:  # no message gave a reading
+        landed, _ = ingest.weather_feed_ingest(tb.weather_feed.limit(0), tb.zones)
+    return landed.select(*ingest.READING_COLUMNS)
 
 
 def _span(*times: DataFrame) -> tuple:

@@ -21,12 +21,9 @@ from parasol.sources import ingest
 from parasol.sources.tables import schema
 
 
-def landed_stream(spark: SparkSession, source: str, name: str, glob: str | None = None,
-                  files_per_batch: int | None = None) -> DataFrame:
+def landed_stream(spark: SparkSession, source: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Streaming read of landed Parquet files of table ``name`` with its explicit schema."""
     reader = spark.readStream.schema(schema(name))
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source)

@@ -188,3 +188,22 @@ def test_streams_go_on_after_a_finished_run(spark, tmp_path):
     assert {str(t)[:10] for t, kind in rain.items() if kind != "none"} == {"2024-02-01"}
     # three claims held for fraud, 25 points each, and no weekly reward without cover
     assert {r.user_id: (r.new_score, r.events) for r in trust_stream.final_scores(spark, s_work).collect()} == {1: (0, 3)}
+
+
+def test_streams_read_tables_that_are_folders_of_files(spark, data_dir, tmp_path):
+    whole, root = Tables(spark, f"{data_dir}/sf0.001"), str(tmp_path / "tables")
+    for name in ("zones", "riders", "policies", "claims", "weather_feed"):
+        whole.table(name).repartition(3).write.parquet(f"{root}/{name}.parquet")
+    landed = streams.weather_feed_stream(spark, root)
+    assert landed.count() > 0
+    assert rows_of_spark(landed) == rows_of_spark(streams.weather_feed_stream(spark, whole.root))
+    assert diff(streams.trust_stream(spark, root), sql_text("trust_stream"), whole.root) is None
+
+
+def test_feed_without_messages_gives_no_readings(spark, tmp_path):
+    from tiny import write_tables, zone
+
+    tb = write_tables(spark, zones=[zone(1)])
+    for name in ("zones", "weather_feed"):
+        tb.table(name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert streams.weather_feed_stream(spark, str(tmp_path)).isEmpty()
