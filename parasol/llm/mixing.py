@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parasol.functions.joins import small
 from parasol.llm.common import documents, fresh, word_count
 from parasol.session import saved
 
@@ -64,7 +65,8 @@ def mixed(docs: DataFrame, size: str = "size", weights: tuple[int, ...] = WEIGHT
         .where("upto >= rest").groupBy("of", "source_size", "target", "epochs", "rest")
         .agg(F.min_by(F.struct("range", (F.col("upto") - F.col("size")).alias("before")), "range").alias("cut"))
     )
-    cuts = cuts.select("of", F.struct("source_size", "target", "epochs", "rest", "cut").alias("mix"))
+    # Written, their size is known: one row for each source goes to the documents, which stay where they are.
+    cuts = small(saved(cuts.select("of", F.struct("source_size", "target", "epochs", "rest", "cut").alias("mix")), "cuts"))
     joined = keyed.join(cuts, F.col("source").eqNullSafe(F.col("of"))).drop("of")
     at_cut = F.col(part) == F.col("mix.cut.range")
     order = Window.partitionBy("source").orderBy(key, "doc_id", size).rowsBetween(Window.unboundedPreceding, -1)

@@ -172,7 +172,7 @@ def fit(found: DataFrame) -> SpanModel:
     flags = [F.shiftright("signs", i).bitwiseAND(1).cast("double").alias(f"f{i}") for i in range(SIGNS)]
     # Each set of signs once as private and once as not, weighed by its share and its count.
     weights = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), p.alias("w")), F.struct(F.lit(0.0).alias("label"), (1 - p).alias("w"))))
-    rows = counts.select("signs", "count", weights.alias("x")).select(
+    rows = found.sparkSession.createDataFrame(list(seen.items()), "signs int, count long").select("signs", "count", weights.alias("x")).select(
         F.col("x.label").alias("label"), (F.col("x.w") * F.col("count")).alias("weight"), *flags)
     rows = VectorAssembler(inputCols=[f"f{i}" for i in range(SIGNS)], outputCol="features").transform(rows)
     line = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=50).fit(rows)
@@ -198,10 +198,10 @@ def redact(docs: DataFrame) -> DataFrame:
     Overlapping spans become one mark, that of the first. Columns are returned as they came.
     """
     (whole,) = fresh(docs, "whole")
-    held = docs.withColumn(whole, F.struct(*docs.columns))
-    model = fit(found_spans(docs))
-    rows = found_spans(held.select(F.col("text"), F.col(whole)), whole).withColumn(
-        "spans", F.array_sort(F.transform(private_spans(model), lambda s: F.struct(s["start"], s["stop"], s["kind"]))))
+    # The search takes far longer than reading its result: the model and the marks below both go by one search.
+    found = saved(found_spans(docs.select(F.col("text"), F.struct(*docs.columns).alias(whole)), whole), "spans")
+    rows = found.withColumn("spans", F.array_sort(F.transform(
+        private_spans(fit(found)), lambda s: F.struct(s["start"], s["stop"], s["kind"]))))
     text = F.col(whole)["text"]
     step = lambda a, s: F.when(s["start"] < a["at"], F.struct(F.greatest(a["at"], s["stop"]).alias("at"), a["out"].alias("out"))).otherwise(
         F.struct(s["stop"].alias("at"), F.concat(a["out"], F.array(F.substring(text, a["at"] + 1, s["start"] - a["at"]),

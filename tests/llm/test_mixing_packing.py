@@ -87,3 +87,9 @@ def test_pieces_restore_every_document(spark):
             ids = ()
     assert restored == want
     assert pack(table.limit(0), default_tokenizer()).count() == 0
+
+
+def test_mixing_shuffles_no_texts_outside_the_cuts(spark):
+    docs = spark.createDataFrame([(i, "a b c", "en", "xyz"[i % 3], 5, None) for i in range(50)], DOCS)
+    plan = mix_documents(docs)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan and "BroadcastHashJoin" in plan

@@ -71,3 +71,10 @@ def test_learned_spans_and_redaction(spark):
     assert re.fullmatch("number <(number|card)> end <email>", out[125])
     assert out[150] == "" and out[151] is None and out[152] == "nothing" and out[60] == texts[60]
     assert redact(rows.limit(0)).count() == 0
+
+
+def test_redaction_searches_the_texts_once(spark):
+    docs = spark.createDataFrame([(1, "write to a.b@c.de"), (2, None)], "doc_id long, text string")
+    out = redact(docs)
+    assert "regexp_extract_all" not in out._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.doc_id: r.text for r in out.collect()} == {1: "write to <email>", 2: None}
