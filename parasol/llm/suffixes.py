@@ -197,7 +197,6 @@ def repeated_substrings(docs: DataFrame) -> DataFrame:
     many = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
     doubtful = kinds.join(many, "anchor").select("anchor", "around", "first.p.none", F.col("first.p.doc_id").alias("d"),
                                                  F.col("first.p.twin").alias("t"), "first.p.at", "first.back", "first.more")
-    # Both joins with the texts take them by the same columns and keys, so that they are shuffled once.
     same = F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("twin") == F.col("t"))
     cut = lambda at, n: F.substring("raw", at + 1, n)
     left, right = F.col("back") >= _SIDE, F.col("more") - F.col("back") + SIZE - GRAM >= _SIDE
@@ -209,7 +208,7 @@ def repeated_substrings(docs: DataFrame) -> DataFrame:
         cut(F.col("at") - F.col("back"), F.col("more") + SIZE).alias("bytes"))
     again = around.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(
         _merged, "anchor long, around long, first int, last int")
-    again = again.groupBy("anchor", "around").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    again = saved(again.groupBy("anchor", "around").agg(F.collect_list(F.struct("first", "last")).alias("runs")), "runs")
     lo = F.col("at") - F.col("back")
     span = lambda a, z: F.struct(a.alias("start"), (z + SIZE).alias("stop"))
     known = kinds.join(again, ["anchor", "around"], "left").select("anchor", "around", F.col("first.p").alias("p"), "runs")

@@ -205,3 +205,15 @@ def test_claim_blocked_by_the_model_alone_is_logged_so(spark):
     log = claims.fraud_log_rows(scored, ts(T0)).first()
     assert (log.check_type, log.action_taken, log.model_output) == ("isolation_forest", "blocked", '{"fraud_score":9.0}')
     assert [f.type for f in log.flags] == ["isolation_forest"]
+
+
+def test_saved_rows_leave_no_shuffle_files(spark):
+    from parasol.session import saved
+
+    files = lambda: {f.getName() for f in spark.sparkContext._jvm.scala.jdk.javaapi.CollectionConverters.asJava(
+        spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles())
+        if f.getName().startswith("shuffle_")}
+    before = files()
+    kept = saved(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "kept")
+    assert not files() - before
+    assert kept.count() == 7
