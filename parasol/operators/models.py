@@ -16,6 +16,7 @@ from parasol.operators.pricing import FEATURES
 from parasol.functions.joins import small
 
 LABEL = "label"
+ROWS_PER_TASK = 100_000  # boosting runs four short jobs a round: with fewer rows, starting the tasks takes longer than their work
 
 
 def premium_training_rows(charges: DataFrame, policies: DataFrame, riders: DataFrame, zones: DataFrame,
@@ -73,10 +74,10 @@ def train_premium_model(rows: DataFrame, rounds: int = 200, seed: int = 42) -> t
     """80/20 split, fit on the 80 %, report MAE and R^2 on the 20 %."""
     data = rows.withColumn("past_claims", F.col("past_claims").cast("double")).cache()
     train, test = data.randomSplit([0.8, 0.2], seed=seed)
-    model = premium_pipeline(rounds=rounds, seed=seed).fit(train)
+    n_train, n_test = train.count(), test.count()
+    model = premium_pipeline(rounds=rounds, seed=seed).fit(train.coalesce(n_train // ROWS_PER_TASK + 1))
     pred = model.transform(test)
     ev = RegressionEvaluator(labelCol=LABEL, predictionCol="prediction")
-    n_train, n_test = train.count(), test.count()
     report = {
         "rows": n_train + n_test, "train_rows": n_train, "test_rows": n_test,
         "mae": ev.setMetricName("mae").evaluate(pred) if n_test else None,
