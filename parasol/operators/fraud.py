@@ -139,24 +139,34 @@ def _scale(pdf: pd.DataFrame, mean: list[float], std: list[float]) -> np.ndarray
     return (x - np.asarray(mean)) / np.asarray(std)
 
 
-def _path_lengths(x: np.ndarray, trees: dict[int, np.ndarray]) -> np.ndarray:
-    """Mean path length over all trees, vectorised over rows; leaves add c(size)."""
+def _steps(nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]:
+    """One tree for scoring: feature, threshold and children of each node, path length at each leaf, and the tree's depth.
+
+    A leaf is its own child, so that all rows can take the same number of steps.
+    """
+    feat, left, right = (nodes[:, i].astype(np.intp) for i in (1, 3, 4))
+    inner, depth = feat >= 0, np.zeros(len(nodes))
+    level, deep = np.zeros(1, np.intp), 0
+    while True:
+        depth[level] = deep
+        level = level[inner[level]]
+        if not len(level):
+            break
+        level, deep = np.concatenate([left[level], right[level]]), deep + 1
+    here = np.arange(len(nodes))
+    children = np.stack([np.where(inner, right, here), np.where(inner, left, here)], axis=1).ravel()
+    return np.maximum(feat, 0), nodes[:, 2].copy(), children, depth + np.array([_c(s) for s in nodes[:, 5]]), deep
+
+
+def _path_lengths(x: np.ndarray, trees: list[tuple]) -> np.ndarray:
+    """Mean path length over all trees made ready by :func:`_steps`, vectorised over rows; leaves add c(size)."""
+    values, row = np.ascontiguousarray(x).ravel(), np.arange(len(x)) * x.shape[1]
     total = np.zeros(len(x))
-    for nodes in trees.values():
-        feat, thr, left, right, size = (nodes[:, 1].astype(int), nodes[:, 2], nodes[:, 3].astype(int),
-                                        nodes[:, 4].astype(int), nodes[:, 5])
-        cur = np.zeros(len(x), dtype=int)
-        depth = np.zeros(len(x))
-        while True:
-            inner = feat[cur] >= 0
-            if not inner.any():
-                break
-            rows = np.flatnonzero(inner)
-            f = feat[cur[rows]]
-            go_left = x[rows, f] < thr[cur[rows]]
-            cur[rows] = np.where(go_left, left[cur[rows]], right[cur[rows]])
-            depth[rows] += 1
-        total += depth + np.array([_c(s) for s in size])[cur]
+    for feat, thr, children, length, deep in trees:
+        cur = np.zeros(len(x), np.intp)
+        for _ in range(deep):
+            cur = children.take(2 * cur + (values.take(row + feat.take(cur)) < thr.take(cur)))
+        total += length.take(cur)
     return total / max(len(trees), 1)
 
 
@@ -175,7 +185,7 @@ class IsolationForestModel:
 
         def score(batches):
             mean, std, psi, trees, offset = bc.value
-            cpsi = _c(psi)
+            cpsi, trees = _c(psi), [_steps(nodes) for nodes in trees.values()]
             for pdf in batches:
                 x = _scale(pdf, mean, std)
                 s = np.power(2.0, -_path_lengths(x, trees) / cpsi) if len(pdf) else np.zeros(0)

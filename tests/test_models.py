@@ -103,3 +103,28 @@ def test_quote_with_model_differs_from_the_formula_in_price_alone(spark, data_di
     assert quotes.columns == plain.columns and quotes.filter("NOT ml_powered OR premium < 30").isEmpty()
     rest = [c for c in plain.columns if c not in ("premium", "ml_powered")]
     assert quotes.count() == plain.count() and quotes.select(rest).exceptAll(plain.select(rest)).isEmpty()
+
+
+def test_path_lengths_equal_a_walk_with_missing_values_and_bare_leaves():
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    trees = [np.array(fraud._grow(rng.normal(size=(n, 6)), rng, 8), float) for n in (1, 2, 40, 256)]
+    x = rng.normal(size=(50, 6))
+    x[::7, 2] = np.nan
+    want = [sum(_walk(t.tolist(), row) for t in trees) / len(trees) for row in x]
+    assert np.allclose(fraud._path_lengths(x, [fraud._steps(t) for t in trees]), want, rtol=1e-12)
+
+
+def test_boosting_starts_no_task_for_a_handful_of_rows(spark):
+    from parasol.operators import models
+
+    rows = spark.range(400).select(*[(F.col("id") * (i + 3) % 17).cast("double").alias(c) for i, c in enumerate(models.FEATURES)],
+                                   (F.col("id") % 17).cast("double").alias("label")).repartition(40)
+    spark.sparkContext.setJobGroup("boosting", "boosting")
+    _, report = models.train_premium_model(rows, rounds=5)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("boosting") for s in tracker.getJobInfo(j).stageIds]
+    assert report["rows"] == 400 and stages
+    assert sum(s is not None and s.numTasks >= 40 for s in stages) < len(stages) / 2
