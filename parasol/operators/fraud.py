@@ -213,6 +213,17 @@ class IsolationForestModel:
                    meta["training_rows"], meta["flagged_share"])
 
 
+def tree_samples(rows: DataFrame, n: int, psi: int, n_trees: int, seed: int) -> DataFrame:
+    """The ``psi`` of ``n`` rows with the smallest seeded hash for each tree, numbered in ``_tree``."""
+    # With 3 psi rows expected below the bound (and all rows of a small table), fewer than psi are out of the question.
+    bound = min(1.0, 3.0 * psi / max(n, 1))
+    unit = (F.abs(F.xxhash64(F.lit(seed), F.col("_tree"), F.col("claim_id"))) % 1_000_000_007) / 1_000_000_007.0
+    first = Window.partitionBy("_tree").orderBy("_u", "claim_id")
+    # Exploding before the test keeps it in compiled code; a filter on the array of trees is interpreted for each row.
+    return (rows.withColumn("_tree", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1)))).withColumn("_u", unit)
+            .filter(F.col("_u") <= bound).withColumn("_r", F.row_number().over(first)).filter(F.col("_r") <= psi).drop("_r"))
+
+
 def train_isolation_forest(features: DataFrame, legit: Column, n_trees: int = 200, max_samples: int = 256,
                            contamination: float = 0.08, seed: int = 42) -> IsolationForestModel:
     """Fit the forest on legitimate rows; calibrate the decision range over all rows.
@@ -237,13 +248,7 @@ def train_isolation_forest(features: DataFrame, legit: Column, n_trees: int = 20
     std = [float(stats[f"s_{c}"] or 0.0) or 1.0 for c in MODEL_FEATURES]
     limit = int(math.ceil(math.log2(max(psi, 2))))
 
-    # With 3 psi rows expected below the bound (and all rows of a small table), fewer than psi are out of the question.
-    bound = min(1.0, 3.0 * psi / max(n, 1))
-    unit = lambda tree: (F.abs(F.xxhash64(F.lit(seed), tree, F.col("claim_id"))) % 1_000_000_007) / 1_000_000_007.0
-    trees_of = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)), lambda tree: unit(tree) <= bound)
-    first = Window.partitionBy("_tree").orderBy("_u", "claim_id")
-    picked = (rows.withColumn("_tree", F.explode(trees_of)).withColumn("_u", unit(F.col("_tree")))
-              .withColumn("_r", F.row_number().over(first)).filter(F.col("_r") <= psi).drop("_r"))
+    picked = tree_samples(rows, n, psi, n_trees, seed)
     mean_b, std_b = mean, std
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:

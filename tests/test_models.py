@@ -128,3 +128,11 @@ def test_boosting_starts_no_task_for_a_handful_of_rows(spark):
     stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("boosting") for s in tracker.getJobInfo(j).stageIds]
     assert report["rows"] == 400 and stages
     assert sum(s is not None and s.numTasks >= 40 for s in stages) < len(stages) / 2
+
+
+def test_samples_of_trees_are_drawn_in_compiled_code(spark):
+    rows = spark.range(5000).select(F.col("id").alias("claim_id"))
+    picked = fraud.tree_samples(rows, 5000, 64, 20, 42)
+    assert "lambdafunction" not in picked._jdf.queryExecution().executedPlan().toString()
+    counts = picked.groupBy("_tree").agg(F.count("*").alias("n"), F.countDistinct("claim_id").alias("ids")).collect()
+    assert len(counts) == 20 and all(r.n == r.ids == 64 for r in counts)
