@@ -1,8 +1,10 @@
 """Declared constraints of the insurance tables, checked as one distributed job.
 
 Each check yields (table_name, row_id, rule, column_name) rows; the checks are
-unioned. Uniqueness counts values with a partial aggregate and joins the
-shared values back, foreign keys are anti joins, and nothing is collected.
+unioned. Uniqueness counts values and joins the shared ones back, foreign keys
+are anti joins, and nothing is collected. Keys of large tables are dealt into
+as many tasks as the tables' size asks for, so that larger tables take more
+tasks instead of more memory in each.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parasol.functions import rules
+from parasol.functions.joins import tasks_for
 from parasol.sources import ledger
 from parasol.sources.tables import Tables
 
@@ -69,12 +72,18 @@ def validate_tables(tb: Tables) -> DataFrame:
     for table, cols in UNIQUE.items():
         df = tb.table(table)
         for c in cols:
-            shared = df.filter(F.col(c).isNotNull()).groupBy(c).agg(F.count("*").alias("_n")).filter(F.col("_n") > 1)
+            values = df.filter(F.col(c).isNotNull()).select(c)
+            if (n := tasks_for(df)) > 1:
+                values = values.repartition(n, c)
+            shared = values.groupBy(c).agg(F.count("*").alias("_n")).filter(F.col("_n") > 1)
             parts.append(_out(df.join(shared.select(c), c, "left_semi"), table, "unique", c))
     for child, col, parent in FOREIGN:
-        keys = tb.table(parent).select(F.col("id").alias(col))
-        bad = tb.table(child).filter(F.col(col).isNotNull()).join(keys, col, "left_anti")
-        parts.append(_out(bad, child, "foreign_key", col))
+        rows, known = tb.table(child), tb.table(parent)
+        keys, used = known.select(F.col("id").alias(col)), rows.filter(F.col(col).isNotNull()).select("id", col)
+        if tasks_for(known) > 1:
+            n = tasks_for(rows, known)
+            keys, used = keys.repartition(n, col).hint("merge"), used.repartition(n, col)
+        parts.append(_out(used.join(keys, col, "left_anti"), child, "foreign_key", col))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
