@@ -10,7 +10,6 @@ from __future__ import annotations
 import hashlib
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from parasol.functions.rules import DEFAULT_AS_OF
@@ -35,16 +34,14 @@ def training_rows(tb: Tables) -> DataFrame:
 
 
 def load_or_train(spark: SparkSession, tb: Tables, model_dir: str | None = None, force: bool = False,
-                  rounds: int = 200) -> tuple[PipelineModel, dict | None]:
+                  rounds: int = 200) -> tuple[models.PremiumModel, dict | None]:
     """The newest saved model below the model folder, or a new fit saved as a new version."""
     path = _model_path(spark, tb, model_dir)
-    saved = ledger.complete_versions(spark, path, marker="done")
+    saved = ledger.complete_versions(spark, path, marker="trees")
     if saved and not force:
-        return PipelineModel.load(f"{path}/{saved[-1]}"), None
+        return models.PremiumModel.load(spark, f"{path}/{saved[-1]}"), None
     model, report = models.train_premium_model(training_rows(tb), rounds=rounds)
-    version = ledger.new_version_path(path)
-    model.write().save(version)
-    ledger.mark_done(spark, version)
+    model.save(spark, ledger.new_version_path(path))
     return model, report
 
 

@@ -136,3 +136,49 @@ def test_samples_of_trees_are_drawn_in_compiled_code(spark):
     assert "lambdafunction" not in picked._jdf.queryExecution().executedPlan().toString()
     counts = picked.groupBy("_tree").agg(F.count("*").alias("n"), F.countDistinct("claim_id").alias("ids")).collect()
     assert len(counts) == 20 and all(r.n == r.ids == 64 for r in counts)
+
+
+def _priced_rows(spark, n):
+    from parasol.operators import models
+
+    return spark.range(n).select(F.col("id").alias("user_id"), *[(F.col("id") * (i + 3) % 17).cast("double").alias(c)
+                                                                for i, c in enumerate(models.FEATURES)], (F.col("id") % 17 + 40).cast("double").alias("label"))
+
+
+def test_more_boosting_rounds_start_no_more_jobs(spark):
+    from parasol.operators import models
+
+    rows, jobs = _priced_rows(spark, 300), []
+    for rounds in (2, 9):
+        spark.sparkContext.setJobGroup(f"rounds-{rounds}", "boosting")
+        model, _ = models.train_premium_model(rows, rounds=rounds)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"rounds-{rounds}")))
+        assert len(model.trees) == rounds
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1]
+
+
+def test_premium_model_learns_from_every_share_and_survives_saving(spark, tmp_path, monkeypatch):
+    from parasol.operators import models
+
+    monkeypatch.setattr(models, "ROWS_PER_SHARE", 200)
+    rows = _priced_rows(spark, 1000)
+    model, report = models.train_premium_model(rows)
+    assert model.trees["share"].nunique() == report["train_rows"] // 200 + 1 and len(model.trees) == 200 * model.trees["share"].nunique()
+    assert report["mae"] < 0.1
+    model.save(spark, str(tmp_path / "model"))
+    odd = rows.limit(20).unionByName(rows.limit(5).withColumn(models.FEATURES[0], F.lit(None).cast("double")))
+    prices = [sorted(map(tuple, models.predict_premium(m, odd).collect()))
+              for m in (model, models.PremiumModel.load(spark, str(tmp_path / "model")))]
+    assert prices[0] == prices[1] and len(prices[0]) == 25
+
+
+def test_boosted_leaves_hold_the_least_number_of_rows():
+    import numpy as np
+
+    from parasol.operators.models import boosted_trees
+
+    x = np.arange(12.0).reshape(-1, 1)
+    (features, splits, leaves), = boosted_trees(x, (x[:, 0] > 10) * 12.0, 1, step=1.0, min_leaf=5)
+    assert splits[0] == 6.5 and np.isinf(splits[1:]).all()
+    assert np.allclose([leaves[0], leaves[8]], [0, 2.4])
