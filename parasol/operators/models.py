@@ -125,7 +125,7 @@ class PremiumModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         spark.createDataFrame([(self.mean, self.std)], "mean array<double>, std array<double>").write.parquet(f"{path}/scale")
-        rows = [(int(s), int(n), *(v.tolist() for v in r)) for s, n, *r in self.trees.itertuples(index=False)]
+        rows = [(int(s), int(n), *(np.asarray(v).tolist() for v in r)) for s, n, *r in self.trees.itertuples(index=False)]
         spark.createDataFrame(rows, self.SCHEMA).write.parquet(f"{path}/trees")
 
     @classmethod

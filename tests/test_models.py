@@ -182,3 +182,15 @@ def test_boosted_leaves_hold_the_least_number_of_rows():
     (features, splits, leaves), = boosted_trees(x, (x[:, 0] > 10) * 12.0, 1, step=1.0, min_leaf=5)
     assert splits[0] == 6.5 and np.isinf(splits[1:]).all()
     assert np.allclose([leaves[0], leaves[8]], [0, 2.4])
+
+
+def test_quote_trains_a_model_if_none_is_saved_also_without_arrow(spark, data_dir, tmp_path):
+    tb, arrow = _tables(spark, f"{data_dir}/sf0.001"), "spark.sql.execution.arrow.pyspark.enabled"
+    before = spark.conf.get(arrow)
+    spark.conf.set(arrow, False)
+    try:
+        quotes = [sorted(map(tuple, model_jobs.weekly_quote_with_model(spark, tb, model_dir=str(tmp_path)).collect()))
+                  for _ in range(2)]
+    finally:
+        spark.conf.set(arrow, before)
+    assert quotes[0] == quotes[1] != []
