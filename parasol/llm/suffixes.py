@@ -24,54 +24,57 @@ from parasol.session import saved
 
 SIZE, GRAM = 100, 16
 _SIDE = (SIZE - GRAM) // 2
-_WORD = 25  # bytes that a round of the merge looks at; SIZE is _WORD times a power of two
+_WORD = 50  # bytes that a round of the merge looks at; SIZE is _WORD times a power of two
 _STEP = 1 << 20
 _SHARD = 1 << 22  # bytes of surroundings merged at a time
 
 
-def _anchors(data: bytes) -> Iterator[tuple[int, int, int, int]]:
-    """(hash, position, first start, last start) of each anchor and the strings it stands for."""
+def _anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, position, first start and last start of each anchor and the strings it stands for."""
     raw, wide = np.frombuffer(data, np.uint8), SIZE - GRAM + 1
-    held = None
+    found = []
     for a in range(0, len(raw) - SIZE + 1, _STEP):
-        part = raw[a:a + _STEP + SIZE - 1].astype(np.uint64) + np.uint64(1)
-        code = part
+        code = raw[a:a + _STEP + SIZE - 1].astype(np.uint64) + np.uint64(1)
         for k in (1, 2, 4, 8):  # hash of runs of 2, 4, 8 and 16 bytes
             code = code[:-k] * np.uint64(0x9E3779B97F4A7C15 + 2 * k) + (code[k:] ^ (code[k:] >> np.uint64(29)))
         code = (code ^ (code >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
         rank = (code >> np.uint64(32) << np.uint64(32)) | np.arange(len(code), dtype=np.uint64)
-        n = len(code) - wide + 1
-        rows = np.concatenate([rank, np.full(-len(rank) % wide, ~np.uint64(0))]).reshape(-1, wide)
-        ahead = np.minimum.accumulate(rows, axis=1).ravel()
-        back = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
-        at = (np.minimum(back[:n], ahead[wide - 1:wide - 1 + n]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        first = np.concatenate([[0], np.flatnonzero(np.diff(at)) + 1])
-        last = np.concatenate([first[1:], [n]]) - 1
-        for h, p, lo, hi in zip(code[at[first]].view(np.int64).tolist(), (at[first] + a).tolist(), (first + a).tolist(), (last + a).tolist()):
-            if held and held[1] == p:
-                held = (h, p, held[2], hi)
-                continue
-            if held:
-                yield held
-            held = (h, p, lo, hi)
-    if held:
-        yield held
+        n, k = len(code) - wide + 1, 1
+        while 2 * k <= wide:  # least rank of 2, 4, ... runs, then of all that a string holds
+            rank, k = np.minimum(rank[:-k], rank[k:]), 2 * k
+        at = (np.minimum(rank[:n], rank[wide - k:wide - k + n]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        first = np.concatenate([[0], np.flatnonzero(at[1:] != at[:-1]) + 1])
+        found.append((code[at[first]].view(np.int64), at[first] + a, first + a, np.append(first[1:], n) - 1 + a))
+    if len(found) == 1:
+        return found[0]
+    code, at, first, last = (np.concatenate(x) if found else np.zeros(0, np.int64) for x in (zip(*found) if found else [()] * 4))
+    new = np.append(True, at[1:] != at[:-1])[:len(at)]  # an anchor may go on in the next step
+    return code[new], at[new], first[new], last[np.append(new[1:], True)[:len(at)]]
+
+
+def _hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Hashes of the anchors alone."""
+    for b in (b[i:i + 500] for b in batches for i in range(0, len(b), 500)):
+        yield pd.DataFrame({"anchor": np.concatenate([_anchors(t.encode("utf-8", "replace"))[0] for t in b["text"]])})
 
 
 def _placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in (b[i:i + 500] for b in batches for i in range(0, len(b), 500)):
-        out = []
-        for doc_id, twin, text in zip(b["doc_id"], b["twin"], b["text"]):
+        around, found = [], []
+        for text in b["text"]:
             data = text.encode("utf-8", "replace")
-            out += [(h, xxh64_intdigest(data[lo:hi + SIZE]) >> 1, doc_id, twin, p, p - lo, hi - lo)
-                    for h, p, lo, hi in _anchors(data)]
-        yield pd.DataFrame(out, columns=["anchor", "around", "doc_id", "twin", "at", "back", "more"]).astype({"doc_id": "Int64"})
+            found.append(_anchors(data))
+            around += [xxh64_intdigest(data[lo:hi]) >> 1 for lo, hi in zip(found[-1][2].tolist(), (found[-1][3] + SIZE).tolist())]
+        code, at, first, last = map(np.concatenate, zip(*found))
+        of = np.repeat(np.arange(len(b)), [len(f[0]) for f in found])
+        yield pd.DataFrame({"anchor": code, "around": np.array(around, np.int64), "doc_id": b["doc_id"].astype("Int64").array[of],
+                            "twin": b["twin"].to_numpy()[of], "at": at, "back": at - first, "more": last - first})
 
 
 def _words(text: np.ndarray) -> np.ndarray:
     """Hash of the ``_WORD`` symbols from each position on; the text is a circle."""
     code = np.resize(text, len(text) + _WORD - 1).astype(np.uint64) + np.uint64(1)
-    for k in (1, 2, 4, 8, _WORD - 16):  # windows of 2, 4, 8, 16 and _WORD symbols
+    for k in (1, 2, 4, 8, 16, _WORD - 32):  # windows of 2, 4, 8, 16, 32 and _WORD symbols
         code = code[:-k] * np.uint64(0x9E3779B97F4A7C15 + 2 * k) + (code[k:] ^ (code[k:] >> np.uint64(29)))
     return code
 
@@ -189,9 +192,10 @@ def repeated_substrings(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("twin"), text.alias("text"))
     schema = "anchor long, around long, doc_id long, twin long, at int, back int, more int"
-    anchors = docs.where(F.octet_length("text") >= SIZE).mapInPandas(_placed, schema)
-    often = saved(anchors.groupBy("anchor").count().where("count > 1").select("anchor"), "anchors")
-    hits = saved(anchors.join(often, "anchor"), "hits")
+    long = docs.where(F.octet_length("text") >= SIZE)
+    often = saved(long.select("text").mapInPandas(_hashes, "anchor long").groupBy("anchor").count().where("count > 1").select(
+        "anchor"), "anchors")
+    hits = saved(long.mapInPandas(_placed, schema).join(often, "anchor"), "hits")
     place: Column = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "twin", "at")
     kinds = saved(hits.groupBy("anchor", "around").agg(F.min(F.struct(place.alias("p"), "back", "more")).alias("first")), "kinds")
     many = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
@@ -215,7 +219,7 @@ def repeated_substrings(docs: DataFrame) -> DataFrame:
     spans = hits.join(known, ["anchor", "around"]).withColumn("spans", F.when(place != F.col("p"), F.array(
         span(lo, lo + F.col("more")))).otherwise(F.transform("runs", lambda r: span(lo + r["first"], lo + r["last"]))))
     spans = spans.where("spans is not null").groupBy("doc_id", "twin").agg(
-        F.array_distinct(F.flatten(F.collect_list("spans"))).alias("spans")).withColumnsRenamed({"doc_id": "d", "twin": "t"})
+        F.flatten(F.collect_set("spans")).alias("spans")).withColumnsRenamed({"doc_id": "d", "twin": "t"})
     return docs.join(spans, same, "left").select(
         "doc_id", "text", "spans").mapInPandas(
         _removed, "doc_id long, n_bytes long, n_removed long, removed array<array<int>>, kept_sha256 string")

@@ -50,3 +50,24 @@ def test_short_common_pieces_are_no_repeats(spark):
     rows = [(i, "".join(rnd.choices("abcdefgh", k=300)) + piece + "".join(rnd.choices("abcdefgh", k=300))) for i in range(40)]
     got = repeated_substrings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert len(got) == 40 and all(r.n_removed == 0 and r.n_bytes == 640 for r in got)
+
+
+def test_anchors_of_a_long_text_do_not_depend_on_the_steps(monkeypatch):
+    from parasol.llm import suffixes
+
+    data = bytes(random.Random(4).choices(b"abcdefgh", k=5000)) + b"x" * 500
+    whole = [x.tolist() for x in suffixes._anchors(data)]
+    assert whole[2] == [0, *(z + 1 for z in whole[3][:-1])] and whole[3][-1] == len(data) - SIZE
+    monkeypatch.setattr(suffixes, "_STEP", 700)
+    assert [x.tolist() for x in suffixes._anchors(data)] == whole
+    assert all(len(x) == 0 for x in suffixes._anchors(data[:SIZE - 1]))
+
+
+def test_texts_full_of_repeats_take_no_quadratic_time(spark):
+    say = random.Random(8)
+    parts = ["".join(say.choices("abcdefgh", k=100)) for _ in range(300)]
+    rows = [(1, " ".join(parts)), (2, "-".join(parts)), (2, "-".join(parts))]  # made up for the test
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_removed, len(r.removed)) for r in repeated_substrings(docs).collect()}
+    assert got == {1: (0, 0), 2: (30_000, 300)}
+    assert "array_distinct" not in repeated_substrings(docs)._jdf.queryExecution().toString()
