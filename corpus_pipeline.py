@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from parasol.llm import language, mixing, packing, pii, simhash
 from parasol.llm.common import documents, fresh
-from parasol.session import saved
+from parasol.session import hand_over_texts, saved
 
 LEAST_SURE = 0.4  # mean probability of the likeliest language of each word
 
@@ -29,6 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Text in several languages stays. If no document says its language, there
     is nothing to tell by, and all documents with letters stay.
     """
+    hand_over_texts(spark)
     model = language.fit(docs)
     if not model.labels:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -39,6 +40,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    hand_over_texts(spark)
     return simhash.drop_near_duplicates(docs)
 
 
@@ -54,6 +56,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of documents in sequences of 4096 tokens, with their token ids."""
+    hand_over_texts(spark)
     return packing.pack(docs, packing.default_tokenizer())
 
 

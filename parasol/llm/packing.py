@@ -17,7 +17,7 @@ from parasol.llm.common import batches, documents
 from parasol.session import saved
 
 _CACHED_WORDS, _CACHED_CHARS = 500_000, 64
-_ROWS, _CHARS, _BATCH = 1000, 1 << 22, 20_000  # documents, characters and different words handled at a time
+_ROWS, _CHARS, _BATCH = 1000, 1 << 20, 20_000  # documents, characters and different words handled at a time
 
 
 class _Encoder:

@@ -44,3 +44,28 @@ def test_language_stage_keeps_mixed_and_unlabelled_texts(spark):
 def test_run_on_given_documents(spark, data_dir):
     out = corpus_pipeline.run(spark, f"{data_dir}/sf0.001")
     assert out.agg({"length": "sum"}).first()[0] > 10_000
+
+
+def test_python_workers_hold_few_texts_at_a_time(spark):
+    import tracemalloc
+
+    import numpy as np
+
+    from parasol.llm import grams
+    from parasol.session import BATCH_ROWS
+
+    before = spark.conf.get(BATCH_ROWS)
+    docs = spark.range(5000).selectExpr("id doc_id", "concat('some words ', id) text", "'en' lang", "'web' source").coalesce(1)
+    try:
+        corpus_pipeline.drop_near_duplicates(spark, docs, "")
+        sizes = docs.mapInPandas(lambda it: (b[:1].assign(n=len(b))[["n"]] for b in it), "n long").collect()
+        assert sum(r.n for r in sizes) == 5000 and max(r.n for r in sizes) <= 2000
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
+    table, rows = np.ones((grams.TABLE, 4), np.float32), np.ones(1 << 20, np.int64)
+    tracemalloc.start()
+    try:
+        assert grams.pooled(table, rows, np.arange(0, 1 << 20, 8)).sum() == 4 << 20
+        assert tracemalloc.get_traced_memory()[1] < 10e6
+    finally:
+        tracemalloc.stop()
