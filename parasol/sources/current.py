@@ -31,7 +31,7 @@ def _over(newer: DataFrame | None, older: DataFrame) -> DataFrame:
     """Rows of ``newer``, and those of ``older`` whose key it lacks."""
     if newer is None:
         return older
-    return older.join(small(newer.select(*KEY)), KEY, "left_anti").unionByName(newer)
+    return older.join(newer.select(*KEY), KEY, "left_anti").unionByName(newer)
 
 
 class CurrentTables(Tables):
@@ -87,7 +87,7 @@ class CurrentTables(Tables):
         A run at an earlier instant than the last one must not sell or pay
         what a later one has sold or paid already.
         """
-        mine = small(self.made(name).select("id", F.lit(True).alias("_mine")))
+        mine = self.made(name).select("id", F.lit(True).alias("_mine"))
         rows = self.table(name).join(mine, "id", "left")
         return rows.withColumns({c: F.when(F.col("_mine"), F.least(F.col(c), t)).otherwise(F.col(c)) for c in times}).drop("_mine")
 

@@ -128,3 +128,23 @@ def test_import_needs_its_required_columns(spark, tmp_path):
     (tmp_path / "book.csv").write_text("id,policy_number\n1,POL-1\n")
     with pytest.raises(ValueError, match="coverage_amount"):
         run_policy_book_import(spark, str(tmp_path / "book.csv"), str(tmp_path), T0)
+
+
+def test_keys_of_growing_tables_are_not_forced_through_the_driver(spark, tmp_path, capsys):
+    """Where Spark broadcasts nothing by itself, reading and changing the current tables doesn't either."""
+    tb = write_tables(spark, zones=[zone(1)], riders=[rider(1)], weather_readings=[reading(1, 1, T0, "70")],
+                      claims=[claim(1, 1, T0 - timedelta(days=2))], claim_reviews=[review(1, 1, "rejected")])
+    out, name = str(tmp_path), "spark.sql.autoBroadcastJoinThreshold"
+    pricing.run_policy_enrolment(spark, tb, spark.createDataFrame([(1, None, None, 1)], REQUEST), out, T0)
+    claims.run_claim_sweep(spark, tb, out, T0)
+    claims.run_claim_review_apply(spark, tb, out, T0)
+    now, before = CurrentTables(spark, tb, out), spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        for df in (now.claims, now.added_early("policies", F.lit(T0), "created_at"),
+                   ledger.merge_snapshot(tb.claims, now.claims, "id")):
+            df.explain()
+            plan = capsys.readouterr().out
+            assert "Join" in plan and "Broadcast" not in plan
+    finally:
+        spark.conf.set(name, before)
