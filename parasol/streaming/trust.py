@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from parasol.functions import rules
-from parasol.functions.expressions import DAY_US, midnight, micros, to_instant
+from parasol.functions.expressions import DAY_US, midnight, micros, to_instant, ts
 from parasol.operators import trust
+from parasol.sources import ledger
 from parasol.streaming import keyed
 
 WEEK_US = 7 * DAY_US
@@ -27,6 +28,9 @@ MONDAY_0600_US = 4 * DAY_US + DAY_US // 4  # 1970-01-05 was a Monday
 DELAY = timedelta(days=3)
 HISTORY = ("user_id bigint, number int, at timestamp, claim_id bigint, reason string, change int, old_score int, new_score int")
 
+KNOWN = ("user_id bigint, created_at timestamp, "
+         "known struct<score:int,monday:bigint,starts:array<bigint>,stops:array<bigint>,renewals:array<bigint>>")
+
 
 def first_monday(us: int) -> int:
     """The first Monday 06:00 UTC from ``us`` on."""
@@ -45,43 +49,66 @@ def weekly_inputs(riders: DataFrame, policies: DataFrame, start_us: int) -> Data
         *[F.coalesce(c, none).alias(n) for c, n in (("covers.start", "starts"), ("covers.stop", "stops"), ("renewals", "renewals"))])
 
 
+def known_riders(riders: DataFrame, policies: DataFrame, folder: str, start: datetime) -> DataFrame:
+    """A stream of one row per rider, for the first batch: what is known of the rider at ``start``.
+
+    Spark hands a stream's rows to Python thousands at a time, but initial
+    state in a batch of its own for each key. A write that was stopped is
+    never read; the next start writes the riders again.
+    """
+    spark = riders.sparkSession
+    if not ledger.complete_versions(spark, folder):
+        inputs = weekly_inputs(riders, policies, int(to_instant(start).timestamp() * 1_000_000))
+        ledger.write_snapshot(inputs.select("user_id", ts(start).alias("created_at"), F.struct(
+            "score", "monday", "starts", "stops", "renewals").alias("known")), folder, "start")
+    return spark.readStream.schema(KNOWN).parquet(f"{folder}/{ledger.complete_versions(spark, folder)[0]}")
+
+
 class RiderTrust(StatefulProcessor):
-    """Score of one rider. ``waiting`` holds claims not released yet; those without a change still end a claim-free week."""
+    """Score of one rider. ``waiting`` holds claims not released yet; those without a change still end a claim-free week.
+
+    Every call to the state store is a message to another process and costs
+    more than the rules. A rider therefore has one value, which also holds the
+    covers that can still earn a reward, and one timer, at ``wake`` (-1: none).
+    """
 
     def init(self, handle) -> None:
         self.handle = handle
-        self.score = handle.getValueState("score", "score int, number int, monday long, last long, "
-                                          "waiting array<struct<at:long,id:long,change:int,reason:string>>")
-        self.cover = handle.getValueState("cover", "covers array<struct<start:long,stop:long>>, renewals array<long>")
-
-    def handleInitialState(self, key, initialState, timerValues) -> None:
-        covers = list(zip(map(int, initialState.starts), map(int, initialState.stops)))
-        renewals = list(map(int, initialState.renewals))
-        self.score.update((initialState.score, 0, initialState.monday, -1, []))
-        self.cover.update((covers, renewals))
-        self._wake(initialState.monday, [], covers, renewals)
-
-    def _wake(self, monday: int, waiting: list[tuple], covers, renewals) -> None:
-        """Set a timer for the next claim or, while the rider may earn weekly rewards, for the next Monday."""
-        due = [w[0] for w in waiting[:1]]
-        if any(c[1] > monday for c in covers) or any(r >= monday for r in renewals):
-            due.append(monday)
-        if due:
-            self.handle.registerTimer(min(due) // 1000 + 1)
+        self.rider = handle.getValueState(
+            "rider", "score int, number int, monday long, last long, "
+            "waiting array<struct<at:long,id:long,change:int,reason:string>>, covers array<struct<start:long,stop:long>>, renewals array<long>, wake long")
+
+    def _put(self, score: int, number: int, monday: int, last: int, waiting: list, covers: list, renewals: list,
+             wake: int = -1) -> None:
+        """Store the rider, and a timer for the next claim or, while weekly rewards may come, for the next Monday."""
+        covers, renewals = [tuple(c) for c in covers if c[1] > monday], [r for r in renewals if r >= monday]
+        due = [w[0] for w in waiting[:1]] + [monday] * bool(covers or renewals)
+        at = min(due) // 1000 + 1 if due else -1
+        if at != wake:
+            if wake >= 0:
+                self.handle.deleteTimer(wake)
+            self.handle.registerTimer(at)
+        self.rider.update((score, number, monday, last, waiting, covers, renewals, at))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        if self.score.exists():
-            *rest, waiting = self.score.get()
-            waiting = sorted([*(tuple(w) for w in waiting), *((r.at, r.claim_id, r.change, r.reason) for r in rows)],
-                             key=lambda w: w[:2])
-            self.score.update((*rest, waiting))
-            self.handle.registerTimer(waiting[0][0] // 1000 + 1)
+        known, claims = None, []
+        for r in rows:
+            if r.known is None:
+                claims.append((r.at, r.claim_id, r.change, r.reason))
+            else:
+                known = r.known
+        if known is not None:
+            held = known["score"], 0, known["monday"], -1, [], list(zip(known["starts"], known["stops"])), known["renewals"], -1
+        else:
+            held = self.rider.get()
+        if held:
+            *rest, waiting, covers, renewals, wake = held
+            self._put(*rest, sorted([*(tuple(w) for w in waiting), *claims], key=lambda w: w[:2]), covers, renewals, wake)
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         passed = timerValues.getCurrentWatermarkInMs() * 1000
-        score, number, monday, last, waiting = self.score.get()
-        covers, renewals = self.cover.get()
+        score, number, monday, last, waiting, covers, renewals, _ = self.rider.get()
         waiting = [tuple(w) for w in waiting]
         given = 0
         while True:
@@ -100,8 +127,7 @@ class RiderTrust(StatefulProcessor):
                 old, score, number = score, min(100, max(0, score + change)), number + 1
                 yield Row(user_id=key[0], number=number, at=at, claim_id=claim_id, reason=reason, change=change,
                           old_score=old, new_score=score)
-        self.score.update((score, number, monday, last, waiting[given:]))
-        self._wake(monday, waiting[given:], covers, renewals)
+        self._put(score, number, monday, last, waiting[given:], covers, renewals)
 
     def close(self) -> None:
         pass
@@ -114,9 +140,9 @@ def start_trust_stream(claims: DataFrame, riders: DataFrame, policies: DataFrame
     change = trust.claim_change()
     events = claims.select("user_id", "created_at", micros("created_at").alias("at"), F.col("id").alias("claim_id"),
                            change["change"].alias("change"), change["reason"].alias("reason"))
-    known = weekly_inputs(riders, policies, int(to_instant(start).timestamp() * 1_000_000))
+    events = events.unionByName(known_riders(riders, policies, f"{work}/riders", start), allowMissingColumns=True)
     history = keyed.with_end(events, "created_at", f"{work}/end", delay).groupBy("user_id").transformWithState(
-        RiderTrust(), HISTORY.replace("at timestamp", "at bigint"), "append", "EventTime", known.groupBy("user_id"))
+        RiderTrust(), HISTORY.replace("at timestamp", "at bigint"), "append", "EventTime")
     writer = history.withColumn("at", F.timestamp_micros("at")).writeStream.format("parquet").option("path", f"{work}/history").option(
         "checkpointLocation", f"{work}/checkpoint").outputMode("append")
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()

@@ -207,3 +207,44 @@ def test_feed_without_messages_gives_no_readings(spark, tmp_path):
     for name in ("zones", "weather_feed"):
         tb.table(name).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert streams.weather_feed_stream(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_rider_takes_few_calls_to_the_state_store_and_one_timer():
+    from pyspark.sql import Row
+
+    class Store:
+        """Holds one rider's value and timers, and notes every call."""
+
+        def __init__(self):
+            self.calls, self.value, self.timers = [], None, set()
+
+        def getValueState(self, name, schema):
+            return self
+
+        def get(self):
+            self.calls.append("get")
+            return self.value
+
+        def update(self, value):
+            self.calls.append("update")
+            self.value = value
+
+        def registerTimer(self, at):
+            self.calls.append("register")
+            self.timers.add(at)
+
+        def deleteTimer(self, at):
+            self.calls.append("delete")
+            self.timers.remove(at)
+
+    monday = trust_stream.first_monday(1_706_745_600_000_000)
+    known = {"score": 50, "monday": monday, "starts": [0], "stops": [monday + 1], "renewals": []}
+    row = lambda at=None, claim_id=None, known=None: Row(at=at, claim_id=claim_id, change=-25, reason="fraud_hold", known=known)
+    store, rider = Store(), trust_stream.RiderTrust()
+    rider.init(store)
+    list(rider.handleInputRows((1,), iter([row(monday + 5_000_000, 7), row(known=known)]), None))
+    assert store.calls == ["register", "update"] and store.timers == {monday // 1000 + 1}
+    list(rider.handleInputRows((1,), iter([row(monday - 5_000_000, 8)]), None))  # due before the Monday
+    assert store.calls[2:] == ["get", "delete", "register", "update"] and store.timers == {monday // 1000 - 4999}
+    list(rider.handleInputRows((1,), iter([row(monday + 9_000_000, 9)]), None))
+    assert store.calls[6:] == ["get", "update"] and len(store.timers) == 1
